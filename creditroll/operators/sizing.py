@@ -1,0 +1,19 @@
+"""The size check behind every shortcut that is only safe on small data."""
+
+from pyspark.sql import DataFrame
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that `rows` reads fits under `spark.sql.autoBroadcastJoinThreshold`.
+
+    File sizes decide, so no job runs, and a source of unknown size is never small. The answer
+    bounds `rows` itself as long as its plan does not multiply rows; materialise one that does.
+    """
+    budget = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return sum(sizes) <= budget
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

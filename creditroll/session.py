@@ -1,0 +1,38 @@
+"""The Spark session that the command line uses, and running independent jobs side by side."""
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+# No result depends on these settings; they only make large runs cheaper.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def open_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Get a session; master, memory and partition counts are left to `spark-submit`."""
+    settings = {**SETTINGS, **(overrides or {})}
+    return SparkSession.builder.appName("creditroll").config(map=settings).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark actions together, so that one's stragglers overlap the others.
+
+    Returns their results in order. A failure is raised only once every action has ended.
+    """
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+    return [future.result() for future in futures]

@@ -1,0 +1,66 @@
+"""Small file operations on whichever Hadoop file system a path names."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The visible entries of a folder in name order; none if the folder does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+class FreshPath:
+    """A new, uniquely named path. Only paths made this way are ever moved or removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._spark = spark
+
+    def write_text(self, content: str) -> None:
+        system, location = _locate(self._spark, self.path)
+        stream = system.create(location, False)
+        try:
+            stream.write(content.encode())
+        finally:
+            stream.close()
+
+    def reveal_as(self, path: str) -> None:
+        """Rename to `path`, which must not exist, so that readers find it complete."""
+        system, location = _locate(self._spark, self.path)
+        _, target = _locate(self._spark, path)
+        if system.exists(target) or not system.rename(location, target):
+            self.remove()
+            raise FileExistsError(path)
+
+    def remove(self) -> None:
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
+
+    def remove_on_exit(self) -> None:
+        system, location = _locate(self._spark, self.path)
+        system.deleteOnExit(location)

@@ -1,0 +1,95 @@
+"""Intermediate tables in the cluster's shared folder, `spark.checkpoint.dir`.
+
+Lineage is cut by writing Parquet there. Such a table survives the loss of any executor, can be
+read column by column and tells later joins its true size.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from creditroll.sources.files import FreshPath
+
+_scope: ContextVar[list[FreshPath] | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="creditroll-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job writes: the folder that it was given, or else a new one in the shared folder."""
+    if output_dir:
+        return str(output_dir).rstrip("/")
+    return FreshPath(spark, f"{shared_folder(spark)}/creditroll", "output").path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends instead of when Spark does."""
+    made: list[FreshPath] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+class Generations:
+    """The successive states of an iteration, of which the newest `keep` stay readable."""
+
+    def __init__(self, keep: int | None = None):
+        self._keep = keep
+        self._folders: list[FreshPath] = []
+        self._newest: DataFrame | None = None
+
+    def save(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Write the next state; `measures` are SQL aggregates taken during the same pass."""
+        spark = rows.sparkSession
+        folder = FreshPath(spark, f"{shared_folder(spark)}/creditroll", "scratch")
+        scope = _scope.get()
+        if scope is not None:
+            scope.append(folder)
+        observation = Observation()
+        if measures:
+            columns = [F.expr(f"{measure} AS {name}") for name, measure in measures.items()]
+            rows = rows.observe(observation, *columns)
+        rows.write.parquet(folder.path)
+        if scope is None:
+            folder.remove_on_exit()
+
+        self._folders.append(folder)
+        if self._keep is not None and len(self._folders) > self._keep:
+            self._folders.pop(0).remove()
+        self._newest = spark.read.schema(rows.schema).parquet(folder.path)
+        return self._newest, observation.get if measures else {}
+
+    def together(self) -> DataFrame:
+        """The rows of all kept states as one scan."""
+        reader = self._newest.sparkSession.read.schema(self._newest.schema)
+        return reader.parquet(*(folder.path for folder in self._folders))
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute rows once and return a scan of them."""
+    return Generations().save(rows)[0]
+
+
+def materialise_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialise`, and also return SQL aggregates of the rows without a second pass."""
+    return Generations().save(rows, **measures)
