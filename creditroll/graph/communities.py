@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditroll.graph.network import as_nodes, open_network, read_edges
 from creditroll.operators.joins import RepeatedLookup, lookup
-from creditroll.sources.scratch import Generations, materialise_measured
+from creditroll.runtime.scratch import Generations, materialise_measured
 
 
 def find_communities(edges: DataFrame, min_progress: float = 0.04) -> tuple[DataFrame, DataFrame]:

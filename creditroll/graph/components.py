@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditroll.graph.network import read_edges
 from creditroll.operators.joins import lookup
-from creditroll.sources.scratch import Generations, materialise, materialise_measured
+from creditroll.runtime.scratch import Generations, materialise, materialise_measured
 
 # Keeping the same random ranks for a while lets a node that has grown keep absorbing its leaves.
 _PASSES_PER_DRAW = 8

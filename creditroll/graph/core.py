@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.graph.network import as_nodes, open_network, read_edges
-from creditroll.sources.scratch import Generations, materialise
+from creditroll.runtime.scratch import Generations, materialise
 
 
 def k_core(edges: DataFrame, k: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.graph.network import open_network, read_edges
-from creditroll.sources.scratch import Generations
+from creditroll.runtime.scratch import Generations
 
 
 def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditroll.graph.network import as_nodes, open_network, read_edges
 from creditroll.operators.joins import RepeatedLookup
-from creditroll.sources.scratch import Generations, materialise
+from creditroll.runtime.scratch import Generations, materialise
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.008) -> DataFrame:

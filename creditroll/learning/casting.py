@@ -21,8 +21,8 @@ from creditroll.operators.ordering import top_per_group
 from creditroll.operators.overlap import Threshold, overlapping_sets
 from creditroll.plans.catalog import views
 from creditroll.schema import DIRECTOR, PERFORMERS
-from creditroll.session import concurrently
-from creditroll.sources.scratch import materialise
+from creditroll.runtime.session import concurrently
+from creditroll.runtime.scratch import materialise
 from creditroll.sources.tables import Catalog, read_catalog
 from creditroll.sources.targets import open_folder
 

@@ -14,8 +14,8 @@ from creditroll.functions import text
 from creditroll.learning.splits import split
 from creditroll.operators.joins import lookup
 from creditroll.plans.catalog import views
-from creditroll.session import concurrently
-from creditroll.sources.scratch import materialise, materialise_measured
+from creditroll.runtime.session import concurrently
+from creditroll.runtime.scratch import materialise, materialise_measured
 from creditroll.sources.tables import Catalog, read_catalog
 from creditroll.sources.targets import Folder, open_folder
 

@@ -15,8 +15,8 @@ from creditroll.graph.components import component_labels
 from creditroll.operators.joins import lookup
 from creditroll.operators.keyed import first_per_key
 from creditroll.schema import TABLES
-from creditroll.session import concurrently
-from creditroll.sources.scratch import materialise, output_folder
+from creditroll.runtime.session import concurrently
+from creditroll.runtime.scratch import materialise, output_folder
 from creditroll.sources.store import TableStore
 from creditroll.sources.tables import Catalog, read_catalog
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.plans.catalog import views
-from creditroll.sources.scratch import materialise, materialise_measured
+from creditroll.runtime.scratch import materialise, materialise_measured
 from creditroll.sources.tables import read_catalog
 from creditroll.sources.targets import open_folder
 

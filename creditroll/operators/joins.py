@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditroll.operators.sizing import is_small, shuffle_partitions
+from creditroll.runtime.sizing import fan_out, is_small, shuffle_partitions
 
+# A key is hot from this many rows in a lookup, and from far fewer where rows are paired up.
 HOT_KEY_ROWS = 50_000
 HOT_PAIRING_ROWS = 2_000
 # Any key beyond this many holds under 0.2% of the rows, and is joined without salt.
@@ -22,6 +23,11 @@ MAX_HOT_KEYS = 500
 _SAMPLED_HITS = 50
 
 
+def max_ways(rows: DataFrame) -> int:
+    """Splitting a key further than this no longer evens out the tasks."""
+    return 4 * shuffle_partitions(rows)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of a table's hot keys, and the number of ways in which each is split."""
@@ -43,16 +49,20 @@ class HotKeys:
             .orderBy(F.desc("load"))
             .take(MAX_HOT_KEYS)
         )
-        ways = min(math.ceil(hottest[0].load), 4 * shuffle_partitions(rows)) if hottest else 1
+        ways = min(math.ceil(hottest[0].load), max_ways(rows)) if hottest else 1
         return cls(tuple(key), tuple(row.hash for row in hottest), ways)
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Give each row of a hot key one salt. The input partition also parts identical rows."""
+        """Add the column `salt`, which spreads the rows of each hot key and is 0 for other keys.
+
+        The salt is a hash, so a retried task repeats it. The input partition goes into the hash so
+        that identical rows are spread too.
+        """
         spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.ways))
         return rows.withColumn(salt, self._for_hot_keys(spread))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Repeat each row of a hot key once for every salt."""
+        """Repeat each row of a hot key once for every salt that `scatter` can give."""
         highest = self._for_hot_keys(F.lit(self.ways - 1))
         return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), highest)))
 
@@ -84,15 +94,20 @@ def lookup(
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """An inner join where a key may be hot on either side: its matches are cut into a grid."""
+    """An inner join in which a key may be hot on either side.
+
+    The matches of such a key form a grid: its left rows are spread over the grid's rows, its right
+    rows over the columns, and each tile is joined on its own.
+    """
     key = _as_key(on)
     if is_small(left) and is_small(right):
-        return left.repartition(shuffle_partitions(left)).join(F.broadcast(right), key)
+        return fan_out(left).join(F.broadcast(right), key)
     down = HotKeys.find(left, key, HOT_PAIRING_ROWS)
     across = HotKeys.find(right, key, HOT_PAIRING_ROWS)
     left = across.replicate(down.scatter(left, "tile_row"), "tile_column")
     right = down.replicate(across.scatter(right, "tile_column"), "tile_row")
-    return left.join(right, [*key, "tile_row", "tile_column"]).drop("tile_row", "tile_column")
+    tile = [*key, "tile_row", "tile_column"]
+    return fan_out(left, *tile).join(right, tile).drop("tile_row", "tile_column")
 
 
 def absent_from(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -110,7 +125,10 @@ def absent_from(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
 
 
 class RepeatedLookup:
-    """`lookup` for loops: the facts are salted, shuffled and cached once for all their joins."""
+    """`lookup` for loops: the facts are salted, shuffled and cached once for all their joins.
+
+    The cache keeps its lineage, so Spark recomputes the partitions of a lost executor.
+    """
 
     def __init__(self, facts: DataFrame, on: str):
         self._facts = facts
@@ -125,8 +143,7 @@ class RepeatedLookup:
         if self._placed is None:
             self._hot = HotKeys.find(self._facts, [self._on], HOT_KEY_ROWS)
             salted = self._hot.scatter(self._facts, "salt")
-            placed = salted.repartition(shuffle_partitions(salted), *key)
-            self._placed = placed.sortWithinPartitions(*key).persist()
+            self._placed = fan_out(salted, *key).sortWithinPartitions(*key).persist()
         copies = self._hot.replicate(dimension, "salt")
         return self._placed.join(copies.hint("merge"), key).drop("salt")
 

@@ -1,4 +1,4 @@
-"""One row per key, and unions.
+"""One row or value per key, and unions.
 
 Winners are chosen by aggregation instead of a window: every task first reduces its own rows, so
 a key with a third of the data sends one row per task through the shuffle.
@@ -7,7 +7,7 @@ a key with a third of the data sends one row per task through the shuffle.
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,10 +21,23 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return _winners(rows, key, order, F.max_by)
 
 
+def with_highest(value: str, score: str) -> Column:
+    """An aggregate for the `value` with the highest numeric `score`, both SQL expressions.
+
+    Unlike `max_by` it is deterministic: ties go to the lowest value. Null scores do not compete.
+    """
+    return F.expr(f"min(nvl2({score}, struct(-({score}), {value} AS value), NULL)).value")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def one_row_each(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
+    """The keys that a report must list even where the data has no row for them."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
+
+
 def _winners(
     rows: DataFrame, key: Sequence[str], order: str, pick: Callable[[Column, Column], Column]
 ) -> DataFrame:

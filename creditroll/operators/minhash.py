@@ -1,4 +1,11 @@
-"""Finding similar texts with MinHash bands (Broder, 1997), every result verified."""
+"""Finding texts with nearly the same trigrams.
+
+1. MinHash bands (Broder, 1997) put each text into a few buckets, and similar texts share one.
+2. Within a bucket, a bitmap of each text's trigrams rules out nearly all unlike pairs without
+   reading the texts (Sandes, Teodoro and Melo, 2020). A crowded bucket, as a common word makes,
+   is searched by the exact overlap join instead. Neither loses a matching pair.
+3. The similarity of the remaining pairs is computed from their whole texts.
+"""
 
 from fractions import Fraction
 
@@ -8,82 +15,95 @@ from pyspark.sql import functions as F
 from creditroll.functions.text import trigrams
 from creditroll.operators.joins import lookup
 from creditroll.operators.overlap import Threshold, overlapping_sets
-from creditroll.operators.sizing import shuffle_partitions
-from creditroll.sources.scratch import materialise, materialise_measured
+from creditroll.runtime.scratch import materialise, materialise_measured
+from creditroll.runtime.sizing import fan_out
 
 # Texts of similarity s share a bucket with a chance of 1 - (1 - s^6)^16: 99.2% at 0.8.
 BANDS = 16
 HASHES_PER_BAND = 6
-CROWDED_BUCKET = 100
+CROWDED_BUCKET = 1_000
 
 
-def similar_texts(
-    rows: DataFrame, column: str, min_jaccard: Fraction, crowded: int = CROWDED_BUCKET
-) -> DataFrame:
+def similar_texts(rows: DataFrame, column: str, min_jaccard: Fraction) -> DataFrame:
     """Pairs of rows `a` and `b`, in text order, with the `jaccard` of their texts' trigrams.
 
-    Texts must be distinct. Those in a small bucket are compared directly. A crowded bucket, as a
-    common word makes, is searched by the exact overlap join instead, which loses no pair.
+    The texts in `column` must be distinct.
     """
     texts = materialise(
-        rows.where(F.length(column) >= 3)
-        .repartition(shuffle_partitions(rows), column)
-        .select(F.monotonically_increasing_id().alias("text_id"), F.struct("*").alias("row"))
-    )
-    grams = texts.select("text_id", F.explode(trigrams(f"row.{column}")).alias("gram"))
-    entries = materialise(_bucket_entries(grams))
-    sizes, measured = materialise_measured(
-        entries.groupBy("bucket").count().where("count > 1"), largest="coalesce(max(count), 0)"
+        rows.where(F.length(column) >= 3).select(
+            F.monotonically_increasing_id().alias("text_id"), F.struct("*").alias("row")
+        )
     )
+    named = texts.select("text_id", F.col("row")[column].alias("text"))
+    pairs = materialise(_candidates(named, Threshold(min_jaccard=min_jaccard)))
 
-    pairs = _compare_within(lookup(entries, sizes.where(f"count <= {crowded}"), "bucket"), min_jaccard)
-    if measured["largest"] > crowded:
-        crowd = lookup(entries, sizes.where(f"count > {crowded}"), "bucket")
-        pairs = pairs.union(_search_within(crowd.join(grams, "text_id"), min_jaccard))
-
-    pairs = materialise(pairs.distinct())
     both = lookup(pairs, texts.toDF("id_a", "a"), "id_a")
     both = lookup(both, texts.toDF("id_b", "b"), "id_b", skew_of=pairs)
-    in_order = f"a.{column} < b.{column}"
-    return (
-        both.withColumns({"grams_a": trigrams(f"a.{column}"), "grams_b": trigrams(f"b.{column}")})
-        .selectExpr(
-            f"if({in_order}, a, b) AS a",
-            f"if({in_order}, b, a) AS b",
-            "size(array_intersect(grams_a, grams_b)) / size(array_union(grams_a, grams_b)) AS jaccard",
-        )
-        .where(F.col("jaccard") >= float(min_jaccard))
+    a, b = F.col("a"), F.col("b")
+    grams = trigrams(a[column]), trigrams(b[column])
+    in_order = a[column] < b[column]
+    return both.select(
+        F.when(in_order, a).otherwise(b).alias("a"),
+        F.when(in_order, b).otherwise(a).alias("b"),
+        (F.size(F.array_intersect(*grams)) / F.size(F.array_union(*grams))).alias("jaccard"),
+    ).where(F.col("jaccard") >= float(min_jaccard))
+
+
+def _candidates(texts: DataFrame, threshold: Threshold) -> DataFrame:
+    """Distinct `id_a` < `id_b` of texts that share a bucket and may match."""
+    entries = materialise(_bucket_entries(texts))
+    shared, measured = materialise_measured(
+        entries.groupBy("bucket").count().where("count > 1"), largest="coalesce(max(count), 0)"
     )
+    is_crowded = F.col("count") > CROWDED_BUCKET
+    pairs = _compare_bitmaps(lookup(entries, shared.where(~is_crowded), "bucket"), threshold)
+    if measured["largest"] > CROWDED_BUCKET:
+        crowd = lookup(entries, shared.where(is_crowded), "bucket").join(texts, "text_id")
+        pairs = pairs.union(_search_crowds(crowd, threshold))
+    return pairs.distinct()
 
 
-def _bucket_entries(grams: DataFrame) -> DataFrame:
-    """One row per text and band, with the text's number of trigrams."""
-    seeds = range(BANDS * HASHES_PER_BAND)
-    minima = [f"min(xxhash64(gram, {seed}))" for seed in seeds]
+def _bucket_entries(texts: DataFrame) -> DataFrame:
+    """One row per text and band, with the number of the text's `grams` and their `bitmap`."""
+    minima = [f"min(xxhash64(gram, {seed}))" for seed in range(BANDS * HASHES_PER_BAND)]
     buckets = ", ".join(f"xxhash64({', '.join(minima[band::BANDS])})" for band in range(BANDS))
+    # Texts are shuffled before they are cut up, because their signatures are far longer.
     return (
-        grams.withColumn("gram", F.xxhash64("gram"))
+        fan_out(texts, "text_id")
+        .select("text_id", F.explode(trigrams("text")).alias("gram"))
+        .withColumn("gram", F.xxhash64("gram"))
         .groupBy("text_id")
-        .agg(F.count("*").alias("grams"), F.expr(f"array({buckets}) AS buckets"))
-        .select("text_id", "grams", F.explode("buckets").alias("bucket"))
+        .agg(
+            F.count("*").alias("grams"),
+            F.expr("bit_xor(shiftleft(1L, int(gram & 63)))").alias("bitmap"),
+            F.expr(f"array({buckets})").alias("buckets"),
+        )
+        .select("text_id", "grams", "bitmap", F.explode("buckets").alias("bucket"))
     )
 
 
-def _compare_within(entries: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """The pairs of each small bucket whose lengths allow a match."""
-    shorter, longer = min_jaccard.denominator, min_jaccard.numerator
+def _compare_bitmaps(entries: DataFrame, threshold: Threshold) -> DataFrame:
+    """Possible matches in buckets of bounded size.
+
+    Every bit in which two bitmaps differ stands for at least one trigram that only one text has.
+    """
+    most_shared = F.expr(
+        "least(a.grams, b.grams, (a.grams + b.grams - bit_count(a.bitmap ^ b.bitmap)) div 2)"
+    )
+    entries = fan_out(entries, "bucket")
     return (
-        entries.groupBy("bucket")
-        .agg(F.expr("sort_array(collect_list(struct(grams, text_id))) AS texts"))
-        .selectExpr("texts", "posexplode(texts) AS (place, a)")
-        .selectExpr("a", "explode(slice(texts, place + 2, size(texts))) AS b")
-        .where(f"a.grams * {shorter} >= b.grams * {longer}")
-        .selectExpr("least(a.text_id, b.text_id) AS id_a", "greatest(a.text_id, b.text_id) AS id_b")
+        entries.alias("a")
+        .join(entries.alias("b").hint("merge"), "bucket")
+        .where(F.expr("a.text_id < b.text_id"))
+        .where(most_shared >= threshold.for_pair("a.grams + b.grams"))
+        .selectExpr("a.text_id AS id_a", "b.text_id AS id_b")
     )
 
 
-def _search_within(grams: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """Matching pairs of each bucket. Trigrams are ranked per bucket, so those all share go last."""
-    members = grams.selectExpr("struct(bucket, text_id) AS set_id", "xxhash64(bucket, gram) AS item")
-    pairs = overlapping_sets(materialise(members), Threshold(min_jaccard=min_jaccard))
+def _search_crowds(crowd: DataFrame, threshold: Threshold) -> DataFrame:
+    """Matches in buckets of any size. Trigrams are ranked per bucket, so common ones go last."""
+    members = crowd.withColumn("gram", F.explode(trigrams("text"))).select(
+        F.struct("bucket", "text_id").alias("set_id"), F.xxhash64("bucket", "gram").alias("item")
+    )
+    pairs = overlapping_sets(materialise(members), threshold)
     return pairs.selectExpr("set_a.text_id AS id_a", "set_b.text_id AS id_b")

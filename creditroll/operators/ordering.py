@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditroll.operators.sizing import is_small
-from creditroll.sources.scratch import materialise
+from creditroll.runtime.sizing import is_small
+from creditroll.runtime.scratch import materialise
 
 Order = Sequence[Column | str]
 

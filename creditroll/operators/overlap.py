@@ -1,8 +1,13 @@
 """An exact join of sets that share many items, without pairing all the sets of a common item.
 
 It follows prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). With items ordered from rare to
-common, two sets that must share k items already share one before either's last k - 1. Only these
-prefixes are indexed, so the commonest items, such as a series with a vast crew, produce no pairs.
+common, two sets that must share k items already share one before either's last k - 1.
+
+1. Only the items before those last ones, the set's *prefix*, are indexed. The commonest items,
+   such as a series with a vast crew, are therefore in no prefix and produce no pairs.
+2. Sets whose prefixes meet are candidates, unless too few items are left for them to match.
+3. The items outside the prefix are looked up for these candidates alone.
+
 Sets stay rows throughout and are never gathered into arrays.
 """
 
@@ -10,13 +15,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditroll.operators.joins import HOT_PAIRING_ROWS, lookup, tiled_join
-from creditroll.operators.ordering import with_row_number
-from creditroll.operators.sizing import shuffle_partitions
-from creditroll.sources.scratch import materialise
+from creditroll.operators import joins
+from creditroll.operators.joins import lookup, tiled_join
+from creditroll.runtime.scratch import materialise
+from creditroll.runtime.sizing import fan_out
+
+# A set with more items than this is too large to be ordered in one task.
+MAX_ORDERED_ITEMS = 100_000
+
+_PAIR = ("set_a", "set_b", "size_a", "size_b")
 
 
 @dataclass(frozen=True)
@@ -26,17 +36,19 @@ class Threshold:
     min_shared: int = 1
     min_jaccard: Fraction = Fraction(0)
 
-    def for_set(self, size: str) -> str:
-        """SQL for the fewest items that a set shares with any match."""
+    def for_set(self, size: str = "size") -> Column:
+        """The fewest items that a set of this size shares with any of its matches."""
         return self._at_least(self.min_jaccard, size)
 
-    def for_pair(self, size_a: str = "size_a", size_b: str = "size_b") -> str:
-        """SQL for the number of shared items from which two sets match."""
-        return self._at_least(self.min_jaccard / (1 + self.min_jaccard), f"({size_a} + {size_b})")
+    def for_pair(self, joint_size: str = "size_a + size_b") -> Column:
+        """The number of shared items from which two sets match, given the sum of their sizes."""
+        return self._at_least(self.min_jaccard / (1 + self.min_jaccard), joint_size)
 
-    def _at_least(self, share: Fraction, size: str) -> str:
-        ceiling = f"({share.numerator} * {size} + {share.denominator - 1}) div {share.denominator}"
-        return f"greatest({self.min_shared}, {ceiling})"
+    def _at_least(self, share: Fraction, size: str) -> Column:
+        """The share of a size, raised to a whole number without any floating point error."""
+        above, below = share.as_integer_ratio()
+        ceiling = f"({above} * ({size}) + {below - 1}) div {below}"
+        return F.expr(f"greatest({self.min_shared}, {ceiling})")
 
 
 def with_frequency(members: DataFrame) -> DataFrame:
@@ -54,25 +66,27 @@ def overlapping_sets(
 ) -> DataFrame:
     """Each matching pair once: `set_a` < `set_b`, `size_a`, `size_b` and `shared`.
 
-    `members` is a scan of distinct `set_id` and `item`, optionally with the items' `frequency`.
-    The columns in `sums` describe an item and are added up over the shared ones. With `side`, a
-    boolean that describes a set, only sets of opposite sides are paired. `index_if` can keep a
-    set's items above some frequency out of the index; pairs that share nothing else are then the
-    caller's to find.
+    Args:
+        members: A scan of distinct `set_id` and `item`, optionally with the items' `frequency`.
+        threshold: What makes two sets match.
+        sums: Columns that describe an item, to be added up over the shared items of each pair.
+        side: A boolean that describes a set. If given, only sets of opposite sides are paired.
+        index_if: A condition on `frequency` and `size` that ends a set's prefix early. Pairs whose
+            shortened prefixes do not meet are then the caller's to find.
     """
-    placed = _place_items(members, threshold, index_if)
-    candidates = materialise(_prefix_matches(placed, threshold, sums, side))
+    placed = materialise(_mark_prefixes(members, threshold, index_if))
+    candidates = materialise(_prefix_matches(placed.where("indexed"), threshold, sums, side))
 
-    # The index of set a ends first, so every shared item not yet counted is unindexed in a.
+    # The prefix of set a ends first, so every shared item not yet counted lies outside of it.
     unindexed = placed.where("NOT indexed").selectExpr("set_id AS set_a", "item", *sums)
-    probes = tiled_join(candidates.select("set_a", "set_b", "size_a", "size_b"), unindexed, "set_a")
+    probes = tiled_join(candidates.select(*_PAIR), unindexed, "set_a")
     held = placed.selectExpr("set_id AS set_b", "item")
     hits = lookup(probes, held, ["set_b", "item"], "left_semi").withColumn("shared", F.lit(1))
     return (
         candidates.unionByName(hits.drop("item"))
-        .groupBy("set_a", "set_b", "size_a", "size_b")
+        .groupBy(*_PAIR)
         .agg(*(F.sum(column).alias(column) for column in ("shared", *sums)))
-        .where(f"shared >= {threshold.for_pair()}")
+        .where(F.col("shared") >= threshold.for_pair())
         .selectExpr(
             "least(set_a, set_b) AS set_a",
             "greatest(set_a, set_b) AS set_b",
@@ -84,42 +98,55 @@ def overlapping_sets(
     )
 
 
-def _place_items(members: DataFrame, threshold: Threshold, index_if: str) -> DataFrame:
-    """Mark each set's prefix as `indexed`; `behind` counts the commoner items of the set."""
-    sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
-    sizes = sizes.where(F.col("size") >= threshold.min_shared)
+def _mark_prefixes(members: DataFrame, threshold: Threshold, index_if: str) -> DataFrame:
+    """The members whose item is in several sets, with `indexed` for those in their set's prefix.
+
+    `behind` bounds the number of commoner items in the set. `size`, `unindexed` and `prefix_end`
+    describe the set as a whole.
+
+    A vast set is not ordered. Each of its items gets a window of its own, counts as the rarest and
+    is indexed, which loses nothing because a longer prefix only finds more candidates.
+    """
+    sizes = members.groupBy("set_id").agg(F.count("*").alias("vast_size"))
+    vast_sets = materialise(sizes.where(F.col("vast_size") > MAX_ORDERED_ITEMS))
     counted = members if "frequency" in members.columns else with_frequency(members)
-    sized = lookup(counted, sizes, "set_id", skew_of=members)
-    return materialise(
-        with_row_number(sized, "position", ["frequency", "item"], per=["set_id"])
-        .where("frequency > 1")
-        .withColumn("behind", F.expr("size - position"))
-        .withColumn("indexed", F.expr(f"behind + 1 >= {threshold.for_set('size')} AND ({index_if})"))
-        .drop("position")
+
+    is_vast = F.col("vast_size").isNotNull()
+    by_rarity = Window.partitionBy("set_id", "lone_item").orderBy("frequency", "item")
+    whole_set = by_rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_indexed = F.max(F.when(F.col("indexed") & ~is_vast, F.struct("frequency", "item")))
+    return (
+        lookup(counted, vast_sets, "set_id", "left", skew_of=members)
+        .withColumn("lone_item", F.when(is_vast, F.col("item")))
+        .withColumn("size", F.coalesce("vast_size", F.count("*").over(whole_set)))
+        .withColumn("behind", F.col("size") - F.row_number().over(by_rarity))
+        .where(f"frequency > 1 AND size >= {threshold.min_shared}")
+        .withColumn("indexed", (F.col("behind") + 1 >= threshold.for_set()) & F.expr(index_if))
+        .withColumns(
+            {
+                "unindexed": F.count_if(~F.col("indexed")).over(whole_set),
+                "prefix_end": F.struct(is_vast, last_indexed.over(whole_set), "set_id"),
+            }
+        )
+        .drop("vast_size", "lone_item")
     )
 
 
 def _prefix_matches(
-    placed: DataFrame, threshold: Threshold, sums: Sequence[str], side: str | None
+    index: DataFrame, threshold: Threshold, sums: Sequence[str], side: str | None
 ) -> DataFrame:
     """Pairs that share indexed items and can still reach the threshold, with those items counted.
 
-    An item that is indexed for very many sets has its pairs cut into tiles.
+    An item that is in very many sets has its matches cut into tiles, which go to different tasks.
     """
-    index = placed.where("indexed")
-    ends = index.groupBy("set_id").agg(
-        F.expr("struct(max(struct(frequency, item)) AS last, set_id) AS index_end"),
-        F.expr("min(behind) AS unindexed"),
-    )
-    index = lookup(index, ends, "set_id")
-    tiles = f"int(least(frequency div {HOT_PAIRING_ROWS} + 1, {4 * shuffle_partitions(placed)}))"
+    tiles = f"int(least(frequency div {joins.HOT_PAIRING_ROWS} + 1, {joins.max_ways(index)}))"
     first = index.selectExpr(
         "item",
         f"{side or 'true'} AS side",
         f"pmod(hash(set_id), {tiles}) AS tile",
         "set_id AS set_a",
         "size AS size_a",
-        "index_end AS end_a",
+        "prefix_end AS end_a",
         "unindexed AS unindexed_a",
         *sums,
     )
@@ -129,20 +156,20 @@ def _prefix_matches(
         f"explode(sequence(0, {tiles} - 1)) AS tile",
         "set_id AS set_b",
         "size AS size_b",
-        "index_end AS end_b",
+        "prefix_end AS end_b",
         "behind AS behind_b",
     )
     key = ["item", "side", "tile"]
     return (
-        first.repartition(shuffle_partitions(placed), *key)
-        .join(second.hint("merge"), key)
-        .where(f"end_a < end_b AND least(size_a, size_b) >= {threshold.for_pair()}")
-        .groupBy("set_a", "set_b", "size_a", "size_b", "unindexed_a")
+        fan_out(first, *key)
+        .join(fan_out(second, *key).hint("merge"), key)
+        .where(F.expr("end_a < end_b") & (F.least("size_a", "size_b") >= threshold.for_pair()))
+        .groupBy(*_PAIR, "unindexed_a")
         .agg(
             F.count("*").alias("shared"),
             F.min("behind_b").alias("behind_b"),
             *(F.sum(column).alias(column) for column in sums),
         )
-        .where(f"shared + least(unindexed_a, behind_b) >= {threshold.for_pair()}")
+        .where(F.col("shared") + F.least("unindexed_a", "behind_b") >= threshold.for_pair())
         .drop("unindexed_a", "behind_b")
     )

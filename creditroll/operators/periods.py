@@ -12,44 +12,59 @@ def validity_periods(observations: DataFrame, key: str, time: str, value: str) -
     Observations must be unique in key and time and hold no nulls. A key's timeline may be far too
     long for one task, so runs are found slice by slice and then stitched at the borders.
     """
-    inside = Window.partitionBy(key, "slice").orderBy(time)
-    runs = (
-        in_slices(observations.select(key, time, value), [key, time])
-        .withColumn("opens_run", ~F.lag(value).over(inside).eqNullSafe(F.col(value)))
-        .where("opens_run")
-        .withColumns({"run": F.row_number().over(inside), "next_start": F.lead(time).over(inside)})
+    timeline = observations.select(key, time, value).toDF("key", "start", "value")
+    runs = _runs_within_slices(in_slices(timeline, ["key", "start"]))
+    return (
+        runs.join(_borders(runs), ["key", "slice"])
+        .where("run > 1 OR NOT continues")
+        .select(
+            F.col("key").alias(key),
+            (F.col("run") + F.col("shift")).cast("int").alias("version"),
+            F.col("value").alias(value),
+            F.col("start").alias("valid_from"),
+            F.coalesce("next_start", "handover").alias("valid_to"),
+        )
+    )
+
+
+def _runs_within_slices(timeline: DataFrame) -> DataFrame:
+    """The observations that open a `run`, numbered within their slice, with the `next_start`."""
+    in_order = Window.partitionBy("key", "slice").orderBy("start")
+    return (
+        timeline.withColumn("repeats", F.lag("value").over(in_order).eqNullSafe(F.col("value")))
+        .where("NOT repeats")
+        .withColumns(
+            {"run": F.row_number().over(in_order), "next_start": F.lead("start").over(in_order)}
+        )
     )
 
-    across = Window.partitionBy(key).orderBy("slice")
-    so_far = across.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = Window.partitionBy(key).orderBy(F.desc("slice"))
-    later = later.rowsBetween(Window.unboundedPreceding, -1)
-    borders = (
-        runs.groupBy(key, "slice")
+
+def _borders(runs: DataFrame) -> DataFrame:
+    """What each slice of a key needs to know of the others.
+
+    `continues` says that its first run began in an earlier slice, `shift` turns its run numbers
+    into versions, and `handover` is the time at which a later slice ends its last run.
+    """
+    forwards = Window.partitionBy("key").orderBy("slice")
+    so_far = forwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    backwards = Window.partitionBy("key").orderBy(F.desc("slice"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    versions = F.expr("sum(runs - int(continues))").over(so_far)
+    return (
+        runs.groupBy("key", "slice")
         .agg(
             F.count("*").alias("runs"),
-            F.min_by(value, time).alias("opening"),
-            F.max_by(value, time).alias("closing"),
-            F.min(time).alias("first_start"),
+            F.min_by("value", "start").alias("opening"),
+            F.max_by("value", "start").alias("closing"),
+            F.min("start").alias("first_start"),
             F.min("next_start").alias("second_start"),
         )
-        .withColumn("continues", F.lag("closing").over(across).eqNullSafe(F.col("opening")))
+        .withColumn("continues", F.lag("closing").over(forwards).eqNullSafe(F.col("opening")))
         .select(
-            key,
+            "key",
             "slice",
             "continues",
-            (F.expr("sum(runs - int(continues))").over(so_far) - F.col("runs")).alias("shift"),
+            (versions - F.col("runs")).alias("shift"),
             F.expr("min(if(continues, second_start, first_start))").over(later).alias("handover"),
         )
     )
-    return (
-        runs.join(borders, [key, "slice"])
-        .where("run > 1 OR NOT continues")
-        .selectExpr(
-            key,
-            "CAST(run + shift AS int) AS version",
-            value,
-            f"{time} AS valid_from",
-            "coalesce(next_start, handover) AS valid_to",
-        )
-    )

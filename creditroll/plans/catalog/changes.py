@@ -7,7 +7,7 @@ from creditroll import feed
 from creditroll.operators.keyed import last_per_key
 from creditroll.operators.periods import validity_periods
 from creditroll.plans.catalog import normalise
-from creditroll.sources.scratch import output_folder
+from creditroll.runtime.scratch import output_folder
 from creditroll.sources.store import TableStore
 from creditroll.sources.tables import read_catalog, read_updates
 from creditroll.sources.targets import open_folder

@@ -9,7 +9,7 @@ from creditroll.operators.joins import lookup
 from creditroll.operators.ordering import with_row_number
 from creditroll.plans.catalog.merge import merge_feed
 from creditroll.plans.catalog.normalise import RowOrder
-from creditroll.sources.scratch import materialise_measured, output_folder, scratch_scope
+from creditroll.runtime.scratch import materialise_measured, output_folder, scratch_scope
 from creditroll.sources.store import TableStore
 from creditroll.sources.tables import read_feed
 

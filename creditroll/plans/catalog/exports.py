@@ -10,7 +10,7 @@ from creditroll.operators.joins import lookup, tiled_join
 from creditroll.operators.keyed import union_all
 from creditroll.plans.catalog import views
 from creditroll.schema import DIRECTOR
-from creditroll.sources.scratch import output_folder
+from creditroll.runtime.scratch import output_folder
 from creditroll.sources.tables import Catalog, read_catalog
 
 WIDE_FEED_COLUMNS = {

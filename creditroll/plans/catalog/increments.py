@@ -11,8 +11,8 @@ from creditroll.operators.surrogate import with_new_ids
 from creditroll.plans.catalog import normalise
 from creditroll.plans.catalog.merge import Merge, highest_ids, working_copy
 from creditroll.schema import TABLES
-from creditroll.session import concurrently
-from creditroll.sources.scratch import materialise, output_folder, scratch_scope
+from creditroll.runtime.session import concurrently
+from creditroll.runtime.scratch import materialise, output_folder, scratch_scope
 from creditroll.sources.store import TableStore
 from creditroll.sources.tables import Catalog, read_catalog, read_updates
 from creditroll.sources.targets import open_folder

@@ -12,7 +12,7 @@ from creditroll.plans.catalog.merge import REJECTS_TABLE, merge_feed, working_co
 from creditroll.schema import DIRECTOR, TABLES
 from creditroll.sources import csv_feed
 from creditroll.sources.archive import restore_csv_files
-from creditroll.sources.scratch import output_folder, scratch_scope
+from creditroll.runtime.scratch import output_folder, scratch_scope
 from creditroll.sources.store import TableStore
 from creditroll.sources.tables import Catalog, read_feed
 

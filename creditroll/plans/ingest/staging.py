@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditroll import feed
 from creditroll.functions import cells
-from creditroll.session import concurrently
+from creditroll.runtime.session import concurrently
 from creditroll.sources.tables import read_feed
 from creditroll.sources.targets import open_folder
 

@@ -12,10 +12,10 @@ from creditroll.operators.joins import absent_from
 from creditroll.operators.ordering import ranked
 from creditroll.plans.catalog import normalise
 from creditroll.plans.ingest.csv_files import MALFORMED_TABLE
-from creditroll.session import concurrently
+from creditroll.runtime.session import concurrently
 from creditroll.sources import csv_feed
 from creditroll.sources.archive import restore_csv_files
-from creditroll.sources.scratch import output_folder, scratch_scope
+from creditroll.runtime.scratch import output_folder, scratch_scope
 from creditroll.sources.store import TableStore
 from creditroll.sources.tables import read_feed, read_updates
 from creditroll.sources.targets import open_target

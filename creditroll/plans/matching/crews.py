@@ -17,7 +17,7 @@ from creditroll.operators.joins import lookup
 from creditroll.operators.keyed import union_all
 from creditroll.operators.ordering import top_per_group
 from creditroll.operators.overlap import Threshold, overlapping_sets, with_frequency
-from creditroll.sources.scratch import materialise
+from creditroll.runtime.scratch import materialise
 from creditroll.sources.tables import read_catalog
 
 SIMILAR = Threshold(min_shared=2, min_jaccard=Fraction(1, 2))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from creditroll.operators.overlap import Threshold, overlapping_sets
 from creditroll.plans.catalog import views
 from creditroll.schema import DIRECTOR, MOVIE, PERFORMERS
-from creditroll.sources.scratch import materialise
+from creditroll.runtime.scratch import materialise
 from creditroll.sources.tables import read_catalog
 
 

@@ -7,7 +7,7 @@ from creditroll import feed
 from creditroll.functions import cells
 from creditroll.operators.keyed import union_all
 from creditroll.schema import FEED_COLUMNS
-from creditroll.session import concurrently
+from creditroll.runtime.session import concurrently
 from creditroll.sources.tables import read_catalog, read_feed, read_updates
 from creditroll.sources.targets import open_folder
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditroll.operators.joins import lookup
 from creditroll.operators.ordering import with_row_number
-from creditroll.sources.scratch import materialise, materialise_measured
+from creditroll.runtime.scratch import materialise, materialise_measured
 from creditroll.sources.tables import read_catalog
 
 

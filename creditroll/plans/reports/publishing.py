@@ -10,7 +10,7 @@ from creditroll.operators.keyed import union_all
 from creditroll.plans.catalog.loads import rebuild
 from creditroll.plans.marts.genre_votes import most_popular_genres_by_votes
 from creditroll.plans.reports import rankings
-from creditroll.sources.scratch import materialise
+from creditroll.runtime.scratch import materialise
 from creditroll.sources.tables import read_feed
 from creditroll.sources.targets import Folder, open_folder
 

@@ -1,9 +1,11 @@
 """Intermediate tables in the cluster's shared folder, `spark.checkpoint.dir`.
 
 Lineage is cut by writing Parquet there. Such a table survives the loss of any executor, can be
-read column by column and tells later joins its true size.
+read column by column and tells later joins its true size. It is removed at the end of the
+enclosing `scratch_scope`, or else when the Spark application ends.
 """
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,13 +15,18 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from creditroll.sources.files import FreshPath
+from creditroll.runtime.files import FreshPath
+
+log = logging.getLogger(__name__)
 
 _scope: ContextVar[list[FreshPath] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The library's part of the folder that all executors reach.
+
+    Only a session on a single machine may leave `spark.checkpoint.dir` unset.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
@@ -27,14 +34,16 @@ def shared_folder(spark: SparkSession) -> str:
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="creditroll-"))
         folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    return f"{folder.rstrip('/')}/creditroll"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the folder that it was given, or else a new one in the shared folder."""
     if output_dir:
         return str(output_dir).rstrip("/")
-    return FreshPath(spark, f"{shared_folder(spark)}/creditroll", "output").path
+    folder = FreshPath(spark, shared_folder(spark), "output").path
+    log.info("No output folder was given, writing to %s", folder)
+    return folder
 
 
 @contextmanager
@@ -50,6 +59,19 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[FreshPath]:
+    """A new path for the block to fill, which then lives as long as an intermediate table."""
+    folder = FreshPath(spark, shared_folder(spark), "scratch")
+    try:
+        yield folder
+    finally:
+        if (scope := _scope.get()) is None:
+            folder.remove_on_exit()
+        else:
+            scope.append(folder)
+
+
 class Generations:
     """The successive states of an iteration, of which the newest `keep` stay readable."""
 
@@ -58,20 +80,15 @@ class Generations:
         self._folders: list[FreshPath] = []
         self._newest: DataFrame | None = None
 
-    def save(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    def save(self, rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
         """Write the next state; `measures` are SQL aggregates taken during the same pass."""
         spark = rows.sparkSession
-        folder = FreshPath(spark, f"{shared_folder(spark)}/creditroll", "scratch")
-        scope = _scope.get()
-        if scope is not None:
-            scope.append(folder)
         observation = Observation()
         if measures:
             columns = [F.expr(f"{measure} AS {name}") for name, measure in measures.items()]
             rows = rows.observe(observation, *columns)
-        rows.write.parquet(folder.path)
-        if scope is None:
-            folder.remove_on_exit()
+        with scratch_folder(spark) as folder:
+            rows.write.parquet(folder.path)
 
         self._folders.append(folder)
         if self._keep is not None and len(self._folders) > self._keep:
@@ -90,6 +107,6 @@ def materialise(rows: DataFrame) -> DataFrame:
     return Generations().save(rows)[0]
 
 
-def materialise_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialise_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialise`, and also return SQL aggregates of the rows without a second pass."""
     return Generations().save(rows, **measures)

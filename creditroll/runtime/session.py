@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses, and running independent jobs side by side."""
+"""The Spark session that the command line uses, and running independent actions side by side."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -8,12 +8,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only make large runs cheaper.
+# No result depends on these settings; they only make runs cheaper.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Split an oversized join partition even where that takes another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loads and iterations repeat more stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column doubles the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams remember a row per title or update, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from creditroll.operators.keyed import first_per_key
 from creditroll.operators.ordering import in_slices
-from creditroll.operators.sizing import is_small, shuffle_partitions
-from creditroll.sources import files
-from creditroll.sources.scratch import output_folder
+from creditroll.runtime.sizing import is_small, shuffle_partitions
+from creditroll.runtime import files
+from creditroll.runtime.scratch import output_folder
 from creditroll.sources.tables import read_line_archive
 
 

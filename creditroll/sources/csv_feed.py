@@ -17,9 +17,9 @@ from pyspark.sql.streaming import DataStreamReader
 from creditroll.functions.csv_lines import is_record, parse_record
 from creditroll.operators.joins import lookup
 from creditroll.operators.ordering import with_running_total
-from creditroll.operators.sizing import is_small
+from creditroll.runtime.sizing import is_small
 from creditroll.schema import CELLS_SCHEMA, FEED_COLUMNS, FEED_HEADER
-from creditroll.sources.scratch import materialise
+from creditroll.runtime.scratch import materialise
 
 
 @dataclass(frozen=True)

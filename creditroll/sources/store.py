@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from creditroll.sources import files
+from creditroll.runtime import files
 
 _MANIFESTS = "_manifests"
 

@@ -5,7 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditroll.sources.scratch import output_folder
+from creditroll.runtime.scratch import output_folder
 
 JDBC_SETTINGS = "spark.creditroll.jdbc."
 

@@ -9,9 +9,9 @@ from creditroll.operators.joins import lookup
 from creditroll.plans.catalog.merge import merge_feed, working_copy
 from creditroll.plans.catalog.normalise import RowOrder
 from creditroll.schema import FEED_COLUMNS, TABLES
-from creditroll.session import concurrently
+from creditroll.runtime.session import concurrently
 from creditroll.sources import csv_feed
-from creditroll.sources.scratch import materialise, output_folder
+from creditroll.runtime.scratch import materialise, output_folder
 from creditroll.sources.store import Draft
 from creditroll.sources.tables import Catalog
 from creditroll.streaming.runner import replay_csv_files, replay_updates, start_publishing

@@ -16,7 +16,7 @@ from creditroll.functions import cells
 from creditroll.operators.joins import absent_from
 from creditroll.operators.keyed import last_per_key
 from creditroll.plans.reports.rankings import best_rated, popular_movies
-from creditroll.sources.scratch import materialise, output_folder
+from creditroll.runtime.scratch import materialise, output_folder
 from creditroll.sources.store import Draft
 from creditroll.sources.tables import read_catalog
 from creditroll.streaming.runner import replay_updates, start_publishing

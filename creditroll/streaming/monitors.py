@@ -9,7 +9,7 @@ from creditroll.operators.joins import absent_from
 from creditroll.operators.keyed import first_per_key
 from creditroll.plans.reports.rankings import popular_movies
 from creditroll.schema import MOVIE, POPULAR_VOTES
-from creditroll.sources.scratch import output_folder
+from creditroll.runtime.scratch import output_folder
 from creditroll.sources.store import Draft
 from creditroll.sources.tables import read_catalog
 from creditroll.streaming.runner import replay_updates, start_publishing

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditroll.schema import UPDATES_SCHEMA
 from creditroll.sources.archive import land, write_csv_files
-from creditroll.sources.scratch import scratch_scope
+from creditroll.runtime.scratch import scratch_scope
 from creditroll.sources.store import Draft, TableStore
 from creditroll.sources.tables import read_line_archive, read_updates
 
