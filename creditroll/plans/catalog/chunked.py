@@ -3,13 +3,11 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from creditroll.operators.joins import lookup
-from creditroll.operators.ordering import with_row_number
+from creditroll.operators.chunks import Chunks
 from creditroll.plans.catalog.merge import merge_feed
 from creditroll.plans.catalog.normalise import RowOrder
-from creditroll.runtime.scratch import materialise_measured, output_folder, scratch_scope
+from creditroll.runtime.scratch import output_folder, scratch_scope
 from creditroll.sources.store import TableStore
 from creditroll.sources.tables import read_feed
 
@@ -33,51 +31,16 @@ def chunked_catalog_load(
     A step publishes a run of whole chunks together with the number of the last one, so a load
     that was stopped goes on from there. The result does not depend on `chunks_per_step`.
     """
-    rows = read_feed(spark, data_dir)
     store = TableStore(spark, output_folder(spark, output_dir))
     if store.progress.get("chunk_rows", chunk_rows) != chunk_rows:
         raise ValueError(f"This load was begun with chunks of {store.progress['chunk_rows']} rows")
 
     with scratch_scope():
-        spans, measured = materialise_measured(
-            _chunk_spans(rows, chunk_rows), chunks="coalesce(max(last_chunk), 1)"
-        )
-        chunks = measured["chunks"]
-        step = chunks_per_step or max(MIN_CHUNKS_PER_STEP, math.ceil(chunks / MAX_STEPS))
-        for first in range(store.progress.get("chunks_complete", 0) + 1, chunks + 1, step):
-            last = min(first + step - 1, chunks)
+        chunks = Chunks(read_feed(spark, data_dir), "line_no", chunk_rows)
+        step = chunks_per_step or max(MIN_CHUNKS_PER_STEP, math.ceil(chunks.count / MAX_STEPS))
+        for first in range(store.progress.get("chunks_complete", 0) + 1, chunks.count + 1, step):
+            last = min(first + step - 1, chunks.count)
             progress = {"chunks_complete": last, "chunk_rows": chunk_rows}
             with store.publish(from_empty=first == 1, **progress) as draft:
-                merge_feed(draft, _chunks(rows, spans, chunk_rows, first, last), CHUNK_ORDER)
+                merge_feed(draft, chunks.select(first, last), CHUNK_ORDER)
     return store.read("persons").select("nconst", "chunk_no", "name", "birth_year", "death_year")
-
-
-def _span(chunk_rows: int) -> str:
-    return f"line_no - pmod(line_no, {chunk_rows}) AS span"
-
-
-def _chunk_spans(rows: DataFrame, chunk_rows: int) -> DataFrame:
-    """One row per span of `chunk_rows` line numbers.
-
-    Line numbers are unique, so at most one chunk begins inside a span, at `border`. This small
-    table gives the wide rows their chunk without sorting them.
-    """
-    numbered = with_row_number(rows.select("line_no"), "row_no", ["line_no"])
-    return numbered.groupBy(F.expr(_span(chunk_rows))).agg(
-        F.expr(f"int((max(row_no) - 1) div {chunk_rows} + 1) AS last_chunk"),
-        F.expr(f"max(line_no) FILTER (WHERE (row_no - 1) % {chunk_rows} = 0) AS border"),
-    )
-
-
-def _chunks(rows: DataFrame, spans: DataFrame, chunk_rows: int, first: int, last: int) -> DataFrame:
-    """The rows of chunks `first` to `last`, picked by a range that the scan can prune on."""
-    start, end = spans.selectExpr(
-        f"min(border) FILTER (WHERE last_chunk = {first})",
-        f"min(border) FILTER (WHERE last_chunk = {last + 1})",
-    ).first()
-    rows = rows.where(F.col("line_no") >= F.lit(start))
-    if end is not None:
-        rows = rows.where(F.col("line_no") < end)
-    return lookup(rows.selectExpr("*", _span(chunk_rows)), spans, "span").selectExpr(
-        "if(line_no < border, last_chunk - 1, last_chunk) AS chunk_no", *rows.columns
-    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from creditroll import feed
 from creditroll.functions import cells
+from creditroll.operators.chunks import first_rows
 from creditroll.runtime.session import concurrently
 from creditroll.sources.tables import read_feed
 from creditroll.sources.targets import open_folder
@@ -48,15 +49,8 @@ def feed_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_prefix(spark: SparkSession, data_dir: str, limit: int = 100_000) -> DataFrame:
-    """The first rows of the feed, unchanged, for a trial load.
-
-    Only line numbers compete for the places; the wide rows are then picked by a filter that lets
-    the scan skip the rest of the table.
-    """
-    rows = read_feed(spark, data_dir)
-    first_lines = rows.select("line_no").orderBy("line_no").limit(limit)
-    last_line = first_lines.agg(F.max("line_no")).first()[0]
-    return rows.where(F.col("line_no") <= F.lit(last_line))
+    """The first rows of the feed, unchanged, for a trial load."""
+    return first_rows(read_feed(spark, data_dir), "line_no", limit)
 
 
 def sample_whole_titles(

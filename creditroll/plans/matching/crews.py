@@ -53,7 +53,7 @@ def similar_crews(credits: DataFrame, limit: int, busy_credits: int = BUSY_CREDI
     ]
     matches = materialise(
         union_all(found.toDF(*columns) for found in matches)
-        .where(f"shared >= {SIMILAR.for_pair('joint_size', '0')}")
+        .where(F.col("shared") >= SIMILAR.for_pair("joint_size"))
         .groupBy("class_id", "other_class", "joint_size")
         .agg(F.max("shared").alias("shared_persons"))
         .withColumn("jaccard", F.expr("shared_persons / (joint_size - shared_persons)"))
@@ -83,7 +83,7 @@ def _classes(crews: DataFrame) -> DataFrame:
             F.expr(f"count(*) {shareable} AS shareable"),
             *(F.expr(f"bit_xor(xxhash64({n}, item)) {shareable} AS hash_{n}") for n in (1, 2)),
         )
-        .where(f"shareable >= {SIMILAR.for_set('size')}")
+        .where(F.col("shareable") >= SIMILAR.for_set())
     )
     firsts = titles.groupBy(*likeness).agg(F.min("content_id").alias("class_id"))
     return materialise(lookup(titles, firsts, likeness).drop("hash_1", "hash_2"))
@@ -101,9 +101,9 @@ def _matches_among_busy(busy: DataFrame, leaders: DataFrame, wanted: int) -> Dat
         lookup(busy.select("set_id", "item"), small, "set_id")
         .groupBy("set_id", "size")
         .agg(F.sort_array(F.collect_list("item")).alias("people"))
-        .where(f"size(people) >= {SIMILAR.for_set('size')}")
+        .where(F.size("people") >= SIMILAR.for_set())
         .selectExpr("*", "explode(sequence(1, shiftleft(1, size(people)) - 1)) AS choice")
-        .where(f"bit_count(choice) BETWEEN {SIMILAR.for_set('size')} AND {SMALL_CREW}")
+        .where(F.bit_count("choice").between(SIMILAR.for_set(), SMALL_CREW))
         .selectExpr("set_id", "size", "filter(people, (p, i) -> getbit(choice, i) = 1) AS subset")
     )
     holders = materialise(top_per_group(subsets, ["subset", "size"], ["set_id"], wanted))

@@ -16,7 +16,7 @@ def profession_role_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     catalog = read_catalog(spark, data_dir)
     names = catalog["professions"].selectExpr("profession_id", "name AS profession")
-    declared = lookup(catalog["person_profession"], names, "profession_id")
+    declared = lookup(catalog["person_profession"], names, "profession_id").distinct()
     stored_contents = catalog["contents"].select("content_id")
     credited = (
         views.on_contents(catalog, views.role_credits(catalog), stored_contents)
