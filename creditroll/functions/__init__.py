@@ -1 +1 @@
-"""Column expressions: feed cells, CSV lines and text."""
+"""Column expressions: feed cells, CSV lines, names and fingerprints."""

@@ -11,16 +11,14 @@ NULL_TOKEN = r"\N"
 WHOLE_NUMBER = r"\A[0-9]{1,9}(?:\.0)?\z"
 DECIMAL_NUMBER = r"\A[0-9]{1,9}(?:\.[0-9]+)?\z"
 
-_MISSING_TEXTS = f"('', r'{NULL_TOKEN}')"
-
 
 def is_missing(cell: str) -> Column:
-    return F.expr(f"{cell} IS NULL OR {cell} IN {_MISSING_TEXTS}")
+    return F.expr(f"{cell} IS NULL OR NOT ({_present_sql(cell)})")
 
 
 def all_present(*cells: str) -> Column:
     """A filter for rows that have all the cells, in a form that Parquet scans can take over."""
-    return F.expr(" AND ".join(f"{cell} NOT IN {_MISSING_TEXTS}" for cell in cells))
+    return F.expr(" AND ".join(map(_present_sql, cells)))
 
 
 def text(cell: str) -> Column:
@@ -30,7 +28,7 @@ def text(cell: str) -> Column:
 
 def text_sql(cell: str) -> str:
     """`text` for use inside a SQL expression."""
-    return f"CASE WHEN {cell} NOT IN {_MISSING_TEXTS} THEN {cell} END"
+    return f"CASE WHEN {_present_sql(cell)} THEN {cell} END"
 
 
 def whole_number(cell: str, kind: str = "int") -> Column:
@@ -67,3 +65,7 @@ def characters_sliced(cell: str) -> Column:
 def is_title_key(cell: str = "tconst") -> Column:
     """Whether the cell starts with lower-case `tt`; null for a null cell."""
     return F.expr(f"startswith({cell}, 'tt')")
+
+
+def _present_sql(cell: str) -> str:
+    return f"{cell} <> '' AND {cell} <> r'{NULL_TOKEN}'"

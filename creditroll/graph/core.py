@@ -32,7 +32,7 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
 
 
 def credit_core(spark: SparkSession, data_dir: str, min_credits: int = 3) -> DataFrame:
-    """Regular people on well-staffed titles: all who keep `min_credits` credits among each other."""
+    """Regular people on well-staffed titles: all who keep `min_credits` among each other."""
     edges = read_edges(spark, data_dir)
     degrees = as_nodes(edges, edges).groupBy("kind", "node_id")
     degrees = degrees.agg(F.count("*").alias("all_credits"))

@@ -1,7 +1,7 @@
 """Which performers a director is likely to work with next.
 
-The model learns the circles in which people work. A performer's score estimates the chance that they
-appear in the director's next title:
+The model learns the circles in which people work. A performer's score estimates the chance that
+they appear in the director's next title:
 
     (repeat castings + PRIOR_TITLES * circle rate) / (director's titles + PRIOR_TITLES)
 

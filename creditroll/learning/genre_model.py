@@ -1,11 +1,12 @@
 """Suggesting a genre from the words of a title's name and from its crew.
 
-Each word and each person is a clue. A genre scores its share of all titles plus, per clue seen with
-it, how far its share among that clue's titles departs from this. The model is a table, because it
-has rows for every person and would never fit into one vector.
+Each word and each person is a clue. A genre scores its share of all titles plus, per clue, how far
+its share among that clue's titles exceeds this. The model is a table, because it has rows for every
+person and would never fit into one vector.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from creditroll.functions import text
 from creditroll.learning.splits import split
 from creditroll.operators.joins import lookup
+from creditroll.operators.keyed import with_highest
 from creditroll.plans.catalog import views
 from creditroll.runtime.scratch import materialise, materialise_measured
 from creditroll.runtime.session import concurrently
@@ -21,6 +23,8 @@ from creditroll.sources.targets import Folder, open_folder
 
 # A clue counts as if it had also been seen on this many average titles.
 PRIOR_TITLES = 4
+# Smaller effects are noise. Common words have only such effects and so drop out of the model.
+MIN_WEIGHT = 0.05
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,8 @@ class GenreModel:
     def train(cls, examples: DataFrame, count: int, clues: DataFrame, path: str) -> "GenreModel":
         """Learn from `count` examples with `content_id` and `genres`, and save under `path`."""
         shares = examples.select(F.explode("genres").alias("genre")).groupBy("genre")
-        priors = Folder(path).overwrite("priors", shares.agg((F.count("*") / count).alias("prior")))
+        folder = Folder(examples.sparkSession, path)
+        priors = folder.overwrite("priors", shares.agg((F.count("*") / count).alias("prior")))
         # A title adds to a clue's `titles` once, through its first genre.
         seen = materialise(
             lookup(clues, examples.select("content_id", "genres"), "content_id")
@@ -43,28 +48,34 @@ class GenreModel:
             .agg(F.expr("count(*) AS hits"), F.expr("count_if(place = 0) AS titles"))
         )
         totals = seen.groupBy("clue").agg(F.sum("titles").alias("titles"))
-        weights = lookup(seen.drop("titles").join(totals, "clue"), priors, "genre").selectExpr(
-            "clue", "genre", f"(hits - titles * prior) / (titles + {PRIOR_TITLES}) AS weight"
+        weight = F.expr(f"(hits - titles * prior) / (titles + {PRIOR_TITLES})")
+        weights = (
+            lookup(seen.drop("titles").join(totals, "clue"), priors, "genre")
+            .select("clue", "genre", weight.alias("weight"))
+            .where(F.col("weight") >= MIN_WEIGHT)
         )
-        return cls(priors, Folder(path).overwrite("weights", weights))
+        return cls(priors, folder.overwrite("weights", weights))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "GenreModel":
-        return cls(spark.read.parquet(f"{path}/priors"), spark.read.parquet(f"{path}/weights"))
+        folder = Folder(spark, path)
+        return cls(folder.read("priors"), folder.read("weights"))
 
+    @cached_property
     def commonest_genre(self) -> str | None:
-        return self.priors.selectExpr("min(struct(-prior, genre)).genre").first()[0]
+        return self.priors.agg(with_highest("genre", "prior")).first()[0]
 
     def predict(self, titles: DataFrame, clues: DataFrame) -> DataFrame:
         """Add `predicted_genre` to titles; one without known clues gets the commonest genre."""
         evidence = lookup(clues, self.weights, "clue").groupBy("content_id", "genre")
-        best = "min(struct(-round(prior + weight, 9), genre)).genre"
+        # Scores are compared at nine decimals, so that the order of summation cannot decide.
+        best = with_highest("genre", "round(prior + weight, 9)")
         choices = (
             lookup(evidence.agg(F.sum("weight").alias("weight")), self.priors, "genre")
             .groupBy("content_id")
-            .agg(F.expr(f"{best} AS predicted_genre"))
+            .agg(best.alias("predicted_genre"))
         )
-        fallback = F.lit(self.commonest_genre())
+        fallback = F.lit(self.commonest_genre)
         return titles.join(choices, "content_id", "left").withColumn(
             "predicted_genre", F.coalesce("predicted_genre", fallback)
         )
@@ -104,7 +115,7 @@ def predict_title_genre(
     predictions = output.overwrite("genre_predictions", model.predict(titles, clues))
     guesses = {
         "hit_rate": F.col("predicted_genre"),
-        "baseline_hit_rate": F.lit(model.commonest_genre()).cast("string"),
+        "baseline_hit_rate": F.lit(model.commonest_genre).cast("string"),
     }
     rates = (
         F.avg(F.array_contains("genres", guess).cast("int")).alias(name)

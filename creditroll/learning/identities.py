@@ -1,21 +1,23 @@
 """Merging person records that describe the same human.
 
-1. Records whose names are equal or one slip apart, ignoring case, spacing and accents, share a block.
+1. Records whose names are equal or one slip apart share a block. Case, spacing and accents are
+   ignored.
 2. A block is divided by each trait of its records: years, professions, collaborators. A record is
    compared with the first of each division that it is in, so even a huge block costs linear work.
 3. A pair matches if the evidence adds up to `MATCH_POINTS` and no year contradicts.
 4. Chains of matches form identities, and the record with the most credits survives.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.functions.text import folded_name
 from creditroll.graph.components import component_labels
 from creditroll.operators.joins import lookup
-from creditroll.operators.keyed import first_per_key
+from creditroll.operators.keyed import first_per_key, with_highest
 from creditroll.runtime.scratch import materialise, output_folder
 from creditroll.runtime.session import concurrently
+from creditroll.runtime.sizing import fan_out
 from creditroll.schema import TABLES
 from creditroll.sources.store import TableStore
 from creditroll.sources.tables import Catalog, read_catalog
@@ -34,25 +36,51 @@ MATCH_POINTS = 7
 SKETCH_SIZE = 48
 
 
+def resolve_person_identities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Map every person to one record per human, and write the person tables merged accordingly."""
+    catalog = read_catalog(spark, data_dir)
+    store = TableStore(spark, output_folder(spark, output_dir))
+    with store.publish() as draft:
+        identities = draft.replace("person_identities", find_identities(catalog))
+        survivors = identities.where("person_id = identity_id").select(*TABLES["persons"].columns)
+        merged = identities.where("identity_records > 1").select("person_id", "identity_id")
+
+        def replace_links(name: str) -> None:
+            draft.replace(name, _relinked(catalog, name, merged))
+
+        concurrently(
+            spark,
+            lambda: draft.replace("persons", survivors),
+            lambda: replace_links("person_profession"),
+            lambda: replace_links("person_content"),
+        )
+    return identities
+
+
 def find_identities(catalog: Catalog) -> DataFrame:
     """Every person with the `identity_id` and the merged years of the human they are."""
     credits = catalog["person_content"].groupBy("person_id").agg(F.count("*").alias("credits"))
     persons = materialise(
         catalog["persons"]
         .join(credits, "person_id", "left")
-        .withColumns({"folded": folded_name("name"), "credits": F.expr("coalesce(credits, 0)")})
+        .fillna(0, ["credits"])
+        .withColumn("folded", folded_name("name"))
     )
     blocks = materialise(_name_blocks(persons))
     matches = _matches(blocks, materialise(_traits(catalog, persons, blocks)))
-    memberships = matches.selectExpr(
-        "explode(array(id_a, id_b)) AS node", "struct(id_a, id_b) AS group"
+    memberships = matches.select(
+        F.explode(F.array("id_a", "id_b")).alias("node"), F.struct("id_a", "id_b").alias("group")
     )
     labels = component_labels(materialise(memberships)).withColumnRenamed("node", "person_id")
-    members = materialise(_without_contradictions(materialise(persons.join(labels, "person_id"))))
+    members = materialise(_without_contradictions(persons.join(labels, "person_id")))
 
     identities = members.groupBy("label").agg(
-        F.expr("min(struct(-credits, nconst, person_id)) AS survivor"),
-        F.expr("struct(count(*) AS n, max(birth_year) AS born, max(death_year) AS died) AS merged"),
+        with_highest("struct(nconst, person_id)", "credits").alias("survivor"),
+        F.count("*").alias("records"),
+        F.max("birth_year").alias("born"),
+        F.max("death_year").alias("died"),
     )
     resolved = lookup(members.select("person_id", "label"), identities, "label")
     return persons.join(resolved, "person_id", "left").selectExpr(
@@ -61,44 +89,12 @@ def find_identities(catalog: Catalog) -> DataFrame:
         "name",
         "coalesce(survivor.person_id, person_id) AS identity_id",
         "coalesce(survivor.nconst, nconst) AS identity_nconst",
-        "coalesce(merged.n, 1) AS identity_records",
-        "coalesce(merged.born, birth_year) AS birth_year",
-        "coalesce(merged.died, death_year) AS death_year",
+        "coalesce(records, 1) AS identity_records",
+        "coalesce(born, birth_year) AS birth_year",
+        "coalesce(died, death_year) AS death_year",
     )
 
 
-def resolve_person_identities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Map every person to one record per human, and write the person tables merged accordingly.
-
-    Links move to the surviving record. Where both records have the same link, the survivor's stays.
-    """
-    catalog = read_catalog(spark, data_dir)
-    store = TableStore(spark, output_folder(spark, output_dir))
-    with store.publish() as draft:
-        identities = draft.replace("person_identities", find_identities(catalog))
-        survivors = identities.where("person_id = identity_id").select(*TABLES["persons"].columns)
-        merged = materialise(identities.where("identity_records > 1").select("person_id", "identity_id"))
-
-        def relink(name: str) -> None:
-            links = lookup(catalog[name], merged, "person_id", "left")
-            moving = links.where("identity_id IS NOT NULL").withColumns(
-                {"former_id": F.col("person_id"), "person_id": F.col("identity_id")}
-            )
-            moved = first_per_key(moving, TABLES[name].key, "(former_id <> person_id, former_id)")
-            rows = links.where("identity_id IS NULL").unionByName(moved.drop("former_id"))
-            draft.replace(name, rows.select(*TABLES[name].columns))
-
-        concurrently(
-            spark,
-            lambda: draft.replace("persons", survivors),
-            lambda: relink("person_profession"),
-            lambda: relink("person_content"),
-        )
-    return identities
-
-
 def _name_blocks(persons: DataFrame) -> DataFrame:
     """`person_id`, `block` and `block_size`, for blocks of several records.
 
@@ -106,18 +102,19 @@ def _name_blocks(persons: DataFrame) -> DataFrame:
     losing at most one letter each, so those shortened spellings are the blocks.
     """
     named = persons.select("person_id", "folded").where("folded <> ''")
-    spellings = named.groupBy("folded").count()
-    spellings = spellings.selectExpr("*", "explode(sequence(0, length(folded))) AS cut").selectExpr(
-        "folded",
-        "count",
-        "cut = 0 AS is_whole",
-        "xxhash64(if(cut = 0, folded, overlay(folded, '', cut, 1))) AS block",
+    # Cutting any letter of a run gives the same spelling, so only the run's last one is cut.
+    is_new_spelling = "cut = 0 OR substr(folded, cut, 1) <> substr(folded, cut + 1, 1)"
+    spellings = (
+        fan_out(named.groupBy("folded").count())
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("folded"))))
+        .where(is_new_spelling)
+        .withColumn("block", F.expr("xxhash64(if(cut = 0, folded, overlay(folded, '', cut, 1)))"))
     )
-    spellings = spellings.distinct()
     # Records with the very same name need only one block, that of the whole name.
+    is_useful = F.expr("count(*) > 1 OR min(cut) = 0")
     shared = materialise(
         spellings.groupBy("block")
-        .agg(F.sum("count").alias("block_size"), F.expr("count(*) > 1 OR any(is_whole) AS is_useful"))
+        .agg(F.sum("count").alias("block_size"), is_useful.alias("is_useful"))
         .where("block_size > 1 AND is_useful")
     )
     blocks = spellings.join(shared, "block").select("folded", "block", "block_size")
@@ -132,22 +129,21 @@ def _traits(catalog: Catalog, persons: DataFrame, blocks: DataFrame) -> DataFram
     suspects = blocks.select("person_id").distinct()
     edges = catalog["person_content"].select("person_id", "content_id")
     own_credits = materialise(lookup(edges, suspects, "person_id"))
-    slots = range(SKETCH_SIZE)
     crews = (
         lookup(edges, own_credits.select("content_id").distinct(), "content_id")
         .groupBy("content_id")
-        .agg(F.expr(f"array({', '.join(f'min(xxhash64(person_id, {n}))' for n in slots)}) AS crew"))
+        .agg(_sketch("xxhash64(person_id, {slot})").alias("crew"))
     )
     collaborators = (
         lookup(own_credits, crews, "content_id")
         .groupBy("person_id")
-        .agg(F.expr(f"array({', '.join(f'min(crew[{n}])' for n in slots)}) AS collaborators"))
+        .agg(_sketch("crew[{slot}]").alias("collaborators"))
     )
     professions = (
         catalog["person_profession"]
         .join(suspects, "person_id")
         .groupBy("person_id")
-        .agg(F.collect_list("profession_id").alias("professions"))
+        .agg(F.collect_set("profession_id").alias("professions"))
     )
     return (
         persons.join(suspects, "person_id")
@@ -157,37 +153,66 @@ def _traits(catalog: Catalog, persons: DataFrame, blocks: DataFrame) -> DataFram
     )
 
 
+def _sketch(value: str) -> Column:
+    """An aggregate for the array of the lowest `value`, a SQL template, in each `{slot}`."""
+    minima = (f"min({value.format(slot=slot)})" for slot in range(SKETCH_SIZE))
+    return F.expr(f"array({', '.join(minima)})")
+
+
 def _matches(blocks: DataFrame, traits: DataFrame) -> DataFrame:
     """Matching records as `id_a` and `id_b`."""
+    pairs = materialise(_pairs_to_compare(blocks, traits))
+    records = traits.select("person_id", F.struct("*"))
+    compared = lookup(pairs, records.toDF("id_a", "a"), "id_a")
+    compared = lookup(compared, records.toDF("id_b", "b"), "id_b", skew_of=pairs)
+    contradict = "a.birth_year <> b.birth_year OR a.death_year <> b.death_year"
+    points = " + ".join(EVIDENCE.values())
+    return compared.where(f"({contradict}) IS NOT TRUE AND {points} >= {MATCH_POINTS}")
+
+
+def _pairs_to_compare(blocks: DataFrame, traits: DataFrame) -> DataFrame:
+    """Each record as `id_b` with the first record `id_a` of every division that it is in."""
     years = "coalesce(birth_year, -1), coalesce(death_year, -1)"
     divisions = f"""concat(
-        array(0L, xxhash64('born', birth_year), xxhash64('lived', {years})),
+        array(xxhash64('whole block'), xxhash64('born', birth_year), xxhash64('lived', {years})),
         coalesce(transform(professions, id -> xxhash64('works', id, {years})), array()),
         coalesce(collaborators, array()))"""
     entries = blocks.join(traits, "person_id").selectExpr(
         "person_id AS id_b", "block", "block_size", f"explode({divisions}) AS division"
     )
-    firsts = entries.groupBy("block", "division").agg(F.min("id_b").alias("id_a"), F.max("id_b").alias("last"))
-    firsts = materialise(firsts.where("id_a < last").drop("last"))
-    pairs = materialise(
+    firsts = materialise(
+        entries.groupBy("block", "division")
+        .agg(F.min("id_b").alias("id_a"), F.count("*").alias("records"))
+        .where("records > 1")
+    )
+    return (
         lookup(entries, firsts, ["block", "division"])
         .where("id_a < id_b")
         .groupBy("id_a", "id_b")
         .agg(F.min("block_size").alias("block_size"))
     )
-    records = traits.select("person_id", F.struct("*"))
-    compared = lookup(pairs, records.toDF("id_a", "a"), "id_a")
-    compared = lookup(compared, records.toDF("id_b", "b"), "id_b", skew_of=pairs)
-    contradict = "a.birth_year <> b.birth_year OR a.death_year <> b.death_year"
-    points = " + ".join(EVIDENCE.values())
-    return compared.where(f"({contradict}) IS NOT TRUE AND {points} >= {MATCH_POINTS}")
 
 
 def _without_contradictions(members: DataFrame) -> DataFrame:
     """A record without years can chain two namesakes. Such a chain is split by its years."""
+    members = materialise(members)
     differ = "min(birth_year) < max(birth_year) OR min(death_year) < max(death_year)"
     chains = members.groupBy("label").agg(F.expr(f"({differ}) IS TRUE AS is_mixed"))
-    part = """CASE WHEN NOT is_mixed THEN ''
-                   WHEN birth_year IS NULL THEN concat('#', person_id)
-                   ELSE concat_ws('-', birth_year, death_year) END"""
-    return lookup(members, chains, "label").withColumn("label", F.expr(f"concat(label, '/', {part})"))
+    part = (
+        F.when(~F.col("is_mixed"), "")
+        .when(F.isnull("birth_year"), F.format_string("#%d", "person_id"))
+        .otherwise(F.concat_ws("-", "birth_year", "death_year"))
+    )
+    return lookup(members, chains, "label").withColumn("label", F.concat_ws("/", "label", part))
+
+
+def _relinked(catalog: Catalog, name: str, merged: DataFrame) -> DataFrame:
+    """Links moved to the surviving record. Where both have the same link, the survivor's stays."""
+    table = TABLES[name]
+    links = lookup(catalog[name], merged, "person_id", "left")
+    moving = links.where("identity_id IS NOT NULL").withColumns(
+        {"former_id": F.col("person_id"), "person_id": F.col("identity_id")}
+    )
+    moved = first_per_key(moving, table.key, "(former_id <> person_id, former_id)")
+    staying = links.where("identity_id IS NULL")
+    return staying.select(*table.columns).union(moved.select(*table.columns))

@@ -39,7 +39,7 @@ class RatingModel:
 
     def save(self, path: str) -> None:
         self.regression.write().overwrite().save(f"{path}/regression")
-        Folder(path).overwrite("track_records", self.track_records)
+        Folder(self.track_records.sparkSession, path).overwrite("track_records", self.track_records)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RatingModel":
@@ -73,7 +73,9 @@ def predict_title_rating(
         .groupBy("person_id")
         .agg(F.count("*").alias("rated"), F.sum("label").alias("rating_sum"))
     )
-    features, measured = materialise_measured(_features(catalog, titles, records), mean="avg(label)")
+    features, measured = materialise_measured(
+        _features(catalog, titles, records), mean="avg(label)"
+    )
 
     examples = features.where("label IS NOT NULL").select("label", "tags", *_NUMERIC_FEATURES)
     baseline = measured["mean"]
@@ -134,5 +136,6 @@ def _features(catalog: Catalog, titles: DataFrame, records: DataFrame) -> DataFr
     return (
         titles.join(crews, "content_id", "left")
         .join(genres, "content_id", "left")
-        .withColumns({name: F.expr(sql) for name, sql in {**_NUMERIC_FEATURES, "tags": tags}.items()})
+        .withColumn("tags", F.expr(tags))
+        .withColumns({name: F.expr(feature) for name, feature in _NUMERIC_FEATURES.items()})
     )

@@ -12,11 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditroll.runtime.sizing import fan_out, is_small, shuffle_partitions
+from creditroll.runtime.sizing import (
+    HOT_KEY_ROWS,
+    HOT_PAIRING_ROWS,
+    RowLimit,
+    fan_out,
+    is_small,
+    shuffle_partitions,
+)
 
-# A key is hot from this many rows in a lookup, and from far fewer where rows are paired up.
-HOT_KEY_ROWS = 50_000
-HOT_PAIRING_ROWS = 2_000
 # Any key beyond this many holds under 0.2% of the rows, and is joined without salt.
 MAX_HOT_KEYS = 500
 # A key that is just hot is expected this often in the sample that finds hot keys.
@@ -29,28 +33,37 @@ def max_ways(rows: DataFrame) -> int:
 
 
 @dataclass(frozen=True)
-class HotKeys:
-    """The hashes of a table's hot keys, and the number of ways in which each is split."""
+class Salting:
+    """Splits the hot keys of a join. `ways` gives a row's number of parts, 1 for most keys."""
 
-    key: tuple[str, ...]
-    hashes: tuple[int, ...]
-    ways: int
+    ways: Column
 
     @classmethod
-    def find(cls, rows: DataFrame, key: Sequence[str], hot_rows: int) -> "HotKeys":
-        """Estimate from a sample. A key misjudged here costs time but never changes a result."""
+    def plan(cls, rows: DataFrame, key: Sequence[str], limit: RowLimit) -> "Salting | None":
+        """Size the parts from a sample of the keys; None if no key is hot.
+
+        A key misjudged here costs time but never changes a result.
+        """
+        hot_rows = limit.for_session_of(rows)
         fraction = min(1.0, _SAMPLED_HITS / hot_rows)
-        hottest = (
+        # Equal numbers of different width hash differently, so both sides hash in these types.
+        key_hash = F.xxhash64(*(F.col(part).try_cast(rows.schema[part].dataType) for part in key))
+        hot_keys = (
             rows.select(*key)
             .sample(fraction, seed=0)
-            .groupBy(F.xxhash64(*key).alias("hash"))
+            .groupBy(key_hash.alias("hash"))
             .agg((F.count("*") / (fraction * hot_rows)).alias("load"))
             .where("load > 1")
             .orderBy(F.desc("load"))
             .take(MAX_HOT_KEYS)
         )
-        ways = min(math.ceil(hottest[0].load), max_ways(rows)) if hottest else 1
-        return cls(tuple(key), tuple(row.hash for row in hottest), ways)
+        if not hot_keys:
+            return None
+        most = max_ways(rows)
+        hashes = [hot.hash for hot in hot_keys]
+        parts = [min(math.ceil(hot.load), most) for hot in hot_keys]
+        parts_by_hash = F.map_from_arrays(F.lit(hashes).cast("array<bigint>"), F.lit(parts))
+        return cls(F.when(key_hash.isin(hashes), parts_by_hash[key_hash]).otherwise(1))
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Add the column `salt`, which spreads the rows of each hot key and is 0 for other keys.
@@ -58,16 +71,12 @@ class HotKeys:
         The salt is a hash, so a retried task repeats it. The input partition goes into the hash so
         that identical rows are spread too.
         """
-        spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.ways))
-        return rows.withColumn(salt, self._for_hot_keys(spread))
+        row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        return rows.withColumn(salt, F.pmod(row_hash, self.ways).cast("int"))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Repeat each row of a hot key once for every salt that `scatter` can give."""
-        highest = self._for_hot_keys(F.lit(self.ways - 1))
-        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), highest)))
-
-    def _for_hot_keys(self, value: Column) -> Column:
-        return F.when(F.xxhash64(*self.key).isin(*self.hashes), value).otherwise(0)
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self.ways - 1)))
 
 
 def lookup(
@@ -86,11 +95,11 @@ def lookup(
     key = _as_key(on)
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    hot = HotKeys.find(facts if skew_of is None else skew_of, key, HOT_KEY_ROWS)
-    if not hot.hashes:
+    salting = Salting.plan(facts if skew_of is None else skew_of, key, HOT_KEY_ROWS)
+    if salting is None:
         return facts.join(dimension, key, how)
-    copies = hot.replicate(dimension, "salt")
-    return hot.scatter(facts, "salt").join(copies, [*key, "salt"], how).drop("salt")
+    copies = salting.replicate(dimension, "salt")
+    return salting.scatter(facts, "salt").join(copies, [*key, "salt"], how).drop("salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -102,12 +111,15 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     key = _as_key(on)
     if is_small(left) and is_small(right):
         return fan_out(left).join(F.broadcast(right), key)
-    down = HotKeys.find(left, key, HOT_PAIRING_ROWS)
-    across = HotKeys.find(right, key, HOT_PAIRING_ROWS)
-    left = across.replicate(down.scatter(left, "tile_row"), "tile_column")
-    right = down.replicate(across.scatter(right, "tile_column"), "tile_row")
-    tile = [*key, "tile_row", "tile_column"]
-    return fan_out(left, *tile).join(right, tile).drop("tile_row", "tile_column")
+    down = Salting.plan(left, key, HOT_PAIRING_ROWS)
+    across = Salting.plan(right, key, HOT_PAIRING_ROWS)
+    if down:
+        left, right = down.scatter(left, "tile_row"), down.replicate(right, "tile_row")
+        key.append("tile_row")
+    if across:
+        left, right = across.replicate(left, "tile_column"), across.scatter(right, "tile_column")
+        key.append("tile_column")
+    return fan_out(left, *key).join(right, key).drop("tile_row", "tile_column")
 
 
 def absent_from(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -116,12 +128,13 @@ def absent_from(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
     Both sides hold a key about once. A small offer first narrows the stored keys to its own, so
     that a large table is scanned but not shuffled.
     """
-    parts = {f"key_{index}": part for index, part in enumerate(key)}
-    named = [f"{part} AS {name}" for name, part in parts.items()]
-    taken = stored.selectExpr(*named)
+    parts = {f"key_{index}": F.expr(part) for index, part in enumerate(key)}
+    names = list(parts)
+    keyed = offered.withColumns(parts)
+    taken = stored.withColumns(parts).select(names)
     if not is_small(stored) and is_small(offered):
-        taken = taken.join(F.broadcast(offered.selectExpr(*named)), list(parts), "left_semi")
-    return offered.selectExpr("*", *named).join(taken, list(parts), "left_anti").drop(*parts)
+        taken = taken.join(F.broadcast(keyed.select(names)), names, "left_semi")
+    return keyed.join(taken, names, "left_anti").drop(*names)
 
 
 class RepeatedLookup:
@@ -133,7 +146,7 @@ class RepeatedLookup:
     def __init__(self, facts: DataFrame, on: str):
         self._facts = facts
         self._on = on
-        self._hot: HotKeys | None = None
+        self._salting = Salting(ways=F.lit(1))
         self._placed: DataFrame | None = None
 
     def join(self, dimension: DataFrame) -> DataFrame:
@@ -141,10 +154,10 @@ class RepeatedLookup:
             return self._facts.join(F.broadcast(dimension), self._on)
         key = [self._on, "salt"]
         if self._placed is None:
-            self._hot = HotKeys.find(self._facts, [self._on], HOT_KEY_ROWS)
-            salted = self._hot.scatter(self._facts, "salt")
+            self._salting = Salting.plan(self._facts, [self._on], HOT_KEY_ROWS) or self._salting
+            salted = self._salting.scatter(self._facts, "salt")
             self._placed = fan_out(salted, *key).sortWithinPartitions(*key).persist()
-        copies = self._hot.replicate(dimension, "salt")
+        copies = self._salting.replicate(dimension, "salt")
         return self._placed.join(copies.hint("merge"), key).drop("salt")
 
     def close(self) -> None:

@@ -1,10 +1,10 @@
-"""One row or value per key, and unions.
+"""One row or value per key, unions and row counts.
 
 Winners are chosen by aggregation instead of a window: every task first reduces its own rows, so
 a key with a third of the data sends one row per task through the shuffle.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +38,17 @@ def one_row_each(spark: SparkSession, column: str, values: Iterable[str]) -> Dat
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
 
 
+def row_counts(spark: SparkSession, **figures: Mapping[str, DataFrame]) -> DataFrame:
+    """Count named tables: one row per `table_name` and one column per keyword, zeros included."""
+    names = sorted({name for tables in figures.values() for name in tables})
+    marks = [one_row_each(spark, "table_name", names).withColumn("figure", F.lit(""))]
+    for figure, tables in figures.items():
+        for name, rows in tables.items():
+            marks.append(rows.selectExpr(f"'{name}' AS table_name", f"'{figure}' AS figure"))
+    counts = (F.count_if(F.col("figure") == figure).alias(figure) for figure in figures)
+    return union_all(marks).groupBy("table_name").agg(*counts)
+
+
 def _winners(
     rows: DataFrame, key: Sequence[str], order: str, pick: Callable[[Column, Column], Column]
 ) -> DataFrame:

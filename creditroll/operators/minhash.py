@@ -16,12 +16,11 @@ from creditroll.functions.text import trigrams
 from creditroll.operators.joins import lookup
 from creditroll.operators.overlap import Threshold, overlapping_sets
 from creditroll.runtime.scratch import materialise, materialise_measured
-from creditroll.runtime.sizing import fan_out
+from creditroll.runtime.sizing import CROWDED_BUCKET_ROWS, fan_out
 
 # Texts of similarity s share a bucket with a chance of 1 - (1 - s^6)^16: 99.2% at 0.8.
 BANDS = 16
 HASHES_PER_BAND = 6
-CROWDED_BUCKET = 1_000
 
 
 def similar_texts(rows: DataFrame, column: str, min_jaccard: Fraction) -> DataFrame:
@@ -55,9 +54,10 @@ def _candidates(texts: DataFrame, threshold: Threshold) -> DataFrame:
     shared, measured = materialise_measured(
         entries.groupBy("bucket").count().where("count > 1"), largest="coalesce(max(count), 0)"
     )
-    is_crowded = F.col("count") > CROWDED_BUCKET
+    crowd_size = CROWDED_BUCKET_ROWS.for_session_of(texts)
+    is_crowded = F.col("count") > crowd_size
     pairs = _compare_bitmaps(lookup(entries, shared.where(~is_crowded), "bucket"), threshold)
-    if measured["largest"] > CROWDED_BUCKET:
+    if measured["largest"] > crowd_size:
         crowd = lookup(entries, shared.where(is_crowded), "bucket").join(texts, "text_id")
         pairs = pairs.union(_search_crowds(crowd, threshold))
     return pairs.distinct()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditroll.runtime.scratch import materialise
+from creditroll.runtime.scratch import materialise, with_known_size
 from creditroll.runtime.sizing import is_small
 
 Order = Sequence[Column | str]
@@ -57,7 +57,7 @@ def with_row_number(rows: DataFrame, name: str, order: Order, per: Sequence[str]
 
 def ranked(rows: DataFrame, order: Order) -> DataFrame:
     """All rows in `order`, behind a `rank` that counts from 1."""
-    numbered = with_row_number(rows, "rank", order)
+    numbered = with_row_number(with_known_size(rows), "rank", order)
     return numbered.selectExpr("CAST(rank AS int) AS rank", *rows.columns).orderBy("rank")
 
 

@@ -18,13 +18,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditroll.operators import joins
-from creditroll.operators.joins import lookup, tiled_join
-from creditroll.runtime.scratch import materialise
-from creditroll.runtime.sizing import fan_out
-
-# A set with more items than this is too large to be ordered in one task.
-MAX_ORDERED_ITEMS = 100_000
+from creditroll.operators.joins import lookup, max_ways, tiled_join
+from creditroll.runtime.scratch import materialise, with_known_size
+from creditroll.runtime.sizing import HOT_PAIRING_ROWS, VAST_SET_ROWS, fan_out, on_all_cores
 
 _PAIR = ("set_a", "set_b", "size_a", "size_b")
 
@@ -108,16 +104,17 @@ def _mark_prefixes(members: DataFrame, threshold: Threshold, index_if: str) -> D
     is indexed, which loses nothing because a longer prefix only finds more candidates.
     """
     sizes = members.groupBy("set_id").agg(F.count("*").alias("vast_size"))
-    vast_sets = materialise(sizes.where(F.col("vast_size") > MAX_ORDERED_ITEMS))
+    vast_sets = sizes.where(F.col("vast_size") > VAST_SET_ROWS.for_session_of(members))
     counted = members if "frequency" in members.columns else with_frequency(members)
 
     is_vast = F.col("vast_size").isNotNull()
     by_rarity = Window.partitionBy("set_id", "lone_item").orderBy("frequency", "item")
     whole_set = by_rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     last_indexed = F.max(F.when(F.col("indexed") & ~is_vast, F.struct("frequency", "item")))
+    sized = lookup(counted, with_known_size(vast_sets), "set_id", "left", skew_of=members)
+    sized = sized.withColumn("lone_item", F.when(is_vast, F.col("item")))
     return (
-        lookup(counted, vast_sets, "set_id", "left", skew_of=members)
-        .withColumn("lone_item", F.when(is_vast, F.col("item")))
+        on_all_cores(sized, "set_id", "lone_item")
         .withColumn("size", F.coalesce("vast_size", F.count("*").over(whole_set)))
         .withColumn("behind", F.col("size") - F.row_number().over(by_rarity))
         .where(f"frequency > 1 AND size >= {threshold.min_shared}")
@@ -139,7 +136,8 @@ def _prefix_matches(
 
     An item that is in very many sets has its matches cut into tiles, which go to different tasks.
     """
-    tiles = f"int(least(frequency div {joins.HOT_PAIRING_ROWS} + 1, {joins.max_ways(index)}))"
+    tile_rows = HOT_PAIRING_ROWS.for_session_of(index)
+    tiles = f"int(least(frequency div {tile_rows} + 1, {max_ways(index)}))"
     first = index.selectExpr(
         "item",
         f"{side or 'true'} AS side",

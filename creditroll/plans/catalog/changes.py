@@ -24,14 +24,33 @@ COMPARED_COLUMNS = (
 )
 
 
+def merge_ratings(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each title's figures after the raw updates, with the `action` that led to them.
+
+    Rows carry the `changed_at` and `update_id` of the update that set them, so a late or repeated
+    update cannot undo a newer one in a later run either.
+    """
+    state = F.struct("changed_at", "update_id", "average_rating", "num_votes")
+    changes = feed.title_changes(updates, ["avg_rating", "num_votes"])
+    newest = last_per_key(changes, ["tconst"], feed.RECENCY)
+    newest = newest.withColumnRenamed("avg_rating", "average_rating")
+
+    # Structs compare field by field with nulls lowest, so the greater one is the more recent.
+    kept = F.greatest("old", "new")
+    is_same = F.expr("(old.average_rating, old.num_votes) = (kept.average_rating, kept.num_votes)")
+    action = F.when(F.isnull("old"), "inserted").when(is_same, "unchanged").otherwise("updated")
+    return (
+        current.select("tconst", state.alias("old"))
+        .join(newest.select("tconst", state.alias("new")), "tconst", "full")
+        .withColumn("kept", kept)
+        .select("tconst", "kept.*", action.alias("action"))
+    )
+
+
 def upsert_title_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge each title's newest rating and votes into the ratings table.
-
-    The table starts from the stored contents and remembers which update set each row, so a late
-    or repeated update cannot undo a newer one in a later run either.
-    """
+    """Merge each title's newest rating and votes into a table that starts from the stored ones."""
     store = TableStore(spark, output_folder(spark, output_dir))
     if RATINGS_TABLE in store:
         current = store.read(RATINGS_TABLE)
@@ -39,29 +58,9 @@ def upsert_title_ratings(
         current = read_catalog(spark, data_dir)["contents"].selectExpr(
             "*", "timestamp(NULL) AS changed_at", "bigint(NULL) AS update_id"
         )
-    changes = feed.title_changes(read_updates(spark, data_dir), ["avg_rating", "num_votes"])
-    newest = last_per_key(changes, ["tconst"], feed.RECENCY)
-
-    figures = "struct(changed_at, update_id, {rating} AS average_rating, num_votes)"
-    is_newer = """new IS NOT NULL AND (old.changed_at IS NULL
-                  OR (new.changed_at, new.update_id) > (old.changed_at, old.update_id))"""
-    action = """CASE WHEN old IS NULL THEN 'inserted'
-                     WHEN old.average_rating <=> kept.average_rating
-                          AND old.num_votes <=> kept.num_votes THEN 'unchanged'
-                     ELSE 'updated' END"""
-    merged = (
-        current.selectExpr("tconst", f"{figures.format(rating='average_rating')} AS old")
-        .join(
-            newest.selectExpr("tconst", f"{figures.format(rating='avg_rating')} AS new"),
-            "tconst",
-            "full",
-        )
-        .selectExpr("tconst", "old", f"if({is_newer}, new, old) AS kept")
-        .selectExpr("tconst", "kept.*", f"{action} AS action")
-    )
     with store.publish() as draft:
-        written = draft.replace(RATINGS_TABLE, merged)
-    return written.select("tconst", "average_rating", "num_votes", "changed_at", "action")
+        merged = draft.replace(RATINGS_TABLE, merge_ratings(current, read_updates(spark, data_dir)))
+    return merged.select("tconst", "average_rating", "num_votes", "changed_at", "action")
 
 
 def rating_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,22 +76,24 @@ def rating_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def feed_catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every title's stored values with the feed's, naming the columns that differ."""
-    values = f"struct({', '.join(COMPARED_COLUMNS)})"
-    stored = read_catalog(spark, data_dir)["contents"].selectExpr("tconst", f"{values} AS stored")
+    stored = read_catalog(spark, data_dir)["contents"]
     offered = normalise.contents(normalise.usable_feed(spark, data_dir))
-    differing = ", ".join(
-        f"if(stored.{column} <=> offered.{column}, NULL, '{column}')" for column in COMPARED_COLUMNS
+
+    values = F.struct(*COMPARED_COLUMNS)
+    old, new = F.col("old"), F.col("new")
+    status = (
+        F.when(old.isNull(), "feed_only")
+        .when(new.isNull(), "stored_only")
+        .when(old == new, "same")
+        .otherwise("changed")
+    )
+    changed = (
+        F.when((F.col("status") == "changed") & ~old[column].eqNullSafe(new[column]), column)
+        for column in COMPARED_COLUMNS
     )
-    status = """CASE WHEN stored IS NULL THEN 'feed_only'
-                     WHEN offered IS NULL THEN 'stored_only'
-                     WHEN stored <=> offered THEN 'same'
-                     ELSE 'changed' END"""
     return (
-        stored.join(offered.selectExpr("tconst", f"{values} AS offered"), "tconst", "full")
-        .withColumn("status", F.expr(status))
-        .selectExpr(
-            "tconst",
-            "status",
-            f"if(status = 'changed', array_compact(array({differing})), array()) AS changed_columns",
-        )
+        stored.select("tconst", values.alias("old"))
+        .join(offered.select("tconst", values.alias("new")), "tconst", "full")
+        .withColumn("status", status)
+        .select("tconst", "status", F.array_compact(F.array(*changed)).alias("changed_columns"))
     )

@@ -1,8 +1,14 @@
-"""The catalogue's constraints, which Parquet cannot enforce, checked with a single shuffle."""
+"""The catalogue's constraints, which Parquet cannot enforce, checked with a single shuffle.
+
+Every row makes claims about values: it *defines* its own id and key, and it *uses* the ids that it
+links to. A sound value is defined by exactly one row. Keys are compared by their fingerprints, so
+that no text is shuffled.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditroll.functions.hashing import fingerprint_sql
 from creditroll.operators.keyed import union_all
 from creditroll.schema import TABLES
 from creditroll.sources.tables import Catalog
@@ -13,50 +19,48 @@ class ConstraintError(ValueError):
 
 
 def violations(catalog: Catalog) -> DataFrame:
-    """One row per broken constraint and value, with the number of rows involved.
+    """Per `table_name` and broken `rule`, the number of `broken_keys` and of `affected_rows`.
 
-    `rule` is `not_null` (`key` names the column), `unique_id`, `unique_key` or `linked_id` (`key`
-    is an id that other tables use and `table_name` lacks).
+    The rules are `unique_id`, `unique_key`, `linked_id` (other tables use an id that this one
+    lacks) and `not_null`, for which a broken key is a required column that holds nulls.
     """
-    claims = union_all(
-        catalog[name].selectExpr(f"inline(array({', '.join(_claims(name))}))") for name in TABLES
-    )
+    is_undefined = F.col("definitions") == 0
+    rule = F.when(is_undefined & (F.col("rule") == "unique_id"), "linked_id")
+    affected = F.when(is_undefined, F.col("claims")).otherwise(F.col("definitions"))
     return (
-        claims.where("key IS NOT NULL")
-        .groupBy("table_name", "rule", "key")
-        .agg(F.count_if("defines").alias("defined"), F.count("*").alias("row_count"))
-        .where("defined <> 1")
-        .selectExpr(
-            "table_name",
-            "if(rule = 'unique_id' AND defined = 0, 'linked_id', rule) AS rule",
-            "key",
-            "if(defined = 0, row_count, defined) AS row_count",
-        )
+        union_all(_claims(name, catalog[name]) for name in TABLES)
+        .groupBy("table_name", "rule", "high", "low")
+        .agg(F.count_if("defines").alias("definitions"), F.count("*").alias("claims"))
+        .where("definitions <> 1")
+        .groupBy("table_name", rule.otherwise(F.col("rule")).alias("rule"))
+        .agg(F.count("*").alias("broken_keys"), F.sum(affected).alias("affected_rows"))
     )
 
 
 def enforce(catalog: Catalog) -> None:
-    if broken := violations(catalog).limit(10).collect():
-        raise ConstraintError(f"The catalogue breaks constraints, among them: {broken}")
+    """Raise `ConstraintError` unless the catalogue keeps all of its constraints."""
+    findings = [
+        f"{row.affected_rows} rows break {row.rule} of {row.table_name}"
+        for row in violations(catalog).collect()
+    ]
+    if findings:
+        raise ConstraintError("; ".join(sorted(findings)))
 
 
-def _claims(name: str) -> list[str]:
-    """What a row says about keys. A sound key is defined by exactly one row."""
+def _claims(name: str, rows: DataFrame) -> DataFrame:
+    """The claims of a table's rows, each about a value made of the numbers `high` and `low`."""
 
-    def claim(table_name: str, rule: str, key: str, defines: bool) -> str:
-        return (
-            f"struct('{table_name}' AS table_name, '{rule}' AS rule,"
-            f" CAST({key} AS array<string>) AS key, {defines} AS defines)"
-        )
+    def claim(table_name: str, rule: str, high: str, low: str = "0L", *, defines: bool) -> str:
+        return f"'{table_name}', '{rule}', {high}, {low}, {defines}"
 
     table = TABLES[name]
-    key_parts = ", ".join(f"string({part})" for part in table.key)
-    claims = [claim(name, "unique_key", f"array({key_parts})", True)]
+    claims = [claim(name, "unique_key", *fingerprint_sql(table.key), defines=True)]
     if table.id_column:
-        claims.append(claim(name, "unique_id", f"array({table.id_column})", True))
+        claims.append(claim(name, "unique_id", table.id_column, defines=True))
     for column, target in table.links.items():
-        claims.append(claim(target, "unique_id", f"array({column})", False))
-    for column in table.required:
-        where_null = f"if({column} IS NULL, array('{column}'), NULL)"
-        claims.append(claim(name, "not_null", where_null, False))
-    return claims
+        claims.append(claim(target, "unique_id", column, defines=False))
+    for place, column in enumerate(table.required):
+        claims.append(claim(name, "not_null", f"nvl2({column}, NULL, {place}L)", defines=False))
+    return rows.selectExpr(
+        f"stack({len(claims)}, {', '.join(claims)}) AS (table_name, rule, high, low, defines)"
+    ).where("high IS NOT NULL")

@@ -35,9 +35,8 @@ def wide_feed(catalog: Catalog) -> DataFrame:
     contents = (
         catalog["contents"]
         .join(views.genre_lists(catalog), "content_id", "left")
-        .selectExpr(
-            "content_id", "tconst", "primary_title", "array_join(genres, ',') AS genres", "num_votes"
-        )
+        .withColumn("genres", F.array_join("genres", ","))
+        .select("content_id", "tconst", "primary_title", "genres", "num_votes")
     )
     titles = catalog["titles"].selectExpr("content_id", "title_id", "name AS title", "region")
     credits = views.of_persons(catalog, views.role_credits(catalog), "nconst", "name").selectExpr(

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from creditroll import feed
 from creditroll.functions import cells
-from creditroll.operators.joins import absent_from, lookup
+from creditroll.operators.joins import absent_from
 from creditroll.operators.keyed import union_all
 from creditroll.operators.surrogate import with_new_ids
 from creditroll.plans.catalog import normalise
-from creditroll.plans.catalog.merge import Merge, highest_ids, working_copy
-from creditroll.runtime.scratch import materialise, output_folder, scratch_scope
+from creditroll.plans.catalog.merge import Merge, highest_ids, resolve_ids, working_copy
+from creditroll.runtime.scratch import materialise, output_folder, scratch_scope, with_known_size
 from creditroll.runtime.session import concurrently
 from creditroll.schema import TABLES
 from creditroll.sources.store import TableStore
@@ -131,17 +131,21 @@ def resolve_credit_ids(
     """Translate each update's title, person and role to stored ids, parking those that fail."""
     catalog = read_catalog(spark, data_dir)
     updates = read_updates(spark, data_dir).select("update_id", "tconst", "nconst", "category")
-    updates = feed.with_nulls(updates)
-    credits = updates.distinct()
-    for name, column in {"professions": "category", "contents": "tconst", "persons": "nconst"}.items():
-        table = TABLES[name]
-        ids = catalog[name].selectExpr(f"{table.key[0]} AS {column}", table.id_column)
-        credits = lookup(credits, ids, column, "left", skew_of=updates)
-    status = """CASE WHEN person_id IS NULL THEN 'unknown_person'
-                     WHEN content_id IS NULL THEN 'unknown_content'
-                     WHEN profession_id IS NULL THEN 'unknown_profession'
-                     ELSE 'resolved' END"""
-    credits = materialise(credits.withColumn("status", F.expr(status)))
+    credits = resolve_ids(
+        with_known_size(feed.with_nulls(updates).distinct()),
+        catalog,
+        "left",
+        professions="category",
+        contents="tconst",
+        persons="nconst",
+    )
+    status = (
+        F.when(F.isnull("person_id"), "unknown_person")
+        .when(F.isnull("content_id"), "unknown_content")
+        .when(F.isnull("profession_id"), "unknown_profession")
+        .otherwise("resolved")
+    )
+    credits = materialise(credits.withColumn("status", status))
 
     output = open_folder(spark, output_dir)
     written = concurrently(

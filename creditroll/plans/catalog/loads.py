@@ -1,15 +1,13 @@
 """Loads of all eight tables: a rebuild from the feed or from CSV files, and a merge."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.operators.joins import lookup
-from creditroll.operators.keyed import union_all
+from creditroll.operators.keyed import row_counts, union_all
 from creditroll.plans.catalog import constraints
 from creditroll.plans.catalog.merge import REJECTS_TABLE, merge_feed, working_copy
-from creditroll.runtime.scratch import output_folder, scratch_scope
+from creditroll.runtime.scratch import materialise, output_folder, scratch_scope
 from creditroll.schema import DIRECTOR, TABLES
 from creditroll.sources import csv_feed
 from creditroll.sources.archive import restore_csv_files
@@ -65,8 +63,10 @@ def load_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str | None =
     """Rebuild the eight tables from a folder of CSV files, and count their rows and the rejects."""
     with scratch_scope():
         delivered = csv_feed.bind_by_header(csv_feed.read_text(spark.read, csv_dir))
-        store = rebuild(delivered.records, output_dir, delivered.malformed)
-    return _row_counts(spark, row_count={name: store.read(name) for name in (*TABLES, REJECTS_TABLE)})
+        # Lines are parsed once; the load then reads only the columns that each table needs.
+        store = rebuild(materialise(delivered.records), output_dir, delivered.malformed)
+    written = {name: store.read(name) for name in (*TABLES, REJECTS_TABLE)}
+    return row_counts(spark, row_count=written)
 
 
 def csv_to_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,16 +82,5 @@ def load_feed_into_catalog(
     before = {name: store.read(name) for name in TABLES}
     with store.publish() as draft:
         inserted = merge_feed(draft, read_feed(spark, data_dir))
-    counts = _row_counts(spark, rows_before=before, rows_inserted=inserted)
+    counts = row_counts(spark, rows_before=before, rows_inserted=inserted)
     return counts.withColumn("rows_after", F.expr("rows_before + rows_inserted"))
-
-
-def _row_counts(spark: SparkSession, **figures: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table name and one column per keyword; an empty table counts as 0."""
-    names = sorted({name for tables in figures.values() for name in tables})
-    marks = [spark.range(1).select(F.explode(F.lit(names)), F.lit("")).toDF("table_name", "figure")]
-    for figure, tables in figures.items():
-        for name, rows in tables.items():
-            marks.append(rows.selectExpr(f"'{name}' AS table_name", f"'{figure}' AS figure"))
-    counts = (F.expr(f"count_if(figure = '{figure}') AS {figure}") for figure in figures)
-    return union_all(marks).groupBy("table_name").agg(*counts)

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll import feed
-from creditroll.functions.csv_lines import parse_record
-from creditroll.schema import CELLS_SCHEMA, FEED_COLUMNS, FEED_HEADER
+from creditroll.functions.csv_lines import is_record
+from creditroll.operators.joins import lookup
+from creditroll.runtime.scratch import scratch_scope, with_known_size
+from creditroll.schema import FEED_HEADER
 from creditroll.sources import csv_feed
 from creditroll.sources.archive import restore_csv_files
 from creditroll.sources.tables import FEED_TABLE
@@ -30,45 +32,27 @@ def scan_by_header(spark: SparkSession, csv_dir: str, output_dir: str | None = N
 
 def import_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
     """Turn CSV files into the feed table of a data folder, on which every feed job can run."""
-    delivered = csv_feed.bind_by_header(csv_feed.read_text(spark.read, csv_dir))
     output = open_folder(spark, output_dir)
-    output.overwrite(MALFORMED_TABLE, delivered.malformed)
-    return output.overwrite(FEED_TABLE, delivered.records)
+    with scratch_scope():
+        delivered = csv_feed.bind_by_header(csv_feed.read_text(spark.read, csv_dir))
+        output.overwrite(MALFORMED_TABLE, delivered.malformed)
+        return output.overwrite(FEED_TABLE, delivered.records)
 
 
 def check_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge each file's header and count its lines by kind; malformed lines are set aside."""
-    # Text is kept only for the quarantine and for lines that could be a known header.
-    worth_keeping = "kind = 'malformed' OR contains(line, 'tconst')"
-    lines = csv_feed.classify(
-        csv_feed.read_text(spark.read, csv_dir),
-        {"fingerprint": F.xxhash64("line"), "line": F.expr(f"if({worth_keeping}, line, NULL)")},
-        header=F.expr("struct(fingerprint, if(kind = 'record', line, NULL) AS record)"),
-    )
-    malformed = lines.where("kind = 'malformed'").select("file_name", "line_no", "line")
-    open_folder(spark, output_dir).overwrite(MALFORMED_TABLE, malformed)
-
-    counts = {
-        "records": "kind = 'record'",
-        "blank_lines": "kind = 'blank'",
-        "malformed_lines": "kind = 'malformed'",
-        "repeated_headers": "kind = 'record' AND fingerprint = header.fingerprint",
-    }
-    names = F.expr(f"array({', '.join(f'names.{column}' for column in FEED_COLUMNS)})")
-    expected = F.lit(list(FEED_HEADER.values()))
-    status = (
-        F.when(names == expected, "expected")
-        .when(F.sort_array(names) == F.sort_array(expected), "reordered")
-        .otherwise("different")
-    )
+    lines = csv_feed.number_lines(csv_feed.read_text(spark.read, csv_dir))
+    open_folder(spark, output_dir).overwrite(MALFORMED_TABLE, csv_feed.malformed_lines(lines))
     return (
-        lines.groupBy("file_name")
+        lookup(lines, with_known_size(_judge_headers(lines)), "header_line_no")
+        .groupBy("file_name", "header_line_no", "header_status")
         .agg(
-            F.min_by("header.record", "line_no").alias("first_line"),
-            *(F.expr(f"count_if({rule}) AS {name}") for name, rule in counts.items()),
+            F.expr("count_if(kind = 'record') AS records"),
+            F.expr("count_if(kind = 'blank') AS blank_lines"),
+            F.expr("count_if(kind = 'malformed') AS malformed_lines"),
+            F.expr("count_if(kind = 'record' AND line = header) AS repeated_headers"),
         )
-        .withColumn("names", parse_record("first_line", CELLS_SCHEMA))
-        .select("file_name", status.alias("header_status"), *counts)
+        .drop("header_line_no")
     )
 
 
@@ -89,3 +73,16 @@ def csv_scan_by_header(
 def csv_file_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the header and the line structure of each archived CSV file."""
     return check_csv_folder(spark, restore_csv_files(spark, data_dir), output_dir)
+
+
+def _judge_headers(lines: DataFrame) -> DataFrame:
+    expected = F.lit(list(FEED_HEADER.values()))
+    status = (
+        F.when(~is_record("line", len(FEED_HEADER)), "different")
+        .when(F.col("fields") == expected, "expected")
+        .when(F.sort_array("fields") == F.sort_array(expected), "reordered")
+        .otherwise("different")
+    )
+    return csv_feed.with_fields(lines.where("kind = 'header'")).select(
+        "header_line_no", F.col("line").alias("header"), status.alias("header_status")
+    )

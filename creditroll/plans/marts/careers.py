@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditroll.operators.keyed import with_highest
 from creditroll.plans.catalog import views
 from creditroll.schema import MOVIE
 from creditroll.sources.tables import Catalog, read_catalog
@@ -21,19 +22,20 @@ def careers(catalog: Catalog) -> DataFrame:
         views.on_contents(catalog, credits, contents)
         .groupBy("person_id", "role")
         .agg(
-            F.expr("count(*) AS credits"),
-            F.expr(f"count_if(type = '{MOVIE}') AS movies"),
-            F.expr("count_if(is_known_for) AS known_for"),
-            F.expr("sum(num_votes) AS total_votes"),
-            F.expr("sum(average_rating) AS rating_sum"),
-            F.expr("count(average_rating) AS rated"),
-            F.expr("min(nvl2(average_rating, struct(-average_rating, tconst), NULL)) AS best"),
+            F.count("*").alias("credits"),
+            F.count_if(F.col("type") == MOVIE).alias("movies"),
+            F.count_if("is_known_for").alias("known_for"),
+            F.sum("num_votes").alias("total_votes"),
+            F.sum("average_rating").alias("rating_sum"),
+            F.count("average_rating").alias("rated"),
+            F.max("average_rating").alias("best_rating"),
+            with_highest("tconst", "average_rating").alias("best_tconst"),
         )
     )
     per_person = per_role.groupBy("person_id").agg(
-        F.expr("min(struct(-credits, role)).role AS main_role"),
-        F.expr("try_divide(sum(rating_sum), sum(rated)) AS avg_rating"),
-        F.expr("min(best).tconst AS best_tconst"),
+        with_highest("role", "credits").alias("main_role"),
+        with_highest("best_tconst", "best_rating").alias("best_tconst"),
+        F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("avg_rating"),
         *(F.sum(column).alias(column) for column in _COUNTS),
     )
     return (

@@ -12,16 +12,18 @@ from creditroll.operators.joins import absent_from
 from creditroll.operators.ordering import ranked
 from creditroll.plans.catalog import normalise
 from creditroll.plans.ingest.csv_files import MALFORMED_TABLE
-from creditroll.runtime.scratch import output_folder, scratch_scope
+from creditroll.runtime.scratch import scratch_scope
 from creditroll.runtime.session import concurrently
 from creditroll.sources import csv_feed
 from creditroll.sources.archive import restore_csv_files
 from creditroll.sources.store import TableStore
 from creditroll.sources.tables import read_feed, read_updates
-from creditroll.sources.targets import open_target
+from creditroll.sources.targets import Target, open_folder, open_target
 
 MART_TABLE = "dm_most_popular_genres"
+# The saved state of a datamart that is extended instead of rebuilt.
 DETAIL_TABLE = "genre_title_votes"
+TOTALS_TABLE = "genre_vote_totals"
 
 
 def first_votes(rows: DataFrame, order: str = "line_no") -> DataFrame:
@@ -55,11 +57,21 @@ def votes_per_genre(detail: DataFrame) -> DataFrame:
     return detail.groupBy("genre").agg(F.sum("num_votes").alias("num_votes"))
 
 
+def write_mart(rows: DataFrame, target: Target) -> DataFrame:
+    """Overwrite the datamart from raw feed rows, and return it as written."""
+    return target.overwrite(MART_TABLE, votes_per_genre(first_votes(rows)))
+
+
 def rank_by_votes(mart: DataFrame) -> DataFrame:
     order = [F.desc_nulls_first("num_votes"), "genre"]
     return ranked(mart, order).select("genre", "num_votes", "rank")
 
 
+def rank_genre_mart(spark: SparkSession, target: str) -> DataFrame:
+    """Rank the genres of an existing datamart by votes, without refreshing it."""
+    return rank_by_votes(open_target(spark, target).read(MART_TABLE))
+
+
 def genre_title_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One vote figure per genre and title: the detail behind the datamart."""
     return first_votes(read_feed(spark, data_dir)).withColumnRenamed("first_seen", "first_line_no")
@@ -72,8 +84,7 @@ def most_popular_genres_by_votes(
 
     `target` is a folder, `table:DATABASE` or `jdbc`.
     """
-    mart = votes_per_genre(first_votes(read_feed(spark, data_dir)))
-    return rank_by_votes(open_target(spark, target).overwrite(MART_TABLE, mart))
+    return rank_by_votes(write_mart(read_feed(spark, data_dir), open_target(spark, target)))
 
 
 def build_mart_from_csv(spark: SparkSession, csv_dir: str, target: str | None = None) -> DataFrame:
@@ -87,7 +98,7 @@ def build_mart_from_csv(spark: SparkSession, csv_dir: str, target: str | None =
         delivered = csv_feed.bind_by_position(text, ["tconst", "genres", "num_votes"])
         mart, _ = concurrently(
             spark,
-            lambda: output.overwrite(MART_TABLE, votes_per_genre(first_votes(delivered.records))),
+            lambda: write_mart(delivered.records, output),
             lambda: output.overwrite(MALFORMED_TABLE, delivered.malformed),
         )
     return mart
@@ -106,9 +117,9 @@ def extend_mart(store: TableStore, rows: DataFrame, order: str) -> DataFrame:
             pairs = absent_from(pairs, draft.read(DETAIL_TABLE), ["genre", "coalesce(tconst, '')"])
         added = draft.append(DETAIL_TABLE, pairs)
         votes = added.select("genre", "num_votes")
-        if MART_TABLE in draft:
-            votes = votes.unionByName(draft.read(MART_TABLE))
-        draft.replace(MART_TABLE, votes_per_genre(votes))
+        if TOTALS_TABLE in draft:
+            votes = votes.unionByName(draft.read(TOTALS_TABLE))
+        draft.replace(TOTALS_TABLE, votes_per_genre(votes))
     return added
 
 
@@ -117,15 +128,16 @@ def refresh_genre_mart(
 ) -> DataFrame:
     """Extend the genre datamart by the updates, and show each genre's votes before and after.
 
-    The feed is read only when the folder holds no datamart yet.
+    The feed is read only when the folder holds no saved state yet.
     """
-    store = TableStore(spark, output_folder(spark, output_dir))
+    output = open_folder(spark, output_dir)
+    store = TableStore(spark, output.path)
     if DETAIL_TABLE not in store:
         extend_mart(store, read_feed(spark, data_dir), "line_no")
-    before = store.read(MART_TABLE).withColumnRenamed("num_votes", "votes_before")
+    before = store.read(TOTALS_TABLE).withColumnRenamed("num_votes", "votes_before")
     added = extend_mart(store, read_updates(spark, data_dir), "struct(batch_no, update_id)")
     return (
-        store.read(MART_TABLE)
+        output.overwrite(MART_TABLE, store.read(TOTALS_TABLE))
         .join(before, "genre", "left")
         .join(added.groupBy("genre").count(), "genre", "left")
         .selectExpr(

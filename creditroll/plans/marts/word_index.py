@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from creditroll.functions import text
 from creditroll.operators.joins import lookup
+from creditroll.operators.keyed import with_highest
+from creditroll.operators.ordering import top
 from creditroll.sources.tables import Catalog, read_catalog
 from creditroll.sources.targets import open_folder
 
+INDEX_TABLE = "title_words"
+
 
 def postings(catalog: Catalog) -> DataFrame:
     """One row per lower-cased `word` and `tconst`, with `in_primary` and the title's votes."""
@@ -33,9 +37,25 @@ def title_word_index(
     Each file is sorted by word, so that a search reads only the pages that can hold its words.
     """
     index = postings(read_catalog(spark, data_dir)).sortWithinPartitions("word")
-    written = open_folder(spark, output_dir).overwrite("title_words", index)
+    written = open_folder(spark, output_dir).overwrite(INDEX_TABLE, index)
     return written.groupBy("word").agg(
-        F.expr("count(*) AS contents"),
-        F.expr("count_if(in_primary) AS primary_contents"),
-        F.expr("min(struct(-num_votes, tconst)).tconst AS top_tconst"),
+        F.count("*").alias("contents"),
+        F.count_if("in_primary").alias("primary_contents"),
+        with_highest("tconst", "num_votes").alias("top_tconst"),
+    )
+
+
+def search_titles(spark: SparkSession, index_dir: str, phrase: str, limit: int = 20) -> DataFrame:
+    """The most voted titles whose names hold every word of a phrase, from a written index."""
+    # Spark cuts the phrase, so that its words are exactly those that the index would hold.
+    cut = F.array_distinct(F.transform(text.words(F.lit(phrase)), text.lower_case))
+    (words,) = spark.range(1).select(cut).first()
+    matches = (
+        open_folder(spark, index_dir)
+        .read(INDEX_TABLE)
+        .where(F.col("word").isin(words))
+        .groupBy("tconst", "num_votes")
+        .count()
+        .where(F.col("count") == len(words))
     )
+    return top(matches.drop("count"), [F.desc("num_votes"), "tconst"], limit)

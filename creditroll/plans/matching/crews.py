@@ -18,12 +18,12 @@ from creditroll.operators.keyed import union_all
 from creditroll.operators.ordering import top_per_group
 from creditroll.operators.overlap import Threshold, overlapping_sets, with_frequency
 from creditroll.runtime.scratch import materialise
+from creditroll.runtime.sizing import BUSY_PERSON_ROWS
 from creditroll.sources.tables import read_catalog
 
 SIMILAR = Threshold(min_shared=2, min_jaccard=Fraction(1, 2))
 
-# These two only choose which of the exact methods finds a pair.
-BUSY_CREDITS = 200
+# Only chooses which of the exact methods finds a pair.
 SMALL_CREW = 6
 
 
@@ -32,7 +32,9 @@ def similar_titles_by_crew(spark: SparkSession, data_dir: str, limit: int = 5) -
     return similar_crews(read_catalog(spark, data_dir)["person_content"], limit)
 
 
-def similar_crews(credits: DataFrame, limit: int, busy_credits: int = BUSY_CREDITS) -> DataFrame:
+def similar_crews(credits: DataFrame, limit: int) -> DataFrame:
+    """Each `content_id` of the credits with up to `limit` of `similar_id`, the best first."""
+    busy_credits = BUSY_PERSON_ROWS.for_session_of(credits)
     # One more than the limit is carried along, because a title finally drops itself.
     wanted = limit + 1
     crews = with_frequency(credits.selectExpr("content_id AS set_id", "person_id AS item"))
@@ -62,7 +64,8 @@ def similar_crews(credits: DataFrame, limit: int, busy_credits: int = BUSY_CREDI
     order = [F.desc("jaccard"), "similar_id"]
     exemplars = classes.selectExpr("class_id AS other_class", "content_id AS similar_id")
     exemplars = top_per_group(exemplars, ["other_class"], ["similar_id"], wanted)
-    shortlists = top_per_group(lookup(matches, exemplars, "other_class"), ["class_id"], order, wanted)
+    candidates = lookup(matches, exemplars, "other_class")
+    shortlists = top_per_group(candidates, ["class_id"], order, wanted)
     others = lookup(classes.select("content_id", "class_id"), shortlists, "class_id")
     best = top_per_group(others.where("similar_id <> content_id"), ["content_id"], order, limit)
     return best.select("content_id", "rank", "similar_id", "shared_persons", "jaccard")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditroll.functions import text
 from creditroll.operators.joins import lookup
+from creditroll.operators.keyed import with_highest
 from creditroll.operators.minhash import similar_texts
 from creditroll.sources.tables import read_catalog
 
@@ -32,7 +33,7 @@ def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_person_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People who share a birth year and a name up to case and spacing, and which of them to keep."""
+    """People who share a birth year and a name up to case and spacing, and which one to keep."""
     catalog = read_catalog(spark, data_dir)
     likeness = ["name_key", "birth_year"]
     persons = (
@@ -45,8 +46,8 @@ def duplicate_person_candidates(spark: SparkSession, data_dir: str) -> DataFrame
     groups = (
         members.groupBy(*likeness)
         .agg(
-            F.expr("count(*) AS group_size"),
-            F.expr("min(struct(-credits, nconst)).nconst AS keep_nconst"),
+            F.count("*").alias("group_size"),
+            with_highest("nconst", "credits").alias("keep_nconst"),
         )
         .where("group_size > 1")
     )

@@ -25,8 +25,9 @@ def frequent_collaborators(spark: SparkSession, data_dir: str, min_shared: int =
 def director_actor_pairs(spark: SparkSession, data_dir: str, min_movies: int = 2) -> DataFrame:
     """Directors and performers who made several movies together, and how those movies rate."""
     catalog = read_catalog(spark, data_dir)
-    movies = catalog["contents"].where(F.col("type") == MOVIE).select("content_id", "average_rating")
-    credits = views.on_contents(catalog, views.role_credits(catalog, [DIRECTOR, *PERFORMERS]), movies)
+    movies = catalog["contents"].where(F.col("type") == MOVIE)
+    credits = views.role_credits(catalog, [DIRECTOR, *PERFORMERS])
+    credits = views.on_contents(catalog, credits, movies.select("content_id", "average_rating"))
     # Someone who both directs and performs has two careers, which are matched separately.
     careers = views.of_persons(catalog, credits, "nconst").selectExpr(
         f"struct(role <> '{DIRECTOR}' AS performs, nconst) AS set_id",

@@ -92,7 +92,7 @@ def audit_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def character_list_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the character cells that the loose reading and the loader's reading split differently."""
+    """List the character cells that the loose and the loader's reading split differently."""
     return (
         read_feed(spark, data_dir)
         .where(cells.all_present("characters"))

@@ -37,11 +37,7 @@ def audit_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_catalog_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run on a stored catalogue the checks that a rebuild must pass, and sum up what fails."""
-    return (
-        constraints.violations(read_catalog(spark, data_dir))
-        .groupBy("table_name", "rule")
-        .agg(F.count("*").alias("broken_keys"), F.sum("row_count").alias("affected_rows"))
-    )
+    return constraints.violations(read_catalog(spark, data_dir))
 
 
 def audit_list_references(spark: SparkSession, data_dir: str) -> DataFrame:

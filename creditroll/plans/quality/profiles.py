@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditroll import feed
 from creditroll.functions import cells
-from creditroll.operators.keyed import union_all
+from creditroll.operators.keyed import one_row_each, union_all
 from creditroll.runtime.session import concurrently
 from creditroll.schema import FEED_COLUMNS
 from creditroll.sources.tables import read_catalog, read_feed, read_updates
@@ -40,8 +40,7 @@ def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .unpivot([], list(FEED_COLUMNS), "column_name", "part")
     )
-    # Every column is reported, also when the feed is empty.
-    names = spark.range(1).select(F.explode(F.lit(list(FEED_COLUMNS))).alias("column_name"))
+    names = one_row_each(spark, "column_name", FEED_COLUMNS)
     return (
         partials.unionByName(names, allowMissingColumns=True)
         .groupBy("column_name")
@@ -78,7 +77,7 @@ def estimate_from_sketches(sketches: DataFrame) -> DataFrame:
 def approx_people_per_genre(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save genre sketches of the feed and of the updates, and estimate people and titles of both."""
+    """Save genre sketches of the feed and the updates, and estimate people and titles of both."""
     output = open_folder(spark, output_dir)
     rows, updates = read_feed(spark, data_dir), read_updates(spark, data_dir)
     saved = concurrently(
@@ -93,6 +92,7 @@ def approx_vote_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of votes, rating and runtime per title type, for choosing thresholds."""
     measures = ["num_votes", "average_rating", "runtime_minutes"]
     fractions = [percentile / 100 for percentile in PERCENTILES]
+    one_per_percentile = F.arrays_zip("percentile", "approx_value")
     return (
         read_catalog(spark, data_dir)["contents"]
         .selectExpr("type", *(f"double({measure}) AS {measure}" for measure in measures))
@@ -104,7 +104,7 @@ def approx_vote_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("approx_value"),
             F.lit(list(PERCENTILES)).alias("percentile"),
         )
-        .selectExpr("type", "measure", "value_count", "inline(arrays_zip(percentile, approx_value))")
+        .select("type", "measure", "value_count", F.inline(one_per_percentile))
         .select("type", "measure", "percentile", "value_count", "approx_value")
     )
 
@@ -120,15 +120,14 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(f"approx_top_k_accumulate({cells.text_sql(key)}, {TRACKED_KEYS}) AS {key}")
         for key in keys
     )
-    estimates = (
-        f"approx_top_k_estimate(approx_top_k_combine({key}, {TRACKED_KEYS}), {most_possible}) AS {key}"
-        for key in keys
-    )
+    combined = (f"approx_top_k_combine({key}, {TRACKED_KEYS}) AS {key}" for key in keys)
+    estimates = (f"approx_top_k_estimate({key}, {most_possible}) AS {key}" for key in keys)
     return (
         read_feed(spark, data_dir)
         .groupBy(_merge_group())
         .agg(F.count("*").alias("feed_rows"), *sketches)
-        .selectExpr("sum(feed_rows) AS feed_rows", *estimates)
+        .selectExpr("sum(feed_rows) AS feed_rows", *combined)
+        .selectExpr("feed_rows", *estimates)
         .unpivot("feed_rows", keys, "column_name", "frequent")
         .selectExpr("column_name", "inline(frequent) AS (key_value, approx_rows)", "feed_rows")
         .where(f"key_value IS NOT NULL AND approx_rows > {HEAVY_SHARE} * feed_rows")

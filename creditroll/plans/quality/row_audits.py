@@ -11,37 +11,51 @@ from pyspark.sql import functions as F
 
 from creditroll.feed import CELL_READERS
 from creditroll.functions import cells
-from creditroll.operators.keyed import union_all
+from creditroll.functions.hashing import fingerprint_sql
+from creditroll.operators.keyed import one_row_each, union_all
 from creditroll.plans.catalog import normalise
 from creditroll.schema import FEED_COLUMNS
 from creditroll.sources.tables import read_feed
 
-_ALL_CELLS = ", ".join(f"coalesce({cells.text_sql(cell)}, '')" for cell in FEED_COLUMNS)
+# Whole rows are compared by their credit and a fingerprint, so that their text is not shuffled.
+_ROW_FINGERPRINT = fingerprint_sql(f"coalesce({cells.text_sql(cell)}, '')" for cell in FEED_COLUMNS)
 
-# Whole rows are compared by their credit and 128 bits of hash, so that their text is not shuffled.
 UNIQUE_KEYS = {
     "contents": ("tconst",),
     "persons": ("nconst",),
     "person_content": ("tconst", "nconst"),
     "titles": normalise.TITLE_KEY,
-    "whole_row": ("tconst", "nconst", f"xxhash64(1, {_ALL_CELLS})", f"xxhash64(2, {_ALL_CELLS})"),
+    "whole_row": ("tconst", "nconst", *(f"hex({half})" for half in _ROW_FINGERPRINT)),
 }
 
 
 def audit_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often usable rows repeat each unique key of the catalogue, and each other."""
-    usable = normalise.usable_feed(spark, data_dir)
-    return union_all(
-        usable.groupBy(*map(F.expr, key))
+    """Measure how often usable rows repeat each unique key of the catalogue, and each other.
+
+    The keys are padded to the same number of parts and stacked, so one scan counts them all.
+    """
+    width = max(map(len, UNIQUE_KEYS.values()))
+    columns = ["key_name", *(f"part_{place}" for place in range(width))]
+    padded = ", ".join(
+        ", ".join([f"'{name}'", *key, *["NULL"] * (width - len(key))])
+        for name, key in UNIQUE_KEYS.items()
+    )
+    copies = (
+        normalise.usable_feed(spark, data_dir)
+        .selectExpr(f"stack({len(UNIQUE_KEYS)}, {padded}) AS ({', '.join(columns)})")
+        .groupBy(*columns)
         .agg(F.count("*").alias("copies"))
-        .selectExpr(
-            f"'{name}' AS key_name",
-            "count(*) AS distinct_keys",
-            "count_if(copies > 1) AS repeated_keys",
-            "coalesce(sum(copies - 1), 0) AS surplus_rows",
-            "coalesce(max(copies), 0) AS max_rows",
+    )
+    return (
+        copies.unionByName(one_row_each(spark, "key_name", UNIQUE_KEYS), allowMissingColumns=True)
+        .groupBy("key_name")
+        .agg(
+            F.count("copies").alias("distinct_keys"),
+            F.count_if(F.col("copies") > 1).alias("repeated_keys"),
+            F.sum(F.col("copies") - 1).alias("surplus_rows"),
+            F.max("copies").alias("max_rows"),
         )
-        for name, key in UNIQUE_KEYS.items()
+        .fillna(0)
     )
 
 
@@ -49,26 +63,30 @@ def audit_conflicting_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the titles and people whose rows disagree, so that row order decides what is loaded."""
     rows = read_feed(spark, data_dir).where(cells.is_title_key())
     people = rows.where(cells.all_present("nconst"))
-    values = union_all(
+    spellings = union_all(
         [
-            _cell_values(rows, "title", "tconst", [*normalise.CONTENT_CELLS, "genres"]),
-            _cell_values(people, "person", "nconst", normalise.PERSON_CELLS),
+            _present_cells(rows, "title", "tconst", [*normalise.CONTENT_CELLS, "genres"]),
+            _present_cells(people, "person", "nconst", normalise.PERSON_CELLS),
         ]
     )
-    is_padded_number = F.col("column_name").isin(*CELL_READERS) & F.col("cell").endswith(".0")
-    value = F.when(is_padded_number, F.expr("left(cell, length(cell) - 2)")).otherwise(F.col("cell"))
+    # A number is the same with and without a trailing `.0`, but is reported as it was spelled.
+    is_padded = F.col("column_name").isin(*CELL_READERS) & F.col("cell").endswith(".0")
+    value = F.expr("if(is_padded, left(cell, length(cell) - 2), cell) AS value")
     subject = ["entity", "natural_key", "column_name"]
     return (
-        values.groupBy(*subject, value)
+        spellings.withColumn("is_padded", is_padded)
+        .groupBy(*subject, value)
         .agg(
-            F.min(F.struct("first_line_no", "cell")).alias("earliest"),
-            F.max(F.struct("last_line_no", "cell")).alias("latest"),
+            F.expr("min(first_line_no) AS first_line_no"),
+            F.expr("max(last_line_no) AS last_line_no"),
+            F.expr("if(min_by(is_padded, first_line_no), '.0', '') AS first_ending"),
+            F.expr("if(max_by(is_padded, last_line_no), '.0', '') AS last_ending"),
         )
         .groupBy(*subject)
         .agg(
             F.expr("count(*) AS distinct_values"),
-            F.expr("min(earliest).cell AS first_cell"),
-            F.expr("max(latest).cell AS last_cell"),
+            F.expr("min_by(value || first_ending, first_line_no) AS first_cell"),
+            F.expr("max_by(value || last_ending, last_line_no) AS last_cell"),
         )
         .where("distinct_values > 1")
     )
@@ -93,7 +111,7 @@ def audit_lost_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_incomplete_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect lost rows: a whole title has a row for each of its names with each of its credits."""
-    return (
+    pairs = (
         read_feed(spark, data_dir)
         .where(cells.is_title_key())
         .select(
@@ -103,18 +121,22 @@ def audit_incomplete_titles(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .dropna()
         .distinct()
+    )
+    return (
+        pairs.groupingSets([["tconst", "title_no"], ["tconst", "credit_no"]], *pairs.columns)
+        .agg(F.count("*").alias("pairs"))
         .groupBy("tconst")
         .agg(
-            F.count_distinct("title_no").alias("alternative_titles"),
-            F.count_distinct("credit_no").alias("credits"),
-            F.count("*").alias("found_pairs"),
+            F.count("title_no").alias("alternative_titles"),
+            F.count("credit_no").alias("credits"),
+            F.expr("sum(pairs) FILTER (WHERE title_no IS NOT NULL)").alias("found_pairs"),
         )
         .withColumn("missing_pairs", F.expr("alternative_titles * credits - found_pairs"))
         .where("missing_pairs > 0")
     )
 
 
-def _cell_values(rows: DataFrame, entity: str, key: str, columns: Sequence[str]) -> DataFrame:
+def _present_cells(rows: DataFrame, entity: str, key: str, columns: Sequence[str]) -> DataFrame:
     """Present cells in long form. Equal rows collapse first, which leaves about one per key."""
     lines = ["first_line_no", "last_line_no"]
     return (

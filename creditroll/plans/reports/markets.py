@@ -20,7 +20,7 @@ def regional_title_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     contents, totals = materialise_measured(
         with_row_number(contents, "place", [F.desc("num_votes"), "tconst"]), contents="count(*)"
     )
-    titles = catalog["titles"].selectExpr("content_id", "name", "coalesce(region, 'None') AS region")
+    titles = catalog["titles"].select("content_id", "name", "region").fillna("None", ["region"])
     covered = materialise(
         lookup(titles, contents.select("content_id", "primary_title", "place"), "content_id")
         .groupBy("region", "place")

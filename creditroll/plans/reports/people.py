@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.operators.joins import lookup
+from creditroll.operators.keyed import with_highest
 from creditroll.plans.catalog import views
 from creditroll.sources.tables import read_catalog
 
@@ -45,7 +46,7 @@ def recurring_characters(spark: SparkSession, data_dir: str, min_titles: int = 2
         .agg(
             F.count("*").alias("contents"),
             F.sum("num_votes").alias("total_votes"),
-            F.expr("min(struct(-num_votes, tconst)).tconst AS top_tconst"),
+            with_highest("tconst", "num_votes").alias("top_tconst"),
         )
         .where(F.col("contents") >= min_titles)
     )

@@ -2,15 +2,17 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditroll.operators.keyed import union_all
+from creditroll.operators.keyed import one_row_each, union_all
 from creditroll.plans.catalog.loads import rebuild
-from creditroll.plans.marts.genre_votes import most_popular_genres_by_votes
+from creditroll.plans.marts.genre_votes import rank_genre_mart, write_mart
 from creditroll.plans.reports import rankings
 from creditroll.runtime.scratch import materialise
+from creditroll.runtime.session import concurrently
 from creditroll.sources.tables import read_feed
 from creditroll.sources.targets import Folder, open_folder
 
@@ -30,20 +32,26 @@ REPORTS = {
     "top_directors": Report(rankings.top_directors_by_movies, "nconst", "name", "number_of_movies"),
     "top250": Report(rankings.movies_top250, "tconst", "primary_title", "average_rating"),
     "genre_titles": Report(rankings.most_popular_genres, "genre", "genre", "number_of_contents"),
-    "genre_votes": Report(most_popular_genres_by_votes, "genre", "genre", "num_votes"),
+    "genre_votes": Report(rank_genre_mart, "genre", "genre", "num_votes"),
 }
+# The reports whose values are whole numbers.
+_COUNTING_REPORTS = ("top_directors", "genre_titles", "genre_votes")
 
 
-def as_entries(report: str, ranking: DataFrame) -> DataFrame:
-    """A ranking in the shape that all reports share."""
-    columns = REPORTS[report]
-    return ranking.selectExpr(
-        f"'{report}' AS report",
-        "rank",
-        f"{columns.key} AS entry",
-        f"{columns.name} AS name",
-        f"double({columns.value}) AS value",
-    )
+def report_entries(spark: SparkSession, **sources: str) -> DataFrame:
+    """Run each named report on its source folder, and give all rankings one common shape."""
+
+    def entries(name: str, source: str) -> DataFrame:
+        report = REPORTS[name]
+        return report.job(spark, source).select(
+            F.lit(name).alias("report"),
+            "rank",
+            F.col(report.key).alias("entry"),
+            F.col(report.name).alias("name"),
+            F.col(report.value).cast("double").alias("value"),
+        )
+
+    return union_all(concurrently(spark, *(partial(entries, *pair) for pair in sources.items())))
 
 
 def collapse_names(entries: DataFrame) -> DataFrame:
@@ -57,14 +65,20 @@ def ranking_name_maps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the three limited rankings as JSON objects from name to value, in rank order."""
-    reports = ("worst_actors", "top_directors", "top250")
-    return _publish_name_maps(spark, data_dir, reports, open_folder(spark, output_dir))
+    sources = dict.fromkeys(["worst_actors", "top_directors", "top250"], data_dir)
+    maps = materialise(collapse_names(report_entries(spark, **sources)))
+    _write_json_objects(maps, list(sources), open_folder(spark, output_dir))
+    return maps
 
 
 def genre_name_maps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the two genre rankings as JSON objects from genre to value, in rank order."""
-    reports = ("genre_titles", "genre_votes")
-    return _publish_name_maps(spark, data_dir, reports, open_folder(spark, output_dir))
+    output = open_folder(spark, output_dir)
+    write_mart(read_feed(spark, data_dir), output)
+    sources = {"genre_titles": data_dir, "genre_votes": output.path}
+    maps = materialise(collapse_names(report_entries(spark, **sources)))
+    _write_json_objects(maps, list(sources), output)
+    return maps
 
 
 def feed_to_rankings(
@@ -74,30 +88,27 @@ def feed_to_rankings(
 
     Every step replaces its own output, so after a stop the job is simply run again.
     """
+    rows = read_feed(spark, data_dir)
     output = open_folder(spark, output_dir)
-    rebuild(read_feed(spark, data_dir), output.path)
-    results = {"genre_votes": most_popular_genres_by_votes(spark, data_dir, output.path)}
-    for report in ("worst_actors", "top_directors", "top250", "genre_titles"):
-        results[report] = REPORTS[report].job(spark, output.path)
-    entries = union_all(as_entries(report, ranking) for report, ranking in results.items())
+    rebuild(rows, output.path)
+    write_mart(rows, output)
+    entries = report_entries(spark, **dict.fromkeys(REPORTS, output.path))
     return output.overwrite("rankings", entries.drop("name"))
 
 
-def _publish_name_maps(
-    spark: SparkSession, data_dir: str, reports: Sequence[str], output: Folder
-) -> DataFrame:
-    entries = union_all(as_entries(name, REPORTS[name].job(spark, data_dir)) for name in reports)
-    maps = materialise(collapse_names(entries))
+def _write_json_objects(maps: DataFrame, reports: Sequence[str], output: Folder) -> None:
+    """Replace `name_maps/report=NAME` for each report; one without entries becomes `{}`."""
     in_order = "sort_array(collect_list(struct(first_rank, struct(name, value) AS pair))).pair"
-    documents = maps.groupBy("report").agg(F.expr(f"to_json(map_from_entries({in_order})) AS json"))
-    # A report without entries is still published, as an empty object.
-    published = spark.range(1).select(F.explode(F.lit(list(reports))).alias("report"))
+    values = F.map_from_entries(F.expr(in_order))
+    document = F.when(
+        F.col("report").isin(*_COUNTING_REPORTS), F.to_json(values.cast("map<string, bigint>"))
+    ).otherwise(F.to_json(values))
     (
-        published.join(documents, "report", "left")
+        one_row_each(maps.sparkSession, "report", reports)
+        .join(maps.groupBy("report").agg(document.alias("json")), "report", "left")
         .fillna("{}")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report")
         .text(f"{output.path}/name_maps")
     )
-    return maps

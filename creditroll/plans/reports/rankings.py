@@ -13,9 +13,11 @@ from creditroll.schema import DIRECTOR, MOVIE, PERFORMERS, POPULAR_VOTES
 from creditroll.sources.tables import read_catalog
 
 
-def popular_movies(contents: DataFrame, min_votes: int = POPULAR_VOTES) -> DataFrame:
-    """Movies with strictly more than `min_votes` votes."""
-    return contents.where((F.col("type") == MOVIE) & (F.col("num_votes") > min_votes))
+def popular_movies(
+    contents: DataFrame, min_votes: int = POPULAR_VOTES, title_type: str = MOVIE
+) -> DataFrame:
+    """Movies, or titles of another type, with strictly more than `min_votes` votes."""
+    return contents.where((F.col("type") == title_type) & (F.col("num_votes") > min_votes))
 
 
 def best_rated(contents: DataFrame, limit: int = 250) -> DataFrame:
@@ -23,10 +25,14 @@ def best_rated(contents: DataFrame, limit: int = 250) -> DataFrame:
 
 
 def movies_top250(
-    spark: SparkSession, data_dir: str, limit: int = 250, min_votes: int = POPULAR_VOTES
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 250,
+    min_votes: int = POPULAR_VOTES,
+    title_type: str = MOVIE,
 ) -> DataFrame:
     """The best rated movies among those with many votes."""
-    movies = popular_movies(read_catalog(spark, data_dir)["contents"], min_votes)
+    movies = popular_movies(read_catalog(spark, data_dir)["contents"], min_votes, title_type)
     return best_rated(movies.select("tconst", "primary_title", "average_rating"), limit)
 
 
@@ -45,11 +51,15 @@ def top_worst_actors(spark: SparkSession, data_dir: str, limit: int = 10) -> Dat
 
 
 def top_directors_by_movies(
-    spark: SparkSession, data_dir: str, limit: int = 10, role: str = DIRECTOR
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 10,
+    role: str = DIRECTOR,
+    title_type: str = MOVIE,
 ) -> DataFrame:
     """The people who directed the most movies, or held another `role` in the most."""
     catalog = read_catalog(spark, data_dir)
-    movies = catalog["contents"].where(F.col("type") == MOVIE).select("content_id")
+    movies = catalog["contents"].where(F.col("type") == title_type).select("content_id")
     counts = (
         views.on_contents(catalog, views.role_credits(catalog, [role]), movies)
         .groupBy("person_id")

@@ -16,11 +16,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.runtime.files import FreshPath
+from creditroll.runtime.sizing import is_small
 
 log = logging.getLogger(__name__)
 
+Measures = dict[str, Any]
+
 _scope: ContextVar[list[FreshPath] | None] = ContextVar("scratch_scope", default=None)
 
+# Only the job that writes an intermediate table reads it, so it needs no `_SUCCESS` file.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The library's part of the folder that all executors reach.
@@ -72,6 +78,22 @@ def scratch_folder(spark: SparkSession) -> Iterator[FreshPath]:
             scope.append(folder)
 
 
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute rows once and return a scan of them."""
+    return materialise_measured(rows)[0]
+
+
+def materialise_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Measures]:
+    """Like `materialise`, and also return SQL aggregates of the rows without a second pass."""
+    with scratch_folder(rows.sparkSession) as folder:
+        return _write(rows, folder, measures)
+
+
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """Materialise what was reduced from a large input, so that size checks see what is left."""
+    return rows if is_small(rows) else materialise(rows)
+
+
 class Generations:
     """The successive states of an iteration, of which the newest `keep` stay readable."""
 
@@ -80,21 +102,14 @@ class Generations:
         self._folders: list[FreshPath] = []
         self._newest: DataFrame | None = None
 
-    def save(self, rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-        """Write the next state; `measures` are SQL aggregates taken during the same pass."""
-        spark = rows.sparkSession
-        observation = Observation()
-        if measures:
-            columns = [F.expr(f"{measure} AS {name}") for name, measure in measures.items()]
-            rows = rows.observe(observation, *columns)
-        with scratch_folder(spark) as folder:
-            rows.write.parquet(folder.path)
-
+    def save(self, rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Measures]:
+        """Write the next state, as `materialise_measured` does."""
+        with scratch_folder(rows.sparkSession) as folder:
+            self._newest, measured = _write(rows, folder, measures)
         self._folders.append(folder)
         if self._keep is not None and len(self._folders) > self._keep:
             self._folders.pop(0).remove()
-        self._newest = spark.read.schema(rows.schema).parquet(folder.path)
-        return self._newest, observation.get if measures else {}
+        return self._newest, measured
 
     def together(self) -> DataFrame:
         """The rows of all kept states as one scan."""
@@ -102,11 +117,13 @@ class Generations:
         return reader.parquet(*(folder.path for folder in self._folders))
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once and return a scan of them."""
-    return Generations().save(rows)[0]
-
-
-def materialise_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialise`, and also return SQL aggregates of the rows without a second pass."""
-    return Generations().save(rows, **measures)
+def _write(
+    rows: DataFrame, folder: FreshPath, measures: dict[str, str]
+) -> tuple[DataFrame, Measures]:
+    observation = Observation()
+    if measures:
+        columns = [F.expr(measure).alias(name) for name, measure in measures.items()]
+        rows = rows.observe(observation, *columns)
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return written, observation.get if measures else {}

@@ -1,12 +1,38 @@
-"""The size check behind every shortcut that is only safe on small data.
+"""The size checks that choose between plans. They decide what a job costs, never its result.
 
-One setting, `spark.sql.autoBroadcastJoinThreshold`, bounds them all. With -1 nothing is small, so
-even a tiny input gets the plans of a huge one.
+Every shortcut that is only safe on small data is bounded by Spark's own setting
+`spark.sql.autoBroadcastJoinThreshold`. With -1 nothing is small, so even a tiny input gets the
+plans of a huge one.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 
 
+@dataclass(frozen=True)
+class RowLimit:
+    """The number of rows beyond which a group is handled by a method made for large groups."""
+
+    setting: str
+    default: int
+
+    def for_session_of(self, rows: DataFrame) -> int:
+        return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
+
+
+# A join key with more rows is salted.
+HOT_KEY_ROWS = RowLimit("spark.creditroll.hotKeyRows", 50_000)
+# The same for joins in which each row has many partners.
+HOT_PAIRING_ROWS = RowLimit("spark.creditroll.hotPairingRows", 2_000)
+# A set with more items is never put in order by a single task.
+VAST_SET_ROWS = RowLimit("spark.creditroll.vastSetRows", 100_000)
+# A MinHash bucket with more texts is searched through an index.
+CROWDED_BUCKET_ROWS = RowLimit("spark.creditroll.crowdedBucketRows", 1_000)
+# The titles of a person with more credits are not compared just because they share that person.
+BUSY_PERSON_ROWS = RowLimit("spark.creditroll.busyPersonRows", 200)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all that `rows` reads fits under the broadcast threshold.
 
@@ -23,15 +49,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, but for a small input at most one per core."""
+    tasks = shuffle_partitions(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(tasks, cores) if is_small(rows) else tasks
+
+
 def fan_out(rows: DataFrame, *key: Column | str) -> DataFrame:
     """Shuffle rows ahead of a step that does far more work than its input suggests.
 
     Adaptive execution sizes tasks by their input and would merge them, so their number is fixed.
     """
-    tasks = shuffle_partitions(rows)
-    if is_small(rows):
-        tasks = min(tasks, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *key)
+    return rows.repartition(task_count(rows), *key)
 
 
 def on_all_cores(rows: DataFrame, *key: Column | str) -> DataFrame:

@@ -1 +1 @@
-"""Reading and writing: input tables, CSV deliveries, published tables and scratch space."""
+"""Reading and writing: input tables, CSV deliveries, published tables and databases."""

@@ -3,39 +3,33 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from creditroll.operators.keyed import first_per_key
-from creditroll.operators.ordering import in_slices
 from creditroll.runtime import files
-from creditroll.runtime.scratch import output_folder
-from creditroll.runtime.sizing import is_small, shuffle_partitions
+from creditroll.runtime.scratch import scratch_folder
+from creditroll.runtime.sizing import task_count
 from creditroll.sources.tables import read_line_archive
 
 
 def write_csv_files(lines: DataFrame, folder: str) -> None:
-    """Write archived lines as CSV deliveries; a long file becomes parts that repeat its header."""
-    parts = in_slices(lines, ["file_name", "line_id"])
-    if not is_small(lines):
-        headers = first_per_key(parts, ["file_name"], "line_id").withColumnRenamed("slice", "home")
-        later_parts = parts.select("file_name", "slice").distinct().join(headers, "file_name")
-        parts = parts.unionByName(later_parts.where("slice > home").drop("home"))
+    """Write archived lines, unchanged and in order, as one folder of parts per file.
+
+    Tasks take ranges of lines and not whole files, so a huge file is written by many of them.
+    """
     (
-        parts.withColumn("part", F.format_string("%07d", "slice"))
-        .repartition(shuffle_partitions(lines), "file_name", "part")
-        .sortWithinPartitions("file_name", "part", "line_id")
-        .select("file_name", "part", "line")
-        .write.partitionBy("file_name", "part")
+        lines.repartitionByRange(task_count(lines), "file_name", "line_id")
+        .sortWithinPartitions("file_name", "line_id")
+        .select("file_name", "line")
+        .write.partitionBy("file_name")
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
 
 
 def restore_csv_files(spark: SparkSession, data_dir: str) -> str:
-    """Restore a data folder's line archive to a new folder of CSV files and return its path."""
-    folder = output_folder(spark, None)
-    write_csv_files(read_line_archive(spark, data_dir), folder)
-    return folder
+    """Restore a data folder's line archive to a scratch folder of CSV files and return its path."""
+    with scratch_folder(spark) as folder:
+        write_csv_files(read_line_archive(spark, data_dir), folder.path)
+    return folder.path
 
 
 def land(spark: SparkSession, landing_dir: str, name: str, write: Callable[[str], None]) -> None:

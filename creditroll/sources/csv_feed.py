@@ -1,26 +1,29 @@
-"""Reading a folder of CSV deliveries.
+"""Reading a folder of CSV files.
+
+A file may also arrive cut into parts, as a folder `file_name=NAME`. Its parts are read in the order
+of their numbers, and only the first one starts with the header.
 
-A delivery is one file, or a folder `file_name=NAME` of part files that each start with the header.
 Spark's CSV source cannot give what the loads need: the order of lines, a header per file and a
 strict verdict on each line. Files are therefore scanned once as text, split into blocks like any
 other input, and parsed with `from_csv`. A summary of one row per block then turns each line's
 position in its task into a line number, so no file is ever sorted or read by a single task.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from creditroll.functions.csv_lines import is_record, parse_record
 from creditroll.operators.joins import lookup
 from creditroll.operators.ordering import with_running_total
-from creditroll.runtime.scratch import materialise
-from creditroll.runtime.sizing import is_small
+from creditroll.runtime.scratch import materialise, with_known_size
 from creditroll.schema import CELLS_SCHEMA, FEED_COLUMNS, FEED_HEADER
 
+_PARTS_FOLDER = r"\A(.*/file_name=([^/]+))/[^/]+\z"
+
 
 @dataclass(frozen=True)
 class CsvFeed:
@@ -34,109 +37,123 @@ class CsvFeed:
 
 
 def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of all files below a folder, as a table or a stream. Lines end in LF or CRLF."""
-    return reader.text(str(folder), lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS block",
-        "if(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line",
+    """Each `line` below a folder with its `kind`, as a table or a stream. Lines end in LF or CRLF.
+
+    The kinds are `blank`, `record` and `malformed`. `path` and `block` say where a line was read.
+    """
+    without_return = "if(endswith(value, chr(13)), left(value, length(value) - 1), value)"
+    kind = (
+        F.when(F.col("line") == "", "blank")
+        .when(is_record("line", len(FEED_COLUMNS)), "record")
+        .otherwise("malformed")
+    )
+    return (
+        reader.text(str(folder), lineSep="\n", recursiveFileLookup=True)
+        .selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS block",
+            f"{without_return} AS line",
+        )
+        .withColumn("kind", kind)
+    )
+
+
+def with_cells(lines: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
+    """Add these feed columns, taken from `line` by their position in the declared schema."""
+    parsed = lines.withColumn("cells", parse_record("line", CELLS_SCHEMA))
+    return parsed.selectExpr(*lines.columns, *(f"cells.{column}" for column in columns))
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add `fields`, the cells of `line` as an array."""
+    fields = F.expr(f"array({', '.join(f'cells.{column}' for column in FEED_COLUMNS)})")
+    parsed = lines.withColumn("cells", parse_record("line", CELLS_SCHEMA))
+    return parsed.withColumn("fields", fields).drop("cells")
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Add `file_name`, `line_no` and `header_line_no`, and give first lines the kind `header`.
+
+    `text` is `read_text` with any columns added or dropped, but with all of its rows. It is written
+    down as it is, so callers drop what they will not need.
+    """
+    lines = materialise(text.withColumn("position", F.monotonically_increasing_id()))
+    is_header = F.col("line_no") == F.col("header_line_no")
+    return (
+        lookup(lines, _number_blocks(lines), ["path", "block"])
+        .withColumn("line_no", F.col("position") + F.col("shift"))
+        .withColumn("kind", F.when(is_header, "header").otherwise(F.col("kind")))
+        .drop("path", "block", "position", "shift")
     )
 
 
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    return lines.where("kind = 'malformed'").select("file_name", "line_no", "line")
+
+
 def bind_by_position(text: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> CsvFeed:
     """Skip each header unchecked, take the fields in the declared order and keep `columns`."""
-    lines = classify(text, {"line": F.expr("if(kind = 'malformed', line, NULL)")}, columns)
-    return _separate(lines, columns)
+    only_malformed = F.when(F.col("kind") == "malformed", F.col("line"))
+    lines = number_lines(with_cells(text, columns).withColumn("line", only_malformed))
+    records = lines.where("kind = 'record'").select("file_name", "line_no", *columns)
+    return CsvFeed(records, malformed_lines(lines))
 
 
 def bind_by_header(text: DataFrame) -> CsvFeed:
     """Take each column from the field under its name; a name that the header lacks gives null."""
-    fields = F.expr(f"array({', '.join(FEED_COLUMNS)})")
-    names = ", ".join(f"'{name}'" for name in FEED_HEADER.values())
-    lines = classify(
-        text,
-        {"line": F.expr("if(kind = 'malformed', line, NULL)")},
-        FEED_COLUMNS,
-        header=fields,
-        digest=f"transform(array({names}), name -> int(array_position(header, name)) - 1)",
+    lines = number_lines(text)
+    places = F.transform(
+        F.lit(list(FEED_HEADER.values())),
+        lambda name: F.array_position("fields", name).cast("int"),
     )
-    bound = [f"get(fields, header[{at}]) AS {column}" for at, column in enumerate(FEED_COLUMNS)]
-    return _separate(lines.withColumn("fields", fields), bound)
-
-
-def classify(
-    text: DataFrame,
-    extras: Mapping[str, Column],
-    columns: Sequence[str] = (),
-    header: Column | None = None,
-    digest: str = "header",
-) -> DataFrame:
-    """Give each line `file_name`, `line_no` and a `kind`: header, blank, record or malformed.
-
-    Of the text, only the feed `columns`, bound by position, and the `extras` are kept; extras may
-    use `line`, `kind` and those columns. If `header` is given, it is evaluated on the first line of
-    each file and passed through the SQL expression `digest`, and all the file's lines get the
-    result as `header`.
-    """
-    kind = (
-        F.when(F.col("line") == "", "blank")
-        .when(is_record("line", len(FEED_COLUMNS)), "record")
-        .otherwise("malformed")
+    layouts = with_fields(lines.where("kind = 'header'")).select(
+        "header_line_no", places.alias("places")
     )
-    lines = materialise(
-        text.withColumns(
-            {
-                "position": F.monotonically_increasing_id(),
-                "kind": kind,
-                "fields": parse_record("line", CELLS_SCHEMA),
-            }
-        )
-        .selectExpr("*", *(f"fields.{column}" for column in columns))
-        .withColumns(dict(extras))
-        .select("path", "block", "position", "kind", *columns, *extras)
-    )
-
-    blocks = _number_blocks(lines)
-    if header is not None:
-        openings = lines.where("block = 0").groupBy("path")
-        headers = openings.agg(F.min_by(header, "position").alias("header"))
-        blocks = blocks.join(headers.selectExpr("path", f"{digest} AS header"), "path")
-    if not is_small(blocks):
-        blocks = materialise(blocks)
-    return lookup(lines, blocks, ["path", "block"]).withColumns(
-        {
-            "line_no": F.expr("first_line_no + position - first_position"),
-            "kind": F.expr("if(block = 0 AND position = first_position, 'header', kind)"),
-        }
+    records = lookup(lines.where("kind = 'record'"), with_known_size(layouts), "header_line_no")
+    cells = (
+        f"if(places[{index}] > 0, element_at(fields, places[{index}]), NULL) AS {column}"
+        for index, column in enumerate(FEED_COLUMNS)
     )
+    records = with_fields(records).selectExpr("file_name", "line_no", *cells)
+    return CsvFeed(records, malformed_lines(lines))
 
 
 def _number_blocks(lines: DataFrame) -> DataFrame:
-    blocks = (
-        lines.groupBy("path", "block")
-        .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
-        .withColumn("file_name", _delivery_name("path"))
+    """Per block, its file and the `shift` that turns the positions of its lines into numbers."""
+    blocks = with_known_size(
+        lines.groupBy("path", "block").agg(
+            F.min("position").alias("first_position"), F.count("*").alias("lines")
+        )
     )
-    return with_running_total(blocks, "upto", "lines", ["file_name", "path", "block"]).selectExpr(
-        "path", "block", "file_name", "first_position", "upto - lines + 1 AS first_line_no"
+    # Part numbers outgrow their padding, so a longer name comes later.
+    order = ["file_name", "file_path", F.length("path"), "path", "block"]
+    blocks = with_running_total(_with_file(blocks), "upto", "lines", order)
+    first_line_no = F.col("upto") - F.col("lines") + 1
+    return blocks.select(
+        "path",
+        "block",
+        "file_name",
+        F.min(first_line_no).over(Window.partitionBy("file_path")).alias("header_line_no"),
+        (first_line_no - F.col("first_position")).alias("shift"),
     )
 
 
-def _delivery_name(path: str) -> Column:
-    """Paths arrive percent-encoded, and Spark encodes the value in a folder's name once more."""
+def _with_file(blocks: DataFrame) -> DataFrame:
+    """Add `file_path` and `file_name`, which for a part are those of its folder.
+
+    Paths arrive percent-encoded, and Spark encodes the value in a folder's name once more.
+    """
 
     def decoded(value: Column) -> Column:
         return F.coalesce(F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))), value)
 
-    folder = F.regexp_extract(path, ".*/file_name=([^/]+)/", 1)
-    return (
-        F.when(folder == "", decoded(F.substring_index(path, "/", -1)))
-        .when(folder == "__HIVE_DEFAULT_PARTITION__", "")
-        .otherwise(decoded(decoded(folder)))
-    )
-
-
-def _separate(lines: DataFrame, cells: Sequence[str]) -> CsvFeed:
-    return CsvFeed(
-        records=lines.where("kind = 'record'").selectExpr("file_name", "line_no", *cells),
-        malformed=lines.where("kind = 'malformed'").select("file_name", "line_no", "line"),
+    folder_path = F.regexp_extract("path", _PARTS_FOLDER, 1)
+    folder_name = F.regexp_extract("path", _PARTS_FOLDER, 2)
+    is_whole = folder_path == ""
+    name = (
+        F.when(is_whole, decoded(F.substring_index("path", "/", -1)))
+        .when(folder_name == "__HIVE_DEFAULT_PARTITION__", "")
+        .otherwise(decoded(decoded(folder_name)))
     )
+    path = F.when(is_whole, F.col("path")).otherwise(folder_path)
+    return blocks.withColumns({"file_path": path, "file_name": name})

@@ -7,16 +7,19 @@ progress in the same step as its rows. There must be one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from creditroll.runtime import files
 
+log = logging.getLogger(__name__)
+
 _MANIFESTS = "_manifests"
+_NO_TABLE = {"columns": {}, "parts": []}
 
 
 class TableSet:
@@ -32,11 +35,12 @@ class TableSet:
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """Scan a table. Given a `schema`, a table that was never written reads as empty."""
-        if name not in self and schema is not None:
-            return self.spark.read.schema(schema).parquet()
-        table = self.tables[name]
-        reader = self.spark.read.schema(schema or StructType.fromJson(table["schema"]))
-        return reader.parquet(*(f"{self.root}/{name}/{part}" for part in table["parts"]))
+        if name not in self and schema is None:
+            raise LookupError(f"No table {name} is published in {self.root}")
+        table = self.tables.get(name, _NO_TABLE)
+        written = ", ".join(f"`{column}` {kind}" for column, kind in table["columns"].items())
+        paths = (f"{self.root}/{name}/{part}" for part in table["parts"])
+        return self.spark.read.schema(schema or written).parquet(*paths)
 
 
 class Draft(TableSet):
@@ -47,24 +51,24 @@ class Draft(TableSet):
         self._written: list[files.FreshPath] = []
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as written."""
-        return self._write(name, rows, self.tables[name]["parts"] if name in self else [])
+        """Add rows to a table and return them as written. Columns that a part lacks are null."""
+        return self._write(name, rows, self.tables.get(name, _NO_TABLE))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table; they may be computed from the table itself."""
-        return self._write(name, rows, [])
+        return self._write(name, rows, _NO_TABLE)
 
     def discard(self) -> None:
         for part in self._written:
             part.remove()
 
-    def _write(self, name: str, rows: DataFrame, earlier_parts: list[str]) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, earlier: dict[str, Any]) -> DataFrame:
         part = files.FreshPath(self.spark, f"{self.root}/{name}", "part")
         self._written.append(part)
         rows.write.parquet(part.path)
         self.tables[name] = {
-            "schema": rows.schema.jsonValue(),
-            "parts": [*earlier_parts, part.name],
+            "columns": earlier["columns"] | dict(rows.dtypes),
+            "parts": [*earlier["parts"], part.name],
         }
         return self.spark.read.schema(rows.schema).parquet(part.path)
 
@@ -98,12 +102,14 @@ class TableStore(TableSet):
         )
         manifest.reveal_as(f"{self.root}/{_MANIFESTS}/{version:012d}.json")
         self.version, self.tables, self.progress = version, draft.tables, progress
+        log.info("Published version %d of %s with progress %s", version, self.root, progress)
 
     def compact(self, max_parts: int = 1) -> None:
         """Rewrite each table that many small loads have left in more than `max_parts` parts."""
-        with self.publish() as draft:
-            for name, table in self.tables.items():
-                if len(table["parts"]) > max_parts:
+        scattered = [name for name, table in self.tables.items() if len(table["parts"]) > max_parts]
+        if scattered:
+            with self.publish() as draft:
+                for name in scattered:
                     draft.replace(name, self.read(name).hint("rebalance"))
 
     def superseded_folders(self) -> list[str]:

@@ -1,47 +1,84 @@
-"""Where a single result table is overwritten: a folder, a Spark database or a SQL database."""
+"""Where result tables are kept: in a folder, a Spark database or a SQL database."""
 
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditroll.runtime.scratch import output_folder
+from creditroll.operators.joins import absent_from
+from creditroll.runtime.scratch import materialise, output_folder
 
 JDBC_SETTINGS = "spark.creditroll.jdbc."
 
-# Rows per insert statement, and the most connections that a write opens at once.
-_JDBC_DEFAULTS = {"batchsize": "10000", "numPartitions": "8"}
+# Rows per insert and per fetch, and the most connections that one table uses at once.
+_JDBC_DEFAULTS = {"batchsize": "10000", "fetchsize": "10000", "numPartitions": "8"}
 
 
-class Target(Protocol):
+@dataclass(frozen=True)
+class Target(ABC):
+    """A place that holds tables by name."""
+
+    spark: SparkSession
+
+    @abstractmethod
+    def read(self, name: str) -> DataFrame:
+        """Scan a table."""
+
+    @abstractmethod
+    def write(self, name: str, rows: DataFrame, mode: str) -> None:
+        """Write a table in one of Spark's save modes."""
+
+    def read_like(self, name: str, rows: DataFrame) -> DataFrame:
+        """Scan a table that holds rows like these, which lets some targets read it faster."""
+        return self.read(name)
+
     def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace table `name` with the rows and return a scan of what was written."""
+        """Replace a table with the rows and return a scan of what was written."""
+        self.write(name, rows, "overwrite")
+        return self.read_like(name, rows)
+
+    def insert_absent(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Append and return the rows whose key the table lacks, creating the table if need be."""
+        self.write(name, rows.limit(0), "ignore")
+        # Written down first, so that a retried task does not see the rows of its own job.
+        absent = materialise(absent_from(rows, self.read_like(name, rows), key))
+        self.write(name, absent, "append")
+        return absent
 
 
 @dataclass(frozen=True)
-class Folder:
+class Folder(Target):
     """One Parquet folder per table."""
 
     path: str
 
-    def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{self.path}/{name}", mode="overwrite")
-        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self.path}/{name}")
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{name}")
+
+    def read_like(self, name: str, rows: DataFrame) -> DataFrame:
+        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
+
+    def write(self, name: str, rows: DataFrame, mode: str) -> None:
+        rows.write.parquet(f"{self.path}/{name}", mode=mode)
 
 
 @dataclass(frozen=True)
-class SparkDatabase:
+class SparkDatabase(Target):
     """Tables in a database of the session's own catalog."""
 
     database: str
 
-    def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
-        rows.write.saveAsTable(f"{self.database}.{name}", mode="overwrite")
-        return rows.sparkSession.table(f"{self.database}.{name}")
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.database}.{name}")
+
+    def write(self, name: str, rows: DataFrame, mode: str) -> None:
+        rows.write.saveAsTable(f"{self.database}.{name}", mode=mode)
 
 
 @dataclass(frozen=True)
-class SqlDatabase:
+class SqlDatabase(Target):
     """Tables behind JDBC; `options` are those of Spark's JDBC source and include `url`."""
 
     options: dict[str, str] = field(repr=False)
@@ -54,23 +91,41 @@ class SqlDatabase:
             if key.startswith(JDBC_SETTINGS)
         }
         if "url" not in options:
-            raise ValueError(f"Set {JDBC_SETTINGS}url to write to a SQL database")
-        return cls(options)
-
-    def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
-        options = {**_JDBC_DEFAULTS, **self.options, "dbtable": name}
-        rows.write.save(format="jdbc", mode="overwrite", **options)
-        return rows.sparkSession.read.load(format="jdbc", **options)
+            raise ValueError(f"Set {JDBC_SETTINGS}url to use a SQL database")
+        return cls(spark, _JDBC_DEFAULTS | options)
+
+    def read(self, name: str) -> DataFrame:
+        """Scan a table, split over several connections by ranges of its first id column."""
+        reader = self.spark.read.format("jdbc").options(**self.options, dbtable=name)
+        table = reader.load()
+        ids = next((column for column in table.columns if column.endswith("_id")), None)
+        if ids is None:
+            return table
+        quote = "`" if self._is_one_of("mysql", "mariadb") else '"'
+        column = f"{quote}{ids}{quote}"
+        bounds = f"SELECT min({column}) AS lowest, max({column}) AS highest FROM {name}"
+        lowest, highest = self.spark.read.load(format="jdbc", query=bounds, **self.options).first()
+        return reader.load(partitionColumn=ids, lowerBound=lowest or 0, upperBound=highest or 0)
+
+    def write(self, name: str, rows: DataFrame, mode: str) -> None:
+        """Arrays stay arrays in PostgreSQL and become JSON text in other databases."""
+        if not self._is_one_of("postgresql"):
+            arrays = [column for column, kind in rows.dtypes if kind.startswith("array")]
+            rows = rows.withColumns({column: F.to_json(column) for column in arrays})
+        rows.write.save(format="jdbc", mode=mode, dbtable=name, **self.options)
+
+    def _is_one_of(self, *products: str) -> bool:
+        return self.options["url"].split(":")[1] in products
 
 
 def open_folder(spark: SparkSession, output_dir: str | None) -> Folder:
-    return Folder(output_folder(spark, output_dir))
+    return Folder(spark, output_folder(spark, output_dir))
 
 
 def open_target(spark: SparkSession, target: str | None) -> Target:
     """Resolve `jdbc` (the database in the settings), `table:DATABASE` or the path of a folder."""
     if target == "jdbc":
         return SqlDatabase.from_settings(spark)
-    if target and target.startswith("table:"):
-        return SparkDatabase(target.removeprefix("table:"))
+    if str(target).startswith("table:"):
+        return SparkDatabase(spark, target.removeprefix("table:"))
     return open_folder(spark, target)

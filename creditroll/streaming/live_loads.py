@@ -14,7 +14,8 @@ from creditroll.schema import FEED_COLUMNS, TABLES
 from creditroll.sources import csv_feed
 from creditroll.sources.store import Draft
 from creditroll.sources.tables import Catalog
-from creditroll.streaming.runner import replay_csv_files, replay_updates, start_publishing
+from creditroll.streaming.replay import LOTS, replay_csv_files, replay_updates
+from creditroll.streaming.runner import start_publishing
 
 DELIVERY_ORDER = RowOrder("update_id", delivery="batch_no")
 
@@ -38,11 +39,11 @@ def start_catalog_load(
 
 
 def stream_catalog_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lots: int = LOTS
 ) -> DataFrame:
     """Stream the updates into a copy of the catalogue, and list the credits that they added."""
     root = working_copy(spark, data_dir, output_dir).root
-    store = replay_updates(spark, data_dir, root, lambda rows: start_catalog_load(rows, root))
+    store = replay_updates(spark, data_dir, root, start_catalog_load, lots)
 
     catalog = Catalog.of(store)
     schema = f"{TABLES['person_content'].schema}, batch_no int"
@@ -64,9 +65,12 @@ def start_csv_ingest(
     def apply(draft: Draft, text: DataFrame) -> None:
         fault = F.when(F.col("kind") == "malformed", "malformed_line")
         fault = fault.otherwise(feed.title_key_fault())
-        extras = {"reason": fault, "line": F.when(fault.isNotNull(), F.col("line"))}
-        lines = csv_feed.classify(text, extras, FEED_COLUMNS)
-        lines = lines.where("kind IN ('record', 'malformed')")
+        judged = (
+            csv_feed.with_cells(text)
+            .withColumn("reason", fault)
+            .withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+        )
+        lines = csv_feed.number_lines(judged).where("kind IN ('record', 'malformed')")
         staged = lines.where("reason IS NULL").select("file_name", *FEED_COLUMNS)
         faulty = lines.where("reason IS NOT NULL").select("file_name", "reason", "line")
         concurrently(
@@ -80,11 +84,11 @@ def start_csv_ingest(
 
 
 def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lots: int = LOTS
 ) -> DataFrame:
     """Stream the archived CSV files into staging, and count what became of each file's lines."""
     root = output_folder(spark, output_dir)
-    store = replay_csv_files(spark, data_dir, root, lambda at: start_csv_ingest(spark, at, root))
+    store = replay_csv_files(spark, data_dir, root, start_csv_ingest, lots)
     staged = store.read(STAGED_TABLE, "file_name string, tconst string")
     quarantined = store.read(QUARANTINE_TABLE, "file_name string, reason string")
     return (

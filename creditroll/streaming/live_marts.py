@@ -6,6 +6,7 @@ and tasks reduce a busy title's updates before they are shuffled.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from creditroll.plans.reports.rankings import best_rated, popular_movies
 from creditroll.runtime.scratch import materialise, output_folder
 from creditroll.sources.store import Draft
 from creditroll.sources.tables import read_catalog
-from creditroll.streaming.runner import replay_updates, start_publishing
+from creditroll.streaming.replay import LOTS, replay_updates
+from creditroll.streaming.runner import start_publishing
 
 GENRE_TABLE = "dm_live_genre_votes"
 CONTENDERS_TABLE = "top250_contenders"
@@ -54,12 +56,11 @@ def start_genre_votes(
 
 
 def stream_genre_votes_mart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lots: int = LOTS
 ) -> DataFrame:
     """Stream the updates into a datamart of each genre's titles and their current votes."""
     root = output_folder(spark, output_dir)
-    store = replay_updates(spark, data_dir, root, lambda rows: start_genre_votes(rows, root))
-    return store.read(GENRE_TABLE)
+    return replay_updates(spark, data_dir, root, start_genre_votes, lots).read(GENRE_TABLE)
 
 
 def start_top250(
@@ -88,10 +89,9 @@ def start_top250(
 
 
 def stream_movies_top250(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lots: int = LOTS
 ) -> DataFrame:
     """Stream the updates over the stored contents, and return the top 250 as last published."""
     root = output_folder(spark, output_dir)
-    contents = read_catalog(spark, data_dir)["contents"]
-    store = replay_updates(spark, data_dir, root, lambda rows: start_top250(rows, contents, root))
-    return store.read(TOP250_TABLE)
+    start = partial(start_top250, contents=read_catalog(spark, data_dir)["contents"])
+    return replay_updates(spark, data_dir, root, start, lots).read(TOP250_TABLE)

@@ -1,5 +1,7 @@
 """Streams that watch the updates: hourly load figures and vote alerts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,8 @@ from creditroll.runtime.scratch import output_folder
 from creditroll.schema import MOVIE, POPULAR_VOTES
 from creditroll.sources.store import Draft
 from creditroll.sources.tables import read_catalog
-from creditroll.streaming.runner import replay_updates, start_publishing
+from creditroll.streaming.replay import LOTS, replay_updates
+from creditroll.streaming.runner import start_publishing
 
 HOURLY_TABLE = "hourly_load_stats"
 ALERTS_TABLE = "vote_alerts"
@@ -60,12 +63,11 @@ def start_hourly_stats(
 
 
 def stream_hourly_load_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lots: int = LOTS
 ) -> DataFrame:
     """Stream the updates into a table of volume, bad keys and lateness per hour of change."""
     root = output_folder(spark, output_dir)
-    store = replay_updates(spark, data_dir, root, lambda rows: start_hourly_stats(rows, root))
-    return store.read(HOURLY_TABLE)
+    return replay_updates(spark, data_dir, root, start_hourly_stats, lots).read(HOURLY_TABLE)
 
 
 def start_vote_alerts(
@@ -100,10 +102,9 @@ def start_vote_alerts(
 
 
 def stream_vote_threshold_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lots: int = LOTS
 ) -> DataFrame:
     """Stream the updates and list the movies that passed 50,000 votes for the first time."""
     root = output_folder(spark, output_dir)
-    stored = read_catalog(spark, data_dir)["contents"]
-    store = replay_updates(spark, data_dir, root, lambda rows: start_vote_alerts(rows, stored, root))
-    return store.read(ALERTS_TABLE)
+    start = partial(start_vote_alerts, contents=read_catalog(spark, data_dir)["contents"])
+    return replay_updates(spark, data_dir, root, start, lots).read(ALERTS_TABLE)

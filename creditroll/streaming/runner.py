@@ -1,23 +1,20 @@
-"""What the streams share: their sources, their start, exactly-once output and replays.
+"""What the streams share: their source and their exactly-once output.
 
-Every stream has a `start_*` function, which follows a landing folder, and a job that replays a data
-folder's archived deliveries through that same function.
+Every stream has a `start_*` function that takes a streaming DataFrame. `follow` starts it on a
+landing folder, and `replay` feeds it the archived deliveries of a data folder.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditroll.runtime.scratch import scratch_scope
 from creditroll.schema import UPDATES_SCHEMA
-from creditroll.sources.archive import land, write_csv_files
 from creditroll.sources.store import Draft, TableStore
-from creditroll.sources.tables import read_line_archive, read_updates
 
-Apply = Callable[[Draft, DataFrame], object]
+# Each micro-batch adds a part to the tables that it appends to; beyond this many they are merged.
+MAX_PARTS = 200
 
 
 def update_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -34,7 +31,7 @@ def start_publishing(
     stream: DataFrame,
     name: str,
     output_dir: str,
-    apply: Apply,
+    apply: Callable[[Draft, DataFrame], None],
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -52,6 +49,7 @@ def start_publishing(
             return
         with store.publish(**{name: batch_id}) as draft, scratch_scope():
             apply(draft, batch)
+        store.compact(MAX_PARTS)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -61,30 +59,3 @@ def start_publishing(
         .trigger(**trigger)
         .start()
     )
-
-
-def replay_updates(
-    spark: SparkSession, data_dir: str, output_dir: str, start: Callable[[DataFrame], StreamingQuery]
-) -> TableStore:
-    """Land the earlier and then the later half of the deliveries, resuming the stream for each."""
-    updates = read_updates(spark, data_dir)
-    middle = updates.selectExpr("coalesce(min(batch_no) / 2 + max(batch_no) / 2, 0)").first()[0]
-    is_early = F.col("batch_no") <= middle
-    landing_dir = f"{output_dir}/landing"
-    for name, half in {"earlier": is_early, "later": ~is_early}.items():
-        land(spark, landing_dir, name, updates.where(half).write.parquet)
-        start(update_stream(spark, landing_dir)).awaitTermination()
-    return TableStore(spark, output_dir)
-
-
-def replay_csv_files(
-    spark: SparkSession, data_dir: str, output_dir: str, start: Callable[[str], StreamingQuery]
-) -> TableStore:
-    """Land the archived CSV files in two lots, resuming the stream on the folder for each."""
-    lines = read_line_archive(spark, data_dir)
-    landing_dir = f"{output_dir}/csv_landing"
-    for lot in (0, 1):
-        files = lines.where(f"pmod(xxhash64(file_name), 2) = {lot}")
-        land(spark, landing_dir, f"lot-{lot}", partial(write_csv_files, files))
-        start(landing_dir).awaitTermination()
-    return TableStore(spark, output_dir)
