@@ -28,8 +28,8 @@ _SAMPLED_HITS = 50
 
 
 def max_ways(rows: DataFrame) -> int:
-    """Splitting a key further than this no longer evens out the tasks."""
-    return 4 * shuffle_partitions(rows)
+    """The most parts of one key. Parts are hashed to tasks, so it takes many each to even out."""
+    return 16 * shuffle_partitions(rows)
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,8 @@ class Salting:
         hot_rows = limit.for_session_of(rows)
         fraction = min(1.0, _SAMPLED_HITS / hot_rows)
         # Equal numbers of different width hash differently, so both sides hash in these types.
-        key_hash = F.xxhash64(*(F.col(part).try_cast(rows.schema[part].dataType) for part in key))
+        kinds = dict(rows.dtypes)
+        key_hash = F.xxhash64(*(F.col(part).try_cast(kinds[part]) for part in key))
         hot_keys = (
             rows.select(*key)
             .sample(fraction, seed=0)

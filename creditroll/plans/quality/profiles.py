@@ -115,22 +115,25 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     Every key in more than 0.2% of the rows is reported, and none in fewer than 0.1%.
     """
     keys = ["tconst", "nconst"]
-    most_possible = int(2 / HEAVY_SHARE)
     sketches = (
-        F.expr(f"approx_top_k_accumulate({cells.text_sql(key)}, {TRACKED_KEYS}) AS {key}")
+        F.expr(f"approx_top_k_accumulate({cells.text_sql(key)}, {TRACKED_KEYS})").alias(key)
         for key in keys
     )
-    combined = (f"approx_top_k_combine({key}, {TRACKED_KEYS}) AS {key}" for key in keys)
-    estimates = (f"approx_top_k_estimate({key}, {most_possible}) AS {key}" for key in keys)
+    # More keys than this cannot each hold a heavy share.
+    most_possible = int(2 / HEAVY_SHARE)
+    frequent = F.expr(f"approx_top_k_estimate(sketch, {most_possible})")
     return (
         read_feed(spark, data_dir)
         .groupBy(_merge_group())
         .agg(F.count("*").alias("feed_rows"), *sketches)
-        .selectExpr("sum(feed_rows) AS feed_rows", *combined)
-        .selectExpr("feed_rows", *estimates)
-        .unpivot("feed_rows", keys, "column_name", "frequent")
-        .selectExpr("column_name", "inline(frequent) AS (key_value, approx_rows)", "feed_rows")
-        .where(f"key_value IS NOT NULL AND approx_rows > {HEAVY_SHARE} * feed_rows")
+        .unpivot("feed_rows", keys, "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(
+            F.sum("feed_rows").alias("feed_rows"),
+            F.expr(f"approx_top_k_combine(sketch, {TRACKED_KEYS})").alias("sketch"),
+        )
+        .select("column_name", F.inline(frequent).alias("key_value", "approx_rows"), "feed_rows")
+        .where(F.isnotnull("key_value") & (F.col("approx_rows") > HEAVY_SHARE * F.col("feed_rows")))
         .drop("feed_rows")
     )
 

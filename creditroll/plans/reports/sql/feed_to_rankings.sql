@@ -16,8 +16,8 @@ figures (report, entry, value, size) AS (
 SELECT report,
        (row_number() OVER (
            PARTITION BY report
-           ORDER BY if(report = 'worst_actors', coalesce(round(value, 6), 'inf'), -value) NULLS FIRST,
-                    entry))::INTEGER AS rank,
+           ORDER BY if(report = 'worst_actors', coalesce(round(value, 6), 'inf'), -value)
+                    NULLS FIRST, entry))::INTEGER AS rank,
        entry, value
 FROM figures
 QUALIFY size IS NULL OR rank <= size

@@ -5,7 +5,7 @@ import pytest
 from creditroll.runtime import sizing
 from creditroll.runtime.session import open_session
 from tests import samples
-from tests.support import data_folder
+from tests.support import data_folder, session_with
 
 # With these settings a few hundred rows take the plans that are meant for a huge, skewed input.
 LARGE_SCALE = {
@@ -44,10 +44,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def large_scale(spark):
     """A session that broadcasts nothing and treats keys with a dozen rows as hot."""
-    session = spark.newSession()
-    for key, value in LARGE_SCALE.items():
-        session.conf.set(key, str(value))
-    return session
+    return session_with(spark, LARGE_SCALE)
+
+
+@pytest.fixture(params=["spark", "large_scale"])
+def any_scale(request):
+    """Runs a test with the plans for small inputs and again with those for large ones."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")

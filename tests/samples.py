@@ -159,6 +159,7 @@ def _stored_catalog(random: Random) -> dict[str, list]:
 
     stored, linked = range(1, 41), range(1, 43)
     texts = [*TEXTS, "", r"\N", "two\nlines", "return\r\n"]
+    votes = [0, 50_000, BEYOND_32_BITS, BEYOND_32_BITS]
     choose = random.choice
 
     credits = {(HOT_PERSON, content) for content in linked}
@@ -179,7 +180,7 @@ def _stored_catalog(random: Random) -> dict[str, list]:
     return {
         "stored_contents": [
             (id_of(n), f"tt{n}", choose(TYPES), choose(texts), choose([None, *texts]))
-            + (choose([None, 90]), choose([None, 1.0, 7.0, 7.25]), choose([0, 50_000, 2**32, 2**32]))
+            + (choose([None, 90]), choose([None, 1.0, 7.0, 7.25]), choose(votes))
             for n in stored
         ],
         "stored_genres": [(1, "Drama"), (2, "Comedy"), (5, "～"), (6, "🎬"), (7, "Unused")],
@@ -190,7 +191,8 @@ def _stored_catalog(random: Random) -> dict[str, list]:
         ],
         "stored_professions": [(1, "actor"), (2, "actress"), (3, "director"), (8, "writer")],
         "stored_persons": [
-            (id_of(n), f"nm{n}", choose(texts[:6]), choose([None, 1950, 1951]), None) for n in stored
+            (id_of(n), f"nm{n}", choose(texts[:6]), choose([None, 1950, 1951]), None)
+            for n in stored
         ],
         "stored_person_profession": links([1, 3, 8, 99]),
         "stored_person_content": [

@@ -1,9 +1,10 @@
 """Building small data folders and comparing results."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -93,19 +94,17 @@ def credit_rows(edges: Iterable[tuple[int, int]]) -> list[tuple]:
     return [(person, content, 1, None, None, False) for person, content in sorted(set(edges))]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, str(value))
+    return session
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
