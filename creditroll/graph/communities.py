@@ -1,59 +1,76 @@
-"""Communities by label propagation that is steered by modularity (after Barber, 2007)."""
+"""Communities by label propagation that is steered by modularity (after Barber, 2007).
+
+Each title starts as its own community. People and titles then take turns to join the community to
+which they have the most edges beyond what its size would give by chance. Taking turns rules out
+oscillation, the chance term keeps a huge title from swallowing everyone, and labels only travel
+along edges, so unconnected nodes never share one.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditroll.graph.network import as_nodes, open_network, read_edges
+from creditroll.graph.network import as_nodes, degrees, open_network, read_edges
 from creditroll.operators.joins import RepeatedLookup, lookup
 from creditroll.runtime.scratch import Generations, materialise_measured
 
+log = logging.getLogger(__name__)
+
+# Gains closer than this share of an edge tie. The larger community wins, so fragments coalesce.
+GAIN_STEP = 0.25
+
+
+def collaboration_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group people and titles into circles that mostly work among themselves."""
+    return as_nodes(*find_communities(read_edges(spark, data_dir)), "community_id")
+
 
 def find_communities(edges: DataFrame, min_progress: float = 0.04) -> tuple[DataFrame, DataFrame]:
     """The `community_id` of every person and that of every title.
 
-    Each title starts as its own community. People and titles then take turns to join the community
-    to which they have the most edges beyond what its size would give by chance. Taking turns rules
-    out oscillation, the chance term keeps a huge title from swallowing everyone, and labels only
-    travel along edges. It ends when a sweep adds less than `min_progress` to the modularity.
+    The search ends when a sweep adds less than `min_progress` to the modularity.
     """
-    weighted = edges
-    for node in ("person_id", "content_id"):
-        degrees = edges.groupBy(node).agg(F.count("*").alias(f"{node}_degree"))
-        weighted = lookup(weighted, degrees, node, skew_of=edges)
-    weighted, totals = materialise_measured(weighted, edges="greatest(count(*), 1)")
-
-    def choose(edges_from: RepeatedLookup, labels: DataFrame, node: str) -> DataFrame:
-        volumes = labels.groupBy("community_id").agg(F.sum("degree").alias("volume"))
-        offers = lookup(labels.drop("degree", "gain"), volumes, "community_id")
-        degree = f"{node}_degree"
-        # Gains within a quarter of an edge tie; the larger community wins, so fragments coalesce.
-        best = "max(struct(round(gain * 4), volume, xxhash64(community_id), community_id, gain))"
-        return (
-            edges_from.join(offers)
-            .groupBy(node, degree, "community_id", "volume")
-            .agg(F.expr(f"count(*) - {degree} * (volume / {totals['edges']}) AS gain"))
-            .groupBy(node, degree)
-            .agg(F.expr(f"{best} AS best"))
-            .selectExpr(node, f"{degree} AS degree", "best.community_id", "best.gain")
-        )
+    careers, crews = degrees(edges, "person_id", "career"), degrees(edges, "content_id", "crew")
+    weighted, totals = materialise_measured(
+        lookup(lookup(edges, careers, "person_id"), crews, "content_id", skew_of=edges),
+        edges="greatest(count(*), 1)",
+    )
+    total = totals["edges"]
 
     states = Generations(keep=2)
-    contents = degrees.selectExpr(
-        "content_id", "content_id_degree AS degree", "content_id AS community_id"
-    )
+    contents = crews.selectExpr("content_id", "crew AS degree", "content_id AS community_id")
     modularity = 0.0
     with open_network(weighted) as network:
         while True:
-            persons, _ = states.save(choose(network.by_content, contents, "person_id"))
+            offers = _offers(network.by_content, contents)
+            persons, _ = states.save(_best_offers(offers, "person_id", "career", total))
+            offers = _offers(network.by_person, persons)
             contents, measured = states.save(
-                choose(network.by_person, persons, "content_id"),
-                modularity=f"coalesce(sum(gain), 0) / {totals['edges']}",
+                _best_offers(offers, "content_id", "crew", total), gain="coalesce(sum(gain), 0)"
             )
-            if measured["modularity"] - modularity < min_progress:
+            before, modularity = modularity, measured["gain"] / total
+            log.info("Communities have a modularity of %.3f", modularity)
+            if modularity - before < min_progress:
                 return persons.drop("degree", "gain"), contents.drop("degree", "gain")
-            modularity = measured["modularity"]
 
 
-def collaboration_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group people and titles into circles that mostly work among themselves."""
-    return as_nodes(*find_communities(read_edges(spark, data_dir)), "community_id")
+def _offers(edges: RepeatedLookup, labels: DataFrame) -> DataFrame:
+    """Each edge with the `community_id` at its labelled end and that community's `volume`."""
+    volumes = labels.groupBy("community_id").agg(F.sum("degree").alias("volume"))
+    return edges.join(lookup(labels.drop("degree", "gain"), volumes, "community_id"))
+
+
+def _best_offers(offers: DataFrame, node: str, degree: str, total: int) -> DataFrame:
+    """Each node with its `degree`, its best `community_id` and its `gain` in edges over chance."""
+    gain = F.count("*") - F.col("degree") * (F.col("volume") / total)
+    lot = F.pmod(F.xxhash64("community_id"), F.lit(2**20)) / 2**20
+    merit = F.rint(F.col("gain") / GAIN_STEP) + (F.col("volume") + lot) / (total + 1)
+    return (
+        offers.withColumnRenamed(degree, "degree")
+        .groupBy(node, "degree", "community_id", "volume")
+        .agg(gain.alias("gain"))
+        .withColumn("merit", merit)
+        .groupBy(node, "degree")
+        .agg(*(F.max_by(column, "merit").alias(column) for column in ("community_id", "gain")))
+    )

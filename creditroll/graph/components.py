@@ -1,5 +1,10 @@
-"""Connected components by contraction (after Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by contraction (after Bögeholz, Brand and Todor, 2020).
 
+In each pass a node moves to the lowest ranked node that it shares a group with. Ranks are random,
+so even a long chain shrinks by a constant factor, and the next pass reads a smaller graph.
+"""
+
+import logging
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,50 +14,12 @@ from creditroll.graph.network import read_edges
 from creditroll.operators.joins import lookup
 from creditroll.runtime.scratch import Generations, materialise, materialise_measured
 
+log = logging.getLogger(__name__)
+
 # Keeping the same random ranks for a while lets a node that has grown keep absorbing its leaves.
 _PASSES_PER_DRAW = 8
 
 
-def component_labels(memberships: DataFrame) -> DataFrame:
-    """Give each `node` a `label` that it shares with all nodes that a chain of `group`s reaches.
-
-    In each pass a node moves to the lowest ranked node that it shares a group with. Ranks are
-    random, so even a long chain shrinks by a constant factor, and the graph that the next pass
-    reads is smaller. Nodes that share no group get no row.
-    """
-    graphs = Generations(keep=1)
-    history = []
-    for done in count():
-        seed = done // _PASSES_PER_DRAW
-        leaders = (
-            memberships.groupBy("group")
-            .agg(F.expr(f"min_by(node, xxhash64(node, {seed})) AS leader"), F.count("*").alias("n"))
-            .where("n > 1")
-            .drop("n")
-        )
-        live = lookup(memberships, leaders, "group")
-        moves, measured = materialise_measured(
-            live.groupBy("node").agg(
-                F.expr(f"min_by(leader, xxhash64(leader, {seed})) AS label"),
-                F.expr("min(leader) <> max(leader) AS is_torn"),
-            ),
-            torn="count_if(is_torn)",
-        )
-        history.append(moves.drop("is_torn"))
-        # Once no node has two different leaders, every group of a component has the same one.
-        if not measured["torn"]:
-            break
-        moved = lookup(live, history[-1], "node", skew_of=memberships)
-        memberships, _ = graphs.save(moved.selectExpr("label AS node", "group").distinct())
-
-    labels = history.pop()
-    while history:
-        onward = labels.selectExpr("node AS label", "label AS final")
-        labels = lookup(history.pop(), onward, "label", "left")
-        labels = labels.selectExpr("node", "coalesce(final, label) AS label")
-    return labels
-
-
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all credited people by whether a chain of shared titles connects them."""
     edges = read_edges(spark, data_dir)
@@ -61,7 +28,7 @@ def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     owners = edges.groupBy("content_id").agg(F.min("person_id").alias("person_id"))
     persons = materialise(
         edges.selectExpr("person_id", "0 AS contents")
-        .union(owners.selectExpr("person_id", "1"))
+        .union(owners.selectExpr("person_id", "1 AS contents"))
         .groupBy("person_id")
         .agg(F.sum("contents").alias("contents"))
         .join(labels, "person_id", "left")
@@ -73,3 +40,48 @@ def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("contents").alias("component_contents"),
     )
     return lookup(persons.drop("contents"), components, "label").drop("label")
+
+
+def component_labels(memberships: DataFrame) -> DataFrame:
+    """Give each `node` a `label` that it shares with all nodes that a chain of `group`s reaches.
+
+    Nodes that share no group get no row.
+    """
+    graphs = Generations(keep=1)
+    history = []
+    for passes in count():
+        seed = passes // _PASSES_PER_DRAW
+        led = lookup(memberships, _leaders(memberships, seed), "group")
+        moves, measured = materialise_measured(_moves(led, seed), torn="count_if(is_torn)")
+        history.append(moves.drop("is_torn"))
+        log.info("%d nodes still join groups with different leaders", measured["torn"])
+        # Once no node has two different leaders, every group of a component has the same one.
+        if not measured["torn"]:
+            return _follow(history)
+        moved = lookup(led, history[-1], "node", skew_of=memberships)
+        memberships, _ = graphs.save(moved.selectExpr("label AS node", "group").distinct())
+
+
+def _leaders(memberships: DataFrame, seed: int) -> DataFrame:
+    """The lowest ranked node of each group that has several."""
+    leader = F.min_by("node", F.xxhash64("node", F.lit(seed))).alias("leader")
+    groups = memberships.groupBy("group").agg(leader, F.count("*").alias("nodes"))
+    return groups.where("nodes > 1").drop("nodes")
+
+
+def _moves(led: DataFrame, seed: int) -> DataFrame:
+    """Each node's lowest ranked leader as `label`, and whether it `is_torn` between several."""
+    return led.groupBy("node").agg(
+        F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("label"),
+        (F.min("leader") != F.max("leader")).alias("is_torn"),
+    )
+
+
+def _follow(history: list[DataFrame]) -> DataFrame:
+    """Chain the moves of all passes, from the last and smallest back to the first."""
+    labels = history[-1]
+    for moves in reversed(history[:-1]):
+        onward = labels.selectExpr("node AS label", "label AS final")
+        labels = lookup(moves, onward, "label", "left")
+        labels = labels.select("node", F.coalesce("final", "label").alias("label"))
+    return labels

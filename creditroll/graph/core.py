@@ -1,11 +1,23 @@
 """The dense core of the network, found by peeling."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditroll.graph.network import as_nodes, open_network, read_edges
+from creditroll.graph.network import as_nodes, degrees, open_network, read_edges
 from creditroll.runtime.scratch import Generations, materialise
 
+log = logging.getLogger(__name__)
+
+
+def credit_core(spark: SparkSession, data_dir: str, min_credits: int = 3) -> DataFrame:
+    """Regular people on well-staffed titles: all who keep `min_credits` among each other."""
+    edges = read_edges(spark, data_dir)
+    ends = as_nodes(edges, edges).groupBy("kind", "node_id")
+    all_credits = ends.agg(F.count("*").alias("all_credits"))
+    return k_core(edges, min_credits).join(all_credits, ["kind", "node_id"])
+
 
 def k_core(edges: DataFrame, k: int) -> DataFrame:
     """The nodes of the largest subgraph in which each has `k` edges, with their `core_credits`.
@@ -15,8 +27,7 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
     """
 
     def survivors(remaining_edges: DataFrame, node: str) -> DataFrame:
-        counted = remaining_edges.groupBy(node).agg(F.count("*").alias("core_credits"))
-        return counted.where(F.col("core_credits") >= k)
+        return degrees(remaining_edges, node, "core_credits").where(F.col("core_credits") >= k)
 
     states = Generations(keep=1)
     persons, now = states.save(survivors(edges, "person_id"), persons="count(*)")
@@ -29,11 +40,4 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
             staying = survivors(network.by_content.join(contents.select("content_id")), "person_id")
             before = now
             persons, now = states.save(staying, persons="count(*)")
-
-
-def credit_core(spark: SparkSession, data_dir: str, min_credits: int = 3) -> DataFrame:
-    """Regular people on well-staffed titles: all who keep `min_credits` among each other."""
-    edges = read_edges(spark, data_dir)
-    degrees = as_nodes(edges, edges).groupBy("kind", "node_id")
-    degrees = degrees.agg(F.count("*").alias("all_credits"))
-    return k_core(edges, min_credits).join(degrees, ["kind", "node_id"])
+            log.info("%d people are left in the core", now["persons"])

@@ -1,13 +1,16 @@
 """Breadth-first search from one person."""
 
+import logging
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditroll.graph.network import open_network, read_edges
+from creditroll.graph.network import degrees, open_network, read_edges
 from creditroll.runtime.scratch import Generations
 
+log = logging.getLogger(__name__)
+
 
 def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """`degree` and `via_person_id` of everyone whom the people in `sources` can reach.
@@ -33,6 +36,7 @@ def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
             )
             behind = frontier
             frontier, measured = levels.save(found, persons="count(*)")
+            log.info("%d people are at degree %d", measured["persons"], degree)
             if not measured["persons"]:
                 return levels.together()
 
@@ -40,6 +44,6 @@ def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
 def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's distance in shared titles from the most credited person; null if unreachable."""
     edges = read_edges(spark, data_dir)
-    persons = edges.groupBy("person_id").count()
-    source = persons.orderBy(F.desc("count"), "person_id").limit(1)
+    persons = degrees(edges, "person_id", "credits")
+    source = persons.orderBy(F.desc("credits"), "person_id").limit(1)
     return persons.select("person_id").join(distances(edges, source), "person_id", "left")

@@ -1,72 +1,90 @@
-"""PageRank of people and titles, run until a proven bound on every score's error is met."""
+"""PageRank of people and titles, run until a proven bound on every score's error is met.
 
+The state is each person's `flow`: their score per edge, in units of the jump probability that every
+node receives. A sweep carries the flows to the titles and back. Its error shrinks by the damping
+squared, and momentum (Polyak, 1964) improves that from 0.72 to 0.31 at the usual damping.
+
+The stopping rule gives half of the tolerance to each part of a sweep's change of a score. A part
+below `slack` jump units can grow into no more than that fraction of any score. The `excess` per
+edge can move no flow by more than excess / (1 - damping squared).
+"""
+
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditroll.graph.network import as_nodes, open_network, read_edges
-from creditroll.operators.joins import RepeatedLookup
+from creditroll.graph.network import as_nodes, degrees, open_network, read_edges
 from creditroll.runtime.scratch import Generations, materialise
 
+log = logging.getLogger(__name__)
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.008) -> DataFrame:
-    """`edges` and `score` of every node, each score within `tolerance` of the solution, relatively.
 
-    The state is each person's `flow`, their score per edge, in units of the jump probability that
-    every node receives. A sweep goes to the titles and back. Its error shrinks by damping squared,
-    and momentum (Polyak, 1964) improves that from 0.72 to 0.31 at the usual damping.
+def credit_graph_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each person and title is in the network of credits, as PageRank within 1%."""
+    return page_rank(read_edges(spark, data_dir))
 
-    The stopping rule splits a sweep's change of a score into a part below `slack` jump units, which
-    can grow into no more than that fraction of any score, and an excess per edge, which can move no
-    flow by more than excess / (1 - damping squared).
-    """
-    shrink = damping**2
-    root = math.sqrt(1 - shrink)
-    step, momentum = 4 / (1 + root) ** 2, ((1 - root) / (1 + root)) ** 2
-    slack = tolerance / 2
 
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.008) -> DataFrame:
+    """`edges` and `score` of every node, each score within a relative `tolerance`."""
+    shrink, slack = damping**2, tolerance / 2
     states = Generations(keep=1)
-    degrees = edges.groupBy("person_id").agg(F.count("*").alias("edges"))
-    state, totals = states.save(degrees, persons="count(*)", edges="coalesce(sum(edges), 1)")
+    state, totals = states.save(
+        degrees(edges, "person_id", "edges"), persons="count(*)", edges="coalesce(sum(edges), 1)"
+    )
     contents = edges.select("content_id").distinct().count()
     # The first guess already has the right sum over all people.
     inflow = damping * (contents + damping * totals["persons"]) / (1 - shrink) / totals["edges"]
-    state = state.selectExpr("*", f"1 / edges + {inflow}D AS flow", "0D AS velocity")
-
-    def spread(edges_from: RepeatedLookup, flows: DataFrame, to: str) -> DataFrame:
-        arriving = edges_from.join(flows).groupBy(to)
-        return arriving.agg(
-            F.count("*").alias("edges"), F.expr(f"(1 + {damping}D * sum(flow)) / count(*) AS flow")
-        )
+    state = state.withColumns({"flow": 1 / F.col("edges") + inflow, "velocity": F.lit(0.0)})
 
     with open_network(edges) as network:
-        while True:
-            titles = spread(network.by_person, state.select("person_id", "flow"), "content_id")
-            swept = spread(network.by_content, titles.drop("edges"), "person_id")
-            velocity = f"{step}D * (swept - flow) + {momentum}D * velocity"
-            swept = swept.selectExpr("person_id", "flow AS swept")
+
+        def title_flows(persons: DataFrame) -> DataFrame:
+            arriving = network.by_person.join(persons.select("person_id", "flow"))
+            return _gather(arriving, "content_id", damping)
+
+        error = math.inf
+        while error > tolerance:
+            arriving = network.by_content.join(title_flows(state).drop("edges"))
             state, measured = states.save(
-                swept.join(state.drop("swept"), "person_id").selectExpr(
-                    "person_id",
-                    "edges",
-                    "swept",
-                    f"abs(swept - flow) - {slack}D / edges AS excess",
-                    f"flow + {velocity} AS flow",
-                    f"{velocity} AS velocity",
-                ),
+                _advance(state, _gather(arriving, "person_id", damping), shrink, slack),
                 excess="greatest(max(excess), 0)",
                 least_flow="coalesce(min(swept), 1)",
             )
-            if measured["excess"] * shrink / (1 - shrink) <= slack * measured["least_flow"]:
-                break
+            drift = measured["excess"] * shrink / (1 - shrink)
+            if measured["least_flow"] > 0:
+                error = slack + drift / measured["least_flow"]
+            log.info("Influence scores are within %.2f%%", 100 * error)
         persons = state.selectExpr("person_id", "edges", "swept AS flow")
-        titles = materialise(spread(network.by_person, persons.drop("edges"), "content_id"))
+        titles = materialise(title_flows(persons))
 
     jump = (1 - damping) / max(totals["persons"] + contents, 1)
-    return as_nodes(persons, titles, "edges", f"flow * edges * {jump}D AS score")
+    nodes = as_nodes(persons, titles, "edges", "flow")
+    return nodes.withColumn("score", F.col("flow") * F.col("edges") * jump).drop("flow")
 
 
-def credit_graph_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each person and title is in the network of credits, as PageRank within 1%."""
-    return page_rank(read_edges(spark, data_dir))
+def _gather(arriving: DataFrame, node: str, damping: float) -> DataFrame:
+    """Each node's `edges` and new `flow`, from the flows that arrive on those edges."""
+    flow = (1 + damping * F.sum("flow")) / F.count("*")
+    return arriving.groupBy(node).agg(F.count("*").alias("edges"), flow.alias("flow"))
+
+
+def _advance(state: DataFrame, swept: DataFrame, shrink: float, slack: float) -> DataFrame:
+    """Move each flow towards and beyond what the sweep gave, which is kept as `swept`."""
+    root = math.sqrt(1 - shrink)
+    step, momentum = 4 / (1 + root) ** 2, ((1 - root) / (1 + root)) ** 2
+    change = F.col("swept") - F.col("flow")
+    velocity = step * change + momentum * F.col("velocity")
+    return (
+        swept.selectExpr("person_id", "flow AS swept")
+        .join(state.drop("swept"), "person_id")
+        .select(
+            "person_id",
+            "edges",
+            "swept",
+            (F.abs(change) - slack / F.col("edges")).alias("excess"),
+            (F.col("flow") + velocity).alias("flow"),
+            velocity.alias("velocity"),
+        )
+    )

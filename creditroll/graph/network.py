@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditroll.operators.joins import RepeatedLookup
 from creditroll.sources.tables import read_catalog
@@ -37,6 +38,11 @@ def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_catalog(spark, data_dir)["person_content"].select("person_id", "content_id")
 
 
+def degrees(edges: DataFrame, node: str, name: str) -> DataFrame:
+    """Each value of the column `node` with its number of edges, as the column `name`."""
+    return edges.groupBy(node).agg(F.count("*").alias(name))
+
+
 def as_nodes(persons: DataFrame, contents: DataFrame, *columns: str) -> DataFrame:
     """Rows about people and rows about titles as one table with `kind` and `node_id`."""
     return persons.selectExpr("'person' AS kind", "person_id AS node_id", *columns).union(

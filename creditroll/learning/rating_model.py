@@ -19,6 +19,8 @@ from creditroll.sources.targets import Folder, open_folder
 LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
 # A person's record counts as if it also held this many average titles.
 PRIOR_TITLES = 3
+# Types and genres are hashed into this many features.
+TAG_FEATURES = 512
 
 _MIDDLE_RATING = (LOWEST_RATING + HIGHEST_RATING) / 2
 _NUMERIC_FEATURES = {
@@ -104,7 +106,7 @@ def _regression() -> Pipeline:
     """Few enough features for the normal equations, which take a single pass over the titles."""
     return Pipeline(
         stages=[
-            HashingTF(inputCol="tags", outputCol="tag_vector", numFeatures=512, binary=True),
+            HashingTF(inputCol="tags", outputCol="tag_vector", numFeatures=TAG_FEATURES),
             VectorAssembler(inputCols=["tag_vector", *_NUMERIC_FEATURES], outputCol="features"),
             LinearRegression(solver="normal", regParam=0.001),
         ]
@@ -130,8 +132,9 @@ def _features(catalog: Catalog, titles: DataFrame, records: DataFrame) -> DataFr
             F.expr(f"avg({others} / ({others} + {PRIOR_TITLES})) AS crew_trust"),
         )
     )
+    genre_tag = F.expr(f"concat('genre:', pmod(genre_id, {TAG_FEATURES}))")
     genres = catalog["content_genre"].groupBy("content_id")
-    genres = genres.agg(F.expr("collect_list(concat('genre:', genre_id)) AS tags"))
+    genres = genres.agg(F.collect_set(genre_tag).alias("tags"))
     tags = "concat(array(concat('type:', type)), coalesce(tags, array()))"
     return (
         titles.join(crews, "content_id", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from creditroll.operators.joins import lookup
 from creditroll.operators.ordering import with_running_total
-from creditroll.runtime.scratch import materialise_measured
+from creditroll.runtime.scratch import materialise_measured, with_known_size
 
 
 def first_rows(rows: DataFrame, number: str, limit: int) -> DataFrame:
@@ -33,9 +33,10 @@ class Chunks:
     def __init__(self, rows: DataFrame, number: str, size: int):
         self._rows, self._number, self._size = rows, number, size
         self._borders, measured = materialise_measured(
-            self._find_borders(), chunks="coalesce(max(last_chunk), 1)"
+            self._find_borders(), chunks="max(last_chunk)", total_rows="sum(size)"
         )
-        self.count: int = measured["chunks"]
+        self.count: int = measured["chunks"] or 1
+        self.total_rows: int = measured["total_rows"] or 0
 
     def select(self, first: int, last: int) -> DataFrame:
         """The rows of the chunks from `first` to `last`, each with its `chunk_no`."""
@@ -63,6 +64,7 @@ class Chunks:
             .agg(
                 F.expr(f"int(max(earlier_rows) div {self._size} + 1)").alias("last_chunk"),
                 F.max(F.when(opens_chunk, F.col(self._number))).alias("border"),
+                F.count("*").alias("size"),
             )
         )
 
@@ -79,5 +81,5 @@ def _spans(rows: DataFrame, number: str, width: int) -> DataFrame:
     sizes = rows.groupBy(_span(number, width)).agg(
         F.count("*").alias("size"), F.max(number).alias("highest")
     )
-    totals = with_running_total(sizes, "upto", "size", ["span"])
+    totals = with_running_total(with_known_size(sizes), "upto", "size", ["span"])
     return totals.withColumn("before", F.col("upto") - F.col("size"))

@@ -96,7 +96,8 @@ def lookup(
     key = _as_key(on)
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    salting = Salting.plan(facts if skew_of is None else skew_of, key, HOT_KEY_ROWS)
+    keys = facts if skew_of is None else skew_of
+    salting = None if is_small(keys) else Salting.plan(keys, key, HOT_KEY_ROWS)
     if salting is None:
         return facts.join(dimension, key, how)
     copies = salting.replicate(dimension, "salt")

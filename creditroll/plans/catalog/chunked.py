@@ -32,15 +32,15 @@ def chunked_catalog_load(
     that was stopped goes on from there. The result does not depend on `chunks_per_step`.
     """
     store = TableStore(spark, output_folder(spark, output_dir))
-    if store.progress.get("chunk_rows", chunk_rows) != chunk_rows:
-        raise ValueError(f"This load was begun with chunks of {store.progress['chunk_rows']} rows")
-
     with scratch_scope():
         chunks = Chunks(read_feed(spark, data_dir), "line_no", chunk_rows)
+        cut = f"{chunks.total_rows} rows in chunks of {chunk_rows} rows"
+        if (begun := store.progress.get("cut", cut)) != cut:
+            raise ValueError(f"This load was begun with {begun} and cannot go on with {cut}")
+
         step = chunks_per_step or max(MIN_CHUNKS_PER_STEP, math.ceil(chunks.count / MAX_STEPS))
         for first in range(store.progress.get("chunks_complete", 0) + 1, chunks.count + 1, step):
             last = min(first + step - 1, chunks.count)
-            progress = {"chunks_complete": last, "chunk_rows": chunk_rows}
-            with store.publish(from_empty=first == 1, **progress) as draft:
+            with store.publish(from_empty=first == 1, chunks_complete=last, cut=cut) as draft:
                 merge_feed(draft, chunks.select(first, last), CHUNK_ORDER)
     return store.read("persons").select("nconst", "chunk_no", "name", "birth_year", "death_year")

@@ -6,6 +6,8 @@ result is exact, and two steps keep the work near the size of that result:
 * Titles that cannot be told apart by their shared people form one class, which is matched once.
 * Small crews that share only very busy people are not paired up. They look up the first few
   classes that hold each subset of those people.
+
+Crews are handled as the sets of the overlap join: a title is a `set_id` and a person an `item`.
 """
 
 from fractions import Fraction
@@ -13,11 +15,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditroll.functions.hashing import fingerprint_sql
 from creditroll.operators.joins import lookup
 from creditroll.operators.keyed import union_all
 from creditroll.operators.ordering import top_per_group
 from creditroll.operators.overlap import Threshold, overlapping_sets, with_frequency
 from creditroll.runtime.scratch import materialise
+from creditroll.runtime.session import concurrently
 from creditroll.runtime.sizing import BUSY_PERSON_ROWS
 from creditroll.sources.tables import read_catalog
 
@@ -34,32 +38,14 @@ def similar_titles_by_crew(spark: SparkSession, data_dir: str, limit: int = 5) -
 
 def similar_crews(credits: DataFrame, limit: int) -> DataFrame:
     """Each `content_id` of the credits with up to `limit` of `similar_id`, the best first."""
-    busy_credits = BUSY_PERSON_ROWS.for_session_of(credits)
     # One more than the limit is carried along, because a title finally drops itself.
     wanted = limit + 1
-    crews = with_frequency(credits.selectExpr("content_id AS set_id", "person_id AS item"))
+    edges = credits.selectExpr("content_id AS set_id", "person_id AS item")
+    crews = with_frequency(edges)
     classes = _classes(crews)
-    leaders = classes.where("content_id = class_id")
-    members = materialise(
-        lookup(crews, leaders.selectExpr("class_id AS set_id"), "set_id", "left_semi")
-    )
-
-    pairs = overlapping_sets(
-        members, SIMILAR, index_if=f"frequency <= {busy_credits} OR size > {SMALL_CREW}"
-    )
-    columns = ("class_id", "other_class", "joint_size", "shared")
-    matches = [
-        pairs.selectExpr("stack(2, set_a, set_b, set_b, set_a)", "size_a + size_b", "shared"),
-        leaders.selectExpr("class_id", "class_id", "2 * size", "shareable"),
-        _matches_among_busy(members.where(f"frequency > {busy_credits}"), leaders, wanted),
-    ]
-    matches = materialise(
-        union_all(found.toDF(*columns) for found in matches)
-        .where(F.col("shared") >= SIMILAR.for_pair("joint_size"))
-        .groupBy("class_id", "other_class", "joint_size")
-        .agg(F.max("shared").alias("shared_persons"))
-        .withColumn("jaccard", F.expr("shared_persons / (joint_size - shared_persons)"))
-    )
+    leaders = classes.where("content_id = class_id").withColumnRenamed("content_id", "set_id")
+    members = lookup(crews, leaders.select("set_id"), "set_id", "left_semi", skew_of=edges)
+    matches = _matching_classes(materialise(members), leaders, wanted)
 
     order = [F.desc("jaccard"), "similar_id"]
     exemplars = classes.selectExpr("class_id AS other_class", "content_id AS similar_id")
@@ -74,22 +60,49 @@ def similar_crews(credits: DataFrame, limit: int) -> DataFrame:
 def _classes(crews: DataFrame) -> DataFrame:
     """Give titles that can have a match a `class_id`, the lowest `content_id` of their class.
 
-    Someone with a single credit is never shared, so a class is a crew size and a set of people with
-    several credits. That set is compared by 128 bits of an order-free hash.
+    Someone with a single credit is never shared, so a class is a crew `size` and a set of
+    `shareable` people. That set is compared by a fingerprint that ignores order.
     """
-    likeness = ["size", "shareable", "hash_1", "hash_2"]
-    shareable = "FILTER (WHERE frequency > 1)"
+    high, low = fingerprint_sql(["item"])
+    likeness = {"shareable": "count(*)", "high": f"bit_xor({high})", "low": f"bit_xor({low})"}
+    of_shareable = (
+        F.expr(f"{aggregate} FILTER (WHERE frequency > 1)").alias(name)
+        for name, aggregate in likeness.items()
+    )
     titles = materialise(
         crews.groupBy(F.col("set_id").alias("content_id"))
-        .agg(
-            F.expr("count(*) AS size"),
-            F.expr(f"count(*) {shareable} AS shareable"),
-            *(F.expr(f"bit_xor(xxhash64({n}, item)) {shareable} AS hash_{n}") for n in (1, 2)),
-        )
+        .agg(F.count("*").alias("size"), *of_shareable)
         .where(F.col("shareable") >= SIMILAR.for_set())
     )
-    firsts = titles.groupBy(*likeness).agg(F.min("content_id").alias("class_id"))
-    return materialise(lookup(titles, firsts, likeness).drop("hash_1", "hash_2"))
+    key = ["size", *likeness]
+    firsts = titles.groupBy(*key).agg(F.min("content_id").alias("class_id"))
+    return materialise(lookup(titles, firsts, key).drop("high", "low"))
+
+
+def _matching_classes(members: DataFrame, leaders: DataFrame, wanted: int) -> DataFrame:
+    """Each `class_id` with at least its best `wanted` of `other_class`, itself included."""
+    is_busy = f"frequency > {BUSY_PERSON_ROWS.for_session_of(members)}"
+    is_indexed = f"size > {SMALL_CREW} OR NOT ({is_busy})"
+    pairs, among_busy = concurrently(
+        members.sparkSession,
+        lambda: overlapping_sets(members, SIMILAR, index_if=is_indexed),
+        lambda: _matches_among_busy(members.where(is_busy), leaders, wanted),
+    )
+    both_ways = pairs.selectExpr(
+        "stack(2, set_a, set_b, set_b, set_a) AS (class_id, other_class)",
+        "size_a + size_b AS joint_size",
+        "shared",
+    )
+    within_class = leaders.selectExpr(
+        "class_id", "class_id AS other_class", "2 * size AS joint_size", "shareable AS shared"
+    )
+    return materialise(
+        union_all([both_ways, within_class, among_busy])
+        .where(F.col("shared") >= SIMILAR.for_pair("joint_size"))
+        .groupBy("class_id", "other_class", "joint_size")
+        .agg(F.max("shared").alias("shared_persons"))
+        .withColumn("jaccard", F.expr("shared_persons / (joint_size - shared_persons)"))
+    )
 
 
 def _matches_among_busy(busy: DataFrame, leaders: DataFrame, wanted: int) -> DataFrame:
@@ -99,7 +112,7 @@ def _matches_among_busy(busy: DataFrame, leaders: DataFrame, wanted: int) -> Dat
     and is not among the first is beaten by all of those, so the best matches get their true count.
     """
     largest_match = int(SMALL_CREW / SIMILAR.min_jaccard)
-    small = leaders.where(f"size <= {largest_match}").selectExpr("class_id AS set_id", "size")
+    small = leaders.where(F.col("size") <= largest_match).select("set_id", "size")
     subsets = (
         lookup(busy.select("set_id", "item"), small, "set_id")
         .groupBy("set_id", "size")
@@ -112,5 +125,8 @@ def _matches_among_busy(busy: DataFrame, leaders: DataFrame, wanted: int) -> Dat
     holders = materialise(top_per_group(subsets, ["subset", "size"], ["set_id"], wanted))
     holders = holders.selectExpr("subset", "set_id AS other_class", "size AS other_size")
     return lookup(subsets, holders, "subset").selectExpr(
-        "set_id", "other_class", "size + other_size", "size(subset)"
+        "set_id AS class_id",
+        "other_class",
+        "size + other_size AS joint_size",
+        "size(subset) AS shared",
     )

@@ -25,26 +25,30 @@ UNIQUE_KEYS = {
     "persons": ("nconst",),
     "person_content": ("tconst", "nconst"),
     "titles": normalise.TITLE_KEY,
-    "whole_row": ("tconst", "nconst", *(f"hex({half})" for half in _ROW_FINGERPRINT)),
+    "whole_row": ("tconst", "nconst", *_ROW_FINGERPRINT),
 }
 
 
 def audit_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often usable rows repeat each unique key of the catalogue, and each other.
 
-    The keys are padded to the same number of parts and stacked, so one scan counts them all.
+    Each key is a grouping set, so one scan counts them all.
     """
-    width = max(map(len, UNIQUE_KEYS.values()))
-    columns = ["key_name", *(f"part_{place}" for place in range(width))]
-    padded = ", ".join(
-        ", ".join([f"'{name}'", *key, *["NULL"] * (width - len(key))])
-        for name, key in UNIQUE_KEYS.items()
+    parts = dict.fromkeys(part for key in UNIQUE_KEYS.values() for part in key)
+    column_of = {part: f"part_{place}" for place, part in enumerate(parts)}
+    sets = {name: [column_of[part] for part in key] for name, key in UNIQUE_KEYS.items()}
+    columns = list(column_of.values())
+
+    left_out = F.array(*(F.grouping(column) == 1 for column in columns))
+    names = (
+        F.when(left_out == F.lit([column not in key for column in columns]), name)
+        for name, key in sets.items()
     )
     copies = (
         normalise.usable_feed(spark, data_dir)
-        .selectExpr(f"stack({len(UNIQUE_KEYS)}, {padded}) AS ({', '.join(columns)})")
-        .groupBy(*columns)
-        .agg(F.count("*").alias("copies"))
+        .select(*(F.expr(part).alias(column) for part, column in column_of.items()))
+        .groupingSets(list(sets.values()), *columns)
+        .agg(F.coalesce(*names).alias("key_name"), F.count("*").alias("copies"))
     )
     return (
         copies.unionByName(one_row_each(spark, "key_name", UNIQUE_KEYS), allowMissingColumns=True)

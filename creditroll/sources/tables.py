@@ -5,6 +5,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditroll.runtime import files
 from creditroll.schema import FEED_SCHEMA, LINES_SCHEMA, TABLES, UPDATES_SCHEMA
 from creditroll.sources.store import TableSet, TableStore
 
@@ -33,11 +34,16 @@ def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
         schema = TABLES[name].schema
         if name in store:
             return store.read(name, schema)
-        return spark.read.schema(schema).parquet(f"{data_dir}/stored_{name}.parquet")
+        return spark.read.schema(schema).parquet(_plain_table(data_dir, name))
 
     return Catalog(open_table)
 
 
+def plain_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """The tables of the catalogue that the folder holds as `stored_*.parquet`."""
+    return [name for name in TABLES if files.exists(spark, _plain_table(data_dir, name))]
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide feed: raw cells, ordered by a unique `line_no`."""
     return spark.read.schema(FEED_SCHEMA).parquet(f"{data_dir}/{FEED_TABLE}")
@@ -51,3 +57,7 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_line_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived CSV files, one row per line."""
     return spark.read.schema(LINES_SCHEMA).parquet(f"{data_dir}/feed_lines.parquet")
+
+
+def _plain_table(data_dir: str, name: str) -> str:
+    return f"{data_dir}/stored_{name}.parquet"

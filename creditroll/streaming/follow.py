@@ -7,7 +7,8 @@ has arrived and ends, which suits a scheduler. Every stream needs an output fold
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from creditroll.sources.tables import read_catalog
+from creditroll.plans.catalog.merge import working_copy
+from creditroll.sources.tables import plain_tables, read_catalog
 from creditroll.streaming import live_loads, live_marts, monitors
 from creditroll.streaming.runner import update_stream
 
@@ -15,7 +16,8 @@ from creditroll.streaming.runner import update_stream
 def follow_catalog_load(
     spark: SparkSession, landing_dir: str, catalog_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Insert the unknown keys of arriving deliveries into a published catalogue."""
+    """Insert the unknown keys of arriving deliveries into the catalogue of a folder."""
+    working_copy(spark, catalog_dir, catalog_dir, plain_tables(spark, catalog_dir))
     return live_loads.start_catalog_load(update_stream(spark, landing_dir), catalog_dir, interval)
 
 

@@ -34,32 +34,28 @@ def start_hourly_stats(
     By default every id is remembered, which is exact in any order of arrival. Where deliveries are
     known to lag by no more than a `repeat_horizon` in `received_at`, that bounds the state instead.
     """
-    # Hours are cut from the epoch, so the session's time zone has no say.
-    micros = "unix_micros(changed_at)"
-    changes = updates.where("changed_at IS NOT NULL").select(
-        "update_id",
-        "received_at",
-        F.expr(f"timestamp_micros({micros} - pmod({micros}, {_HOUR_IN_MICROS})) AS hour_start"),
-        F.expr(f"unix_micros(received_at) - {micros} > {_HOUR_IN_MICROS} AS is_late"),
-        cells.is_title_key().eqNullSafe(True).alias("has_key"),
-    )
+    changes = _hourly_contributions(updates)
     if repeat_horizon:
-        changes = changes.withWatermark("received_at", repeat_horizon)
-    hours = (
-        changes.dropDuplicates(["update_id", "received_at"])
-        .groupBy("hour_start")
-        .agg(
-            F.expr("count(*) AS updates"),
-            F.expr("count_if(NOT has_key) AS bad_keys"),
-            F.expr("count_if(is_late) AS late_updates"),
-            F.expr("max(received_at) AS last_received_at"),
-        )
+        changes = changes.withWatermark("last_received_at", repeat_horizon)
+    # Unlike `dropDuplicates`, an aggregation merges copies before they are shuffled. An update is
+    # new for as long as a single trigger has seen it.
+    sightings = (
+        changes.withColumn("trigger", F.current_timestamp())
+        .groupBy(*changes.columns)
+        .agg((F.min("trigger") == F.max("trigger")).alias("is_new"))
     )
 
-    def apply(draft: Draft, figures: DataFrame) -> None:
-        draft.replace(HOURLY_TABLE, figures)
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        figures = batch.where("is_new").drop("update_id", "is_new")
+        if HOURLY_TABLE in draft:
+            figures = figures.unionByName(draft.read(HOURLY_TABLE))
+        totals = figures.groupBy("hour_start").agg(
+            *(F.sum(count).alias(count) for count in ("updates", "bad_keys", "late_updates")),
+            F.max("last_received_at").alias("last_received_at"),
+        )
+        draft.replace(HOURLY_TABLE, totals)
 
-    return start_publishing(hours, "hourly_stats", output_dir, apply, interval, "complete")
+    return start_publishing(sightings, "hourly_stats", output_dir, apply, interval, "update")
 
 
 def stream_hourly_load_stats(
@@ -108,3 +104,17 @@ def stream_vote_threshold_alerts(
     root = output_folder(spark, output_dir)
     start = partial(start_vote_alerts, contents=read_catalog(spark, data_dir)["contents"])
     return replay_updates(spark, data_dir, root, start, lots).read(ALERTS_TABLE)
+
+
+def _hourly_contributions(updates: DataFrame) -> DataFrame:
+    """What each update adds to its hour. Hours are cut from the epoch, so no time zone matters."""
+    changed, received = F.unix_micros("changed_at"), F.unix_micros("received_at")
+    hour_start = F.timestamp_micros(changed - F.pmod(changed, F.lit(_HOUR_IN_MICROS)))
+    return updates.where("changed_at IS NOT NULL").select(
+        "update_id",
+        hour_start.alias("hour_start"),
+        F.lit(1).alias("updates"),
+        F.when(cells.is_title_key(), 0).otherwise(1).alias("bad_keys"),
+        (received - changed > _HOUR_IN_MICROS).cast("int").alias("late_updates"),
+        F.col("received_at").alias("last_received_at"),
+    )

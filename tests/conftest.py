@@ -1,5 +1,7 @@
 """The Spark sessions and data folders that the tests share."""
 
+import sys
+
 import pytest
 
 from creditroll.runtime import sizing
@@ -19,6 +21,8 @@ LARGE_SCALE = {
     sizing.CROWDED_BUCKET_ROWS.setting: 4,
     sizing.BUSY_PERSON_ROWS.setting: 6,
 }
+# Without its native library, Hadoop starts a `chmod` process for every local file that it writes.
+FAST_PROCESS_START = "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
 
 
 @pytest.fixture(scope="session")
@@ -33,7 +37,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {FAST_PROCESS_START}",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

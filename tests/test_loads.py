@@ -20,6 +20,7 @@ from tests.support import (
     feed_row,
     rows_of,
     run_sql,
+    session_with,
     supplied,
     table_rows,
 )
@@ -100,6 +101,15 @@ def test_a_merge_keeps_stored_rows_and_a_repeat_adds_nothing(spark, awkward, tmp
     assert rows_of(TableStore(spark, tmp_path).read("rejects"), "line_no", "reason") == rejects
 
 
+def test_a_small_delivery_merges_into_a_large_catalogue(spark, tmp_path):
+    stored = {f"stored_{name}": table_rows(supplied("sf0.01"), f"stored_{name}") for name in TABLES}
+    delivery = table_rows(supplied("sf0.01"), "catalog_feed")[:150]
+    data_dir = data_folder(tmp_path, catalog_feed=delivery, **stored)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": 30_000})
+    counts = loads.load_feed_into_catalog(session, data_dir)
+    assert_matches_sql(counts, "load_feed_into_catalog", data_dir)
+
+
 def test_a_merge_that_fails_at_its_last_table_changes_none(spark, awkward, tmp_path, monkeypatch):
     before = merge.working_copy(spark, awkward, tmp_path).tables
     append = Draft.append
@@ -139,6 +149,9 @@ def test_a_chunked_load_resumes_and_lets_earlier_chunks_win(spark, tmp_path, mon
     assert TableStore(spark, output_dir).progress["chunks_complete"] == 2
     with pytest.raises(ValueError, match="chunks of 2 rows"):
         chunked.chunked_catalog_load(spark, data_dir, output_dir, 3)
+    with pytest.raises(ValueError, match="begun with 7 rows"):
+        shorter = data_folder(tmp_path / "shorter", catalog_feed=feed[1:])
+        chunked.chunked_catalog_load(spark, shorter, output_dir, 2)
 
     persons = chunked.chunked_catalog_load(spark, data_dir, output_dir, 2, chunks_per_step=2)
     assert rows_of(persons, "nconst", "chunk_no", "name") == [("nm1", 1, "One"), ("nm2", 3, "Two")]

@@ -7,7 +7,7 @@ from creditroll.jobs import TOPICS
 from creditroll.plans.catalog import constraints
 from creditroll.schema import UPDATES_SCHEMA
 from creditroll.sources.store import TableStore
-from creditroll.sources.tables import Catalog
+from creditroll.sources.tables import read_catalog
 from creditroll.streaming import follow, live_marts, monitors
 from tests.support import assert_matches_sql, data_folder, rows_of, update_row, write_table
 
@@ -89,10 +89,12 @@ def test_a_streamed_catalogue_keeps_its_constraints_and_its_first_values(spark,
         [update_row(5, 1, 0, genres="Drama"), update_row(6, 1, 0, category="director")],
         [update_row(7, 2, 0, primary_title="Renamed"), update_row(8, 2, 0, nconst="nm2")],
     ]
+    catalog_dir = data_folder(tmp_path, stored_persons=[(4, "nm1", "Stored", None, None)])
     for delivery in deliveries:
         deliver(tmp_path / "landing", *delivery)
-        follow.follow_catalog_load(spark, tmp_path / "landing", tmp_path).awaitTermination()
-    catalog = Catalog.of(TableStore(spark, tmp_path))
+        follow.follow_catalog_load(spark, tmp_path / "landing", catalog_dir).awaitTermination()
+    catalog = read_catalog(spark, catalog_dir)
     constraints.enforce(catalog)
+    assert rows_of(catalog["persons"], "nconst", "name") == [("nm1", "Stored"), ("nm2", "Person")]
     assert rows_of(catalog["contents"], "primary_title") == [("Film",)]
     assert catalog["person_content"].count() == 2
