@@ -5,10 +5,10 @@ they appear in the director's next title:
 
     (repeat castings + PRIOR_TITLES * circle rate) / (director's titles + PRIOR_TITLES)
 
-The circle rate is the director's share of titles in the performer's circle times the share of that
-circle's titles that the performer is in. Someone never cast twice scores by this rate alone, so the
-best few of each circle and the repeat partners hold the exact top of every director's list.
-Directors are never compared with all performers.
+The circle rate is the director's share of titles in the performer's circle times the performer's
+`presence`, the share of that circle's titles that they are in. Someone never cast twice scores by
+this rate alone, so the best few of each circle and the repeat partners hold the exact top of every
+director's list. Directors are never compared with all performers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from creditroll.operators.joins import lookup, tiled_join
 from creditroll.operators.ordering import top_per_group
 from creditroll.operators.overlap import Threshold, overlapping_sets
 from creditroll.plans.catalog import views
-from creditroll.runtime.scratch import materialise
+from creditroll.runtime.scratch import materialise, with_known_size
 from creditroll.runtime.session import concurrently
 from creditroll.schema import DIRECTOR, PERFORMERS
 from creditroll.sources.tables import Catalog, read_catalog
@@ -28,47 +28,7 @@ from creditroll.sources.targets import open_folder
 
 PRIOR_TITLES = 10
 
-
-def likely_cast(credits: DataFrame, limit: int) -> DataFrame:
-    """Each `director_id` with up to `limit` of `performer_id`, `repeats`, `score` and `rank`."""
-    (persons, contents), repeats = concurrently(
-        credits.sparkSession,
-        lambda: find_communities(credits.select("person_id", "content_id")),
-        lambda: materialise(_repeat_castings(credits)),
-    )
-    in_circles = lookup(credits.where("directs OR performs"), contents, "content_id")
-    work = materialise(in_circles.groupBy("person_id", "directs", "community_id").count())
-    directed = work.where("directs").selectExpr(
-        "person_id AS director_id", "community_id", "count AS titles_there"
-    )
-    circle_sizes = contents.groupBy("community_id").agg(F.count("*").alias("circle_titles"))
-    at_home = work.where("NOT directs").join(persons, ["person_id", "community_id"])
-    regulars = materialise(
-        lookup(at_home, circle_sizes, "community_id", skew_of=persons).selectExpr(
-            "person_id AS performer_id", "community_id", "count / circle_titles AS presence"
-        )
-    )
-
-    best = top_per_group(regulars, ["community_id"], [F.desc("presence"), "performer_id"], limit)
-    by_circle = lookup(directed, best.drop("rank"), "community_id").withColumn("repeats", F.lit(0))
-    by_habit = lookup(repeats, regulars, "performer_id", "left")
-    by_habit = lookup(by_habit, directed, ["director_id", "community_id"], "left")
-    candidates = (
-        by_circle.unionByName(by_habit)
-        .groupBy("director_id", "performer_id")
-        .agg(
-            F.expr("max(repeats) AS repeats"),
-            F.expr("coalesce(max(titles_there * presence), 0) AS expected"),
-        )
-    )
-    careers = directed.groupBy("director_id").agg(F.sum("titles_there").alias("titles"))
-    scored = lookup(candidates, careers, "director_id").selectExpr(
-        "director_id",
-        "performer_id",
-        "repeats",
-        f"(repeats + {PRIOR_TITLES} * expected / titles) / (titles + {PRIOR_TITLES}) AS score",
-    )
-    return top_per_group(scored, ["director_id"], [F.desc("score"), "performer_id"], limit)
+_PICK = ["director_id", "performer_id"]
 
 
 def recommend_cast(
@@ -99,22 +59,23 @@ def evaluate_cast_recommendations(spark: SparkSession, data_dir: str, limit: int
     credits = _credits(read_catalog(spark, data_dir))
     past, future = credits.where("NOT held_out"), credits.where("held_out")
     new_titles = future.where("directs").selectExpr("person_id AS director_id", "content_id")
+    new_cast = future.where("performs").selectExpr("person_id AS performer_id", "content_id")
+
     tested = new_titles.select("director_id").distinct()
     learned = likely_cast(past, limit).join(tested, "director_id")
-
-    busiest = past.where("performs").groupBy("person_id").count()
-    busiest = [row.person_id for row in busiest.orderBy(F.desc("count"), "person_id").take(limit)]
-    naive = learned.where("rank = 1").select(
-        F.lit("busiest_performers"), "director_id", F.explode(F.lit(busiest).cast("array<bigint>"))
+    busiest = F.lit(_busiest_performers(past, limit)).cast("array<bigint>")
+    naive = learned.where("rank = 1").withColumn("performer_id", F.explode(busiest))
+    picks = materialise(
+        learned.select(F.lit("circles").alias("method"), *_PICK).union(
+            naive.select(F.lit("busiest_performers"), *_PICK)
+        )
     )
-    pick = ["method", "director_id", "performer_id"]
-    picks = materialise(learned.withColumn("method", F.lit("circles")).select(*pick).union(naive))
 
-    cast = future.where("performs").selectExpr("person_id AS performer_id", "content_id")
     chances = tiled_join(new_titles, picks, "director_id")
-    hits = lookup(chances, cast, ["performer_id", "content_id"]).select(*pick).distinct()
+    fulfilled = lookup(chances, new_cast, ["performer_id", "content_id"])
+    hits = fulfilled.select(*picks.columns, F.lit(True).alias("hit")).distinct()
     return (
-        picks.join(hits.withColumn("hit", F.lit(True)), pick, "left")
+        picks.join(hits, picks.columns, "left")
         .groupBy("method")
         .agg(
             F.count_distinct("director_id").alias("directors"),
@@ -125,6 +86,32 @@ def evaluate_cast_recommendations(spark: SparkSession, data_dir: str, limit: int
     )
 
 
+def likely_cast(credits: DataFrame, limit: int) -> DataFrame:
+    """Each `director_id` with up to `limit` of `performer_id`, `repeats`, `score` and `rank`."""
+    (directed, regulars), repeats = concurrently(
+        credits.sparkSession,
+        lambda: _work_in_circles(credits),
+        lambda: materialise(_repeat_castings(credits)),
+    )
+    best = top_per_group(regulars, ["community_id"], [F.desc("presence"), "performer_id"], limit)
+    by_circle = lookup(directed, best.drop("rank"), "community_id").withColumn("repeats", F.lit(0))
+    by_habit = lookup(repeats, regulars, "performer_id", "left")
+    by_habit = lookup(by_habit, directed, ["director_id", "community_id"], "left")
+    candidates = (
+        by_circle.unionByName(by_habit)
+        .groupBy(*_PICK)
+        .agg(
+            F.expr("max(repeats) AS repeats"),
+            F.expr("coalesce(max(titles_there * presence), 0) AS expected"),
+        )
+    )
+    careers = directed.groupBy("director_id").agg(F.sum("titles_there").alias("titles"))
+    score = F.expr(f"(repeats + {PRIOR_TITLES} * expected / titles) / (titles + {PRIOR_TITLES})")
+    scored = lookup(with_known_size(candidates), careers, "director_id")
+    scored = scored.select(*_PICK, "repeats", score.alias("score"))
+    return top_per_group(scored, ["director_id"], [F.desc("score"), "performer_id"], limit)
+
+
 def _credits(catalog: Catalog) -> DataFrame:
     """Credits in all roles, because writers and crew tie circles together too."""
     contents = catalog["contents"].select("content_id", is_held_out().alias("held_out"))
@@ -133,6 +120,23 @@ def _credits(catalog: Catalog) -> DataFrame:
     return materialise(views.of_persons(catalog, credits).withColumns(flags).drop("role"))
 
 
+def _work_in_circles(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Directors with their `titles_there` per circle, and performers with their home `presence`."""
+    homes, circles = find_communities(credits.select("person_id", "content_id"))
+    work = materialise(
+        lookup(credits.where("directs OR performs"), circles, "content_id")
+        .groupBy("person_id", "directs", "community_id")
+        .agg(F.count("*").alias("titles_there"))
+    )
+    directed = work.where("directs").drop("directs").withColumnRenamed("person_id", "director_id")
+    sizes = circles.groupBy("community_id").agg(F.count("*").alias("circle_titles"))
+    at_home = work.where("NOT directs").join(homes, ["person_id", "community_id"])
+    regulars = lookup(at_home, sizes, "community_id", skew_of=homes).selectExpr(
+        "person_id AS performer_id", "community_id", "titles_there / circle_titles AS presence"
+    )
+    return directed, materialise(regulars)
+
+
 def _repeat_castings(credits: DataFrame) -> DataFrame:
     careers = credits.where("directs OR performs").selectExpr(
         "struct(performs, person_id) AS set_id", "content_id AS item"
@@ -140,3 +144,8 @@ def _repeat_castings(credits: DataFrame) -> DataFrame:
     return overlapping_sets(careers, Threshold(min_shared=2), side="set_id.performs").selectExpr(
         "set_a.person_id AS director_id", "set_b.person_id AS performer_id", "shared - 1 AS repeats"
     )
+
+
+def _busiest_performers(credits: DataFrame, limit: int) -> list[int]:
+    counts = credits.where("performs").groupBy("person_id").count()
+    return [row.person_id for row in counts.orderBy(F.desc("count"), "person_id").take(limit)]

@@ -1,13 +1,14 @@
 """Segmenting people by the mix of genres that they work in, with k-means."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.plans.catalog import views
-from creditroll.runtime.scratch import materialise, materialise_measured
-from creditroll.sources.tables import read_catalog
+from creditroll.runtime.scratch import materialise_measured
+from creditroll.sources.tables import Catalog, read_catalog
 from creditroll.sources.targets import open_folder
 
 # Profiles are dense vectors with one entry per genre id. More ids than this mean broken links.
@@ -23,60 +24,65 @@ def cluster_persons_by_genre(
 ) -> DataFrame:
     """Put each person into a segment by their shares of genres, and write the mean profiles."""
     catalog = read_catalog(spark, data_dir)
-    links = catalog["content_genre"]
-    genre_ids = sorted(row.genre_id for row in links.select("genre_id").distinct().take(MAX_GENRES))
-    if len(genre_ids) == MAX_GENRES:
-        raise ValueError(f"The genre links name {MAX_GENRES} or more different genres")
-    dimensions = F.lit(genre_ids).cast("array<bigint>")
+    genre_ids = _genre_ids(catalog)
+    profiles, measured = materialise_measured(_profiles(catalog, genre_ids), persons="count(*)")
+    assigned = profiles.withColumn("cluster_id", F.lit(0))
+    if measured["persons"]:
+        k_means = KMeans(k=clusters, seed=1, maxIter=50, tol=1e-3, predictionCol="cluster_id")
+        vectors = profiles.withColumn("features", array_to_vector("profile"))
+        assigned = k_means.fit(vectors).transform(vectors).drop("features")
+    members, means = _fill_empty_clusters(assigned, clusters)
+
+    output = open_folder(spark, output_dir)
+    output.overwrite("segment_profiles", means.withColumn("genre_ids", genre_ids))
+    return members.select("person_id", "genre_links", "cluster_id", "distance")
+
+
+def _genre_ids(catalog: Catalog) -> Column:
+    """All linked genre ids, orphaned or not, as a sorted literal array."""
+    linked = catalog["content_genre"].select("genre_id").distinct()
+    ids = [row.genre_id for row in linked.orderBy("genre_id").take(MAX_GENRES + 1)]
+    if len(ids) > MAX_GENRES:
+        raise ValueError(f"The genre links name more than {MAX_GENRES} different genres")
+    return F.lit(ids).cast("array<bigint>")
+
+
+def _profiles(catalog: Catalog, genre_ids: Column) -> DataFrame:
+    """Each person's number of `genre_links` and, as `profile`, each genre's share of them."""
+
+    def share(genre_id: Column) -> Column:
+        return F.coalesce(F.try_element_at("counts", genre_id), F.lit(0)) / F.col("genre_links")
 
     credits = catalog["person_content"].select("person_id", "content_id")
-    shares = "transform(genre_ids, id -> coalesce(try_element_at(counts, id), 0) / genre_links)"
-    profiles, measured = materialise_measured(
-        views.on_contents(catalog, credits, links)
+    return (
+        views.on_contents(catalog, credits, catalog["content_genre"])
         .groupBy("person_id", "genre_id")
         .count()
         .groupBy("person_id")
         .agg(
             F.sum("count").alias("genre_links"),
-            F.expr("map_from_entries(collect_list(struct(genre_id, count))) AS counts"),
-            dimensions.alias("genre_ids"),
+            F.map_from_entries(F.collect_list(F.struct("genre_id", "count"))).alias("counts"),
         )
-        .selectExpr("person_id", "genre_links", f"{shares} AS profile"),
-        persons="count(*)",
+        .select("person_id", "genre_links", F.transform(genre_ids, share).alias("profile"))
     )
-    assigned = profiles.withColumn("cluster_id", F.lit(0))
-    if measured["persons"]:
-        vectors = profiles.withColumn("features", array_to_vector("profile"))
-        k_means = KMeans(k=clusters, seed=1, maxIter=50, tol=1e-3, predictionCol="cluster_id")
-        assigned = materialise(k_means.fit(vectors).transform(vectors).drop("features"))
-    members, means = _fill_empty_clusters(assigned, clusters)
-
-    open_folder(spark, output_dir).overwrite(
-        "segment_profiles", means.withColumn("genre_ids", dimensions)
-    )
-    return members.select("person_id", "genre_links", "cluster_id", "distance")
 
 
 def _fill_empty_clusters(assigned: DataFrame, clusters: int) -> tuple[DataFrame, DataFrame]:
-    """K-means can leave a cluster empty; it then gets the profile that fits its own one worst."""
+    """The members with their `distance` to their cluster's mean, and those means.
+
+    K-means can leave a cluster empty. It then gets the profile that fits its own cluster worst.
+    """
+    mean = vector_to_array(Summarizer.mean(array_to_vector("profile"))).alias("mean_profile")
     while True:
-        members, means = _measure(assigned)
-        unused = set(range(clusters)) - {row.cluster_id for row in means.collect()}
+        means, measured = materialise_measured(
+            assigned.groupBy("cluster_id").agg(F.count("*").alias("persons"), mean),
+            used="collect_set(cluster_id)",
+        )
+        members = assigned.join(F.broadcast(means), "cluster_id")
+        members = members.withColumn("distance", F.expr(_DISTANCE))
+        unused = set(range(clusters)) - set(measured["used"])
         misfit = unused and members.where("distance > 1e-12").orderBy(F.desc("distance")).first()
         if not misfit:
             return members, means
         moved = F.when(F.col("profile") == F.lit(misfit.profile), min(unused))
         assigned = assigned.withColumn("cluster_id", moved.otherwise(F.col("cluster_id")))
-
-
-def _measure(assigned: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members with their `distance`, and the means, which are one row per cluster."""
-    means = materialise(
-        assigned.selectExpr("cluster_id", "posexplode(profile) AS (place, share)")
-        .groupBy("cluster_id", "place")
-        .agg(F.avg("share").alias("share"), F.count("*").alias("persons"))
-        .groupBy("cluster_id", "persons")
-        .agg(F.expr("sort_array(collect_list(struct(place, share))).share AS mean_profile"))
-    )
-    members = assigned.join(F.broadcast(means), "cluster_id")
-    return members.withColumn("distance", F.expr(_DISTANCE)), means

@@ -77,7 +77,7 @@ def rating_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 def feed_catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every title's stored values with the feed's, naming the columns that differ."""
     stored = read_catalog(spark, data_dir)["contents"]
-    offered = normalise.contents(normalise.usable_feed(spark, data_dir))
+    offered = normalise.normalise_contents(spark, data_dir)
 
     values = F.struct(*COMPARED_COLUMNS)
     old, new = F.col("old"), F.col("new")

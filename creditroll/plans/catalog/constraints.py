@@ -1,10 +1,12 @@
 """The catalogue's constraints, which Parquet cannot enforce, checked with a single shuffle.
 
 Every row makes claims about values: it *defines* its own id and key, and it *uses* the ids that it
-links to. A sound value is defined by exactly one row. Keys are compared by their fingerprints, so
-that no text is shuffled.
+links to. A sound value is defined by exactly one row. Checks are numbered and keys are compared by
+their fingerprints, so that no text is shuffled.
 """
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from creditroll.operators.keyed import union_all
 from creditroll.schema import TABLES
 from creditroll.sources.tables import Catalog
 
+_CHECKS = list(product(TABLES, ["unique_id", "unique_key", "not_null"]))
+
 
 class ConstraintError(ValueError):
     """A catalogue breaks its constraints and must not be published."""
@@ -22,17 +26,18 @@ def violations(catalog: Catalog) -> DataFrame:
     """Per `table_name` and broken `rule`, the number of `broken_keys` and of `affected_rows`.
 
     The rules are `unique_id`, `unique_key`, `linked_id` (other tables use an id that this one
-    lacks) and `not_null`, for which a broken key is a required column that holds nulls.
+    lacks) and `not_null`, for which a broken key is a combination of required columns left null.
     """
+    table_name, rule = (F.lit(list(names))[F.col("check_no")] for names in zip(*_CHECKS))
     is_undefined = F.col("definitions") == 0
-    rule = F.when(is_undefined & (F.col("rule") == "unique_id"), "linked_id")
+    rule = F.when(is_undefined & (rule == "unique_id"), "linked_id").otherwise(rule)
     affected = F.when(is_undefined, F.col("claims")).otherwise(F.col("definitions"))
     return (
         union_all(_claims(name, catalog[name]) for name in TABLES)
-        .groupBy("table_name", "rule", "high", "low")
+        .groupBy("check_no", "high", "low")
         .agg(F.count_if("defines").alias("definitions"), F.count("*").alias("claims"))
         .where("definitions <> 1")
-        .groupBy("table_name", rule.otherwise(F.col("rule")).alias("rule"))
+        .groupBy(table_name.alias("table_name"), rule.alias("rule"))
         .agg(F.count("*").alias("broken_keys"), F.sum(affected).alias("affected_rows"))
     )
 
@@ -48,19 +53,27 @@ def enforce(catalog: Catalog) -> None:
 
 
 def _claims(name: str, rows: DataFrame) -> DataFrame:
-    """The claims of a table's rows, each about a value made of the numbers `high` and `low`."""
-
-    def claim(table_name: str, rule: str, high: str, low: str = "0L", *, defines: bool) -> str:
-        return f"'{table_name}', '{rule}', {high}, {low}, {defines}"
-
     table = TABLES[name]
-    claims = [claim(name, "unique_key", *fingerprint_sql(table.key), defines=True)]
+    nulls = " + ".join(f"nvl2({column}, 0, {2**bit})" for bit, column in enumerate(table.required))
+    claims = [
+        _claim(name, "unique_key", *fingerprint_sql(table.key), defines=True),
+        _claim(name, "not_null", f"nullif({nulls}, 0)", defines=False),
+    ]
     if table.id_column:
-        claims.append(claim(name, "unique_id", table.id_column, defines=True))
-    for column, target in table.links.items():
-        claims.append(claim(target, "unique_id", column, defines=False))
-    for place, column in enumerate(table.required):
-        claims.append(claim(name, "not_null", f"nvl2({column}, NULL, {place}L)", defines=False))
-    return rows.selectExpr(
-        f"stack({len(claims)}, {', '.join(claims)}) AS (table_name, rule, high, low, defines)"
-    ).where("high IS NOT NULL")
+        claims.append(_claim(name, "unique_id", table.id_column, defines=True))
+    for column, parent in table.links.items():
+        claims.append(_claim(parent, "unique_id", column, defines=False))
+    return (
+        rows.selectExpr(*(f"{claim} AS claim_{place}" for place, claim in enumerate(claims)))
+        .unpivot([], None, "place", "claim")
+        .select("claim.*")
+        .where("is_made")
+    )
+
+
+def _claim(table_name: str, rule: str, high: str, low: str = "0L", *, defines: bool) -> str:
+    """SQL for a claim about the value made of `high` and `low`; a null `high` claims nothing."""
+    return (
+        f"named_struct('check_no', {_CHECKS.index((table_name, rule))}, 'defines', {defines},"
+        f" 'is_made', {high} IS NOT NULL, 'high', coalesce({high}, 0L), 'low', {low})"
+    )

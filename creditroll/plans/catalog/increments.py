@@ -25,7 +25,7 @@ def insert_absent_contents(
     store = working_copy(spark, data_dir, output_dir, ["contents"])
     stored = Catalog.of(store)["contents"]
     with store.publish() as draft:
-        offered = normalise.contents(normalise.usable_feed(spark, data_dir))
+        offered = normalise.normalise_contents(spark, data_dir)
         inserted = Merge(draft).insert("contents", offered)
     others = [column for column in stored.columns if column != "tconst"]
     return _flagged(stored, inserted, "inserted").select("tconst", *others, "inserted")
@@ -38,17 +38,15 @@ def insert_absent_titles(
 
     Contents that they belong to are inserted too where needed, so no title is left dangling.
     """
-    usable = normalise.usable_feed(spark, data_dir)
     store = working_copy(spark, data_dir, output_dir, ["contents", "titles"])
     with store.publish() as draft, scratch_scope():
         merge = Merge(draft)
         offered, _ = concurrently(
             spark,
-            lambda: materialise(normalise.titles(usable)),
-            lambda: merge.insert("contents", normalise.contents(usable)),
+            lambda: materialise(normalise.normalise_titles(spark, data_dir)),
+            lambda: merge.insert("contents", normalise.normalise_contents(spark, data_dir)),
         )
-        linked = merge.with_ids(offered, contents="tconst")
-        inserted = merge.insert("titles", linked, keep=["line_no", "tconst"])
+        inserted = merge.insert("titles", offered, keep=["line_no", "tconst"])
     return inserted.select(*offered.columns)
 
 
@@ -131,14 +129,9 @@ def resolve_credit_ids(
     """Translate each update's title, person and role to stored ids, parking those that fail."""
     catalog = read_catalog(spark, data_dir)
     updates = read_updates(spark, data_dir).select("update_id", "tconst", "nconst", "category")
-    credits = resolve_ids(
-        with_known_size(feed.with_nulls(updates).distinct()),
-        catalog,
-        "left",
-        professions="category",
-        contents="tconst",
-        persons="nconst",
-    )
+    incoming = feed.with_nulls(updates).withColumnRenamed("category", "profession").distinct()
+    links = {"profession_id": "professions", "content_id": "contents", "person_id": "persons"}
+    credits = resolve_ids(with_known_size(incoming), catalog, links, "left")
     status = (
         F.when(F.isnull("person_id"), "unknown_person")
         .when(F.isnull("content_id"), "unknown_content")

@@ -5,6 +5,7 @@ a person or a credit, the first one an alternative title, and lists are united.
 only after the winners are known.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +47,13 @@ class RowOrder:
     position: str = "line_no"
     delivery: str | None = None
 
+    @property
+    def delivery_columns(self) -> list[str]:
+        return [self.delivery] if self.delivery else []
+
     @property
     def columns(self) -> list[str]:
-        return [self.delivery, self.position] if self.delivery else [self.position]
+        return [*self.delivery_columns, self.position]
 
     @property
     def first_wins(self) -> str:
@@ -62,16 +67,24 @@ class RowOrder:
 FEED_ORDER = RowOrder()
 
 
+def without_repeats(rows: DataFrame, columns: Sequence[str], order: RowOrder) -> DataFrame:
+    """Each distinct combination of the columns once per delivery, at its last position.
+
+    Choosing among rows of text takes a sort. This hash aggregation leaves it few rows to sort.
+    """
+    last = F.max(order.position).alias(order.position)
+    return rows.groupBy(*order.delivery_columns, *columns).agg(last)
+
+
 def content_rows(rows: DataFrame, order: RowOrder = FEED_ORDER) -> DataFrame:
     """The few feed rows that decide `contents`, `content_genres` and `genres`."""
-    key = ["tconst", "genres"]
-    return last_per_key(rows.select(*order.columns, *key, *CONTENT_CELLS), key, order.last_wins)
+    return without_repeats(rows, ["tconst", "genres", *CONTENT_CELLS], order)
 
 
 def person_rows(rows: DataFrame, order: RowOrder = FEED_ORDER) -> DataFrame:
     """The few feed rows that decide `persons`, `person_professions` and `professions`."""
-    key = ["nconst", "primary_professions", "category"]
-    return last_per_key(rows.select(*order.columns, *key, *PERSON_CELLS), key, order.last_wins)
+    columns = ["nconst", "primary_professions", "category", *PERSON_CELLS]
+    return without_repeats(rows, columns, order)
 
 
 def contents(rows: DataFrame, order: RowOrder = FEED_ORDER) -> DataFrame:
@@ -136,12 +149,14 @@ def usable_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalise_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per title of the feed, from its last usable row."""
-    return contents(usable_feed(spark, data_dir)).drop("line_no")
+    rows = without_repeats(usable_feed(spark, data_dir), ["tconst", *CONTENT_CELLS], FEED_ORDER)
+    return contents(rows).drop("line_no")
 
 
 def normalise_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per person of the feed, from their last usable row."""
-    return persons(usable_feed(spark, data_dir)).drop("line_no")
+    rows = without_repeats(usable_feed(spark, data_dir), ["nconst", *PERSON_CELLS], FEED_ORDER)
+    return persons(rows).drop("line_no")
 
 
 def normalise_titles(spark: SparkSession, data_dir: str) -> DataFrame:
