@@ -70,6 +70,7 @@ TOPICS = {
         exports.export_wide_feed,
         exports.export_title_documents,
         maintenance.mirror_catalog,
+        maintenance.import_catalog,
         maintenance.prune_orphaned_links,
         maintenance.compact_tables,
     ),

@@ -6,6 +6,7 @@ broadcast after a size check, and otherwise hot keys are found and salted.
 """
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from creditroll.runtime.sizing import (
 MAX_HOT_KEYS = 500
 # A key that is just hot is expected this often in the sample that finds hot keys.
 _SAMPLED_HITS = 50
+# Sums of floats and collected lists can differ between two attempts of the same task.
+_UNSTABLE_TYPE = re.compile(r"\b(float|double|array|map)\b")
 
 
 def max_ways(rows: DataFrame) -> int:
@@ -72,7 +75,8 @@ class Salting:
         The salt is a hash, so a retried task repeats it. The input partition goes into the hash so
         that identical rows are spread too.
         """
-        row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        exact = [column for column, kind in rows.dtypes if not _UNSTABLE_TYPE.search(kind)]
+        row_hash = F.xxhash64(F.spark_partition_id(), *exact)
         return rows.withColumn(salt, F.pmod(row_hash, self.ways).cast("int"))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Running totals, row numbers and top-k lists that never sort a large group in one task."""
+"""Running totals, row numbers and top-k lists that never sort a large group in one task.
+
+Rows are cut into `slice`s, task-sized ranges of their order. Range borders come from a sample, so
+sliced rows are written down: every later read, and every retry, sees the same slices.
+"""
 
 from collections.abc import Sequence
 
@@ -12,16 +16,29 @@ Order = Sequence[Column | str]
 
 
 def in_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Add `slice`, which rises with `order` and cuts the rows into task-sized ranges.
-
-    Range borders come from a sample, so the result is written down: every later read, and every
-    retry, sees the same slices.
-    """
+    """Add `slice`, which rises with `order`."""
     if is_small(rows):
         return rows.withColumn("slice", F.lit(0))
     return materialise(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
 
 
+def with_row_number(rows: DataFrame, name: str, order: Order) -> DataFrame:
+    """Number the rows of a whole table from 1 by `order`, shuffling them once."""
+    placed = materialise(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
+    )
+    # One row per slice, whose last row gets the number of all rows up to it.
+    shifts = (
+        placed.groupBy("slice")
+        .agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
+        .selectExpr("slice", "sum(size) OVER (ORDER BY slice) - last_position AS shift")
+    )
+    number = F.col("position") + F.col("shift")
+    return placed.join(F.broadcast(shifts), "slice").select(*rows.columns, number.alias(name))
+
+
 def with_running_total(
     rows: DataFrame, name: str, value: str, order: Order, per: Sequence[str] = ()
 ) -> DataFrame:
@@ -31,7 +48,7 @@ def with_running_total(
     on its own and then raised by what earlier slices hold of the same group.
     """
     upto_here = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.expr(f"sum({value})")
+    total = F.sum(F.expr(value))
     if is_small(rows):
         return rows.withColumn(name, total.over(upto_here.partitionBy(*per)))
 
@@ -50,15 +67,10 @@ def with_running_total(
     )
 
 
-def with_row_number(rows: DataFrame, name: str, order: Order, per: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 1 by `order`, as bigint, within each value of `per`."""
-    return with_running_total(rows, name, "1", order, per)
-
-
 def ranked(rows: DataFrame, order: Order) -> DataFrame:
-    """All rows in `order`, behind a `rank` that counts from 1."""
-    numbered = with_row_number(with_known_size(rows), "rank", order)
-    return numbered.selectExpr("CAST(rank AS int) AS rank", *rows.columns).orderBy("rank")
+    """All rows of a report in `order`, behind a `rank` that counts from 1."""
+    numbered = _with_rank(with_known_size(rows), order)
+    return numbered.select("rank", *rows.columns).orderBy("rank")
 
 
 def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:
@@ -75,7 +87,13 @@ def top_per_group(rows: DataFrame, per: Sequence[str], order: Order, limit: int)
     numbered slice by slice.
     """
     if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rank = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
-        return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
-    best = with_row_number(rows, "rank", order, per).where(F.col("rank") <= limit)
-    return best.withColumn("rank", F.col("rank").cast("int"))
+        in_group = Window.partitionBy(*per).orderBy(*order)
+        numbered = rows.withColumn("rank", F.row_number().over(in_group))
+    else:
+        numbered = _with_rank(rows, order, per)
+    return numbered.where(F.col("rank") <= limit)
+
+
+def _with_rank(rows: DataFrame, order: Order, per: Sequence[str] = ()) -> DataFrame:
+    counted = with_running_total(rows, "rank", "1", order, per)
+    return counted.withColumn("rank", F.col("rank").try_cast("int"))

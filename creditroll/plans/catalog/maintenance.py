@@ -1,4 +1,4 @@
-"""Looking after a loaded catalogue: mirroring it to a database, repairing and compacting it."""
+"""Looking after a loaded catalogue: moving it to and from a database, repair and compaction."""
 
 from functools import partial
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.operators.joins import lookup
 from creditroll.operators.keyed import row_counts
+from creditroll.plans.catalog.merge import working_copy
 from creditroll.runtime.scratch import output_folder
 from creditroll.runtime.session import concurrently
 from creditroll.schema import TABLES
@@ -35,6 +36,15 @@ def mirror_catalog(spark: SparkSession, data_dir: str, target: str | None = None
     return row_counts(spark, rows_inserted=inserted)
 
 
+def import_catalog(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
+    """Copy a catalogue into a folder that loads can extend, unless it is there, and count its rows.
+
+    `source` is a data folder, `table:DATABASE` or `jdbc`.
+    """
+    store = working_copy(spark, source, output_dir)
+    return row_counts(spark, row_count={name: store.read(name) for name in TABLES})
+
+
 def without_orphans(catalog: Catalog, name: str) -> DataFrame:
     """The rows of a table whose links all lead to a stored row."""
     rows = catalog[name]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditroll.operators.joins import lookup
 from creditroll.operators.ordering import with_row_number
-from creditroll.runtime.scratch import materialise, materialise_measured
+from creditroll.runtime.scratch import materialise
 from creditroll.sources.tables import read_catalog
 
 
@@ -17,9 +17,8 @@ def regional_title_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     catalog = read_catalog(spark, data_dir)
     contents = catalog["contents"].select("content_id", "tconst", "primary_title", "num_votes")
-    contents, totals = materialise_measured(
-        with_row_number(contents, "place", [F.desc("num_votes"), "tconst"]), contents="count(*)"
-    )
+    total = contents.count()
+    contents = with_row_number(contents, "place", [F.desc("num_votes"), "tconst"])
     titles = catalog["titles"].select("content_id", "name", "region").fillna("None", ["region"])
     covered = materialise(
         lookup(titles, contents.select("content_id", "primary_title", "place"), "content_id")
@@ -30,7 +29,7 @@ def regional_title_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("titles").alias("titles"),
         F.count("*").alias("contents"),
         F.count_if("renamed").alias("renamed_contents"),
-        (F.count("*") / totals["contents"]).alias("coverage"),
+        (F.count("*") / total).alias("coverage"),
     )
     gaps = _first_free_place(covered).join(contents, "place")
     return figures.join(gaps.selectExpr("region", "tconst AS top_missing_tconst"), "region", "left")

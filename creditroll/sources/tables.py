@@ -1,13 +1,15 @@
 """The input tables of a data folder, each read with its declared schema."""
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditroll.runtime import files
 from creditroll.schema import FEED_SCHEMA, LINES_SCHEMA, TABLES, UPDATES_SCHEMA
 from creditroll.sources.store import TableSet, TableStore
+from creditroll.sources.targets import Folder, Target, open_target
 
 FEED_TABLE = "catalog_feed.parquet"
 
@@ -27,21 +29,27 @@ class Catalog:
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    """The catalogue that a load published in the folder, or else its `stored_*.parquet` tables."""
+    """The catalogue that a load published in the folder, or else its `stored_*.parquet` tables.
+
+    In place of a folder, `table:DATABASE` or `jdbc` names a database that holds the eight tables.
+    """
+    source = open_target(spark, data_dir)
+    if not isinstance(source, Folder):
+        return Catalog(partial(_database_table, source))
     store = TableStore(spark, data_dir)
 
     def open_table(name: str) -> DataFrame:
         schema = TABLES[name].schema
         if name in store:
             return store.read(name, schema)
-        return spark.read.schema(schema).parquet(_plain_table(data_dir, name))
+        return spark.read.schema(schema).parquet(_plain_path(data_dir, name))
 
     return Catalog(open_table)
 
 
 def plain_tables(spark: SparkSession, data_dir: str) -> list[str]:
     """The tables of the catalogue that the folder holds as `stored_*.parquet`."""
-    return [name for name in TABLES if files.exists(spark, _plain_table(data_dir, name))]
+    return [name for name in TABLES if files.exists(spark, _plain_path(data_dir, name))]
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +67,17 @@ def read_line_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(f"{data_dir}/feed_lines.parquet")
 
 
-def _plain_table(data_dir: str, name: str) -> str:
+def _plain_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/stored_{name}.parquet"
+
+
+def _database_table(database: Target, name: str) -> DataFrame:
+    """A table in its declared types; a database may hold narrower ids, and arrays as JSON text."""
+    rows = database.read(name)
+    stored_kinds = dict(rows.dtypes)
+
+    def declared(column: str, kind: str) -> Column:
+        is_json = kind.startswith("array") and stored_kinds[column] == "string"
+        return (F.from_json(column, kind) if is_json else F.col(column).cast(kind)).alias(column)
+
+    return rows.select(*(declared(column, kind) for column, kind in TABLES[name].columns.items()))

@@ -3,14 +3,16 @@
 import io
 import math
 import os
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from creditroll import sql_specs
@@ -101,6 +103,19 @@ def session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSessi
     return session
 
 
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[Callable]:
+    """Call `run` for every selected case of a module, and yield a function that awaits one case.
+
+    Cases run a few at a time, because a job on small tables leaves most cores idle.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    with ThreadPoolExecutor(4) as pool:
+        started = {frozenset(case.items()): pool.submit(run, **case) for case in cases}
+        yield lambda **case: started[frozenset(case.items())].result()
+        pool.shutdown(cancel_futures=True)
+
+
 def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")

@@ -6,6 +6,7 @@ import pytest
 
 from creditroll import sql_specs
 from creditroll.jobs import JOBS
+from tests.support import rows_of, side_by_side
 
 UNSTATED_JOBS = [
     name
@@ -16,6 +17,12 @@ UNSTATED_JOBS = [
 EXPECTED_ROWS = {"approx_feed_profile": 27}
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, empty):
+    with side_by_side(request, lambda name: rows_of(JOBS[name](spark, empty))) as await_result:
+        yield await_result
+
+
 @pytest.mark.parametrize("name", UNSTATED_JOBS)
-def test_job_runs_on_empty_tables(spark, empty, name):
-    assert len(JOBS[name](spark, empty).collect()) == EXPECTED_ROWS.get(name, 0)
+def test_job_runs_on_empty_tables(result_of, name):
+    assert len(result_of(name=name)) == EXPECTED_ROWS.get(name, 0)

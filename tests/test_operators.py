@@ -52,6 +52,16 @@ def test_lookup_spreads_a_hot_key_over_tasks(large_scale, table):
     assert fullest_task_share(joins.lookup(facts, dimension, "key")) < 0.6
 
 
+def test_a_salt_ignores_what_a_retried_task_may_compute_differently(spark):
+    salting = joins.Salting(ways=F.lit(1000))
+
+    def salts(total, collected):
+        rows = spark.range(20).withColumns({"total": F.lit(total), "all": F.lit(collected)})
+        return rows_of(salting.scatter(rows, "salt"), "id", "salt")
+
+    assert salts(0.1 + 0.2 + 0.3, [1, 2]) == salts(0.3 + 0.2 + 0.1, [2, 1])
+
+
 def test_tiled_join_is_complete_and_spread_when_both_sides_are_hot(any_scale, table):
     left = table(any_scale, "key int, a int", FACTS)
     right = table(any_scale, "key int, b int", FACTS[:90] + [(3, n) for n in range(30)])
@@ -86,6 +96,12 @@ def test_running_totals_restart_per_group_across_slices(any_scale, table):
     assert_same_rows(rows_of(totals), expected)
 
 
+def test_row_numbers_run_through_all_slices(any_scale, table):
+    scan = table(any_scale, "n bigint", [(n,) for n in SPARSE_NUMBERS])
+    expected = [(n, place) for place, n in enumerate(reversed(SPARSE_NUMBERS), 1)]
+    assert_same_rows(rows_of(ordering.with_row_number(scan, "place", [F.desc("n")])), expected)
+
+
 @pytest.mark.parametrize("limit", [2, 1001])
 def test_top_per_group_with_short_and_long_lists(large_scale, table, limit):
     sizes = {1: 1200, 2: 3}

@@ -1,19 +1,16 @@
 """Every job that has a SQL statement returns exactly what DuckDB makes of that statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from creditroll import sql_specs
 from creditroll.jobs import JOBS
-from tests.support import assert_matches_sql, supplied
+from tests.support import assert_matches_sql, side_by_side, supplied
 
 STATED_JOBS = [name for name in JOBS if name in sql_specs.names()]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, large_scale, awkward, empty):
-    """Start all selected cases, a few at a time, because a small job leaves most cores idle."""
+def assert_matches(request, spark, large_scale, awkward, empty):
     setups = {
         "supplied": (spark, supplied("sf0.01")),
         "awkward_at_large_scale": (large_scale, awkward),
@@ -24,13 +21,11 @@ def comparisons(request, spark, large_scale, awkward, empty):
         session, data_dir = setups[setup]
         assert_matches_sql(JOBS[name](session, data_dir), name, data_dir)
 
-    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
-    with ThreadPoolExecutor(4) as pool:
-        yield {(case["name"], case["setup"]): pool.submit(compare, **case) for case in cases}
-        pool.shutdown(cancel_futures=True)
+    with side_by_side(request, compare) as await_comparison:
+        yield await_comparison
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 @pytest.mark.parametrize("setup", ["supplied", "awkward_at_large_scale", "empty"])
-def test_job_matches_its_sql(comparisons, name, setup):
-    comparisons[name, setup].result()
+def test_job_matches_its_sql(assert_matches, name, setup):
+    assert_matches(name=name, setup=setup)

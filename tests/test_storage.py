@@ -7,13 +7,15 @@ from uuid import uuid4
 
 import pytest
 
-from creditroll.plans.catalog.maintenance import compact_tables, mirror_catalog
+from creditroll.plans.catalog.maintenance import compact_tables, import_catalog, mirror_catalog
 from creditroll.plans.marts.genre_votes import most_popular_genres_by_votes, rank_genre_mart
+from creditroll.plans.reports.rankings import top_worst_actors
 from creditroll.runtime import scratch
 from creditroll.runtime.session import concurrently
 from creditroll.sources.store import TableStore
+from creditroll.sources.tables import read_catalog
 from creditroll.sources.targets import open_target
-from tests.support import data_folder, feed_row, rows_of, session_with
+from tests.support import assert_matches_sql, data_folder, feed_row, rows_of, session_with
 
 
 def file_of(rows):
@@ -88,8 +90,12 @@ def destination(request, spark, tmp_path):
         spark.sql(f"CREATE DATABASE {name}")
         return spark, f"table:{name}"
     if request.param == "jdbc":
-        url = f"jdbc:derby:memory:{name};create=true"
-        return session_with(spark, {"spark.creditroll.jdbc.url": url}), "jdbc"
+        settings = {
+            "spark.creditroll.jdbc.url": f"jdbc:derby:memory:{name};create=true",
+            # Derby cannot compare the columns in which Spark keeps text.
+            "spark.creditroll.jdbc.pushDownPredicate": "false",
+        }
+        return session_with(spark, settings), "jdbc"
     return spark, str(tmp_path / name)
 
 
@@ -116,6 +122,16 @@ def test_mirroring_inserts_only_what_the_target_lacks(destination, tmp_path):
     assert rows_of(mirrored, "name") == [("First",), ("Second",)]
 
 
+@pytest.mark.parametrize("destination", ["jdbc"], indirect=True)
+def test_a_catalogue_in_a_database_can_be_ranked_and_imported(destination, awkward, tmp_path):
+    session, database = destination
+    mirror_catalog(session, awkward, database)
+    assert_matches_sql(top_worst_actors(session, database), "top_worst_actors", awkward)
+    import_catalog(session, database, tmp_path)
+    imported, original = read_catalog(session, tmp_path), read_catalog(session, awkward)
+    assert rows_of(imported["person_content"]) == rows_of(original["person_content"])
+
+
 def test_a_sql_target_needs_a_url(spark):
     with pytest.raises(ValueError, match="spark.creditroll.jdbc.url"):
         open_target(spark, "jdbc")
