@@ -22,7 +22,10 @@ GAIN_STEP = 0.25
 
 
 def collaboration_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group people and titles into circles that mostly work among themselves."""
+    """Group people and titles into circles that mostly work among themselves.
+
+    A `community_id` is only a label. The number of circles follows from the data.
+    """
     return as_nodes(*find_communities(read_edges(spark, data_dir)), "community_id")
 
 

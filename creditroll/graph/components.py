@@ -21,7 +21,11 @@ _PASSES_PER_DRAW = 8
 
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group all credited people by whether a chain of shared titles connects them."""
+    """Group all credited people by whether a chain of shared titles connects them.
+
+    A group is named after its lowest `person_id` and comes with its numbers of people and titles.
+    Small groups are closed circles or signs of missing credits.
+    """
     edges = read_edges(spark, data_dir)
     labels = component_labels(edges.toDF("node", "group")).withColumnRenamed("node", "person_id")
     # Each title is counted for one of its people, and thereby once for its component.

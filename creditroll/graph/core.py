@@ -12,7 +12,11 @@ log = logging.getLogger(__name__)
 
 
 def credit_core(spark: SparkSession, data_dir: str, min_credits: int = 3) -> DataFrame:
-    """Regular people on well-staffed titles: all who keep `min_credits` among each other."""
+    """Regular people on well-staffed titles: all who keep `min_credits` among each other.
+
+    People and titles with fewer credits are removed until none is left to remove. What remains is
+    the part of the catalogue that is dense enough for network analysis.
+    """
     edges = read_edges(spark, data_dir)
     ends = as_nodes(edges, edges).groupBy("kind", "node_id")
     all_credits = ends.agg(F.count("*").alias("all_credits"))

@@ -42,7 +42,11 @@ def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everyone's distance in shared titles from the most credited person; null if unreachable."""
+    """Everyone's distance in shared titles from the most credited person; null if unreachable.
+
+    `via_person_id` is the lowest neighbour who is one step closer, so following it gives a shortest
+    chain back to that person.
+    """
     edges = read_edges(spark, data_dir)
     persons = degrees(edges, "person_id", "credits")
     source = persons.orderBy(F.desc("credits"), "person_id").limit(1)

@@ -22,7 +22,11 @@ log = logging.getLogger(__name__)
 
 
 def credit_graph_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each person and title is in the network of credits, as PageRank within 1%."""
+    """How central each person and title is in the network of credits, as PageRank within 1%.
+
+    Scores add up to 1. Unlike a plain count of credits, a score also rises with the standing of the
+    titles or people at the other end.
+    """
     return page_rank(read_edges(spark, data_dir))
 
 

@@ -4,7 +4,7 @@ A job takes a session and then its folders and options, and returns a DataFrame
 """
 
 from creditroll.graph import communities, components, core, distances, influence
-from creditroll.learning import casting, genre_model, identities, rating_model, segments
+from creditroll.learning import casting, genre_model, rating_model, segments
 from creditroll.plans.catalog import (
     changes,
     chunked,
@@ -16,7 +16,7 @@ from creditroll.plans.catalog import (
 )
 from creditroll.plans.ingest import csv_files, staging
 from creditroll.plans.marts import careers, genre_votes, word_index
-from creditroll.plans.matching import crews, duplicates, partners
+from creditroll.plans.matching import crews, duplicates, identities, partners
 from creditroll.plans.quality import cell_audits, link_audits, profiles, row_audits
 from creditroll.plans.reports import genres, markets, people, publishing, rankings
 from creditroll.streaming import follow, live_loads, live_marts, monitors

@@ -34,7 +34,11 @@ _PICK = ["director_id", "performer_id"]
 def recommend_cast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 10
 ) -> DataFrame:
-    """Write, for each director, the performers most likely to be in their next title."""
+    """Write, for each director, the performers most likely to be in their next title.
+
+    Earlier partners and new faces from the director's circles compete by the same `score`.
+    `evaluate_cast_recommendations` measures how well it predicts.
+    """
     catalog = read_catalog(spark, data_dir)
     picks = named = materialise(likely_cast(_credits(catalog), limit))
     for side in ("director", "performer"):
@@ -55,7 +59,11 @@ def recommend_cast(
 
 
 def evaluate_cast_recommendations(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Count how many recommendations come true on held-out titles, beside naming the busiest."""
+    """Count how many recommendations come true on held-out titles, beside naming the busiest.
+
+    The model learns without a fifth of the titles. A recommendation is a hit if director and
+    performer meet in one of them.
+    """
     credits = _credits(read_catalog(spark, data_dir))
     past, future = credits.where("NOT held_out"), credits.where("held_out")
     new_titles = future.where("directs").selectExpr("person_id AS director_id", "content_id")

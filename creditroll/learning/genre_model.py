@@ -8,7 +8,7 @@ person and would never fit into one vector.
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.functions import text
@@ -95,7 +95,11 @@ def title_clues(catalog: Catalog) -> DataFrame:
 def predict_title_genre(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a genre model, label every title and report the hits on held-out ones."""
+    """Train and save a genre model, label every title and report the hits on held-out ones.
+
+    Titles whose key ends in 0 or 5 are held out as `test`. The labels are of most use for
+    `unlabelled` titles. `genre_evaluation` sets the hit rate beside that of the commonest genre.
+    """
     catalog = read_catalog(spark, data_dir)
     output = open_folder(spark, output_dir)
     titles = (
@@ -113,14 +117,16 @@ def predict_title_genre(
     model = GenreModel.train(examples, measured["examples"], clues, f"{output.path}/genre_model")
 
     predictions = output.overwrite("genre_predictions", model.predict(titles, clues))
-    guesses = {
-        "hit_rate": F.col("predicted_genre"),
-        "baseline_hit_rate": F.lit(model.commonest_genre).cast("string"),
-    }
-    rates = (
-        F.avg(F.array_contains("genres", guess).cast("int")).alias(name)
-        for name, guess in guesses.items()
-    )
-    tested = predictions.where("split = 'test'")
-    output.overwrite("genre_evaluation", tested.agg(F.count("*").alias("test_rows"), *rates))
+    output.overwrite("genre_evaluation", _evaluation(predictions, model.commonest_genre))
     return predictions.select("tconst", "split", "predicted_genre")
+
+
+def _evaluation(predictions: DataFrame, baseline: str | None) -> DataFrame:
+    def hit_rate(guess: Column) -> Column:
+        return F.avg(F.array_contains("genres", guess).cast("int"))
+
+    return predictions.where("split = 'test'").agg(
+        F.count("*").alias("test_rows"),
+        hit_rate(F.col("predicted_genre")).alias("hit_rate"),
+        hit_rate(F.lit(baseline).cast("string")).alias("baseline_hit_rate"),
+    )

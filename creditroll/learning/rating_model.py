@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.learning.splits import split
@@ -45,71 +45,58 @@ class RatingModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RatingModel":
-        records = spark.read.parquet(f"{path}/track_records")
+        records = Folder(spark, path).read("track_records")
         return cls(PipelineModel.load(f"{path}/regression"), records)
 
     def predict(self, catalog: Catalog) -> DataFrame:
         """The contents with a `predicted_rating`, meant for titles that the model has not seen."""
-        titles = catalog["contents"].selectExpr("*", "double(NULL) AS label")
+        titles = catalog["contents"].withColumn("label", F.lit(None).cast("double"))
         return self.apply(_features(catalog, titles, self.track_records))
 
     def apply(self, features: DataFrame) -> DataFrame:
-        bounded = f"least({HIGHEST_RATING}D, greatest({LOWEST_RATING}D, round(prediction, 4)))"
-        return self.regression.transform(features).withColumn("predicted_rating", F.expr(bounded))
+        estimate = F.round("prediction", 4)
+        bounded = F.least(F.lit(HIGHEST_RATING), F.greatest(F.lit(LOWEST_RATING), estimate))
+        return self.regression.transform(features).withColumn("predicted_rating", bounded)
 
 
 def predict_title_rating(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a rating model, estimate every title and report the error on held-out ones."""
+    """Train and save a rating model, estimate every title and report the error on held-out ones.
+
+    Titles whose key ends in 0 or 5 are held out as `test`. The estimates are of most use for
+    `unrated` titles. `rating_evaluation` sets the error beside that of always guessing the mean.
+    """
     catalog = read_catalog(spark, data_dir)
-    output = open_folder(spark, output_dir)
-    titles = (
-        catalog["contents"]
-        .withColumn("split", split(F.col("average_rating").isNotNull(), "unrated"))
-        .withColumn("label", F.expr("if(split = 'train', average_rating, NULL)"))
-        .drop("primary_title", "original_title")
-    )
-    records = materialise(
-        _labelled_credits(catalog, titles.where("label IS NOT NULL"))
-        .groupBy("person_id")
-        .agg(F.count("*").alias("rated"), F.sum("label").alias("rating_sum"))
-    )
+    titles = _labelled_titles(catalog)
+    records = materialise(_track_records(catalog, titles))
     features, measured = materialise_measured(
-        _features(catalog, titles, records), mean="avg(label)"
+        _features(catalog, titles, records), examples="count(label)", mean="avg(label)"
     )
-
-    examples = features.where("label IS NOT NULL").select("label", "tags", *_NUMERIC_FEATURES)
-    baseline = measured["mean"]
-    if baseline is None:
-        # With nothing to learn from, one neutral example makes the model a constant.
-        baseline = _MIDDLE_RATING
-        zeros = (f"0D AS {name}" for name in _NUMERIC_FEATURES)
-        examples = spark.range(1).selectExpr(f"{baseline}D AS label", "array('') AS tags", *zeros)
+    if measured["examples"]:
+        examples, baseline = features.where("label IS NOT NULL"), measured["mean"]
+    else:
+        examples, baseline = _neutral_example(spark), _MIDDLE_RATING
     model = RatingModel(_regression().fit(examples), records)
 
-    def report() -> DataFrame:
-        rows = model.apply(features).select("tconst", "split", "average_rating", "predicted_rating")
-        predictions = output.overwrite("rating_predictions", rows)
-        errors = predictions.where("split = 'test'").selectExpr(
-            "count(*) AS test_rows",
-            "sqrt(avg(pow(predicted_rating - average_rating, 2))) AS rmse",
-            f"sqrt(avg(pow({baseline}D - average_rating, 2))) AS baseline_rmse",
-        )
-        output.overwrite("rating_evaluation", errors)
-        return predictions
-
-    return concurrently(spark, report, lambda: model.save(f"{output.path}/rating_model"))[0]
+    output = open_folder(spark, output_dir)
+    rows = model.apply(features).select("tconst", "split", "average_rating", "predicted_rating")
+    predictions, _ = concurrently(
+        spark,
+        lambda: output.overwrite("rating_predictions", rows),
+        lambda: model.save(f"{output.path}/rating_model"),
+    )
+    output.overwrite("rating_evaluation", _evaluation(predictions, baseline))
+    return predictions
 
 
-def _regression() -> Pipeline:
-    """Few enough features for the normal equations, which take a single pass over the titles."""
-    return Pipeline(
-        stages=[
-            HashingTF(inputCol="tags", outputCol="tag_vector", numFeatures=TAG_FEATURES),
-            VectorAssembler(inputCols=["tag_vector", *_NUMERIC_FEATURES], outputCol="features"),
-            LinearRegression(solver="normal", regParam=0.001),
-        ]
+def _labelled_titles(catalog: Catalog) -> DataFrame:
+    """The contents with their `split`. Only training titles show their rating as `label`."""
+    return (
+        catalog["contents"]
+        .drop("primary_title", "original_title")
+        .withColumn("split", split(F.isnotnull("average_rating"), "unrated"))
+        .withColumn("label", F.when(F.col("split") == "train", F.col("average_rating")))
     )
 
 
@@ -118,27 +105,63 @@ def _labelled_credits(catalog: Catalog, titles: DataFrame) -> DataFrame:
     return views.on_contents(catalog, credits, titles.select("content_id", "label"))
 
 
+def _track_records(catalog: Catalog, titles: DataFrame) -> DataFrame:
+    return (
+        _labelled_credits(catalog, titles.where("label IS NOT NULL"))
+        .groupBy("person_id")
+        .agg(F.count("*").alias("rated"), F.sum("label").alias("rating_sum"))
+    )
+
+
 def _features(catalog: Catalog, titles: DataFrame, records: DataFrame) -> DataFrame:
-    """Describe titles. A crew is judged by its other titles, so no `label` predicts itself."""
-    others = "(rated - nvl2(label, 1, 0))"
-    surplus = f"rating_sum - coalesce(label, 0) - {others} * {_MIDDLE_RATING}D"
+    """Describe titles. A crew is rated by its other titles, so no `label` predicts itself."""
+    others = F.expr("rated - nvl2(label, 1, 0)")
+    surplus = F.expr("rating_sum - coalesce(label, 0)") - others * _MIDDLE_RATING
     credits = _labelled_credits(catalog, titles)
     crews = (
         lookup(credits, records, "person_id", "left", skew_of=catalog["person_content"])
         .fillna(0, ["rated", "rating_sum"])
         .groupBy("content_id")
         .agg(
-            F.expr(f"avg(({surplus}) / ({others} + {PRIOR_TITLES})) AS crew_rating"),
-            F.expr(f"avg({others} / ({others} + {PRIOR_TITLES})) AS crew_trust"),
+            F.avg(surplus / (others + PRIOR_TITLES)).alias("crew_rating"),
+            F.avg(others / (others + PRIOR_TITLES)).alias("crew_trust"),
         )
     )
     genre_tag = F.expr(f"concat('genre:', pmod(genre_id, {TAG_FEATURES}))")
     genres = catalog["content_genre"].groupBy("content_id")
     genres = genres.agg(F.collect_set(genre_tag).alias("tags"))
-    tags = "concat(array(concat('type:', type)), coalesce(tags, array()))"
     return (
         titles.join(crews, "content_id", "left")
         .join(genres, "content_id", "left")
-        .withColumn("tags", F.expr(tags))
+        .withColumn("tags", F.expr("array_append(coalesce(tags, array()), 'type:' || type)"))
         .withColumns({name: F.expr(feature) for name, feature in _NUMERIC_FEATURES.items()})
     )
+
+
+def _regression() -> Pipeline:
+    """Few enough features for the normal equations, which take a single pass over the titles."""
+    return Pipeline(
+        stages=[
+            HashingTF(inputCol="tags", outputCol="tag_vector", numFeatures=TAG_FEATURES),
+            VectorAssembler(inputCols=["tag_vector", *_NUMERIC_FEATURES], outputCol="features"),
+            LinearRegression(solver="normal", regParam=0.001),
+        ]
+    )
+
+
+def _neutral_example(spark: SparkSession) -> DataFrame:
+    """With nothing to learn from, this single row makes the model a constant."""
+    zeros = (F.lit(0.0).alias(name) for name in _NUMERIC_FEATURES)
+    label, tags = F.lit(_MIDDLE_RATING).alias("label"), F.lit([""]).alias("tags")
+    return spark.range(1).select(label, tags, *zeros)
+
+
+def _evaluation(predictions: DataFrame, baseline: float) -> DataFrame:
+    def error(estimate: Column) -> Column:
+        return F.sqrt(F.avg((estimate - F.col("average_rating")) ** 2))
+
+    return predictions.where("split = 'test'").agg(
+        F.count("*").alias("test_rows"),
+        error(F.col("predicted_rating")).alias("rmse"),
+        error(F.lit(baseline)).alias("baseline_rmse"),
+    )

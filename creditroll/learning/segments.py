@@ -22,7 +22,11 @@ _DISTANCE = (
 def cluster_persons_by_genre(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 8
 ) -> DataFrame:
-    """Put each person into a segment by their shares of genres, and write the mean profiles."""
+    """Put each person into a segment by their shares of genres, and write the mean profiles.
+
+    `distance` says how far a person is from their segment's mean profile, and `genre_links` how
+    much evidence their own profile rests on.
+    """
     catalog = read_catalog(spark, data_dir)
     genre_ids = _genre_ids(catalog)
     profiles, measured = materialise_measured(_profiles(catalog, genre_ids), persons="count(*)")

@@ -108,17 +108,22 @@ def lookup(
     return salting.scatter(facts, "salt").join(copies, [*key, "salt"], how).drop("salt")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    *,
+    skew_of: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
     """An inner join in which a key may be hot on either side.
 
     The matches of such a key form a grid: its left rows are spread over the grid's rows, its right
-    rows over the columns, and each tile is joined on its own.
+    rows over the columns, and each tile is joined on its own. `skew_of` names a scan per side.
     """
     key = _as_key(on)
     if is_small(left) and is_small(right):
         return fan_out(left).join(F.broadcast(right), key)
-    down = Salting.plan(left, key, HOT_PAIRING_ROWS)
-    across = Salting.plan(right, key, HOT_PAIRING_ROWS)
+    down, across = (Salting.plan(side, key, HOT_PAIRING_ROWS) for side in skew_of or (left, right))
     if down:
         left, right = down.scatter(left, "tile_row"), down.replicate(right, "tile_row")
         key.append("tile_row")

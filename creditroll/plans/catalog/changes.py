@@ -50,7 +50,11 @@ def merge_ratings(current: DataFrame, updates: DataFrame) -> DataFrame:
 def upsert_title_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge each title's newest rating and votes into a table that starts from the stored ones."""
+    """Merge each title's newest rating and votes into a table that starts from the stored ones.
+
+    Newest means by time of change, so votes can also fall. An update counts only if it has that
+    time and both figures. `action` is `inserted`, `updated` or `unchanged`.
+    """
     store = TableStore(spark, output_folder(spark, output_dir))
     if RATINGS_TABLE in store:
         current = store.read(RATINGS_TABLE)
@@ -64,7 +68,11 @@ def upsert_title_ratings(
 
 
 def rating_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each title's ratings as validity periods in the order of change, not of arrival."""
+    """Write each title's ratings as validity periods in the order of change, not of arrival.
+
+    Equal ratings in a row form one `version`. Each period ends where the next begins, and the
+    current one has a null `valid_to`. Of updates at the same time, the highest id counts.
+    """
     observations = (
         feed.title_changes(read_updates(spark, data_dir), ["avg_rating"])
         .groupBy("tconst", "changed_at")
@@ -75,7 +83,11 @@ def rating_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def feed_catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every title's stored values with the feed's, naming the columns that differ."""
+    """Compare every title's stored values with the feed's, naming the columns that differ.
+
+    Loads never update a stored title, so this measures how stale the catalogue is. `status` is
+    `same`, `changed`, `feed_only` or `stored_only`.
+    """
     stored = read_catalog(spark, data_dir)["contents"]
     offered = normalise.normalise_contents(spark, data_dir)
 

@@ -7,7 +7,7 @@ their fingerprints, so that no text is shuffled.
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditroll.functions.hashing import fingerprint_sql
@@ -33,7 +33,9 @@ def violations(catalog: Catalog) -> DataFrame:
     rule = F.when(is_undefined & (rule == "unique_id"), "linked_id").otherwise(rule)
     affected = F.when(is_undefined, F.col("claims")).otherwise(F.col("definitions"))
     return (
-        union_all(_claims(name, catalog[name]) for name in TABLES)
+        union_all(catalog[name].select(_claims(name).alias("claims")) for name in TABLES)
+        .select(F.inline("claims"))
+        .where("high IS NOT NULL")
         .groupBy("check_no", "high", "low")
         .agg(F.count_if("defines").alias("definitions"), F.count("*").alias("claims"))
         .where("definitions <> 1")
@@ -52,28 +54,22 @@ def enforce(catalog: Catalog) -> None:
         raise ConstraintError("; ".join(sorted(findings)))
 
 
-def _claims(name: str, rows: DataFrame) -> DataFrame:
+def _claims(name: str) -> Column:
+    """The array of claims that a row of this table makes."""
     table = TABLES[name]
-    nulls = " + ".join(f"nvl2({column}, 0, {2**bit})" for bit, column in enumerate(table.required))
+    null_bits = (f"nvl2({column}, 0L, {2**bit}L)" for bit, column in enumerate(table.required))
     claims = [
         _claim(name, "unique_key", *fingerprint_sql(table.key), defines=True),
-        _claim(name, "not_null", f"nullif({nulls}, 0)", defines=False),
+        _claim(name, "not_null", f"nullif({' + '.join(null_bits)}, 0L)", defines=False),
     ]
     if table.id_column:
         claims.append(_claim(name, "unique_id", table.id_column, defines=True))
     for column, parent in table.links.items():
         claims.append(_claim(parent, "unique_id", column, defines=False))
-    return (
-        rows.selectExpr(*(f"{claim} AS claim_{place}" for place, claim in enumerate(claims)))
-        .unpivot([], None, "place", "claim")
-        .select("claim.*")
-        .where("is_made")
-    )
+    return F.expr(f"array({', '.join(claims)})")
 
 
 def _claim(table_name: str, rule: str, high: str, low: str = "0L", *, defines: bool) -> str:
     """SQL for a claim about the value made of `high` and `low`; a null `high` claims nothing."""
-    return (
-        f"named_struct('check_no', {_CHECKS.index((table_name, rule))}, 'defines', {defines},"
-        f" 'is_made', {high} IS NOT NULL, 'high', coalesce({high}, 0L), 'low', {low})"
-    )
+    check_no = _CHECKS.index((table_name, rule))
+    return f"struct({check_no} AS check_no, {high} AS high, {low} AS low, {defines} AS defines)"

@@ -42,14 +42,19 @@ def wide_feed(catalog: Catalog) -> DataFrame:
     credits = views.of_persons(catalog, views.role_credits(catalog), "nconst", "name").selectExpr(
         "content_id", "nconst", "role AS category", "name AS primary_name"
     )
-    rows = tiled_join(credits, lookup(titles, contents, "content_id"), "content_id")
-    return rows.select(*WIDE_FEED_COLUMNS)
+    titles = lookup(titles, contents, "content_id")
+    scans = catalog["person_content"], catalog["titles"]
+    return tiled_join(credits, titles, "content_id", skew_of=scans).select(*WIDE_FEED_COLUMNS)
 
 
 def export_wide_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the catalogue as a wide CSV feed, and return the rows as a reader gets them back."""
+    """Write the catalogue as a wide CSV feed, and return the rows as a reader gets them back.
+
+    A title gives one row for each of its names with each of its credits, and none if it lacks
+    either. Files have a header and quote by RFC 4180. All missing text comes back as null.
+    """
     path = f"{output_folder(spark, output_dir)}/wide_feed"
     options = {**DIALECT, "header": "true", "nullValue": NULL_TOKEN}
     rows = feed.with_nulls(wide_feed(read_catalog(spark, data_dir)))
@@ -92,7 +97,11 @@ def title_documents(catalog: Catalog) -> DataFrame:
 def export_title_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write one JSON line per title with its genres, alternative names and directors."""
+    """Write one JSON line per title with its genres, alternative names and directors.
+
+    The documents suit a search index or a cache. Lists are sorted, and empty instead of null.
+    `crew_size` counts the credits of stored people in any role.
+    """
     path = f"{output_folder(spark, output_dir)}/title_documents"
     documents = title_documents(read_catalog(spark, data_dir))
     documents.write.json(path, mode="overwrite", ignoreNullFields=False)

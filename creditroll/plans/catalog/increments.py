@@ -1,4 +1,8 @@
-"""Single steps of a load, for when only one table or only the ids are wanted."""
+"""Single steps of a load, for when only one table or only the ids are wanted.
+
+An inserted row's id avoids every id that the tables in the output folder use. Run the inserts on a
+whole published catalogue if its links may name deleted rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +25,11 @@ from creditroll.sources.targets import open_folder
 def insert_absent_contents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Insert the feed's unknown titles into the contents, and flag them in the merged table."""
+    """Insert the feed's unknown titles into the contents, and flag them in the merged table.
+
+    A stored title stays as it is, even where the feed has newer values; `feed_catalog_diff` shows
+    those.
+    """
     store = working_copy(spark, data_dir, output_dir, ["contents"])
     stored = Catalog.of(store)["contents"]
     with store.publish() as draft:
@@ -53,7 +61,10 @@ def insert_absent_titles(
 def extend_dimensions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the feed's new genres and professions, and list both dimensions with their ids."""
+    """Add the feed's new genres and professions, and list both dimensions with their ids.
+
+    Stored names keep their ids, even if nothing uses them. Names that this run added have `is_new`.
+    """
     usable = normalise.usable_feed(spark, data_dir)
     store = working_copy(spark, data_dir, output_dir, ["genres", "professions"])
 
@@ -108,7 +119,11 @@ def assign_person_ids(
 
 
 def lookup_stored_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ids of the titles and people that the updates mention."""
+    """The stored ids of the titles and people that the updates mention.
+
+    `kind` is `content` or `person`. A key that is not stored gives no row. Keys are reduced to
+    distinct ones and joined, never gathered into a list.
+    """
     catalog = read_catalog(spark, data_dir)
     updates = read_updates(spark, data_dir)
 
@@ -126,7 +141,11 @@ def lookup_stored_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_credit_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Translate each update's title, person and role to stored ids, parking those that fail."""
+    """Translate each update's title, person and role to stored ids, parking those that fail.
+
+    The three lookups are independent, and `status` names the first that failed: person, content,
+    then profession. Parked rows keep their natural keys for a later attempt.
+    """
     catalog = read_catalog(spark, data_dir)
     updates = read_updates(spark, data_dir).select("update_id", "tconst", "nconst", "category")
     incoming = feed.with_nulls(updates).withColumnRenamed("category", "profession").distinct()

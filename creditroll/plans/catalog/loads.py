@@ -31,8 +31,16 @@ def rebuild(
 
 
 def rebuild_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the eight tables from the whole feed, and count what is linked to each title."""
-    catalog = Catalog.of(rebuild(read_feed(spark, data_dir), output_dir))
+    """Rebuild the eight tables from the whole feed, and count what is linked to each title.
+
+    Nothing of an earlier catalogue in the folder is kept, not even its ids. The counts are read
+    back from the published tables, which shows that their links resolve.
+    """
+    return links_per_title(Catalog.of(rebuild(read_feed(spark, data_dir), output_dir)))
+
+
+def links_per_title(catalog: Catalog) -> DataFrame:
+    """Each content with its numbers of genres, alternative titles, people and directors."""
     roles = catalog["professions"].selectExpr("profession_id AS person_profession_id", "name")
     credits = lookup(catalog["person_content"], roles, "person_profession_id")
     links = union_all(
@@ -70,14 +78,22 @@ def load_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str | None =
 
 
 def csv_to_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the eight tables from the archived CSV files."""
+    """Rebuild the eight tables from the archived CSV files.
+
+    Columns are bound by header, and rows count in the order of file name and line. Malformed lines
+    and unusable records both end up in `rejects`.
+    """
     return load_csv_folder(spark, restore_csv_files(spark, data_dir), output_dir)
 
 
 def load_feed_into_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Insert the feed's unknown keys into all eight tables, and count rows before and after."""
+    """Insert the feed's unknown keys into all eight tables, and count rows before and after.
+
+    Stored rows and their ids never change, so loading the same feed again inserts nothing. All
+    eight tables are published together or not at all.
+    """
     store = working_copy(spark, data_dir, output_dir)
     before = {name: store.read(name) for name in TABLES}
     with store.publish() as draft:

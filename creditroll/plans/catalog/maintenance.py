@@ -57,7 +57,11 @@ def without_orphans(catalog: Catalog, name: str) -> DataFrame:
 def prune_orphaned_links(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the catalogue without links to deleted rows, and count rows before and after."""
+    """Publish the catalogue without links to deleted rows, and count rows before and after.
+
+    Reports already ignore such links, but the network jobs follow them and a database with foreign
+    keys refuses them.
+    """
     catalog = read_catalog(spark, data_dir)
     store = TableStore(spark, output_folder(spark, output_dir))
     with store.publish() as draft:

@@ -67,7 +67,9 @@ class RowOrder:
 FEED_ORDER = RowOrder()
 
 
-def without_repeats(rows: DataFrame, columns: Sequence[str], order: RowOrder) -> DataFrame:
+def without_repeats(
+    rows: DataFrame, columns: Sequence[str], order: RowOrder = FEED_ORDER
+) -> DataFrame:
     """Each distinct combination of the columns once per delivery, at its last position.
 
     Choosing among rows of text takes a sort. This hash aggregation leaves it few rows to sort.
@@ -88,6 +90,7 @@ def person_rows(rows: DataFrame, order: RowOrder = FEED_ORDER) -> DataFrame:
 
 
 def contents(rows: DataFrame, order: RowOrder = FEED_ORDER) -> DataFrame:
+    """Each title as its last row gives it, gaps included; only missing votes become 0."""
     candidates = rows.select(*order.columns, "tconst", *CONTENT_CELLS)
     return (
         feed.typed(last_per_key(candidates, ["tconst"], order.last_wins))
@@ -97,18 +100,21 @@ def contents(rows: DataFrame, order: RowOrder = FEED_ORDER) -> DataFrame:
 
 
 def persons(rows: DataFrame, order: RowOrder = FEED_ORDER) -> DataFrame:
+    """Each person as their last row gives them, whichever title that row belongs to."""
     candidates = rows.select(*order.columns, "nconst", *PERSON_CELLS)
     winners = last_per_key(candidates, ["nconst"], order.last_wins)
     return feed.typed(winners).withColumnRenamed("primary_name", "name")
 
 
 def titles(rows: DataFrame, order: RowOrder = FEED_ORDER) -> DataFrame:
+    """The first row of each `TITLE_KEY`, so other `attributes` alone make no new title."""
     candidates = rows.select(*order.columns, "tconst", *TITLE_CELLS)
     winners = first_per_key(candidates, TITLE_KEY, order.first_wins)
     return feed.typed(winners).withColumnsRenamed({"title": "name", "types": "type"})
 
 
 def credits(rows: DataFrame, order: RowOrder = FEED_ORDER) -> DataFrame:
+    """The last row of each person and title, so an earlier role in the same title is lost."""
     key = ["tconst", "nconst"]
     candidates = rows.select(*order.columns, *key, *CREDIT_CELLS)
     known_for = F.array_contains(cells.tokens("known_for_titles"), F.col("tconst"))
@@ -149,13 +155,13 @@ def usable_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalise_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per title of the feed, from its last usable row."""
-    rows = without_repeats(usable_feed(spark, data_dir), ["tconst", *CONTENT_CELLS], FEED_ORDER)
+    rows = without_repeats(usable_feed(spark, data_dir), ["tconst", *CONTENT_CELLS])
     return contents(rows).drop("line_no")
 
 
 def normalise_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per person of the feed, from their last usable row."""
-    rows = without_repeats(usable_feed(spark, data_dir), ["nconst", *PERSON_CELLS], FEED_ORDER)
+    rows = without_repeats(usable_feed(spark, data_dir), ["nconst", *PERSON_CELLS])
     return persons(rows).drop("line_no")
 
 

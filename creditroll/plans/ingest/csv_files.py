@@ -40,11 +40,11 @@ def import_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> Dat
 
 
 def check_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge each file's header and count its lines by kind; malformed lines are set aside."""
+    """Check each file's header and count its lines by kind; malformed lines are set aside."""
     lines = csv_feed.number_lines(csv_feed.read_text(spark.read, csv_dir))
     open_folder(spark, output_dir).overwrite(MALFORMED_TABLE, csv_feed.malformed_lines(lines))
     return (
-        lookup(lines, with_known_size(_judge_headers(lines)), "header_line_no")
+        lookup(lines, with_known_size(_headers(lines)), "header_line_no")
         .groupBy("file_name", "header_line_no", "header_status")
         .agg(
             F.expr("count_if(kind = 'record') AS records"),
@@ -59,23 +59,35 @@ def check_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str | None =
 def csv_scan_by_position(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read the archived CSV files into typed rows, binding columns by position."""
+    """Read the archived CSV files into typed rows, binding columns by position.
+
+    Headers are skipped unchecked, so this suits deliveries whose column order is known to be right.
+    Every record is kept, whatever its title key.
+    """
     return scan_by_position(spark, restore_csv_files(spark, data_dir), output_dir)
 
 
 def csv_scan_by_header(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read the archived CSV files, binding columns by each file's own header."""
+    """Read the archived CSV files, binding columns by each file's own header.
+
+    This suits deliveries whose column order varies. Cells stay text, and a column that a header
+    does not name is null for that file.
+    """
     return scan_by_header(spark, restore_csv_files(spark, data_dir), output_dir)
 
 
 def csv_file_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check the header and the line structure of each archived CSV file."""
+    """Check the header and the line structure of each archived CSV file.
+
+    Run it before a load. A header is `expected`, `reordered` (safe to read only by header) or
+    `different`. `repeated_headers` betrays files that were glued together.
+    """
     return check_csv_folder(spark, restore_csv_files(spark, data_dir), output_dir)
 
 
-def _judge_headers(lines: DataFrame) -> DataFrame:
+def _headers(lines: DataFrame) -> DataFrame:
     expected = F.lit(list(FEED_HEADER.values()))
     status = (
         F.when(~is_record("line", len(FEED_HEADER)), "different")

@@ -25,13 +25,21 @@ _SAMPLE_RESOLUTION = 1_000_000
 
 
 def feed_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage the rows that have a title key, with nulls for missing cells and typed numbers."""
+    """Stage the rows that have a title key, with nulls for missing cells and typed numbers.
+
+    The staging table is for ad hoc work: repeats stay in, lists stay unsplit, and a number that
+    cannot be read is null.
+    """
     staged = feed.typed(read_feed(spark, data_dir).where(cells.is_title_key()))
     return open_folder(spark, output_dir).overwrite("staged_feed", staged)
 
 
 def feed_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the feed into accepted and rejected rows, and list the rejects with their reasons."""
+    """Split the feed into accepted and rejected rows, and list the rejects with their reasons.
+
+    It shows what a load would leave out. Rejected rows are written with all their raw cells, so
+    they can be repaired and delivered again.
+    """
     rows = read_feed(spark, data_dir)
     output = open_folder(spark, output_dir)
     rejects, _ = concurrently(
@@ -43,7 +51,11 @@ def feed_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def feed_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight list columns of every feed row as arrays."""
+    """The eight list columns of every feed row as arrays.
+
+    A missing cell gives a null array. Order, repeats and empty pieces are kept. `characters` is
+    read loosely, so a comma inside a name splits it.
+    """
     arrays = (read(column).alias(column) for column, read in LIST_READERS.items())
     return read_feed(spark, data_dir).select("line_no", *arrays)
 

@@ -12,7 +12,7 @@ from creditroll.operators.joins import absent_from
 from creditroll.operators.ordering import ranked
 from creditroll.plans.catalog import normalise
 from creditroll.plans.ingest.csv_files import MALFORMED_TABLE
-from creditroll.runtime.scratch import scratch_scope
+from creditroll.runtime.scratch import scratch_scope, with_known_size
 from creditroll.runtime.session import concurrently
 from creditroll.sources import csv_feed
 from creditroll.sources.archive import restore_csv_files
@@ -73,7 +73,11 @@ def rank_genre_mart(spark: SparkSession, target: str) -> DataFrame:
 
 
 def genre_title_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One vote figure per genre and title: the detail behind the datamart."""
+    """One vote figure per genre and title: the detail behind the datamart.
+
+    The figure comes from the first row that gives the title that genre, and stays null if that row
+    has none. Use it to trace a surprising total back to `first_line_no`.
+    """
     return first_votes(read_feed(spark, data_dir)).withColumnRenamed("first_seen", "first_line_no")
 
 
@@ -105,7 +109,10 @@ def build_mart_from_csv(spark: SparkSession, csv_dir: str, target: str | None =
 
 
 def csv_to_genre_mart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Overwrite the genre datamart from the archived CSV files."""
+    """Overwrite the genre datamart from the archived CSV files.
+
+    Only three of the 27 columns are kept from the scan, so this is much cheaper than a load.
+    """
     return build_mart_from_csv(spark, restore_csv_files(spark, data_dir), target)
 
 
@@ -157,10 +164,11 @@ def reconcile_genre_votes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("mart_titles"), F.sum("num_votes").alias("mart_votes"))
     )
     usable = normalise.usable_feed(spark, data_dir)
+    rows = with_known_size(normalise.without_repeats(usable, ["tconst", "genres", "num_votes"]))
     last_votes = F.max_by(cells.whole_number("num_votes", "bigint"), "line_no").alias("num_votes")
     model = (
-        normalise.content_genres(usable.select("tconst", "genres").distinct())
-        .join(usable.groupBy("tconst").agg(last_votes), "tconst")
+        normalise.content_genres(rows)
+        .join(rows.groupBy("tconst").agg(last_votes), "tconst")
         .groupBy("genre")
         .agg(F.count("*").alias("model_titles"), F.sum("num_votes").alias("model_votes"))
     )

@@ -32,7 +32,11 @@ SMALL_CREW = 6
 
 
 def similar_titles_by_crew(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """For each title, the most similar ones among those that share half of the joint crew."""
+    """For each title, the most similar ones among those that share half of the joint crew.
+
+    Two titles must also share at least two people. This finds sequels and episodes without looking
+    at names. Ties go to the lower id.
+    """
     return similar_crews(read_catalog(spark, data_dir)["person_content"], limit)
 
 

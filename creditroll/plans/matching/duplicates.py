@@ -33,7 +33,11 @@ def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_person_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People who share a birth year and a name up to case and spacing, and which one to keep."""
+    """People who share a birth year and a name up to case and spacing, and which one to keep.
+
+    The member with the most credits is the one to keep. This is a strict rule that is easy to check
+    by hand; `resolve_person_identities` also finds misspellings, and merges.
+    """
     catalog = read_catalog(spark, data_dir)
     likeness = ["name_key", "birth_year"]
     persons = (

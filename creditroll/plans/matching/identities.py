@@ -39,7 +39,11 @@ SKETCH_SIZE = 48
 def resolve_person_identities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Map every person to one record per human, and write the person tables merged accordingly."""
+    """Map every person to one record per human, and write the person tables merged accordingly.
+
+    `identity_id` is the surviving record, which inherits the years and links of its doubles. The
+    merged tables go to `output_dir`; name the catalogue's own folder to put them in force.
+    """
     catalog = read_catalog(spark, data_dir)
     store = TableStore(spark, output_folder(spark, output_dir))
     with store.publish() as draft:

@@ -11,7 +11,11 @@ from creditroll.sources.tables import read_catalog
 
 
 def frequent_collaborators(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
-    """All pairs of people who share at least `min_shared` titles, in any role."""
+    """All pairs of people who share at least `min_shared` titles, in any role.
+
+    `jaccard` is the share of their joint titles that they made together. The result is exact: every
+    title counts, however large its crew.
+    """
     credits = read_catalog(spark, data_dir)["person_content"]
     careers = credits.selectExpr("person_id AS set_id", "content_id AS item")
     return overlapping_sets(careers, Threshold(min_shared)).selectExpr(
@@ -23,7 +27,11 @@ def frequent_collaborators(spark: SparkSession, data_dir: str, min_shared: int =
 
 
 def director_actor_pairs(spark: SparkSession, data_dir: str, min_movies: int = 2) -> DataFrame:
-    """Directors and performers who made several movies together, and how those movies rate."""
+    """Directors and performers who made several movies together, and how those movies rate.
+
+    Two people who also work together with their roles swapped form a second pair. The mean ignores
+    unrated movies.
+    """
     catalog = read_catalog(spark, data_dir)
     movies = catalog["contents"].where(F.col("type") == MOVIE)
     credits = views.role_credits(catalog, [DIRECTOR, *PERFORMERS])

@@ -43,7 +43,11 @@ TOKEN_WIDTHS = {"genres": 128, "primary_professions": 128}
 
 
 def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing cells of each required column by the way in which they are missing."""
+    """Count the missing cells of each required column by the way in which they are missing.
+
+    Null, empty and null-token cells are counted apart, because they point to different faults
+    upstream. `first_line_no` leads to an example.
+    """
     findings = ", ".join(
         f"""struct('{cell}' AS column_name,
                    count_if({cell} IS NULL) AS null_cells,
@@ -57,7 +61,11 @@ def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the cells, or list entries, that are too long for a bounded text column."""
+    """List the cells, or list entries, that are too long for a bounded text column.
+
+    Parquet takes text of any length, so loads keep these cells. Run this before mirroring the
+    catalogue to a SQL database, which would refuse them. Lengths are in code points.
+    """
     widths = CELL_WIDTHS | TOKEN_WIDTHS
     lengths = {cell: f"length({cell})" for cell in CELL_WIDTHS} | {
         cell: f"array_max(transform(split({cell}, ','), token -> length(token)))"
@@ -78,7 +86,11 @@ def audit_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the distinct texts in numeric columns that cannot be read as numbers."""
+    """List the distinct texts in numeric columns that cannot be read as numbers.
+
+    Loads turn such cells into nulls without complaint. This shows how many rows each text affects
+    and where it first occurs.
+    """
     unreadable = ~F.when(
         F.col("column_name") == "avg_rating", F.col("raw_value").rlike(cells.DECIMAL_NUMBER)
     ).otherwise(F.col("raw_value").rlike(cells.WHOLE_NUMBER))
@@ -92,7 +104,11 @@ def audit_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def character_list_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the character cells that the loose and the loader's reading split differently."""
+    """List the character cells that the loose and the loader's reading split differently.
+
+    `feed_arrays` splits at every comma (`stripped`), while loads split only between quoted names
+    (`sliced`). The two differ for names with commas or quotes, and for cells that are no list.
+    """
     return (
         read_feed(spark, data_dir)
         .where(cells.all_present("characters"))

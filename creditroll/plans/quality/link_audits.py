@@ -36,12 +36,20 @@ def audit_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_catalog_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run on a stored catalogue the checks that a rebuild must pass, and sum up what fails."""
+    """Run on a stored catalogue the checks that a rebuild must pass, and sum up what fails.
+
+    There is one row per table and broken rule, and none for a sound catalogue. `audit_orphans`
+    names the ids behind a broken link.
+    """
     return constraints.violations(read_catalog(spark, data_dir))
 
 
 def audit_list_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the directors, writers and known-for titles that are listed but defined nowhere."""
+    """Find the directors, writers and known-for titles that are listed but defined nowhere.
+
+    A key is defined by a feed row or a stored row. `referrers` counts the titles or people that
+    list it, which shows the gaps most worth filling.
+    """
     rows = read_feed(spark, data_dir)
     catalog = read_catalog(spark, data_dir)
 

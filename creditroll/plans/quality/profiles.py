@@ -24,7 +24,11 @@ _MERGE_GROUPS = 256
 
 
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed column: missing and present cells, the longest cell and about how many differ."""
+    """Per feed column: missing and present cells, the longest cell and about how many differ.
+
+    One scan gives a first look at a delivery before it is loaded. Only `approx_distinct` is an
+    estimate.
+    """
     partials = (
         feed.with_nulls(read_feed(spark, data_dir))
         .groupBy(_merge_group())
@@ -77,7 +81,11 @@ def estimate_from_sketches(sketches: DataFrame) -> DataFrame:
 def approx_people_per_genre(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save genre sketches of the feed and the updates, and estimate people and titles of both."""
+    """Save genre sketches of the feed and the updates, and estimate people and titles of both.
+
+    Distinct counts cannot be added up, but their sketches can be merged. A later delivery therefore
+    needs only its own sketch, not another scan of the feed.
+    """
     output = open_folder(spark, output_dir)
     rows, updates = read_feed(spark, data_dir), read_updates(spark, data_dir)
     saved = concurrently(
@@ -89,7 +97,11 @@ def approx_people_per_genre(
 
 
 def approx_vote_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of votes, rating and runtime per title type, for choosing thresholds."""
+    """Percentiles of votes, rating and runtime per title type, for choosing thresholds.
+
+    Each estimate is a value that occurs, and its rank is off by at most 0.05% of the titles. Nulls
+    are left out.
+    """
     measures = ["num_votes", "average_rating", "runtime_minutes"]
     fractions = [percentile / 100 for percentile in PERCENTILES]
     one_per_percentile = F.arrays_zip("percentile", "approx_value")

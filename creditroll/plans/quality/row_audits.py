@@ -64,7 +64,11 @@ def audit_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_conflicting_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the titles and people whose rows disagree, so that row order decides what is loaded."""
+    """Find the titles and people whose rows disagree, so that row order decides what is loaded.
+
+    There is one row per key and column with several values. Missing cells contradict nothing, and
+    `90` equals `90.0`.
+    """
     rows = read_feed(spark, data_dir).where(cells.is_title_key())
     people = rows.where(cells.all_present("nconst"))
     spellings = union_all(
@@ -97,7 +101,11 @@ def audit_conflicting_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_lost_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the roles that are lost because the catalogue keeps one per person and title."""
+    """Show the roles that are lost because the catalogue keeps one per person and title.
+
+    The role of the last feed row is kept. A director who also acted can thereby drop out of the
+    ranking of directors.
+    """
     return (
         normalise.usable_feed(spark, data_dir)
         .groupBy("tconst", "nconst", "category")
@@ -114,7 +122,11 @@ def audit_lost_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_incomplete_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect lost rows: a whole title has a row for each of its names with each of its credits."""
+    """Detect lost rows: a whole title has a row for each of its names with each of its credits.
+
+    Names and credits are told by their ordinals, so a title with 3 names and 4 credits should have
+    12 different pairs. Only titles that lack some are listed.
+    """
     pairs = (
         read_feed(spark, data_dir)
         .where(cells.is_title_key())

@@ -34,7 +34,11 @@ def profession_role_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recurring_characters(spark: SparkSession, data_dir: str, min_titles: int = 2) -> DataFrame:
-    """People who play a character of the same name in several titles."""
+    """People who play a character of the same name in several titles.
+
+    This finds series and franchises. Each row has the number of titles, their votes together and
+    the most voted of them.
+    """
     catalog = read_catalog(spark, data_dir)
     credits = catalog["person_content"].select("person_id", "content_id", "characters").dropna()
     contents = catalog["contents"].select("content_id", "tconst", "num_votes")

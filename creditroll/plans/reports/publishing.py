@@ -64,7 +64,11 @@ def collapse_names(entries: DataFrame) -> DataFrame:
 def ranking_name_maps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the three limited rankings as JSON objects from name to value, in rank order."""
+    """Publish the three limited rankings as JSON objects from name to value, in rank order.
+
+    An object cannot hold a name twice. Namesakes therefore share one entry, at the place of the
+    first and with the value of the last, and an object can be shorter than its ranking.
+    """
     sources = dict.fromkeys(["worst_actors", "top_directors", "top250"], data_dir)
     maps = materialise(collapse_names(report_entries(spark, **sources)))
     _write_json_objects(maps, list(sources), open_folder(spark, output_dir))
@@ -72,7 +76,10 @@ def ranking_name_maps(
 
 
 def genre_name_maps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the two genre rankings as JSON objects from genre to value, in rank order."""
+    """Publish the two genre rankings as JSON objects from genre to value, in rank order.
+
+    The genre datamart is first refreshed from the feed, into the same output folder.
+    """
     output = open_folder(spark, output_dir)
     write_mart(read_feed(spark, data_dir), output)
     sources = {"genre_titles": data_dir, "genre_votes": output.path}

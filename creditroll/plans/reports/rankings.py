@@ -31,13 +31,21 @@ def movies_top250(
     min_votes: int = POPULAR_VOTES,
     title_type: str = MOVIE,
 ) -> DataFrame:
-    """The best rated movies among those with many votes."""
+    """The best rated movies among those with many votes.
+
+    A movie needs strictly more than `min_votes`. One that has the votes but no rating leads the
+    list.
+    """
     movies = popular_movies(read_catalog(spark, data_dir)["contents"], min_votes, title_type)
     return best_rated(movies.select("tconst", "primary_title", "average_rating"), limit)
 
 
 def top_worst_actors(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The actors and actresses whose titles have the lowest mean rating."""
+    """The actors and actresses whose titles have the lowest mean rating.
+
+    Titles of every type count and one credit is enough. Unrated titles are left out of a mean, and
+    someone with only such titles comes last. Namesakes stay apart.
+    """
     catalog = read_catalog(spark, data_dir)
     ratings = catalog["contents"].select("content_id", "average_rating")
     means = (
@@ -57,7 +65,11 @@ def top_directors_by_movies(
     role: str = DIRECTOR,
     title_type: str = MOVIE,
 ) -> DataFrame:
-    """The people who directed the most movies, or held another `role` in the most."""
+    """The people who directed the most movies, or held another `role` in the most.
+
+    The catalogue holds one role per person and title, so a movie counts only where this role is the
+    one that was kept; `audit_lost_roles` shows the others.
+    """
     catalog = read_catalog(spark, data_dir)
     movies = catalog["contents"].where(F.col("type") == title_type).select("content_id")
     counts = (
@@ -71,7 +83,10 @@ def top_directors_by_movies(
 
 
 def most_popular_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All genres, ranked by their number of titles."""
+    """All genres, ranked by their number of titles.
+
+    Titles of every type count, once in each of their genres. A genre without titles gives no row.
+    """
     catalog = read_catalog(spark, data_dir)
     counts = (
         views.genre_links(catalog)
@@ -85,7 +100,11 @@ def most_popular_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_top250(
     spark: SparkSession, data_dir: str, limit: int = 250, prior_votes: int = POPULAR_VOTES
 ) -> DataFrame:
-    """The best movies once every rating is pulled towards the mean by `prior_votes` extra votes."""
+    """The best movies once every rating is pulled towards the mean by `prior_votes` extra votes.
+
+    This replaces the hard vote threshold of `movies_top250`: a few enthusiastic votes count for
+    little, but no rated movie with votes is shut out.
+    """
     movies = (
         read_catalog(spark, data_dir)["contents"]
         .where(f"type = '{MOVIE}' AND average_rating IS NOT NULL AND num_votes > 0")
@@ -101,7 +120,10 @@ def weighted_top250(
 def top_movies_per_genre(
     spark: SparkSession, data_dir: str, limit: int = 10, min_votes: int = POPULAR_VOTES
 ) -> DataFrame:
-    """The best rated movies of each genre among those with many votes."""
+    """The best rated movies of each genre among those with many votes.
+
+    A movie competes in each of its genres. Unlike in `movies_top250`, unrated movies are left out.
+    """
     catalog = read_catalog(spark, data_dir)
     movies = popular_movies(catalog["contents"], min_votes).where("average_rating IS NOT NULL")
     entries = views.genre_links(catalog).join(movies, "content_id")
@@ -113,7 +135,10 @@ def top_movies_per_genre(
 def worst_actors_per_genre(
     spark: SparkSession, data_dir: str, limit: int = 10, min_titles: int = 3
 ) -> DataFrame:
-    """The lowest rated performers of each genre among those with several rated titles in it."""
+    """The lowest rated performers of each genre among those with several rated titles in it.
+
+    Asking for `min_titles` keeps a single flop from deciding a place.
+    """
     catalog = read_catalog(spark, data_dir)
     ratings = catalog["contents"].select("content_id", "average_rating").dropna()
     rated_genres = views.genre_links(catalog).join(ratings, "content_id")

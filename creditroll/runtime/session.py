@@ -8,16 +8,19 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only make runs cheaper.
-SETTINGS = {
+# No result depends on any setting here. These can only be chosen as Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Split an oversized join partition even where that takes another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loads and iterations repeat more stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the call site of every column doubles the time that building a plan takes.
+    # Recording the call site of every column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These give way to anything that `spark-submit` sets.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split an oversized join partition even where that takes another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams remember a row per title or update, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,8 +31,11 @@ SETTINGS = {
 
 def open_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session; master, memory and partition counts are left to `spark-submit`."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("creditroll").config(map=settings).getOrCreate()
+    settings = {**STARTUP_SETTINGS, **(overrides or {})}
+    spark = SparkSession.builder.appName("creditroll").config(map=settings).getOrCreate()
+    for key in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, DEFAULT_SETTINGS[key])
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,6 +1,6 @@
 """A folder of Parquet tables that are published together or not at all.
 
-Every write goes to a new subfolder of its table. A numbered manifest then lists the subfolders
+Every write goes to a new subfolder of its table, a *part*. A numbered manifest then lists the parts
 that make up each table, and readers only follow the newest manifest. A load therefore writes
 just the rows that it adds, a crash leaves the previous state in force, and a job can record its
 progress in the same step as its rows. There must be one writer at a time.
@@ -10,7 +10,7 @@ import json
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,14 +18,22 @@ from creditroll.runtime import files
 
 log = logging.getLogger(__name__)
 
+
+class Listing(TypedDict):
+    """What a manifest says of one table."""
+
+    columns: dict[str, str]
+    parts: list[str]
+
+
+_NO_TABLE = Listing(columns={}, parts=[])
 _MANIFESTS = "_manifests"
-_NO_TABLE = {"columns": {}, "parts": []}
 
 
 class TableSet:
     """The tables that one manifest lists."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: dict[str, dict[str, Any]]):
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, Listing]):
         self.spark = spark
         self.root = root
         self.tables = tables
@@ -37,7 +45,9 @@ class TableSet:
         """Scan a table. Given a `schema`, a table that was never written reads as empty."""
         if name not in self and schema is None:
             raise LookupError(f"No table {name} is published in {self.root}")
-        table = self.tables.get(name, _NO_TABLE)
+        return self._scan(name, self.tables.get(name, _NO_TABLE), schema)
+
+    def _scan(self, name: str, table: Listing, schema: str | None = None) -> DataFrame:
         written = ", ".join(f"`{column}` {kind}" for column, kind in table["columns"].items())
         paths = (f"{self.root}/{name}/{part}" for part in table["parts"])
         return self.spark.read.schema(schema or written).parquet(*paths)
@@ -46,7 +56,7 @@ class TableSet:
 class Draft(TableSet):
     """The next state of a store, visible only to its writer."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: dict[str, dict[str, Any]]):
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, Listing]):
         super().__init__(spark, root, dict(tables))
         self._written: list[files.FreshPath] = []
 
@@ -58,18 +68,23 @@ class Draft(TableSet):
         """Make the rows the whole table; they may be computed from the table itself."""
         return self._write(name, rows, _NO_TABLE)
 
+    def merge_parts(self, name: str, keep: int) -> None:
+        """Rewrite all but the oldest `keep` parts of a table as one."""
+        table = self.tables[name]
+        newer = self._scan(name, table | {"parts": table["parts"][keep:]})
+        self._write(name, newer.hint("rebalance"), table | {"parts": table["parts"][:keep]})
+
     def discard(self) -> None:
         for part in self._written:
             part.remove()
 
-    def _write(self, name: str, rows: DataFrame, earlier: dict[str, Any]) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, earlier: Listing) -> DataFrame:
         part = files.FreshPath(self.spark, f"{self.root}/{name}", "part")
         self._written.append(part)
         rows.write.parquet(part.path)
-        self.tables[name] = {
-            "columns": earlier["columns"] | dict(rows.dtypes),
-            "parts": [*earlier["parts"], part.name],
-        }
+        self.tables[name] = Listing(
+            columns=earlier["columns"] | dict(rows.dtypes), parts=[*earlier["parts"], part.name]
+        )
         return self.spark.read.schema(rows.schema).parquet(part.path)
 
 
@@ -105,12 +120,15 @@ class TableStore(TableSet):
         log.info("Published version %d of %s with progress %s", version, self.root, progress)
 
     def compact(self, max_parts: int = 1) -> None:
-        """Rewrite each table that many small loads have left in more than `max_parts` parts."""
+        """Halve the parts of each table that many small loads have left in more than `max_parts`.
+
+        The oldest parts, which hold the bulk of a table, are not rewritten unless `max_parts` is 1.
+        """
         scattered = [name for name, table in self.tables.items() if len(table["parts"]) > max_parts]
         if scattered:
             with self.publish() as draft:
                 for name in scattered:
-                    draft.replace(name, self.read(name).hint("rebalance"))
+                    draft.merge_parts(name, keep=max_parts // 2)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no published table uses any more, for a retention policy to expire."""

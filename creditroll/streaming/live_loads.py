@@ -41,7 +41,11 @@ def start_catalog_load(
 def stream_catalog_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lots: int = LOTS
 ) -> DataFrame:
-    """Stream the updates into a copy of the catalogue, and list the credits that they added."""
+    """Stream the updates into a copy of the catalogue, and list the credits that they added.
+
+    The outcome is that of loading the deliveries one by one: within a delivery the highest
+    `update_id` wins, and nothing that is already stored changes.
+    """
     root = working_copy(spark, data_dir, output_dir).root
     store = replay_updates(spark, data_dir, root, start_catalog_load, lots)
 
@@ -65,12 +69,12 @@ def start_csv_ingest(
     def apply(draft: Draft, text: DataFrame) -> None:
         fault = F.when(F.col("kind") == "malformed", "malformed_line")
         fault = fault.otherwise(feed.title_key_fault())
-        judged = (
+        checked = (
             csv_feed.with_cells(text)
             .withColumn("reason", fault)
             .withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
         )
-        lines = csv_feed.number_lines(judged).where("kind IN ('record', 'malformed')")
+        lines = csv_feed.number_lines(checked).where("kind IN ('record', 'malformed')")
         staged = lines.where("reason IS NULL").select("file_name", *FEED_COLUMNS)
         faulty = lines.where("reason IS NOT NULL").select("file_name", "reason", "line")
         concurrently(
@@ -86,7 +90,11 @@ def start_csv_ingest(
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lots: int = LOTS
 ) -> DataFrame:
-    """Stream the archived CSV files into staging, and count what became of each file's lines."""
+    """Stream the archived CSV files into staging, and count what became of each file's lines.
+
+    Records with a title key are staged. Other records and malformed lines are quarantined with a
+    reason, and blank lines vanish.
+    """
     root = output_folder(spark, output_dir)
     store = replay_csv_files(spark, data_dir, root, start_csv_ingest, lots)
     staged = store.read(STAGED_TABLE, "file_name string, tconst string")

@@ -58,7 +58,11 @@ def start_genre_votes(
 def stream_genre_votes_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lots: int = LOTS
 ) -> DataFrame:
-    """Stream the updates into a datamart of each genre's titles and their current votes."""
+    """Stream the updates into a datamart of each genre's titles and their current votes.
+
+    Unlike the batch datamart, it follows each title's newest update, so a title takes its votes
+    along when its genres change.
+    """
     root = output_folder(spark, output_dir)
     return replay_updates(spark, data_dir, root, start_genre_votes, lots).read(GENRE_TABLE)
 
@@ -91,7 +95,11 @@ def start_top250(
 def stream_movies_top250(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lots: int = LOTS
 ) -> DataFrame:
-    """Stream the updates over the stored contents, and return the top 250 as last published."""
+    """Stream the updates over the stored contents, and return the top 250 as last published.
+
+    A title's newest complete update replaces its type, name, rating and votes. When a movie falls
+    out, the next one moves up.
+    """
     root = output_folder(spark, output_dir)
     start = partial(start_top250, contents=read_catalog(spark, data_dir)["contents"])
     return replay_updates(spark, data_dir, root, start, lots).read(TOP250_TABLE)

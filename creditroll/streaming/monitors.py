@@ -61,7 +61,11 @@ def start_hourly_stats(
 def stream_hourly_load_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lots: int = LOTS
 ) -> DataFrame:
-    """Stream the updates into a table of volume, bad keys and lateness per hour of change."""
+    """Stream the updates into a table of volume, bad keys and lateness per hour of change.
+
+    An update is late if it arrived more than an hour after its change. It still counts, in the hour
+    of that change. Updates without a time of change are left out.
+    """
     root = output_folder(spark, output_dir)
     return replay_updates(spark, data_dir, root, start_hourly_stats, lots).read(HOURLY_TABLE)
 
@@ -100,7 +104,11 @@ def start_vote_alerts(
 def stream_vote_threshold_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lots: int = LOTS
 ) -> DataFrame:
-    """Stream the updates and list the movies that passed 50,000 votes for the first time."""
+    """Stream the updates and list the movies that passed 50,000 votes for the first time.
+
+    Movies that are already stored above the threshold raise nothing, and neither does one that
+    falls back and passes again.
+    """
     root = output_folder(spark, output_dir)
     start = partial(start_vote_alerts, contents=read_catalog(spark, data_dir)["contents"])
     return replay_updates(spark, data_dir, root, start, lots).read(ALERTS_TABLE)

@@ -1,4 +1,4 @@
-"""Models, judged on held-out titles and on planted cases. All names are made up for the tests."""
+"""Models, measured on held-out titles and on planted cases. All names are made up for the tests."""
 
 from collections import Counter, defaultdict
 from itertools import product
@@ -8,10 +8,8 @@ import pytest
 
 from creditroll.learning.casting import evaluate_cast_recommendations, recommend_cast
 from creditroll.learning.genre_model import GenreModel, predict_title_genre, title_clues
-from creditroll.learning.identities import resolve_person_identities
 from creditroll.learning.rating_model import RatingModel, predict_title_rating
 from creditroll.learning.segments import cluster_persons_by_genre
-from creditroll.sources.store import TableStore
 from creditroll.sources.tables import read_catalog
 from tests import samples
 from tests.support import credit_rows, data_folder, rows_of, supplied, table_rows
@@ -160,32 +158,3 @@ def test_directors_get_their_regular_first_and_nobody_from_another_circle(large_
     picks = rows_of(recommend_cast(large_scale, data_dir), *columns)
     assert picks[:2] == [(1, "nm100", "nm109"), (1, "nm200", "nm209")]
     assert len(picks) > 2 and all(director[:4] == pick[:4] for _, director, pick in picks)
-
-
-def test_double_entries_merge_and_namesakes_stay_apart(any_scale, tmp_path):
-    people = {
-        1: ("Mira Solvang", 1950, None),
-        2: (" MÍRA  solvang", 1950, 2001),
-        3: ("Mira Slovang", 1950, None),
-        4: ("Mira Solvang", 1987, None),
-        5: ("Tobbe Quarn", None, None),
-        6: ("Tobbe Quarn", 1960, None),
-        7: ("Tobbe Quarn", None, None),
-        8: ("Someone Else", 1950, None),
-        9: (" ", 1950, None),
-    }
-    edges = [(2, 1), (2, 2), (1, 1), (3, 3), (4, 1), (5, 4), (6, 5), (8, 4), (8, 5), (7, 6)]
-    data_dir = data_folder(
-        tmp_path,
-        stored_persons=[(n, f"nm{n}", *person) for n, person in people.items()],
-        stored_person_content=credit_rows(edges),
-        stored_person_profession=[(n, 1) for n in people],
-    )
-    identities = resolve_person_identities(any_scale, data_dir, tmp_path / "out")
-    survivors = dict(rows_of(identities, "person_id", "identity_id"))
-    assert survivors == {1: 2, 2: 2, 3: 2, 4: 4, 5: 5, 6: 5, 7: 7, 8: 8, 9: 9}
-
-    store = TableStore(any_scale, tmp_path / "out")
-    assert (5, "nm5", "Tobbe Quarn", 1960, None) in rows_of(store.read("persons"))
-    relinked = sorted({(survivors[person], content) for person, content in edges})
-    assert rows_of(store.read("person_content"), "person_id", "content_id") == relinked

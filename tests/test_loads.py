@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from creditroll import sql_specs
 from creditroll.plans.catalog import chunked, constraints, increments, loads, merge
 from creditroll.plans.catalog.maintenance import prune_orphaned_links
+from creditroll.plans.ingest.staging import feed_prefix
 from creditroll.plans.quality.link_audits import audit_catalog_constraints
 from creditroll.schema import TABLES
 from creditroll.sources.store import Draft, TableStore
@@ -159,6 +160,11 @@ def test_a_chunked_load_resumes_and_lets_earlier_chunks_win(spark, tmp_path, mon
     assert TableStore(spark, output_dir).read("rejects").count() == 1
 
 
+@pytest.mark.parametrize("job", [chunked.chunked_catalog_load, feed_prefix])
+def test_a_feed_of_several_chunks_is_cut_at_100_000_rows(spark, job):
+    assert_matches_sql(job(spark, supplied("sf0.1")), job.__name__, supplied("sf0.1"))
+
+
 def test_absent_contents_get_ids_above_the_stored_ones_once(spark, awkward, tmp_path):
     merged = increments.insert_absent_contents(spark, awkward, tmp_path)
     assert_matches_sql(merged.drop("content_id"), "merged_contents", awkward)

@@ -1,4 +1,4 @@
-"""Similar names and crews, where many rows look alike."""
+"""Similar names, crews and people. All names are made up for the tests."""
 
 from collections import Counter
 from itertools import combinations
@@ -8,7 +8,9 @@ import pytest
 
 from creditroll.plans.matching.crews import similar_titles_by_crew
 from creditroll.plans.matching.duplicates import near_duplicate_titles
+from creditroll.plans.matching.identities import resolve_person_identities
 from creditroll.plans.matching.partners import frequent_collaborators
+from creditroll.sources.store import TableStore
 from tests.support import assert_matches_sql, credit_rows, data_folder, rows_of
 
 
@@ -60,3 +62,32 @@ def test_two_vast_crews_count_without_being_paired_up(spark, tmp_path):
     edges = [(person, series) for person in range(50_000) for series in (1, 2)] + [(7, 3), (8, 3)]
     data_dir = data_folder(tmp_path, stored_person_content=credit_rows(edges))
     assert rows_of(frequent_collaborators(spark, data_dir)) == [(7, 8, 3, 1.0)]
+
+
+def test_double_entries_merge_and_namesakes_stay_apart(any_scale, tmp_path):
+    people = {
+        1: ("Mira Solvang", 1950, None),
+        2: (" MÍRA  solvang", 1950, 2001),
+        3: ("Mira Slovang", 1950, None),
+        4: ("Mira Solvang", 1987, None),
+        5: ("Tobbe Quarn", None, None),
+        6: ("Tobbe Quarn", 1960, None),
+        7: ("Tobbe Quarn", None, None),
+        8: ("Someone Else", 1950, None),
+        9: (" ", 1950, None),
+    }
+    edges = [(2, 1), (2, 2), (1, 1), (3, 3), (4, 1), (5, 4), (6, 5), (8, 4), (8, 5), (7, 6)]
+    data_dir = data_folder(
+        tmp_path,
+        stored_persons=[(n, f"nm{n}", *person) for n, person in people.items()],
+        stored_person_content=credit_rows(edges),
+        stored_person_profession=[(n, 1) for n in people],
+    )
+    identities = resolve_person_identities(any_scale, data_dir, tmp_path / "out")
+    survivors = dict(rows_of(identities, "person_id", "identity_id"))
+    assert survivors == {1: 2, 2: 2, 3: 2, 4: 4, 5: 5, 6: 5, 7: 7, 8: 8, 9: 9}
+
+    store = TableStore(any_scale, tmp_path / "out")
+    assert (5, "nm5", "Tobbe Quarn", 1960, None) in rows_of(store.read("persons"))
+    relinked = sorted({(survivors[person], content) for person, content in edges})
+    assert rows_of(store.read("person_content"), "person_id", "content_id") == relinked

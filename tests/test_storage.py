@@ -61,6 +61,18 @@ def test_compaction_keeps_all_rows_and_columns(spark, tmp_path):
     assert rows_of(TableStore(spark, tmp_path).read("a")) == [(1, 7), (2, None)]
 
 
+def test_compaction_during_a_stream_leaves_the_bulk_of_a_table_alone(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    with store.publish() as draft:
+        bulk = draft.append("a", spark.range(100))
+        draft.append("a", spark.range(100, 101))
+        draft.append("a", spark.range(101, 102))
+    store.compact(max_parts=2)
+    assert len(store.tables["a"]["parts"]) == 2
+    assert set(bulk.inputFiles()) < set(store.read("a").inputFiles())
+    assert rows_of(store.read("a")) == rows_of(spark.range(102))
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch.scratch_scope():
         (rows,) = concurrently(spark, lambda: scratch.materialise(spark.range(3)))
