@@ -138,9 +138,10 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[
         return list(zip(result.columns, kinds)), _in_order(result.fetchall())
 
 
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
-    actual, expected = _in_order(actual), _in_order(expected)
-    for found, wanted in zip(actual, expected):
+def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
+    if actual == expected:
+        return
+    for found, wanted in zip(_in_order(actual), _in_order(expected)):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), (found, wanted)
     assert len(actual) == len(expected), (len(actual), len(expected))
 
