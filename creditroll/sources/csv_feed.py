@@ -102,18 +102,13 @@ def bind_by_position(text: DataFrame, columns: Sequence[str] = FEED_COLUMNS) ->
 def bind_by_header(text: DataFrame) -> CsvFeed:
     """Take each column from the field under its name; a name that the header lacks gives null."""
     lines = number_lines(text)
-    places = F.transform(
-        F.lit(list(FEED_HEADER.values())),
-        lambda name: F.array_position("fields", name).cast("int"),
-    )
-    layouts = with_fields(lines.where("kind = 'header'")).select(
-        "header_line_no", places.alias("places")
+    places = (
+        f"nullif(int(array_position(fields, '{name}')), 0) AS {column}_place"
+        for column, name in FEED_HEADER.items()
     )
+    layouts = with_fields(lines.where("kind = 'header'")).selectExpr("header_line_no", *places)
     records = lookup(lines.where("kind = 'record'"), with_known_size(layouts), "header_line_no")
-    cells = (
-        f"if(places[{index}] > 0, element_at(fields, places[{index}]), NULL) AS {column}"
-        for index, column in enumerate(FEED_COLUMNS)
-    )
+    cells = (f"try_element_at(fields, {column}_place) AS {column}" for column in FEED_COLUMNS)
     records = with_fields(records).selectExpr("file_name", "line_no", *cells)
     return CsvFeed(records, malformed_lines(lines))
 
