@@ -43,7 +43,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. A failure is raised only once every action has ended.
     """
-    inherit = inheritable_thread_target(spark)
+    # Each wrapper holds its own copy of the local properties, where Spark keeps execution ids.
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]
