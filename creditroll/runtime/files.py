@@ -36,16 +36,19 @@ def read_text(spark: SparkSession, path: str) -> str:
 class FreshPath:
     """A new, uniquely named path. Only paths made this way are ever moved or removed."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.name = f"{prefix}-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str, suffix: str = ""):
+        self.name = f"{prefix}-{uuid4().hex}{suffix}"
         self.path = f"{parent}/{self.name}"
         self._spark = spark
 
     def write_text(self, content: str) -> None:
+        self.write_bytes(content.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         system, location = _locate(self._spark, self.path)
         stream = system.create(location, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
 
