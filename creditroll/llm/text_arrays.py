@@ -1,6 +1,7 @@
 """Cutting Arrow arrays of texts into pieces, so that Python sees each distinct piece only once."""
 
 import sys
+import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, cached_property
@@ -76,6 +77,11 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
+def is_letter(character: str) -> bool:
+    """Whether a character is a letter, or a mark that belongs to one."""
+    return unicodedata.category(character)[0] in "LM"
+
+
 @cache
 def character_table(test: Callable[[str], bool]) -> np.ndarray:
     """Whether each code point passes a test such as `str.isalpha`."""
