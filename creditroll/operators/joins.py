@@ -5,7 +5,6 @@ later step relies on the join's partitioning. These joins do not depend on that:
 broadcast after a size check, and otherwise hot keys are found and salted.
 """
 
-import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditroll.runtime.scratch import materialise_measured
 from creditroll.runtime.sizing import (
     HOT_KEY_ROWS,
     HOT_PAIRING_ROWS,
@@ -22,8 +22,6 @@ from creditroll.runtime.sizing import (
     shuffle_partitions,
 )
 
-# Any key beyond this many holds under 0.2% of the rows, and is joined without salt.
-MAX_HOT_KEYS = 500
 # A key that is just hot is expected this often in the sample that finds hot keys.
 _SAMPLED_HITS = 50
 # Sums of floats and collected lists can differ between two attempts of the same task.
@@ -37,37 +35,41 @@ def max_ways(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class Salting:
-    """Splits the hot keys of a join. `ways` gives a row's number of parts, 1 for most keys."""
+    """Splits the hot keys of a join. `hot_keys` gives the `salt_ways` of each one's `salt_key`."""
 
-    ways: Column
+    key_hash: Column
+    hot_keys: DataFrame
 
     @classmethod
     def plan(cls, rows: DataFrame, key: Sequence[str], limit: RowLimit) -> "Salting | None":
         """Size the parts from a sample of the keys; None if no key is hot.
 
-        A key misjudged here costs time but never changes a result.
+        The table of hot keys is broadcast, so it has a bound: `max_ways` rows. As that grows with
+        the number of tasks, a key beyond it holds under a sixteenth of one task's share. A key
+        misjudged here costs time but never changes a result.
         """
-        hot_rows = limit.for_session_of(rows)
+        hot_rows, most = limit.for_session_of(rows), max_ways(rows)
         fraction = min(1.0, _SAMPLED_HITS / hot_rows)
         # Equal numbers of different width hash differently, so both sides hash in these types.
         kinds = dict(rows.dtypes)
         key_hash = F.xxhash64(*(F.col(part).try_cast(kinds[part]) for part in key))
-        hot_keys = (
+        hot_keys, measured = materialise_measured(
             rows.select(*key)
             .sample(fraction, seed=0)
-            .groupBy(key_hash.alias("hash"))
+            .groupBy(key_hash.alias("salt_key"))
             .agg((F.count("*") / (fraction * hot_rows)).alias("load"))
             .where("load > 1")
             .orderBy(F.desc("load"))
-            .take(MAX_HOT_KEYS)
+            .limit(most)
+            .selectExpr("salt_key", f"int(least(ceil(load), {most})) AS salt_ways"),
+            found="count(*)",
         )
-        if not hot_keys:
-            return None
-        most = max_ways(rows)
-        hashes = [hot.hash for hot in hot_keys]
-        parts = [min(math.ceil(hot.load), most) for hot in hot_keys]
-        parts_by_hash = F.map_from_arrays(F.lit(hashes).cast("array<bigint>"), F.lit(parts))
-        return cls(F.when(key_hash.isin(hashes), parts_by_hash[key_hash]).otherwise(1))
+        return cls(key_hash, hot_keys) if measured["found"] else None
+
+    def with_ways(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of parts of each row's key, which is 1 unless the key is hot."""
+        joined = rows.join(F.broadcast(self.hot_keys), self.key_hash == F.col("salt_key"), "left")
+        return joined.select(*rows.columns, F.coalesce("salt_ways", F.lit(1)).alias(name))
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Add the column `salt`, which spreads the rows of each hot key and is 0 for other keys.
@@ -77,11 +79,12 @@ class Salting:
         """
         exact = [column for column, kind in rows.dtypes if not _UNSTABLE_TYPE.search(kind)]
         row_hash = F.xxhash64(F.spark_partition_id(), *exact)
-        return rows.withColumn(salt, F.pmod(row_hash, self.ways).cast("int"))
+        return self.with_ways(rows, salt).withColumn(salt, F.pmod(row_hash, salt).cast("int"))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Repeat each row of a hot key once for every salt that `scatter` can give."""
-        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self.ways - 1)))
+        salts = F.explode(F.sequence(F.lit(0), F.col(salt) - 1))
+        return self.with_ways(rows, salt).withColumn(salt, salts)
 
 
 def lookup(
@@ -157,19 +160,22 @@ class RepeatedLookup:
     def __init__(self, facts: DataFrame, on: str):
         self._facts = facts
         self._on = on
-        self._salting = Salting(ways=F.lit(1))
+        self._salting: Salting | None = None
         self._placed: DataFrame | None = None
 
     def join(self, dimension: DataFrame) -> DataFrame:
         if is_small(dimension):
             return self._facts.join(F.broadcast(dimension), self._on)
-        key = [self._on, "salt"]
         if self._placed is None:
-            self._salting = Salting.plan(self._facts, [self._on], HOT_KEY_ROWS) or self._salting
-            salted = self._salting.scatter(self._facts, "salt")
-            self._placed = fan_out(salted, *key).sortWithinPartitions(*key).persist()
-        copies = self._salting.replicate(dimension, "salt")
-        return self._placed.join(copies.hint("merge"), key).drop("salt")
+            self._salting = Salting.plan(self._facts, [self._on], HOT_KEY_ROWS)
+            facts = self._salting.scatter(self._facts, "salt") if self._salting else self._facts
+            self._placed = fan_out(facts, *self._key).sortWithinPartitions(*self._key).persist()
+        copies = self._salting.replicate(dimension, "salt") if self._salting else dimension
+        return self._placed.join(copies.hint("merge"), self._key).drop("salt")
+
+    @property
+    def _key(self) -> list[str]:
+        return [self._on, "salt"] if self._salting else [self._on]
 
     def close(self) -> None:
         if self._placed is not None:
