@@ -7,9 +7,9 @@ enclosing `scratch_scope`, or else when the Spark application ends.
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -89,6 +89,13 @@ def materialise_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame
         return _write(rows, folder, measures)
 
 
+def outlasting_its_steps(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what `build` returns, and remove the intermediate tables that it took."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialise, build())
+
+
 def with_known_size(rows: DataFrame) -> DataFrame:
     """Materialise what was reduced from a large input, so that size checks see what is left."""
     return rows if is_small(rows) else materialise(rows)
