@@ -13,6 +13,7 @@ from creditroll.operators import chunks, joins, keyed, ordering
 from creditroll.operators.overlap import Threshold, overlapping_sets
 from creditroll.operators.periods import validity_periods
 from creditroll.operators.surrogate import with_new_ids
+from creditroll.runtime.sizing import HOT_KEY_ROWS
 from tests.support import assert_same_rows, rows_of, session_with, write_table
 
 # A third of these rows share the key 0, and a sixth have no key.
@@ -52,8 +53,15 @@ def test_lookup_spreads_a_hot_key_over_tasks(large_scale, table):
     assert fullest_task_share(joins.lookup(facts, dimension, "key")) < 0.6
 
 
+def test_the_number_of_salted_keys_grows_with_the_number_of_tasks(spark):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": 64, HOT_KEY_ROWS.setting: 10})
+    facts = session.range(900 * 30).selectExpr("id % 900 AS key")
+    salting = joins.Salting.plan(facts, ["key"], HOT_KEY_ROWS)
+    assert rows_of(salting.with_ways(facts, "ways").select("ways").distinct()) == [(3,)]
+
+
 def test_a_salt_ignores_what_a_retried_task_may_compute_differently(spark):
-    salting = joins.Salting(ways=F.lit(1000))
+    salting = joins.Salting(F.lit(0), spark.sql("SELECT 0 AS salt_key, 1000 AS salt_ways"))
 
     def salts(total, collected):
         rows = spark.range(20).withColumns({"total": F.lit(total), "all": F.lit(collected)})
