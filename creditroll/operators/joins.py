@@ -146,9 +146,14 @@ def absent_from(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
     names = list(parts)
     keyed = offered.withColumns(parts)
     taken = stored.withColumns(parts).select(names)
-    if not is_small(stored) and is_small(offered):
-        taken = taken.join(F.broadcast(keyed.select(names)), names, "left_semi")
-    return keyed.join(taken, names, "left_anti").drop(*names)
+    return keyed.join(narrowed_for(keyed, taken, names), names, "left_anti").drop(*names)
+
+
+def narrowed_for(offered: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Stored rows to join an offer with. For a small offer, only those with one of its keys."""
+    if is_small(stored) or not is_small(offered):
+        return stored
+    return stored.join(F.broadcast(offered.select(key)), key, "left_semi")
 
 
 class RepeatedLookup:

@@ -59,6 +59,7 @@ class FreshPath:
         if system.exists(target) or not system.rename(location, target):
             self.remove()
             raise FileExistsError(path)
+        self.name, self.path = target.getName(), path
 
     def remove(self) -> None:
         system, location = _locate(self._spark, self.path)

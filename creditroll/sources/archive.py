@@ -32,12 +32,8 @@ def restore_csv_files(spark: SparkSession, data_dir: str) -> str:
     return folder.path
 
 
-def land(spark: SparkSession, landing_dir: str, name: str, write: Callable[[str], None]) -> None:
-    """Let `write` fill a hidden folder, then reveal it, so that a stream never sees half of it.
-
-    A name that has landed before is left alone.
-    """
-    if not files.exists(spark, f"{landing_dir}/{name}"):
-        pending = files.FreshPath(spark, landing_dir, "_pending")
-        write(pending.path)
-        pending.reveal_as(f"{landing_dir}/{name}")
+def land(spark: SparkSession, landing_dir: str, write: Callable[[str], None]) -> None:
+    """Let `write` fill a hidden folder, then reveal it, so that a stream never sees half of it."""
+    pending = files.FreshPath(spark, landing_dir, "_lot")
+    write(pending.path)
+    pending.reveal_as(f"{landing_dir}/{pending.name.removeprefix('_')}")

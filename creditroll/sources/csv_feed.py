@@ -12,7 +12,7 @@ position in its task into a line number, so no file is ever sorted or read by a
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -58,6 +58,13 @@ def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
     )
 
 
+def file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name` of each file below a folder. No file is opened."""
+    listed = spark.read.load(str(folder), format="binaryFile", recursiveFileLookup=True)
+    paths = listed.selectExpr("_metadata.file_path AS path")
+    return _with_file(paths).select("file_name").distinct()
+
+
 def with_cells(lines: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
     """Add these feed columns, taken from `line` by their position in the declared schema."""
     parsed = lines.withColumn("cells", parse_record("line", CELLS_SCHEMA))

@@ -4,6 +4,9 @@ Every write goes to a new subfolder of its table, a *part*. A numbered manifest
 that make up each table, and readers only follow the newest manifest. A load therefore writes
 just the rows that it adds, a crash leaves the previous state in force, and a job can record its
 progress in the same step as its rows. There must be one writer at a time.
+
+A writer that publishes again and again, as a stream does, removes its own parts and manifests once
+they have been out of use for `KEPT_VERSIONS` versions. It never removes what another run wrote.
 """
 
 import json
@@ -26,6 +29,9 @@ class Listing(TypedDict):
     parts: list[str]
 
 
+# A reader has this many publications' time to finish a scan.
+KEPT_VERSIONS = 10
+
 _NO_TABLE = Listing(columns={}, parts=[])
 _MANIFESTS = "_manifests"
 
@@ -47,6 +53,11 @@ class TableSet:
             raise LookupError(f"No table {name} is published in {self.root}")
         return self._scan(name, self.tables.get(name, _NO_TABLE), schema)
 
+    def newest_part(self, name: str) -> DataFrame:
+        """The rows that were written last to a table."""
+        table = self.tables[name]
+        return self._scan(name, table | {"parts": table["parts"][-1:]})
+
     def _scan(self, name: str, table: Listing, schema: str | None = None) -> DataFrame:
         written = ", ".join(f"`{column}` {kind}" for column, kind in table["columns"].items())
         paths = (f"{self.root}/{name}/{part}" for part in table["parts"])
@@ -58,7 +69,7 @@ class Draft(TableSet):
 
     def __init__(self, spark: SparkSession, root: str, tables: dict[str, Listing]):
         super().__init__(spark, root, dict(tables))
-        self._written: list[files.FreshPath] = []
+        self.written: list[files.FreshPath] = []
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as written. Columns that a part lacks are null."""
@@ -69,18 +80,20 @@ class Draft(TableSet):
         return self._write(name, rows, _NO_TABLE)
 
     def merge_parts(self, name: str, keep: int) -> None:
-        """Rewrite all but the oldest `keep` parts of a table as one."""
+        """Rewrite all but the oldest `keep` parts as one, in order of the leading columns."""
         table = self.tables[name]
         newer = self._scan(name, table | {"parts": table["parts"][keep:]})
-        self._write(name, newer.hint("rebalance"), table | {"parts": table["parts"][:keep]})
+        leading = newer.columns[:2]
+        clustered = newer.repartitionByRange(*leading).sortWithinPartitions(*leading)
+        self._write(name, clustered, table | {"parts": table["parts"][:keep]})
 
     def discard(self) -> None:
-        for part in self._written:
+        for part in self.written:
             part.remove()
 
     def _write(self, name: str, rows: DataFrame, earlier: Listing) -> DataFrame:
         part = files.FreshPath(self.spark, f"{self.root}/{name}", "part")
-        self._written.append(part)
+        self.written.append(part)
         rows.write.parquet(part.path)
         self.tables[name] = Listing(
             columns=earlier["columns"] | dict(rows.dtypes), parts=[*earlier["parts"], part.name]
@@ -99,6 +112,8 @@ class TableStore(TableSet):
         super().__init__(spark, root, manifest["tables"])
         self.version: int = manifest["version"]
         self.progress: dict[str, Any] = manifest["progress"]
+        # What this writer has made, with the last version that used it.
+        self._last_used: dict[files.FreshPath, int] = {}
 
     @contextmanager
     def publish(self, *, from_empty: bool = False, **progress: Any) -> Iterator[Draft]:
@@ -106,6 +121,7 @@ class TableStore(TableSet):
         draft = Draft(self.spark, self.root, {} if from_empty else self.tables)
         try:
             yield draft
+            self._check_is_newest()
         except BaseException:
             draft.discard()
             raise
@@ -118,6 +134,8 @@ class TableStore(TableSet):
         manifest.reveal_as(f"{self.root}/{_MANIFESTS}/{version:012d}.json")
         self.version, self.tables, self.progress = version, draft.tables, progress
         log.info("Published version %d of %s with progress %s", version, self.root, progress)
+        self._last_used |= dict.fromkeys([manifest, *draft.written], version)
+        self._expire()
 
     def compact(self, max_parts: int = 1) -> None:
         """Halve the parts of each table that many small loads have left in more than `max_parts`.
@@ -138,3 +156,17 @@ class TableStore(TableSet):
             for part in files.list_names(self.spark, f"{self.root}/{name}")
             if part not in table["parts"]
         ]
+
+    def _check_is_newest(self) -> None:
+        names = files.list_names(self.spark, f"{self.root}/{_MANIFESTS}")
+        if names and int(names[-1].removesuffix(".json")) != self.version:
+            raise FileExistsError(f"Another writer has published {names[-1]} in {self.root}")
+
+    def _expire(self) -> None:
+        listed = {part for table in self.tables.values() for part in table["parts"]}
+        for made, last_used in list(self._last_used.items()):
+            if made.name in listed:
+                self._last_used[made] = self.version
+            elif last_used <= self.version - KEPT_VERSIONS:
+                made.remove()
+                del self._last_used[made]

@@ -49,15 +49,11 @@ def follow_top250(
 
 
 def follow_hourly_stats(
-    spark: SparkSession,
-    landing_dir: str,
-    output_dir: str,
-    interval: str | None = None,
-    repeat_horizon: str | None = None,
+    spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep volume, bad keys and lateness per hour of change current as updates arrive."""
     updates = update_stream(spark, landing_dir)
-    return monitors.start_hourly_stats(updates, output_dir, interval, repeat_horizon)
+    return monitors.start_hourly_stats(updates, output_dir, interval)
 
 
 def follow_vote_alerts(

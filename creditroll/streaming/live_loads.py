@@ -44,7 +44,8 @@ def stream_catalog_load(
     """Stream the updates into a copy of the catalogue, and list the credits that they added.
 
     The outcome is that of loading the deliveries one by one: within a delivery the highest
-    `update_id` wins, and nothing that is already stored changes.
+    `update_id` wins, and nothing that is already stored changes. Rows that turn up only after a
+    later delivery has been loaded therefore add just the keys that are still absent.
     """
     root = working_copy(spark, data_dir, output_dir).root
     store = replay_updates(spark, data_dir, root, start_catalog_load, lots)

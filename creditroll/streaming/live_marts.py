@@ -1,16 +1,18 @@
 """Tables that follow the newest state of each title.
 
-That state is a streaming aggregation, one row per title in Spark's state store. It needs no
-watermark and no removal of repeats, because the newest update is the same in any order of arrival,
-and tasks reduce a busy title's updates before they are shuffled.
+That state is one row per title in Spark's state store, and a trigger touches only the titles of
+its batch. It needs no watermark and no removal of repeats, because the newest update is the same in
+any order of arrival, and tasks reduce a busy title's updates before they are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from creditroll import feed
 from creditroll.functions import cells
@@ -34,25 +36,58 @@ def newest_per_title(
     return last_per_key(feed.title_changes(updates, needed, optional), ["tconst"], feed.RECENCY)
 
 
-def start_genre_votes(
-    updates: DataFrame, output_dir: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep titles and votes per genre current.
+def vote_changes(updates: DataFrame) -> DataFrame:
+    """A stream of what to add to the `titles` and `num_votes` of the genres listed in `genres`.
 
-    Each trigger sums the state where it lies and shuffles one row per genre and task, so a title
-    that changes genres needs no retraction.
+    A title that gets a newer update withdraws its former figures and contributes the new ones.
     """
-
-    def apply(draft: Draft, titles: DataFrame) -> None:
-        mart = (
-            titles.withColumn("genre", F.explode(F.array_distinct(cells.tokens("genres"))))
-            .groupBy("genre")
-            .agg(F.count("*").alias("titles"), F.sum("num_votes").alias("num_votes"))
+    remembered = ["changed_at", "update_id", "genres", "num_votes"]
+
+    def newest_of_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows.sort_values(remembered[:2]).drop_duplicates("tconst", keep="last")
+
+    def follow_title(
+        _title: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        arrived = (row for rows in batches for row in zip(*(rows[name] for name in remembered)))
+        newest, former = max(arrived, key=lambda row: row[:2]), state.getOption
+        if former is None or newest[:2] > former[:2]:
+            state.update(newest)
+            signed = [(newest, 1), (former, -1)] if former else [(newest, 1)]
+            changes = [(genres, sign, sign * votes) for (_, _, genres, votes), sign in signed]
+            yield pd.DataFrame(changes, columns=["genres", "titles", "num_votes"])
+
+    counting = feed.title_changes(updates, ["num_votes"], ["genres"])
+    counting = counting.withColumn("changed_at", F.unix_micros("changed_at"))
+    return (
+        counting.mapInPandas(newest_of_each, counting.schema)
+        .groupBy("tconst")
+        .applyInPandasWithState(
+            follow_title,
+            "genres string, titles bigint, num_votes bigint",
+            counting.select(remembered).schema,
+            "update",
+            GroupStateTimeout.NoTimeout,
         )
-        draft.replace(GENRE_TABLE, mart)
+    )
 
-    titles = newest_per_title(updates, ["num_votes"], ["genres"])
-    return start_publishing(titles, "genre_votes", output_dir, apply, interval, "complete")
+
+def start_genre_votes(
+    updates: DataFrame, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep titles and votes per genre current, by adding each trigger's `vote_changes`."""
+
+    def apply(draft: Draft, changes: DataFrame) -> None:
+        genre = F.explode(F.array_distinct(cells.tokens("genres"))).alias("genre")
+        figures = changes.select(genre, "titles", "num_votes")
+        if GENRE_TABLE in draft:
+            figures = figures.unionByName(draft.read(GENRE_TABLE))
+        totals = (F.sum(figure).alias(figure) for figure in ("titles", "num_votes"))
+        draft.replace(GENRE_TABLE, figures.groupBy("genre").agg(*totals).where("titles > 0"))
+
+    changes = vote_changes(updates)
+    return start_publishing(changes, "genre_votes", output_dir, apply, interval, "update")
 
 
 def stream_genre_votes_mart(

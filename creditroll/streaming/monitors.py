@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditroll.functions import cells
-from creditroll.operators.joins import absent_from
+from creditroll.operators.joins import absent_from, narrowed_for
 from creditroll.operators.keyed import first_per_key
 from creditroll.plans.reports.rankings import popular_movies
-from creditroll.runtime.scratch import output_folder
+from creditroll.runtime.scratch import materialise, materialise_measured, output_folder
 from creditroll.schema import MOVIE, POPULAR_VOTES
 from creditroll.sources.store import Draft
 from creditroll.sources.tables import read_catalog
@@ -18,35 +18,32 @@ from creditroll.streaming.replay import LOTS, replay_updates
 from creditroll.streaming.runner import start_publishing
 
 HOURLY_TABLE = "hourly_load_stats"
+COUNTED_TABLE = "counted_updates"
 ALERTS_TABLE = "vote_alerts"
 
 _HOUR_IN_MICROS = 3_600_000_000
 
 
 def start_hourly_stats(
-    updates: DataFrame,
-    output_dir: str,
-    interval: str | None = None,
-    repeat_horizon: str | None = None,
+    updates: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep figures per UTC hour of change, counting each `update_id` once.
+    """Keep figures per UTC hour of change, counting each `update_id` once however late it comes.
 
-    By default every id is remembered, which is exact in any order of arrival. Where deliveries are
-    known to lag by no more than a `repeat_horizon` in `received_at`, that bounds the state instead.
+    The stream has no state in memory. Counted ids are published with the figures, in a table
+    ordered by hour, of which a trigger reads only the span of hours that its batch touches.
     """
-    changes = _hourly_contributions(updates)
-    if repeat_horizon:
-        changes = changes.withWatermark("last_received_at", repeat_horizon)
-    # Unlike `dropDuplicates`, an aggregation merges copies before they are shuffled. An update is
-    # new for as long as a single trigger has seen it.
-    sightings = (
-        changes.withColumn("trigger", F.current_timestamp())
-        .groupBy(*changes.columns)
-        .agg((F.min("trigger") == F.max("trigger")).alias("is_new"))
-    )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        figures = batch.where("is_new").drop("update_id", "is_new")
+        new, span = materialise_measured(
+            batch.distinct(), first="min(hour_no)", last="max(hour_no)"
+        )
+        if COUNTED_TABLE in draft:
+            in_span = F.col("hour_no").between(span["first"], span["last"])
+            counted = draft.read(COUNTED_TABLE).where(in_span)
+            new = materialise(absent_from(new, counted, ["update_id"]))
+        ids = ["hour_no", "update_id"]
+        draft.append(COUNTED_TABLE, new.select(ids).sortWithinPartitions(ids))
+        figures = new.drop(*ids)
         if HOURLY_TABLE in draft:
             figures = figures.unionByName(draft.read(HOURLY_TABLE))
         totals = figures.groupBy("hour_start").agg(
@@ -55,7 +52,8 @@ def start_hourly_stats(
         )
         draft.replace(HOURLY_TABLE, totals)
 
-    return start_publishing(sightings, "hourly_stats", output_dir, apply, interval, "update")
+    changes = _hourly_contributions(updates)
+    return start_publishing(changes, "hourly_stats", output_dir, apply, interval)
 
 
 def stream_hourly_load_stats(
@@ -84,10 +82,11 @@ def start_vote_alerts(
     )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        firsts = first_per_key(batch, ["tconst"], "struct(batch_no, update_id)")
+        firsts = materialise(first_per_key(batch, ["tconst"], "struct(batch_no, update_id)"))
+        known = narrowed_for(firsts, stored, ["tconst"])
         if ALERTS_TABLE in draft:
             firsts = absent_from(firsts, draft.read(ALERTS_TABLE), ["tconst"])
-        alerts = firsts.join(stored, "tconst", "left").where("was_popular IS NOT TRUE")
+        alerts = firsts.join(known, "tconst", "left").where("was_popular IS NOT TRUE")
         draft.append(ALERTS_TABLE, alerts.drop("was_popular"))
 
     figures = updates.where(cells.is_title_key()).select(
@@ -107,7 +106,7 @@ def stream_vote_threshold_alerts(
     """Stream the updates and list the movies that passed 50,000 votes for the first time.
 
     Movies that are already stored above the threshold raise nothing, and neither does one that
-    falls back and passes again.
+    falls back and passes again. An alert is final, even if an earlier delivery turns up later.
     """
     root = output_folder(spark, output_dir)
     start = partial(start_vote_alerts, contents=read_catalog(spark, data_dir)["contents"])
@@ -117,10 +116,11 @@ def stream_vote_threshold_alerts(
 def _hourly_contributions(updates: DataFrame) -> DataFrame:
     """What each update adds to its hour. Hours are cut from the epoch, so no time zone matters."""
     changed, received = F.unix_micros("changed_at"), F.unix_micros("received_at")
-    hour_start = F.timestamp_micros(changed - F.pmod(changed, F.lit(_HOUR_IN_MICROS)))
+    hour_start = changed - F.pmod(changed, F.lit(_HOUR_IN_MICROS))
     return updates.where("changed_at IS NOT NULL").select(
         "update_id",
-        hour_start.alias("hour_start"),
+        F.call_function("div", hour_start, F.lit(_HOUR_IN_MICROS)).alias("hour_no"),
+        F.timestamp_micros(hour_start).alias("hour_start"),
         F.lit(1).alias("updates"),
         F.when(cells.is_title_key(), 0).otherwise(1).alias("bad_keys"),
         (received - changed > _HOUR_IN_MICROS).cast("int").alias("late_updates"),

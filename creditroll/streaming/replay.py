@@ -1,7 +1,8 @@
 """Backfilling a stream from the archived deliveries of a data folder.
 
 Deliveries are landed in `lots`, and the stream is resumed from its checkpoint for each lot. More
-lots make smaller micro-batches; the final state is the same.
+lots make smaller micro-batches; the final state is the same. The landing folder is itself the
+record of what has been taken, so a later replay lands exactly the updates and files that it lacks.
 """
 
 import math
@@ -12,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from creditroll.operators.joins import lookup
 from creditroll.runtime import files
+from creditroll.runtime.scratch import materialise, scratch_scope
+from creditroll.sources import csv_feed
 from creditroll.sources.archive import land, write_csv_files
 from creditroll.sources.store import TableStore
 from creditroll.sources.tables import read_line_archive, read_updates
@@ -20,8 +24,6 @@ from creditroll.streaming.runner import update_stream
 
 LOTS = 2
 
-_LOT_PREFIX = "upto_batch_"
-
 
 def replay_updates(
     spark: SparkSession,
@@ -30,11 +32,23 @@ def replay_updates(
     start: Callable[..., StreamingQuery],
     lots: int,
 ) -> TableStore:
-    """Run `start(updates, output_dir=...)` on the deliveries that no earlier replay has landed."""
+    """Run `start(updates, output_dir=...)` on the updates that no earlier replay has landed.
+
+    These include a delivery that comes late and rows that were added to one that has landed.
+    """
     landing_dir = f"{output_dir}/landing"
-    for name, lot in _pending_lots(read_updates(spark, data_dir), landing_dir, lots):
-        land(spark, landing_dir, name, lot.write.parquet)
-        start(update_stream(spark, landing_dir), output_dir=output_dir).awaitTermination()
+    with scratch_scope():
+        pending = read_updates(spark, data_dir)
+        if files.list_names(spark, landing_dir):
+            reader = spark.read.schema("update_id bigint")
+            ids = reader.parquet(landing_dir, recursiveFileLookup=True).distinct()
+            pending = materialise(lookup(pending, ids, "update_id", "left_anti"))
+        else:
+            # Even without any update, the stream must get a file to publish its tables.
+            land(spark, landing_dir, pending.limit(0).write.parquet)
+        writers = [lot.write.parquet for lot in _runs_of_deliveries(pending, lots)]
+        for _ in _land_in_turn(spark, landing_dir, writers):
+            start(update_stream(spark, landing_dir), output_dir=output_dir).awaitTermination()
     return TableStore(spark, output_dir)
 
 
@@ -45,37 +59,36 @@ def replay_csv_files(
     start: Callable[[SparkSession, str, str], StreamingQuery],
     lots: int,
 ) -> TableStore:
-    """Run `start(spark, csv_dir, output_dir)` on the archived CSV files.
-
-    The archive lands once per output folder. A rerun with the same `lots` finishes what is left.
-    """
-    lines = read_line_archive(spark, data_dir)
+    """Run `start(spark, csv_dir, output_dir)` on the archived CSV files that have not landed."""
     landing_dir = f"{output_dir}/csv_landing"
-    names = [f"lot_{lot + 1}_of_{lots}" for lot in range(lots)]
-    if others := set(files.list_names(spark, landing_dir)) - set(names):
-        raise ValueError(f"This replay was begun with other lots: {sorted(others)}")
-    for lot, name in enumerate(names):
-        in_lot = F.pmod(F.xxhash64("file_name"), F.lit(lots)) == lot
-        land(spark, landing_dir, name, partial(write_csv_files, lines.where(in_lot)))
-        start(spark, landing_dir, output_dir).awaitTermination()
+    with scratch_scope():
+        lines = read_line_archive(spark, data_dir)
+        if files.list_names(spark, landing_dir):
+            landed = materialise(csv_feed.file_names(spark, landing_dir))
+            lines = lookup(lines, landed, "file_name", "left_anti")
+            lots = 0 if lines.isEmpty() else lots
+        lot_no = F.pmod(F.xxhash64("file_name"), F.lit(lots))
+        writers = [partial(write_csv_files, lines.where(lot_no == lot)) for lot in range(lots)]
+        for _ in _land_in_turn(spark, landing_dir, writers):
+            start(spark, landing_dir, output_dir).awaitTermination()
     return TableStore(spark, output_dir)
 
 
-def _pending_lots(
-    updates: DataFrame, landing_dir: str, lots: int
-) -> Iterator[tuple[str, DataFrame]]:
-    """Named runs of whole deliveries; at least one, so that the stream always publishes."""
-    landed = [
-        int(name.removeprefix(_LOT_PREFIX))
-        for name in files.list_names(updates.sparkSession, landing_dir)
-        if name.startswith(_LOT_PREFIX)
-    ]
-    pending = updates.where(F.col("batch_no") > max(landed)) if landed else updates
-    lowest, highest = pending.agg(F.min("batch_no"), F.max("batch_no")).first()
+def _land_in_turn(
+    spark: SparkSession, landing_dir: str, writers: list[Callable[[str], None]]
+) -> Iterator[None]:
+    """Yield after each lot has landed. Without any, yield once for what a crash may have left."""
+    for write in writers:
+        land(spark, landing_dir, write)
+        yield
+    if not writers:
+        yield
+
+
+def _runs_of_deliveries(updates: DataFrame, lots: int) -> list[DataFrame]:
+    lowest, highest = updates.agg(F.min("batch_no"), F.max("batch_no")).first()
     if lowest is None:
-        yield "nothing_new", pending
-        return
+        return []
     size = math.ceil((highest - lowest + 1) / lots)
-    for first in range(lowest, highest + 1, size):
-        last = min(first + size - 1, highest)
-        yield f"{_LOT_PREFIX}{last}", pending.where(F.col("batch_no").between(first, last))
+    firsts = range(lowest, highest + 1, size)
+    return [updates.where(F.col("batch_no").between(first, first + size - 1)) for first in firsts]

@@ -40,9 +40,9 @@ def start_publishing(
     The batch's number is published together with its effects, so a batch that Spark repeats after
     a crash is recognised. Without an `interval`, the stream takes what has arrived and stops.
     """
+    store = TableStore(stream.sparkSession, output_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store = TableStore(batch.sparkSession, output_dir)
         if batch_id <= store.progress.get(name, -1):
             # The stream's own state only advances if the batch is read to its end.
             batch.write.format("noop").mode("append").save()

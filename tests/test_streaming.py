@@ -5,10 +5,11 @@ from pyspark.errors import StreamingQueryException
 
 from creditroll.jobs import TOPICS
 from creditroll.plans.catalog import constraints
-from creditroll.schema import UPDATES_SCHEMA
+from creditroll.schema import FEED_HEADER, UPDATES_SCHEMA
+from creditroll.sources import store
 from creditroll.sources.store import TableStore
 from creditroll.sources.tables import read_catalog
-from creditroll.streaming import follow, live_marts, monitors
+from creditroll.streaming import follow, live_loads, live_marts, monitors
 from tests.support import assert_matches_sql, data_folder, rows_of, update_row, write_table
 
 
@@ -20,7 +21,7 @@ def deliver(landing_dir, *updates):
 def test_a_crash_between_publishing_and_checkpointing_doubles_nothing(
     spark, awkward, tmp_path, monkeypatch, job
 ):
-    def crash(store, max_parts):
+    def crash(tables, max_parts):
         raise OSError("Made-up failure")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -73,13 +74,11 @@ def test_a_running_stream_alerts_once_for_a_movie_that_passes_twice(spark, empty
     assert rows_of(alerts) == [("tt1", 2, 2, 50_001, None)]
 
 
-def test_repeats_within_the_horizon_count_once(spark, tmp_path):
+def test_a_repeat_in_a_later_delivery_counts_once(spark, tmp_path):
     first, second = update_row(1, 1, hour=23.5), update_row(2, 2, hour=23.9, tconst=None)
     for delivery in ([first], [second, first]):
         deliver(tmp_path / "landing", *delivery)
-        follow.follow_hourly_stats(
-            spark, tmp_path / "landing", tmp_path, repeat_horizon="3 days"
-        ).awaitTermination()
+        follow.follow_hourly_stats(spark, tmp_path / "landing", tmp_path).awaitTermination()
     hours = TableStore(spark, tmp_path).read(monitors.HOURLY_TABLE)
     assert rows_of(hours, "updates", "bad_keys", "late_updates") == [(2, 1, 1)]
 
@@ -98,3 +97,48 @@ def test_a_streamed_catalogue_keeps_its_constraints_and_its_first_values(spark,
     assert rows_of(catalog["persons"], "nconst", "name") == [("nm1", "Stored"), ("nm2", "Person")]
     assert rows_of(catalog["contents"], "primary_title") == [("Film",)]
     assert catalog["person_content"].count() == 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [job for job in TOPICS["Streams replayed from the archive"] if "csv" not in job.__name__],
+)
+def test_a_restart_takes_a_late_delivery_and_rows_added_to_a_landed_one(spark, tmp_path, job):
+    def update(number, batch_no):
+        figures = {"genres": "Drama", "avg_rating": "7", "num_votes": "60000"}
+        return update_row(number, batch_no, number, tconst=f"tt{number}", **figures)
+
+    early = [update(1, 1), update(5, 3)]
+    job(spark, data_folder(tmp_path / "early", feed_updates=early), tmp_path / "out", lots=1)
+    complete = data_folder(tmp_path / "all", feed_updates=[*early, update(3, 2), update(2, 1)])
+    for _ in range(2):
+        assert_matches_sql(job(spark, complete, tmp_path / "out", lots=1), job.__name__, complete)
+
+
+def test_a_restart_takes_each_new_csv_file_once(spark, tmp_path):
+    record = ",".join("tt1" if column == "tconst" else "" for column in FEED_HEADER)
+    texts = [",".join(FEED_HEADER.values()), record, "cut,short"]
+    names = ["a b+%20=.csv", "b.csv"]
+    for run, known in enumerate([names[:1], names, names]):
+        lines = [(name, text) for name in known for text in texts]
+        numbered = [(number, *line) for number, line in enumerate(lines)]
+        data_dir = data_folder(tmp_path / str(run), feed_lines=numbered)
+        counts = live_loads.stream_csv_ingest(spark, data_dir, tmp_path / "out")
+        assert rows_of(counts) == [(name, 1, 1, 1) for name in known]
+
+
+def test_a_long_running_stream_leaves_a_bounded_number_of_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "KEPT_VERSIONS", 2)
+    landing_dir, arriving_dir, output_dir = (tmp_path / name for name in ("in", "arriving", "out"))
+    landing_dir.mkdir()
+    query = follow.follow_genre_votes(spark, landing_dir, output_dir, "100 milliseconds")
+    try:
+        for day, genres in enumerate(["Drama", None, "War", "War,Noir", "Noir"], 1):
+            deliver(arriving_dir, update_row(day, day, day, genres=genres, num_votes=str(day)))
+            arriving_dir.rename(landing_dir / str(day))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(TableStore(spark, output_dir).read(live_marts.GENRE_TABLE)) == [("Noir", 1, 5)]
+    assert len(list(output_dir.glob(f"{live_marts.GENRE_TABLE}/part-*"))) == 2
+    assert len(list(output_dir.glob("_manifests/*.json"))) == 2
