@@ -116,18 +116,25 @@ def csv_to_genre_mart(spark: SparkSession, data_dir: str, target: str | None = N
     return build_mart_from_csv(spark, restore_csv_files(spark, data_dir), target)
 
 
-def extend_mart(store: TableStore, rows: DataFrame, order: str) -> DataFrame:
-    """Count in the pairs of genre and title that the saved detail lacks, and return those pairs."""
-    pairs = first_votes(rows, order).drop("first_seen")
+def extend_mart(store: TableStore, rows: DataFrame, order: str, *, from_feed: bool) -> None:
+    """Count in the pairs of genre and title that the saved detail lacks.
+
+    The saved totals keep apart what came `from_feed` and what came from updates.
+    """
+    pairs = first_votes(rows, order).drop("first_seen").withColumn("from_feed", F.lit(from_feed))
     with store.publish() as draft:
         if DETAIL_TABLE in draft:
             pairs = absent_from(pairs, draft.read(DETAIL_TABLE), ["genre", "coalesce(tconst, '')"])
-        added = draft.append(DETAIL_TABLE, pairs)
-        votes = added.select("genre", "num_votes")
+        figures = draft.append(DETAIL_TABLE, pairs).selectExpr(
+            "genre",
+            "if(from_feed, num_votes, NULL) AS votes_before",
+            "num_votes AS votes_after",
+            "if(from_feed, 0L, 1L) AS new_titles",
+        )
         if TOTALS_TABLE in draft:
-            votes = votes.unionByName(draft.read(TOTALS_TABLE))
-        draft.replace(TOTALS_TABLE, votes_per_genre(votes))
-    return added
+            figures = figures.unionByName(draft.read(TOTALS_TABLE))
+        totals = (F.sum(figure).alias(figure) for figure in figures.columns[1:])
+        draft.replace(TOTALS_TABLE, figures.groupBy("genre").agg(*totals))
 
 
 def refresh_genre_mart(
@@ -135,22 +142,18 @@ def refresh_genre_mart(
 ) -> DataFrame:
     """Extend the genre datamart by the updates, and show each genre's votes before and after.
 
-    The feed is read only when the folder holds no saved state yet.
+    The feed is read only when the folder holds no saved state yet. "Before" always means the feed
+    alone, so a repeated refresh returns the same rows.
     """
     output = open_folder(spark, output_dir)
     store = TableStore(spark, output.path)
     if DETAIL_TABLE not in store:
-        extend_mart(store, read_feed(spark, data_dir), "line_no")
-    before = store.read(TOTALS_TABLE).withColumnRenamed("num_votes", "votes_before")
-    added = extend_mart(store, read_updates(spark, data_dir), "struct(batch_no, update_id)")
-    return (
-        output.overwrite(MART_TABLE, store.read(TOTALS_TABLE))
-        .join(before, "genre", "left")
-        .join(added.groupBy("genre").count(), "genre", "left")
-        .selectExpr(
-            "genre", "votes_before", "num_votes AS votes_after", "coalesce(count, 0) AS new_titles"
-        )
-    )
+        extend_mart(store, read_feed(spark, data_dir), "line_no", from_feed=True)
+    updates = read_updates(spark, data_dir)
+    extend_mart(store, updates, "struct(batch_no, update_id)", from_feed=False)
+    totals = store.read(TOTALS_TABLE)
+    output.overwrite(MART_TABLE, totals.selectExpr("genre", "votes_after AS num_votes"))
+    return totals
 
 
 def reconcile_genre_votes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,5 +141,5 @@ def test_a_refresh_works_from_saved_state_and_counts_nothing_twice(spark, tmp_pa
 
     without_feed = data_folder(tmp_path / "second", feed_updates=updates)
     repeated = genre_votes.refresh_genre_mart(spark, without_feed, output_dir)
-    assert rows_of(repeated) == [("Drama", 21, 21, 0)]
+    assert rows_of(repeated) == [("Drama", 1, 21, 1)]
     assert rows_of(genre_votes.rank_genre_mart(spark, output_dir)) == [("Drama", 21, 1)]
