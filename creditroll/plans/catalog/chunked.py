@@ -13,23 +13,20 @@ from creditroll.sources.tables import read_feed
 
 CHUNK_ORDER = RowOrder("line_no", delivery="chunk_no")
 
-# Each step compares its keys with everything loaded before it. Steps therefore grow with the feed
-# while their number does not, which keeps the whole load linear.
-MAX_STEPS = 20
-MIN_CHUNKS_PER_STEP = 100
-
 
 def chunked_catalog_load(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     chunk_rows: int = 100_000,
-    chunks_per_step: int | None = None,
+    max_steps: int = 20,
 ) -> DataFrame:
     """Load the feed in chunks, earlier ones winning, and list each person with their chunk.
 
     A step publishes a run of whole chunks together with the number of the last one, so a load
-    that was stopped goes on from there. The result does not depend on `chunks_per_step`.
+    that was stopped goes on from there. Each step compares its keys with everything before it, so
+    chunks are shared evenly among at most `max_steps` steps, which keeps the load linear. More
+    steps lose less work in a stop; the result is the same.
     """
     store = TableStore(spark, output_folder(spark, output_dir))
     with scratch_scope():
@@ -38,7 +35,7 @@ def chunked_catalog_load(
         if (begun := store.progress.get("cut", cut)) != cut:
             raise ValueError(f"This load was begun with {begun} and cannot go on with {cut}")
 
-        step = chunks_per_step or max(MIN_CHUNKS_PER_STEP, math.ceil(chunks.count / MAX_STEPS))
+        step = max(math.ceil(chunks.count / max_steps), 1)
         for first in range(store.progress.get("chunks_complete", 0) + 1, chunks.count + 1, step):
             last = min(first + step - 1, chunks.count)
             with store.publish(from_empty=first == 1, chunks_complete=last, cut=cut) as draft:

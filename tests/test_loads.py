@@ -146,7 +146,7 @@ def test_a_chunked_load_resumes_and_lets_earlier_chunks_win(spark, tmp_path, mon
 
     monkeypatch.setattr(chunked, "merge_feed", stop_at_second_step)
     with pytest.raises(OSError):
-        chunked.chunked_catalog_load(spark, data_dir, output_dir, 2, chunks_per_step=2)
+        chunked.chunked_catalog_load(spark, data_dir, output_dir, 2, max_steps=2)
     assert TableStore(spark, output_dir).progress["chunks_complete"] == 2
     with pytest.raises(ValueError, match="chunks of 2 rows"):
         chunked.chunked_catalog_load(spark, data_dir, output_dir, 3)
@@ -154,12 +154,29 @@ def test_a_chunked_load_resumes_and_lets_earlier_chunks_win(spark, tmp_path, mon
         shorter = data_folder(tmp_path / "shorter", catalog_feed=feed[1:])
         chunked.chunked_catalog_load(spark, shorter, output_dir, 2)
 
-    persons = chunked.chunked_catalog_load(spark, data_dir, output_dir, 2, chunks_per_step=2)
+    persons = chunked.chunked_catalog_load(spark, data_dir, output_dir, 2, max_steps=2)
     assert rows_of(persons, "nconst", "chunk_no", "name") == [("nm1", 1, "One"), ("nm2", 3, "Two")]
     assert next(steps) == 4
     assert TableStore(spark, output_dir).read("rejects").count() == 1
 
 
+def test_by_default_a_load_of_three_chunks_resumes_after_the_first(spark, tmp_path, monkeypatch):
+    attempted = []
+
+    def stop_once_at_second_chunk(draft, rows, order):
+        attempted.extend(rows_of(rows.select("chunk_no").distinct()))
+        if len(attempted) == 2:
+            raise OSError("Made-up failure")
+        merge.merge_feed(draft, rows, order)
+
+    monkeypatch.setattr(chunked, "merge_feed", stop_once_at_second_chunk)
+    with pytest.raises(OSError):
+        chunked.chunked_catalog_load(spark, supplied("sf0.1"), tmp_path)
+    persons = chunked.chunked_catalog_load(spark, supplied("sf0.1"), tmp_path)
+    assert attempted == [(1,), (2,), (2,), (3,)]
+    assert_matches_sql(persons, "chunked_catalog_load", supplied("sf0.1"))
+
+
 @pytest.mark.parametrize("job", [chunked.chunked_catalog_load, feed_prefix])
 def test_a_feed_of_several_chunks_is_cut_at_100_000_rows(spark, job):
     assert_matches_sql(job(spark, supplied("sf0.1")), job.__name__, supplied("sf0.1"))
