@@ -2,18 +2,18 @@
 
 1. Records whose names are equal or one slip apart share a block. Case, spacing and accents are
    ignored.
-2. A block is divided by each trait of its records: years, professions, collaborators. A record is
-   compared with the first of each division that it is in, so even a huge block costs linear work.
+2. A name never suffices, so records are compared if they share a block and also a year or a
+   collaborator. That is every pair that could match, however the records are numbered.
 3. A pair matches if the evidence adds up to `MATCH_POINTS` and no year contradicts.
 4. Chains of matches form identities, and the record with the most credits survives.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.functions.text import folded_name
 from creditroll.graph.components import component_labels
-from creditroll.operators.joins import lookup
+from creditroll.operators.joins import lookup, tiled_join
 from creditroll.operators.keyed import first_per_key, with_highest
 from creditroll.runtime.scratch import materialise, output_folder
 from creditroll.runtime.session import concurrently
@@ -28,12 +28,17 @@ EVIDENCE = {
     "name": "if(a.folded = b.folded, 5, 3) - log2(block_size - 1) / 2",
     "birth_year": "if(a.birth_year = b.birth_year, 5, 0)",
     "death_year": "if(a.death_year = b.death_year, 2, 0)",
-    "collaborators": "if(arrays_overlap(a.collaborators, b.collaborators), 4, 0)",
+    "collaborators": "4 * least(shared_ties, 1)",
     "professions": "coalesce(2 * int(arrays_overlap(a.professions, b.professions)) - 1, 0)",
 }
 MATCH_POINTS = 7
-# The size of the MinHash sketch that stands for a person's set of collaborators.
-SKETCH_SIZE = 48
+# A tie to a collaborator weighs up to 1. It fades to nothing as the crew in which the two met, or
+# the collaborator's number of titles, grows to these sizes: strangers share such people too.
+ANONYMOUS_CREW = 50
+UBIQUITOUS_CAREER = 100
+
+# In a larger block a name is worth so little that equal years and professions cannot make a match.
+_LARGEST_BLOCK_FOR_YEARS = 1 + 4 ** (5 + 5 + 2 + 1 - MATCH_POINTS)
 
 
 def resolve_person_identities(
@@ -73,7 +78,9 @@ def find_identities(catalog: Catalog) -> DataFrame:
         .withColumn("folded", folded_name("name"))
     )
     blocks = materialise(_name_blocks(persons))
-    matches = _matches(blocks, materialise(_traits(catalog, persons, blocks)))
+    suspects = materialise(blocks.select("person_id").distinct())
+    traits = materialise(_traits(catalog, persons, suspects))
+    matches = _matches(_pairs_to_compare(blocks, traits, _ties(catalog, suspects)), traits)
     memberships = matches.select(
         F.explode(F.array("id_a", "id_b")).alias("node"), F.struct("id_a", "id_b").alias("group")
     )
@@ -125,24 +132,8 @@ def _name_blocks(persons: DataFrame) -> DataFrame:
     return lookup(named, materialise(blocks), "folded").drop("folded")
 
 
-def _traits(catalog: Catalog, persons: DataFrame, blocks: DataFrame) -> DataFrame:
-    """What is known of the records in blocks.
-
-    Collaborators are sketched through each title's own sketch, so no crew is listed per person.
-    """
-    suspects = blocks.select("person_id").distinct()
-    edges = catalog["person_content"].select("person_id", "content_id")
-    own_credits = materialise(lookup(edges, suspects, "person_id"))
-    crews = (
-        lookup(edges, own_credits.select("content_id").distinct(), "content_id")
-        .groupBy("content_id")
-        .agg(_sketch("xxhash64(person_id, {slot})").alias("crew"))
-    )
-    collaborators = (
-        lookup(own_credits, crews, "content_id")
-        .groupBy("person_id")
-        .agg(_sketch("crew[{slot}]").alias("collaborators"))
-    )
+def _traits(catalog: Catalog, persons: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The name, years and professions of the records in blocks."""
     professions = (
         catalog["person_profession"]
         .join(suspects, "person_id")
@@ -151,52 +142,77 @@ def _traits(catalog: Catalog, persons: DataFrame, blocks: DataFrame) -> DataFram
     )
     return (
         persons.join(suspects, "person_id")
-        .join(collaborators, "person_id", "left")
         .join(professions, "person_id", "left")
-        .select("person_id", "folded", "birth_year", "death_year", "collaborators", "professions")
+        .select("person_id", "folded", "birth_year", "death_year", "professions")
     )
 
 
-def _sketch(value: str) -> Column:
-    """An aggregate for the array of the lowest `value`, a SQL template, in each `{slot}`."""
-    minima = (f"min({value.format(slot=slot)})" for slot in range(SKETCH_SIZE))
-    return F.expr(f"array({', '.join(minima)})")
+def _ties(catalog: Catalog, suspects: DataFrame) -> DataFrame:
+    """Each suspect's `collaborator`s, with the `weight` of the tie and the `titles` behind it."""
+    edges = catalog["person_content"].select("person_id", "content_id")
 
+    def fading(key: str, size: int, name: str) -> DataFrame:
+        weights = edges.groupBy(key).agg((1 - F.count("*") / size).alias(name))
+        return weights.where(F.col(name) > 0)
+
+    weighed = lookup(edges, fading("content_id", ANONYMOUS_CREW, "intimacy"), "content_id")
+    rarities = fading("person_id", UBIQUITOUS_CAREER, "rarity")
+    colleagues = lookup(weighed, rarities, "person_id", skew_of=edges).selectExpr(
+        "content_id", "person_id AS collaborator", "intimacy * rarity AS weight"
+    )
+    own_credits = materialise(lookup(edges, suspects, "person_id"))
+    return materialise(
+        lookup(own_credits, colleagues, "content_id")
+        .where("person_id <> collaborator")
+        .groupBy("person_id", "collaborator")
+        .agg(F.max("weight").alias("weight"), F.collect_set("content_id").alias("titles"))
+    )
 
-def _matches(blocks: DataFrame, traits: DataFrame) -> DataFrame:
-    """Matching records as `id_a` and `id_b`."""
-    pairs = materialise(_pairs_to_compare(blocks, traits))
-    records = traits.select("person_id", F.struct("*"))
-    compared = lookup(pairs, records.toDF("id_a", "a"), "id_a")
-    compared = lookup(compared, records.toDF("id_b", "b"), "id_b", skew_of=pairs)
-    contradict = "a.birth_year <> b.birth_year OR a.death_year <> b.death_year"
-    points = " + ".join(EVIDENCE.values())
-    return compared.where(f"({contradict}) IS NOT TRUE AND {points} >= {MATCH_POINTS}")
 
+def _pairs_to_compare(blocks: DataFrame, traits: DataFrame, ties: DataFrame) -> DataFrame:
+    """Records `id_a` and `id_b` with their smallest common block and their `shared_ties`.
 
-def _pairs_to_compare(blocks: DataFrame, traits: DataFrame) -> DataFrame:
-    """Each record as `id_b` with the first record `id_a` of every division that it is in."""
-    years = "coalesce(birth_year, -1), coalesce(death_year, -1)"
-    divisions = f"""concat(
-        array(xxhash64('whole block'), xxhash64('born', birth_year), xxhash64('lived', {years})),
-        coalesce(transform(professions, id -> xxhash64('works', id, {years})), array()),
-        coalesce(collaborators, array()))"""
-    entries = blocks.join(traits, "person_id").selectExpr(
-        "person_id AS id_b", "block", "block_size", f"explode({divisions}) AS division"
+    A collaborator counts only if the records met them in different titles, since two credits in
+    one title are no sign of one person.
+    """
+    years = traits.selectExpr(
+        "person_id", "explode(map('born', birth_year, 'died', death_year)) AS (event, year)"
     )
-    firsts = materialise(
-        entries.groupBy("block", "division")
-        .agg(F.min("id_b").alias("id_a"), F.count("*").alias("records"))
-        .where("records > 1")
+    dated = blocks.where(F.col("block_size") <= _LARGEST_BLOCK_FOR_YEARS).join(years, "person_id")
+    by_year = _sharing(dated.dropna(), ["block", "event", "year"]).withColumn("tie", F.lit(0.0))
+    by_tie = (
+        _sharing(blocks.join(ties, "person_id"), ["block", "collaborator"])
+        .where("NOT arrays_overlap(a.titles, b.titles)")
+        .withColumn("tie", F.least("a.weight", "b.weight"))
     )
     return (
-        lookup(entries, firsts, ["block", "division"])
-        .where("id_a < id_b")
+        by_year.select("id_a", "id_b", "block", "a.block_size", "tie")
+        .union(by_tie.select("id_a", "id_b", "block", "a.block_size", "tie"))
+        .groupBy("id_a", "id_b", "block", "block_size")
+        .agg(F.sum(F.col("tie").cast("decimal(9, 6)")).alias("shared_ties"))
         .groupBy("id_a", "id_b")
-        .agg(F.min("block_size").alias("block_size"))
+        .agg(F.min("block_size").alias("block_size"), F.max("shared_ties").alias("shared_ties"))
     )
 
 
+def _sharing(entries: DataFrame, key: list[str]) -> DataFrame:
+    """Every two entries `a` and `b` of different records that agree in the key."""
+    keyed = materialise(entries.select(*key, F.struct(*entries.drop(*key).columns).alias("a")))
+    pairs = tiled_join(keyed, keyed.withColumnRenamed("a", "b"), key)
+    return pairs.selectExpr("*", "a.person_id AS id_a", "b.person_id AS id_b").where("id_a < id_b")
+
+
+def _matches(pairs: DataFrame, traits: DataFrame) -> DataFrame:
+    """The pairs whose evidence is enough."""
+    pairs = materialise(pairs)
+    records = traits.select("person_id", F.struct("*"))
+    compared = lookup(pairs, records.toDF("id_a", "a"), "id_a")
+    compared = lookup(compared, records.toDF("id_b", "b"), "id_b", skew_of=pairs)
+    contradict = "a.birth_year <> b.birth_year OR a.death_year <> b.death_year"
+    points = " + ".join(EVIDENCE.values())
+    return compared.where(f"({contradict}) IS NOT TRUE AND {points} >= {MATCH_POINTS}")
+
+
 def _without_contradictions(members: DataFrame) -> DataFrame:
     """A record without years can chain two namesakes. Such a chain is split by its years."""
     members = materialise(members)

@@ -91,3 +91,29 @@ def test_double_entries_merge_and_namesakes_stay_apart(any_scale, tmp_path):
     assert (5, "nm5", "Tobbe Quarn", 1960, None) in rows_of(store.read("persons"))
     relinked = sorted({(survivors[person], content) for person, content in edges})
     assert rows_of(store.read("person_content"), "person_id", "content_id") == relinked
+
+
+@pytest.mark.parametrize("namesake_id", [1, 9])
+def test_identities_do_not_depend_on_how_records_are_numbered(spark, tmp_path, namesake_id):
+    years = {2: (1950, 2001), 3: (None, 2001), namesake_id: (1900, 1970)}
+    data_dir = data_folder(
+        tmp_path,
+        stored_persons=[(n, f"nm{n}", "Mira Solvang", *lived) for n, lived in years.items()],
+        stored_person_profession=[(n, 1) for n in years],
+    )
+    survivors = rows_of(resolve_person_identities(spark, data_dir), "person_id", "identity_id")
+    assert dict(survivors) == {2: 2, 3: 2, namesake_id: namesake_id}
+
+
+def test_huge_crews_busy_people_and_a_common_title_do_not_merge_namesakes(spark, tmp_path):
+    names = ["Mira Solvang"] * 2 + ["Tobbe Quarn"] * 2 + ["Ilse Varnhold"] * 2
+    huge_crews = [(0, 1), (1, 2), *((extra, n) for extra in range(100, 3100) for n in (1, 2))]
+    busy_colleague = [(2, 10), (3, 11), *((50, title) for title in range(10, 400))]
+    common_title = [(4, 500), (5, 500), (60, 500)]
+    data_dir = data_folder(
+        tmp_path,
+        stored_persons=[(n, f"nm{n}", name, None, None) for n, name in enumerate(names)],
+        stored_person_content=credit_rows(huge_crews + busy_colleague + common_title),
+        stored_person_profession=[(n, 1) for n in range(len(names))],
+    )
+    assert rows_of(resolve_person_identities(spark, data_dir), "identity_records") == [(1,)] * 6
