@@ -3,30 +3,33 @@
 The model learns the circles in which people work. A performer's score estimates the chance that
 they appear in the director's next title:
 
-    (repeat castings + PRIOR_TITLES * circle rate) / (director's titles + PRIOR_TITLES)
+    (past castings - CHANCE_CASTING + PRIOR_TITLES * circle rate) / (titles + PRIOR_TITLES)
 
 The circle rate is the director's share of titles in the performer's circle times the performer's
-`presence`, the share of that circle's titles that they are in. Someone never cast twice scores by
-this rate alone, so the best few of each circle and the repeat partners hold the exact top of every
-director's list. Directors are never compared with all performers.
+`presence`, the share of that circle's titles that they are in. A single past casting counts only
+for a title's leads, its busiest performers. Anyone else scores by the rate alone, so the best few
+of each circle and the partners hold the exact top of every director's list, and directors are never
+compared with all performers. A director with no candidate at all gets the busiest performers.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.graph.communities import find_communities
 from creditroll.learning.splits import is_held_out
 from creditroll.operators.joins import lookup, tiled_join
+from creditroll.operators.keyed import union_all
 from creditroll.operators.ordering import top_per_group
 from creditroll.operators.overlap import Threshold, overlapping_sets
 from creditroll.plans.catalog import views
 from creditroll.runtime.scratch import materialise, with_known_size
-from creditroll.runtime.session import concurrently
 from creditroll.schema import DIRECTOR, PERFORMERS
 from creditroll.sources.tables import Catalog, read_catalog
 from creditroll.sources.targets import open_folder
 
 PRIOR_TITLES = 10
+# The part of a first casting that is put down to chance.
+CHANCE_CASTING = 0.5
 
 _PICK = ["director_id", "performer_id"]
 
@@ -52,41 +55,52 @@ def recommend_cast(
         "rank",
         "performer_nconst",
         "performer_name",
-        "repeats AS repeat_castings",
+        "castings AS past_castings",
         "score",
     )
     return open_folder(spark, output_dir).overwrite("cast_recommendations", recommendations)
 
 
 def evaluate_cast_recommendations(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Count how many recommendations come true on held-out titles, beside naming the busiest.
+    """Count how many recommendations come true on held-out titles, beside two simpler methods.
 
-    The model learns without a fifth of the titles. A recommendation is a hit if director and
-    performer meet in one of them.
+    The model learns without a fifth of the titles, and every director of those is tested. A
+    recommendation is a hit if director and performer meet in one of them. The rivals name the
+    director's most frequent past partners, or the busiest performers. To compare lists of equal
+    length, short ones are filled up with the busiest; `coverage` is the share of directors for
+    whom a method has a pick of its own.
     """
     credits = _credits(read_catalog(spark, data_dir))
     past, future = credits.where("NOT held_out"), credits.where("held_out")
     new_titles = future.where("directs").selectExpr("person_id AS director_id", "content_id")
     new_cast = future.where("performs").selectExpr("person_id AS performer_id", "content_id")
 
-    tested = new_titles.select("director_id").distinct()
-    learned = likely_cast(past, limit).join(tested, "director_id")
-    busiest = F.lit(_busiest_performers(past, limit)).cast("array<bigint>")
-    naive = learned.where("rank = 1").withColumn("performer_id", F.explode(busiest))
-    picks = materialise(
-        learned.select(F.lit("circles").alias("method"), *_PICK).union(
-            naive.select(F.lit("busiest_performers"), *_PICK)
-        )
+    tested = _directors(future)
+    partners = materialise(_past_partners(past, limit))
+    by_castings = [F.desc("castings"), F.desc("career"), "performer_id"]
+    busiest = materialise(_busiest_for(tested, past, limit))
+    methods = {
+        "circles": _scored_cast(past, partners, limit),
+        "past_partners": top_per_group(partners, ["director_id"], by_castings, limit),
+        "busiest_performers": busiest,
+    }
+    offers = union_all(
+        rows.select(F.lit(method).alias("method"), *_PICK, (F.col("rank") + behind).alias("place"))
+        for method, own in methods.items()
+        for rows, behind in ((own.join(tested, "director_id"), 0), (busiest, limit))
     )
+    places = offers.groupBy("method", *_PICK).agg(F.min("place").alias("place"))
+    picks = materialise(top_per_group(places, ["method", "director_id"], ["place"], limit))
 
-    chances = tiled_join(new_titles, picks, "director_id")
+    chances = tiled_join(new_titles, materialise(picks.select(_PICK).distinct()), "director_id")
     fulfilled = lookup(chances, new_cast, ["performer_id", "content_id"])
-    hits = fulfilled.select(*picks.columns, F.lit(True).alias("hit")).distinct()
+    hits = fulfilled.select(*_PICK, F.lit(True).alias("hit")).distinct()
     return (
-        picks.join(hits, picks.columns, "left")
+        picks.join(hits, _PICK, "left")
         .groupBy("method")
         .agg(
-            F.count_distinct("director_id").alias("directors"),
+            F.expr("count_if(rank = 1) AS directors"),
+            F.expr("count_if(place = 1) / count_if(rank = 1) AS coverage"),
             F.count("*").alias("recommendations"),
             F.count("hit").alias("hits"),
             (F.count("hit") / F.count("*")).alias("hit_rate"),
@@ -95,28 +109,35 @@ def evaluate_cast_recommendations(spark: SparkSession, data_dir: str, limit: int
 
 
 def likely_cast(credits: DataFrame, limit: int) -> DataFrame:
-    """Each `director_id` with up to `limit` of `performer_id`, `repeats`, `score` and `rank`."""
-    (directed, regulars), repeats = concurrently(
-        credits.sparkSession,
-        lambda: _work_in_circles(credits),
-        lambda: materialise(_repeat_castings(credits)),
-    )
-    best = top_per_group(regulars, ["community_id"], [F.desc("presence"), "performer_id"], limit)
-    by_circle = lookup(directed, best.drop("rank"), "community_id").withColumn("repeats", F.lit(0))
-    by_habit = lookup(repeats, regulars, "performer_id", "left")
+    """Each `director_id` with up to `limit` of `performer_id`, `castings`, `score` and `rank`."""
+    scored = materialise(_scored_cast(credits, materialise(_past_partners(credits, limit)), limit))
+    unserved = _directors(credits).join(scored, "director_id", "left_anti")
+    fallback = _busiest_for(unserved, credits, limit)
+    return scored.unionByName(fallback, allowMissingColumns=True).fillna(0, ["castings", "score"])
+
+
+def _scored_cast(credits: DataFrame, partners: DataFrame, limit: int) -> DataFrame:
+    directed, regulars = _work_in_circles(credits)
+    # One more than a list holds, since a director may be among the performers.
+    by_presence = [F.desc("presence"), "performer_id"]
+    best = top_per_group(regulars, ["community_id"], by_presence, limit + 1)
+    by_circle = lookup(directed, best.drop("rank"), "community_id").withColumn("castings", F.lit(0))
+    by_habit = lookup(partners.drop("career"), regulars, "performer_id", "left")
     by_habit = lookup(by_habit, directed, ["director_id", "community_id"], "left")
     candidates = (
         by_circle.unionByName(by_habit)
+        .where("director_id <> performer_id")
         .groupBy(*_PICK)
         .agg(
-            F.expr("max(repeats) AS repeats"),
+            F.expr("max(castings) AS castings"),
             F.expr("coalesce(max(titles_there * presence), 0) AS expected"),
         )
     )
     careers = directed.groupBy("director_id").agg(F.sum("titles_there").alias("titles"))
-    score = F.expr(f"(repeats + {PRIOR_TITLES} * expected / titles) / (titles + {PRIOR_TITLES})")
+    habit = f"greatest(castings - {CHANCE_CASTING}D, 0)"
+    score = F.expr(f"({habit} + {PRIOR_TITLES} * expected / titles) / (titles + {PRIOR_TITLES})")
     scored = lookup(with_known_size(candidates), careers, "director_id")
-    scored = scored.select(*_PICK, "repeats", score.alias("score"))
+    scored = scored.select(*_PICK, "castings", score.alias("score"))
     return top_per_group(scored, ["director_id"], [F.desc("score"), "performer_id"], limit)
 
 
@@ -145,15 +166,44 @@ def _work_in_circles(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
     return directed, materialise(regulars)
 
 
-def _repeat_castings(credits: DataFrame) -> DataFrame:
-    careers = credits.where("directs OR performs").selectExpr(
+def _past_partners(credits: DataFrame, leads: int) -> DataFrame:
+    """Pairs that met twice, or once with the performer among the `leads`, with their `castings`.
+
+    The crew of a huge series is thus never paired up. `career` counts the performer's titles.
+    """
+    sets = credits.where("directs OR performs").selectExpr(
         "struct(performs, person_id) AS set_id", "content_id AS item"
     )
-    return overlapping_sets(careers, Threshold(min_shared=2), side="set_id.performs").selectExpr(
-        "set_a.person_id AS director_id", "set_b.person_id AS performer_id", "shared - 1 AS repeats"
+    repeated = overlapping_sets(sets, Threshold(min_shared=2), side="set_id.performs").selectExpr(
+        "set_a.person_id AS director_id", "set_b.person_id AS performer_id", "shared AS castings"
     )
+    careers = materialise(_careers(credits))
+    cast = credits.where("performs").selectExpr("person_id AS performer_id", "content_id")
+    cast = lookup(cast, careers, "performer_id")
+    leading = top_per_group(cast, ["content_id"], _busiest(), leads)
+    directed = credits.where("directs").selectExpr("person_id AS director_id", "content_id")
+    once = lookup(directed, leading, "content_id").selectExpr(*_PICK, "1L AS castings")
+    pairs = repeated.union(once).where("director_id <> performer_id")
+    pairs = materialise(pairs.groupBy(*_PICK).agg(F.max("castings").alias("castings")))
+    return lookup(pairs, careers, "performer_id")
+
+
+def _directors(credits: DataFrame) -> DataFrame:
+    return credits.where("directs").selectExpr("person_id AS director_id").distinct()
+
+
+def _careers(credits: DataFrame) -> DataFrame:
+    performers = credits.where("performs").groupBy(F.col("person_id").alias("performer_id"))
+    return performers.agg(F.count("*").alias("career"))
+
+
+def _busiest() -> list[Column]:
+    return [F.desc("career"), F.asc("performer_id")]
 
 
-def _busiest_performers(credits: DataFrame, limit: int) -> list[int]:
-    counts = credits.where("performs").groupBy("person_id").count()
-    return [row.person_id for row in counts.orderBy(F.desc("count"), "person_id").take(limit)]
+def _busiest_for(directors: DataFrame, credits: DataFrame, limit: int) -> DataFrame:
+    """Each `director_id` with the busiest performers other than themselves, and their `rank`."""
+    ids = [row.performer_id for row in _careers(credits).orderBy(_busiest()).take(limit + 1)]
+    others = F.array_remove(F.lit(ids).cast("array<bigint>"), F.col("director_id"))
+    listed = F.posexplode(F.slice(others, 1, limit)).alias("rank", "performer_id")
+    return directors.select("director_id", listed).withColumn("rank", F.col("rank") + 1)

@@ -1,23 +1,21 @@
-"""Segmenting people by the mix of genres that they work in, with k-means."""
+"""Segmenting people by the mix of genres that they work in, with k-means.
+
+Profiles are rows of (`person_id`, `genre_id`, `share`) and sparse vectors, so their size does not
+depend on how many genre ids there are.
+"""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditroll.operators.joins import lookup
+from creditroll.operators.ordering import ranked
 from creditroll.plans.catalog import views
-from creditroll.runtime.scratch import materialise_measured
+from creditroll.runtime.scratch import materialise, materialise_measured, scratch_folder
 from creditroll.sources.tables import Catalog, read_catalog
 from creditroll.sources.targets import open_folder
 
-# Profiles are dense vectors with one entry per genre id. More ids than this mean broken links.
-MAX_GENRES = 10_000
-
-_DISTANCE = (
-    "sqrt(aggregate(zip_with(profile, mean_profile, (x, m) -> pow(x - m, 2)), 0D, (s, d) -> s + d))"
-)
-
 
 def cluster_persons_by_genre(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 8
@@ -25,50 +23,48 @@ def cluster_persons_by_genre(
     """Put each person into a segment by their shares of genres, and write the mean profiles.
 
     `distance` says how far a person is from their segment's mean profile, and `genre_links` how
-    much evidence their own profile rests on.
+    much evidence their own profile rests on. `segment_profiles` gets a row for each segment and
+    genre with a `mean_share` above 0.
     """
-    catalog = read_catalog(spark, data_dir)
-    genre_ids = _genre_ids(catalog)
-    profiles, measured = materialise_measured(_profiles(catalog, genre_ids), persons="count(*)")
-    assigned = profiles.withColumn("cluster_id", F.lit(0))
-    if measured["persons"]:
+    profiles = _profiles(read_catalog(spark, data_dir))
+    if profiles.isEmpty():
+        assigned = profiles.withColumn("cluster_id", F.lit(0))
+    else:
         k_means = KMeans(k=clusters, seed=1, maxIter=50, tol=1e-3, predictionCol="cluster_id")
-        vectors = profiles.withColumn("features", array_to_vector("profile"))
-        assigned = k_means.fit(vectors).transform(vectors).drop("features")
-    members, means = _fill_empty_clusters(assigned, clusters)
+        assigned = k_means.fit(profiles).transform(profiles)
+    members, means = _fill_empty_clusters(materialise(assigned.drop("features")), clusters)
+    open_folder(spark, output_dir).overwrite("segment_profiles", means)
+    return members
 
-    output = open_folder(spark, output_dir)
-    output.overwrite("segment_profiles", means.withColumn("genre_ids", genre_ids))
-    return members.select("person_id", "genre_links", "cluster_id", "distance")
 
-
-def _genre_ids(catalog: Catalog) -> Column:
-    """All linked genre ids, orphaned or not, as a sorted literal array."""
+def _profiles(catalog: Catalog) -> DataFrame:
+    """Each person's `genre_links`, and their shares both as `profile` and as vector `features`."""
     linked = catalog["content_genre"].select("genre_id").distinct()
-    ids = [row.genre_id for row in linked.orderBy("genre_id").take(MAX_GENRES + 1)]
-    if len(ids) > MAX_GENRES:
-        raise ValueError(f"The genre links name more than {MAX_GENRES} different genres")
-    return F.lit(ids).cast("array<bigint>")
-
-
-def _profiles(catalog: Catalog, genre_ids: Column) -> DataFrame:
-    """Each person's number of `genre_links` and, as `profile`, each genre's share of them."""
-
-    def share(genre_id: Column) -> Column:
-        return F.coalesce(F.try_element_at("counts", genre_id), F.lit(0)) / F.col("genre_links")
-
+    numbers, measured = materialise_measured(ranked(linked, ["genre_id"]), genres="count(*)")
     credits = catalog["person_content"].select("person_id", "content_id")
-    return (
-        views.on_contents(catalog, credits, catalog["content_genre"])
-        .groupBy("person_id", "genre_id")
-        .count()
+    pairs = views.on_contents(catalog, credits, catalog["content_genre"])
+    counts = pairs.groupBy("person_id", "genre_id").count()
+    profiles = (
+        lookup(counts, numbers, "genre_id", skew_of=catalog["content_genre"])
         .groupBy("person_id")
         .agg(
             F.sum("count").alias("genre_links"),
-            F.map_from_entries(F.collect_list(F.struct("genre_id", "count"))).alias("counts"),
+            F.sort_array(F.collect_list(F.struct("rank", "genre_id", "count"))).alias("genres"),
+        )
+        .selectExpr(
+            "person_id",
+            "genre_links",
+            "transform(genres, g -> struct(g.genre_id, g.count / genre_links AS share)) AS profile",
+            f"""struct(0Y AS type, {measured["genres"]} AS size,
+                transform(genres, g -> g.rank - 1) AS indices,
+                transform(genres, g -> g.count / genre_links) AS values) AS features""",
         )
-        .select("person_id", "genre_links", F.transform(genre_ids, share).alias("profile"))
     )
+    # SQL cannot make a sparse vector, but it can write the struct that one is stored as.
+    schema = profiles.drop("features").schema.add("features", VectorUDT())
+    with scratch_folder(profiles.sparkSession) as folder:
+        profiles.write.parquet(folder.path)
+    return profiles.sparkSession.read.schema(schema).parquet(folder.path)
 
 
 def _fill_empty_clusters(assigned: DataFrame, clusters: int) -> tuple[DataFrame, DataFrame]:
@@ -76,17 +72,48 @@ def _fill_empty_clusters(assigned: DataFrame, clusters: int) -> tuple[DataFrame,
 
     K-means can leave a cluster empty. It then gets the profile that fits its own cluster worst.
     """
-    mean = vector_to_array(Summarizer.mean(array_to_vector("profile"))).alias("mean_profile")
     while True:
-        means, measured = materialise_measured(
-            assigned.groupBy("cluster_id").agg(F.count("*").alias("persons"), mean),
-            used="collect_set(cluster_id)",
-        )
-        members = assigned.join(F.broadcast(means), "cluster_id")
-        members = members.withColumn("distance", F.expr(_DISTANCE))
+        means, measured = materialise_measured(_means(assigned), used="collect_set(cluster_id)")
+        members = _with_distances(assigned, means)
         unused = set(range(clusters)) - set(measured["used"])
         misfit = unused and members.where("distance > 1e-12").orderBy(F.desc("distance")).first()
         if not misfit:
             return members, means
-        moved = F.when(F.col("profile") == F.lit(misfit.profile), min(unused))
+        profile = F.to_json("profile")
+        (worst,) = assigned.where(F.col("person_id") == misfit.person_id).select(profile).first()
+        moved = F.when(profile == worst, min(unused))
         assigned = assigned.withColumn("cluster_id", moved.otherwise(F.col("cluster_id")))
+
+
+def _shares(assigned: DataFrame) -> DataFrame:
+    return assigned.select("person_id", "genre_links", "cluster_id", F.inline("profile"))
+
+
+def _means(assigned: DataFrame) -> DataFrame:
+    sizes = assigned.groupBy("cluster_id").agg(F.count("*").alias("persons"))
+    return (
+        _shares(assigned)
+        .groupBy("cluster_id", "genre_id")
+        .agg(F.sum("share").alias("total"))
+        .join(F.broadcast(sizes), "cluster_id")
+        .selectExpr("cluster_id", "persons", "genre_id", "total / persons AS mean_share")
+    )
+
+
+def _with_distances(assigned: DataFrame, means: DataFrame) -> DataFrame:
+    """The genres that a person lacks contribute the rest of the mean's squared length."""
+    whole = means.groupBy("cluster_id").agg(
+        F.expr("count(*) AS all_genres"), F.expr("sum(pow(mean_share, 2)) AS all_squares")
+    )
+    rest = "if(own_genres = all_genres, 0, greatest(all_squares - own_squares, 0))"
+    return (
+        lookup(_shares(assigned), means, ["cluster_id", "genre_id"])
+        .groupBy("person_id", "genre_links", "cluster_id")
+        .agg(
+            F.expr("count(*) AS own_genres"),
+            F.expr("sum(pow(mean_share, 2)) AS own_squares"),
+            F.expr("sum(pow(share - mean_share, 2)) AS gaps"),
+        )
+        .join(F.broadcast(whole), "cluster_id")
+        .selectExpr("person_id", "genre_links", "cluster_id", f"sqrt(gaps + {rest}) AS distance")
+    )

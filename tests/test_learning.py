@@ -118,8 +118,21 @@ def test_segments_are_tight_and_distances_exact(spark, tmp_path):
     assert np.allclose(found.distance, own)
     assert np.mean(own <= distances.min(axis=1) + 1e-12) >= 0.9
     assert (own**2).sum() <= 0.8 * ((shares - shares.mean(axis=0)) ** 2).sum()
-    written = spark.read.parquet(f"{tmp_path}/segment_profiles").orderBy("cluster_id").collect()
-    assert np.allclose([row.mean_profile for row in written], means)
+    written = spark.read.parquet(f"{tmp_path}/segment_profiles").toPandas()
+    by_genre = written.pivot(index="cluster_id", columns="genre_id", values="mean_share")
+    assert np.allclose(by_genre.reindex(columns=genre_ids).fillna(0), means)
+
+
+def test_segments_take_any_number_of_genre_ids(spark, tmp_path):
+    data_dir = data_folder(
+        tmp_path,
+        stored_person_content=credit_rows((person, person % 8) for person in range(24)),
+        stored_content_genre=[(genre % 8, genre * 2**33) for genre in range(12_000)],
+    )
+    members = rows_of(cluster_persons_by_genre(spark, data_dir))
+    assert len({(person % 8, cluster) for person, _, cluster, _ in members}) == 8
+    assert {cluster for _, _, cluster, _ in members} == set(range(8))
+    assert all(links == 1_500 and distance < 1e-12 for _, links, _, distance in members)
 
 
 @pytest.mark.parametrize("profiles", [3, 8])
@@ -134,10 +147,28 @@ def test_rare_profiles_get_their_own_segment_while_one_is_free(spark, tmp_path,
     assert len(set(segments)) == profiles and {distance for _, distance in segments} == {0}
 
 
-def test_recommendations_beat_naming_the_busiest_performers(spark):
+def test_recommendations_beat_both_rivals_on_lists_of_equal_length(spark):
     evaluation = evaluate_cast_recommendations(spark, supplied("sf0.01"))
     hit_rates = dict(rows_of(evaluation, "method", "hit_rate"))
     assert hit_rates["circles"] > 2 * hit_rates["busiest_performers"]
+    assert hit_rates["circles"] > hit_rates["past_partners"]
+    ((directors, picks),) = set(rows_of(evaluation, "directors", "recommendations"))
+    assert picks == 10 * directors
+    coverage = dict(rows_of(evaluation, "method", "coverage"))
+    assert 0 < coverage["past_partners"] <= coverage["circles"] < coverage["busiest_performers"]
+
+
+def test_every_director_gets_a_list_even_after_one_casting_or_none(spark, tmp_path):
+    roles = [(1, 1, 3), (10, 1, 1), (2, 2, 3), (11, 3, 1), (11, 4, 1)]
+    data_dir = data_folder(
+        tmp_path,
+        stored_person_content=[(*role, None, None, False) for role in roles],
+        stored_professions=[(1, "actor"), (3, "director")],
+        stored_persons=[(n, f"nm{n}", "Name", None, None) for n in (1, 2, 10, 11)],
+        stored_contents=[(n, f"tt{n}", "movie", "Film", None, None, None, 0) for n in range(5)],
+    )
+    picks = rows_of(recommend_cast(spark, data_dir), "director_nconst", "rank", "performer_nconst")
+    assert picks == [("nm1", 1, "nm10"), ("nm2", 1, "nm11"), ("nm2", 2, "nm10")]
 
 
 def test_directors_get_their_regular_first_and_nobody_from_another_circle(large_scale, tmp_path):
