@@ -8,6 +8,7 @@ from creditroll.learning import casting, genre_model, rating_model, segments
 from creditroll.plans.catalog import (
     changes,
     chunked,
+    database,
     exports,
     increments,
     loads,
@@ -15,7 +16,7 @@ from creditroll.plans.catalog import (
     normalise,
 )
 from creditroll.plans.ingest import csv_files, staging
-from creditroll.plans.marts import careers, genre_votes, word_index
+from creditroll.plans.marts import careers, genre_votes, title_crews, word_index
 from creditroll.plans.matching import crews, duplicates, identities, partners
 from creditroll.plans.quality import cell_audits, link_audits, profiles, row_audits
 from creditroll.plans.reports import genres, markets, people, publishing, rankings
@@ -28,6 +29,7 @@ TOPICS = {
         csv_files.scan_by_header,
         csv_files.import_csv_folder,
         loads.load_csv_folder,
+        loads.add_csv_folder,
         genre_votes.build_mart_from_csv,
     ),
     "Archived CSV files": (
@@ -35,6 +37,7 @@ TOPICS = {
         csv_files.csv_scan_by_position,
         csv_files.csv_scan_by_header,
         loads.csv_to_catalog,
+        loads.load_csv_into_catalog,
         genre_votes.csv_to_genre_mart,
     ),
     "Staging the feed": (
@@ -49,6 +52,11 @@ TOPICS = {
         loads.load_feed_into_catalog,
         chunked.chunked_catalog_load,
     ),
+    "Loading a SQL database": (
+        database.load_feed_into_database,
+        database.feed_to_database,
+        database.mirror_catalog,
+    ),
     "Single steps of a load": (
         normalise.normalise_contents,
         normalise.normalise_titles,
@@ -69,7 +77,6 @@ TOPICS = {
         changes.feed_catalog_diff,
         exports.export_wide_feed,
         exports.export_title_documents,
-        maintenance.mirror_catalog,
         maintenance.import_catalog,
         maintenance.prune_orphaned_links,
         maintenance.compact_tables,
@@ -81,6 +88,7 @@ TOPICS = {
         genre_votes.refresh_genre_mart,
         genre_votes.reconcile_genre_votes,
         careers.person_career_summary,
+        title_crews.complete_title_crews,
         word_index.title_word_index,
         word_index.search_titles,
     ),

@@ -1,18 +1,34 @@
-"""Loads of all eight tables: a rebuild from the feed or from CSV files, and a merge."""
+"""Loads of all eight tables: a rebuild or a merge, from the feed or from CSV files."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditroll.operators.joins import lookup
+from creditroll.operators.joins import absent_from, lookup
 from creditroll.operators.keyed import row_counts, union_all
 from creditroll.plans.catalog import constraints
 from creditroll.plans.catalog.merge import REJECTS_TABLE, merge_feed, working_copy
 from creditroll.runtime.scratch import materialise, output_folder, scratch_scope
+from creditroll.runtime.session import concurrently
 from creditroll.schema import DIRECTOR, TABLES
 from creditroll.sources import csv_feed
 from creditroll.sources.archive import restore_csv_files
 from creditroll.sources.store import TableStore
-from creditroll.sources.tables import Catalog, read_feed
+from creditroll.sources.tables import Catalog, read_catalog, read_feed
+
+# How a row is reported: its key as texts, with a link standing for the natural key that it leads
+# to, and the column that best describes it.
+_REPORTED = {
+    "contents": (["tconst"], "primary_title"),
+    "persons": (["nconst"], "name"),
+    "genres": (["name"], None),
+    "professions": (["name"], None),
+    "content_genre": (["content_id", "genre_id"], None),
+    "person_profession": (["person_id", "profession_id"], None),
+    "person_content": (["content_id", "person_id"], "person_profession_id"),
+    "titles": (TABLES["titles"].key, None),
+}
 
 
 def rebuild(
@@ -100,3 +116,47 @@ def load_feed_into_catalog(
         inserted = merge_feed(draft, read_feed(spark, data_dir))
     counts = row_counts(spark, rows_before=before, rows_inserted=inserted)
     return counts.withColumn("rows_after", F.expr("rows_before + rows_inserted"))
+
+
+def add_csv_folder(
+    spark: SparkSession, csv_dir: str, catalog_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Insert the unknown keys of a folder of CSV files into a catalogue, and list the added rows.
+
+    The merged tables are published together in `output_dir`, which may be the catalogue's own
+    folder and takes further deliveries. Stored rows and their ids never change, and malformed lines
+    and unusable records go to `rejects`. Listed are the published rows that `catalog_dir` lacked.
+    """
+    stored = read_catalog(spark, catalog_dir)
+    before = {name: stored[name] for name in TABLES}
+    store = working_copy(spark, catalog_dir, output_dir)
+    with scratch_scope(), store.publish() as draft:
+        delivered = csv_feed.bind_by_header(csv_feed.read_text(spark.read, csv_dir))
+        merge_feed(draft, materialise(delivered.records), malformed=delivered.malformed)
+    listings = (partial(_added_rows, Catalog.of(store), name, before[name]) for name in TABLES)
+    return union_all(concurrently(spark, *listings))
+
+
+def load_csv_into_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Insert the unknown keys of the archived CSV files into the stored tables, and list them.
+
+    Each added row is given by its `table_name`, its natural `row_key` and, for a content, person
+    or credit, its title, name or role as `value`. A repeated load adds nothing and lists the same.
+    """
+    return add_csv_folder(spark, restore_csv_files(spark, data_dir), data_dir, output_dir)
+
+
+def _added_rows(catalog: Catalog, name: str, before: DataFrame) -> DataFrame:
+    rows = added = materialise(absent_from(catalog[name], before, TABLES[name].key))
+    for column, parent in TABLES[name].links.items():
+        keys = catalog[parent].select(TABLES[parent].id_column, *TABLES[parent].key)
+        rows = lookup(rows, keys.toDF(column, "linked_key"), column, skew_of=added)
+        rows = rows.drop(column).withColumnRenamed("linked_key", column)
+    key, value = _REPORTED[name]
+    return rows.selectExpr(
+        f"'{name}' AS table_name",
+        f"array({', '.join(key)}) AS row_key",
+        f"string({value or 'NULL'}) AS value",
+    )

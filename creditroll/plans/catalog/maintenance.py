@@ -1,4 +1,4 @@
-"""Looking after a loaded catalogue: moving it to and from a database, repair and compaction."""
+"""Looking after a loaded catalogue: importing it from a database, repair and compaction."""
 
 from functools import partial
 
@@ -12,28 +12,6 @@ from creditroll.runtime.session import concurrently
 from creditroll.schema import TABLES
 from creditroll.sources.store import TableStore
 from creditroll.sources.tables import Catalog, read_catalog
-from creditroll.sources.targets import open_target
-
-
-def mirror_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Insert the catalogue rows that a database lacks into its eight tables, and count them.
-
-    Rows that are already there win, so a run that was stopped is simply repeated. Tables that
-    others link to are filled first, for the sake of foreign keys. `target` is a folder,
-    `table:DATABASE` or `jdbc`.
-    """
-    catalog = read_catalog(spark, data_dir)
-    mirror = open_target(spark, target)
-    parents = [name for name, table in TABLES.items() if not table.links]
-    children = [name for name, table in TABLES.items() if table.links]
-
-    inserted = {}
-    for names in (parents, children):
-        inserts = (
-            partial(mirror.insert_absent, name, catalog[name], TABLES[name].key) for name in names
-        )
-        inserted.update(zip(names, concurrently(spark, *inserts)))
-    return row_counts(spark, rows_inserted=inserted)
 
 
 def import_catalog(spark: SparkSession, source: str, output_dir: str) -> DataFrame:

@@ -27,6 +27,10 @@ class Catalog:
     def of(cls, tables: TableSet) -> "Catalog":
         return cls(lambda name: tables.read(name, TABLES[name].schema))
 
+    @classmethod
+    def in_target(cls, target: Target) -> "Catalog":
+        return cls(partial(_database_table, target))
+
 
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     """The catalogue that a load published in the folder, or else its `stored_*.parquet` tables.
@@ -35,7 +39,7 @@ def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     """
     source = open_target(spark, data_dir)
     if not isinstance(source, Folder):
-        return Catalog(partial(_database_table, source))
+        return Catalog.in_target(source)
     store = TableStore(spark, data_dir)
 
     def open_table(name: str) -> DataFrame:

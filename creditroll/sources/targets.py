@@ -1,19 +1,26 @@
 """Where result tables are kept: in a folder, a Spark database or a SQL database."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from functools import partial
+from urllib.parse import urlparse
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditroll.operators.joins import absent_from
-from creditroll.runtime.scratch import materialise, output_folder
+from creditroll.runtime.scratch import output_folder
+from creditroll.runtime.session import concurrently
+from creditroll.schema import TABLES
+from creditroll.sources import jdbc
 
 JDBC_SETTINGS = "spark.creditroll.jdbc."
 
 # Rows per insert and per fetch, and the most connections that one table uses at once.
 _JDBC_DEFAULTS = {"batchsize": "10000", "fetchsize": "10000", "numPartitions": "8"}
+_STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -39,13 +46,16 @@ class Target(ABC):
         self.write(name, rows, "overwrite")
         return self.read_like(name, rows)
 
-    def insert_absent(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Append and return the rows whose key the table lacks, creating the table if need be."""
-        self.write(name, rows.limit(0), "ignore")
-        # Written down first, so that a retried task does not see the rows of its own job.
-        absent = materialise(absent_from(rows, self.read_like(name, rows), key))
-        self.write(name, absent, "append")
-        return absent
+    def create_catalog(self) -> None:
+        """Create those of the eight tables that are absent."""
+        for name, table in TABLES.items():
+            columns = (F.lit(None).cast(kind).alias(own) for own, kind in table.columns.items())
+            self.write(name, self.spark.range(0).select(*columns), "ignore")
+
+    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Append rows to existing tables, in the given order."""
+        for name, rows in tables.items():
+            self.write(name, rows, "append")
 
 
 @dataclass(frozen=True)
@@ -94,18 +104,32 @@ class SqlDatabase(Target):
             raise ValueError(f"Set {JDBC_SETTINGS}url to use a SQL database")
         return cls(spark, _JDBC_DEFAULTS | options)
 
+    @classmethod
+    def from_settings_or_embedded(cls, spark: SparkSession, folder: str | None) -> "SqlDatabase":
+        """Without a URL in the settings, open a Derby database in a folder, inside Spark's JVM."""
+        if spark.conf.get(f"{JDBC_SETTINGS}url", None):
+            return cls.from_settings(spark)
+        place = urlparse(output_folder(spark, folder))
+        if not spark._jsc.sc().isLocal() or place.scheme not in ("", "file"):
+            raise ValueError(f"Executors cannot reach an embedded database: set {JDBC_SETTINGS}url")
+        # Unless told otherwise, Derby leaves a log file in the working directory.
+        quiet = "java.io.OutputStream.nullOutputStream"
+        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", quiet)
+        url = f"jdbc:derby:{place.path}/database;create=true"
+        # Derby cannot compare the columns in which Spark keeps text.
+        return cls(spark, _JDBC_DEFAULTS | {"url": url, "pushDownPredicate": "false"})
+
     def read(self, name: str) -> DataFrame:
         """Scan a table, split over several connections by ranges of its first id column."""
-        reader = self.spark.read.format("jdbc").options(**self.options, dbtable=name)
-        table = reader.load()
+        table = self._load(dbtable=name)
         ids = next((column for column in table.columns if column.endswith("_id")), None)
         if ids is None:
             return table
         quote = "`" if self._is_one_of("mysql", "mariadb") else '"'
         column = f"{quote}{ids}{quote}"
         bounds = f"SELECT min({column}) AS lowest, max({column}) AS highest FROM {name}"
-        lowest, highest = self.spark.read.load(format="jdbc", query=bounds, **self.options).first()
-        return reader.load(partitionColumn=ids, lowerBound=lowest or 0, upperBound=highest or 0)
+        lowest, highest = (bound or 0 for bound in self._load(query=bounds).first())
+        return self._load(dbtable=name, partitionColumn=ids, lowerBound=lowest, upperBound=highest)
 
     def write(self, name: str, rows: DataFrame, mode: str) -> None:
         """Arrays stay arrays in PostgreSQL and become JSON text in other databases."""
@@ -114,6 +138,41 @@ class SqlDatabase(Target):
             rows = rows.withColumns({column: F.to_json(column) for column in arrays})
         rows.write.save(format="jdbc", mode=mode, dbtable=name, **self.options)
 
+    def create_catalog(self) -> None:
+        """Create the absent tables with their keys and not-null columns."""
+        with closing(jdbc.Connection(self.spark, self.options)) as connection:
+            for name in TABLES:
+                if not connection.has_table(name):
+                    connection.create_table(name)
+
+    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Executors fill staging tables, which the database copies in a single transaction."""
+        staging = {name: f"staging_{uuid4().hex}" for name in tables}
+        with closing(jdbc.Connection(self.spark, self.options)) as connection:
+            try:
+                fills = (partial(self._stage, name, tables[name], staging[name]) for name in tables)
+                columns = dict(zip(tables, concurrently(self.spark, *fills)))
+                with connection.transaction():
+                    for name in tables:
+                        connection.copy_rows(staging[name], name, columns[name])
+            finally:
+                for table in filter(connection.has_table, staging.values()):
+                    connection.execute(f"DROP TABLE {table}")
+
+    def _stage(self, name: str, rows: DataFrame, staging: str) -> list[str]:
+        """A task that is retried after its commit doubles rows, and the table is filled anew."""
+        if jdbc.KEY_DIGEST in self._load(dbtable=name).columns:
+            rows = rows.withColumn(jdbc.KEY_DIGEST, jdbc.key_digest(name))
+        count = f"SELECT count(*) AS staged FROM {staging}"
+        for _ in range(_STAGING_ATTEMPTS):
+            self.write(staging, rows, "overwrite")
+            if self._load(query=count).first()[0] == rows.count():
+                return rows.columns
+        raise RuntimeError(f"The rows for {name} could not be staged exactly once")
+
+    def _load(self, **source: str | int) -> DataFrame:
+        return self.spark.read.load(format="jdbc", **self.options, **source)
+
     def _is_one_of(self, *products: str) -> bool:
         return self.options["url"].split(":")[1] in products
 

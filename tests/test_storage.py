@@ -1,21 +1,17 @@
-"""Publishing tables, scratch space and the three kinds of target."""
+"""Publishing tables and scratch space."""
 
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlparse
-from uuid import uuid4
 
 import pytest
 
-from creditroll.plans.catalog.maintenance import compact_tables, import_catalog, mirror_catalog
-from creditroll.plans.marts.genre_votes import most_popular_genres_by_votes, rank_genre_mart
-from creditroll.plans.reports.rankings import top_worst_actors
+from creditroll.plans.catalog.maintenance import compact_tables
 from creditroll.runtime import scratch
 from creditroll.runtime.session import concurrently
-from creditroll.sources.store import TableStore
-from creditroll.sources.tables import read_catalog
-from creditroll.sources.targets import open_target
-from tests.support import assert_matches_sql, data_folder, feed_row, rows_of, session_with
+from creditroll.sources.store import KEPT_VERSIONS, TableStore
+from tests.support import rows_of
 
 
 def file_of(rows):
@@ -81,6 +77,33 @@ def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spa
     assert not written.exists()
 
 
+def test_concurrent_actions_inherit_local_properties_without_sharing_them(spark):
+    context, both_have_set = spark.sparkContext, Barrier(2)
+
+    def set_and_read(value):
+        inherited = context.getLocalProperty("test.owner")
+        context.setLocalProperty("test.owner", value)
+        both_have_set.wait(60)
+        return inherited, context.getLocalProperty("test.owner")
+
+    context.setLocalProperty("test.owner", "parent")
+    seen = concurrently(spark, lambda: set_and_read("a"), lambda: set_and_read("b"))
+    assert seen == [("parent", "a"), ("parent", "b")]
+
+
+def test_a_writer_expires_its_own_superseded_parts_but_not_those_of_others(spark, tmp_path):
+    with TableStore(spark, tmp_path).publish() as draft:
+        foreign = file_of(draft.replace("a", spark.range(1)))
+    stale, writer, own = TableStore(spark, tmp_path), TableStore(spark, tmp_path), []
+    for _ in range(KEPT_VERSIONS + 2):
+        with writer.publish() as draft:
+            own.append(file_of(draft.replace("a", spark.range(1, numPartitions=1))))
+    assert [part.exists() for part in own] == [False] * 2 + [True] * KEPT_VERSIONS
+    assert foreign.exists()
+    with pytest.raises(FileExistsError), stale.publish():
+        pass
+
+
 def test_an_iteration_keeps_only_its_newest_states(spark):
     states = scratch.Generations(keep=1)
     older = file_of(states.save(spark.range(1))[0])
@@ -92,58 +115,3 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-
-
-@pytest.fixture(params=["folder", "table", "jdbc"])
-def destination(request, spark, tmp_path):
-    """A session and a new, empty target. The SQL database lives in the memory of Spark's JVM."""
-    name = f"test_{uuid4().hex}"
-    if request.param == "table":
-        spark.sql(f"CREATE DATABASE {name}")
-        return spark, f"table:{name}"
-    if request.param == "jdbc":
-        settings = {
-            "spark.creditroll.jdbc.url": f"jdbc:derby:memory:{name};create=true",
-            # Derby cannot compare the columns in which Spark keeps text.
-            "spark.creditroll.jdbc.pushDownPredicate": "false",
-        }
-        return session_with(spark, settings), "jdbc"
-    return spark, str(tmp_path / name)
-
-
-def test_a_refreshed_datamart_keeps_nothing_of_the_old_one(destination, tmp_path):
-    session, target = destination
-    for genres in ("Old,Both", "Both,New"):
-        feed = [feed_row(1, genres=genres, num_votes="5")]
-        most_popular_genres_by_votes(session, data_folder(tmp_path, catalog_feed=feed), target)
-    assert rows_of(rank_genre_mart(session, target)) == [("Both", 5, 1), ("New", 5, 2)]
-
-
-def test_mirroring_inserts_only_what_the_target_lacks(destination, tmp_path):
-    session, target = destination
-    credits = [(1, 1, 1, "job", ["A", "B"], True)]
-    states = [
-        [(1, "nm1", "First", 1950, None)],
-        [(1, "nm1", "Renamed", 1950, None), (2**40, "nm2", "Second", None, None)],
-    ]
-    for persons in states:
-        data_dir = data_folder(tmp_path, stored_persons=persons, stored_person_content=credits)
-        inserted = rows_of(mirror_catalog(session, data_dir, target).where("rows_inserted > 0"))
-    assert inserted == [("persons", 1)]
-    mirrored = open_target(session, target).read("persons")
-    assert rows_of(mirrored, "name") == [("First",), ("Second",)]
-
-
-@pytest.mark.parametrize("destination", ["jdbc"], indirect=True)
-def test_a_catalogue_in_a_database_can_be_ranked_and_imported(destination, awkward, tmp_path):
-    session, database = destination
-    mirror_catalog(session, awkward, database)
-    assert_matches_sql(top_worst_actors(session, database), "top_worst_actors", awkward)
-    import_catalog(session, database, tmp_path)
-    imported, original = read_catalog(session, tmp_path), read_catalog(session, awkward)
-    assert rows_of(imported["person_content"]) == rows_of(original["person_content"])
-
-
-def test_a_sql_target_needs_a_url(spark):
-    with pytest.raises(ValueError, match="spark.creditroll.jdbc.url"):
-        open_target(spark, "jdbc")
