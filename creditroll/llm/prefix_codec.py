@@ -77,7 +77,7 @@ class PrefixCodec:
         start = max(start, 0)
         first, last = (len(text[:place].encode()) for place in (start, max(start, end)))
         borders = seams(np.frombuffer(data, np.uint8))
-        left = borders[borders < first].max(initial=0)
+        left = borders[borders < first - 1].max(initial=0)
         right = borders[borders > last].min(initial=len(data))
         changed = data[left:first].decode() + replacement + data[last:right].decode()
         before, after = np.searchsorted(bounds_of(list(map(len, spellings))), [left, right])

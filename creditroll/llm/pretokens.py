@@ -17,25 +17,18 @@ from creditroll.llm.text_arrays import cut_before, flat_bytes, joined
 # Contractions, then letters, digits or other signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The first bytes of the white space characters beyond ASCII.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_BYTES = np.arange(256)
+_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+_IS_BLANK = np.isin(_BYTES, list(string.whitespace.encode()))
+_IS_VISIBLE = (_BYTES > 32) & (_BYTES < 127)
+# White space beyond ASCII starts with one of these four bytes.
+_STARTS_VISIBLE = (_BYTES > 32) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
-
-def _seam_table() -> np.ndarray:
-    """Whether two adjacent bytes prove a seam, at 256 times the first plus the second."""
-    byte = np.arange(256)
-    is_letter = np.isin(byte, list(string.ascii_letters.encode()))
-    is_blank = np.isin(byte, list(string.whitespace.encode()))
-    is_visible = (byte > 32) & (byte < 127)
-    starts_visible = (byte > 32) & ~np.isin(byte, _WIDE_SPACE_LEADS)
-    return (
-        np.outer(is_letter, (byte < 128) & ~is_letter)
-        | np.outer(is_visible, is_blank)
-        | np.outer(byte == ord(" "), starts_visible)
-    ).ravel()
-
-
-_IS_SEAM = _seam_table()
+# Tables of pairs of bytes, at 256 times the first plus the second.
+_SEAM_BETWEEN = (
+    np.outer(_IS_LETTER, (_BYTES < 128) & ~_IS_LETTER) | np.outer(_IS_VISIBLE, _IS_BLANK)
+).ravel()
+_SEAM_BEFORE = np.outer(_BYTES == ord(" "), _STARTS_VISIBLE).ravel()
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -44,8 +37,11 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 
 def seams(data: np.ndarray) -> np.ndarray:
-    """The positions of the seams in UTF-8 bytes."""
-    return np.flatnonzero(_IS_SEAM[data[:-1].astype(np.uint16) << 8 | data[1:]]) + 1
+    """The positions of the seams in UTF-8, each proven by the byte before it or the two after."""
+    pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+    is_seam = _SEAM_BETWEEN[pairs]
+    is_seam[:-1] |= _SEAM_BEFORE[pairs[1:]]
+    return np.flatnonzero(is_seam) + 1
 
 
 def encode_by_stretches(texts: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
