@@ -155,6 +155,9 @@ class _BlockReader(HTMLParser):
                 self._linked_chars += sum(map(len, data.split()))
 
     def close(self) -> None:
+        """A tag or comment that the end of the page cuts off is no text."""
+        if self.rawdata.startswith("<"):
+            self.rawdata = ""
         super().close()
         self._end_block()
 
