@@ -8,7 +8,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_non_negative(
-    features: np.ndarray, labels: np.ndarray, l1: float = 0.2, l2: float = 0.05, steps: int = 600
+    features: np.ndarray, labels: np.ndarray, l1: float = 0.05, l2: float = 0.01, steps: int = 600
 ) -> tuple[np.ndarray, float]:
     """Sparse weights of at least 0, and a bias, for features of at least 0.
 

@@ -33,6 +33,8 @@ MAX_GRAMS = 1_024
 
 # Beyond this many words, a single match weighs less and less, as it may be chance.
 _TYPICAL_WORDS = 200
+# An n-gram with less evidence, in nats, may be toxic by chance, and its weight is held back more.
+_CONVINCING_EVIDENCE = 30.0
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,16 +150,19 @@ def fit_toxicity(
             toxic="count_if(toxic)",
             clean="count_if(NOT toxic)",
         )
-        counter = GramCounter(_telling_grams(examples, **totals) if all(totals.values()) else [])
-        if not counter.grams:
+        evidence = _telling_grams(examples, **totals) if all(totals.values()) else {}
+        counter = GramCounter(list(evidence))
+        if not evidence:
             return ToxicityModel(restorer, counter, np.zeros(0), 0.0)
         packed = arrow_column(counter.packed_features, "binary", F.col("restored"))
         rows = sorted(examples.select("doc_id", "toxic", packed.alias("features")).collect())
     features = np.array([np.frombuffer(row.features, np.float16) for row in rows], np.float32)
-    weights, bias = fit_non_negative(features, np.array([row.toxic for row in rows]))
+    trust = np.minimum(list(evidence.values()), _CONVINCING_EVIDENCE, dtype=np.float32)
+    trust /= trust.max()
+    weights, bias = fit_non_negative(features * trust, np.array([row.toxic for row in rows]))
     used = np.flatnonzero(weights)
     grams = [counter.grams[number] for number in used]
-    return ToxicityModel(restorer, GramCounter(grams), weights[used], bias)
+    return ToxicityModel(restorer, GramCounter(grams), (weights * trust)[used], bias)
 
 
 def _labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
@@ -170,8 +175,8 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) ->
     return fan_out(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
 
 
-def _telling_grams(examples: DataFrame, toxic: int, clean: int) -> list[str]:
-    """The n-grams that contribute most to telling the toxic examples from the clean ones."""
+def _telling_grams(examples: DataFrame, toxic: int, clean: int) -> dict[str, float]:
+    """The n-grams most overrepresented in toxic examples, each with its log likelihood ratio."""
 
     def grams_of(word: Column) -> Column:
         def of_length(length: int) -> Column:
@@ -191,6 +196,6 @@ def _telling_grams(examples: DataFrame, toxic: int, clean: int) -> list[str]:
         .groupBy("gram")
         .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
         .where((F.col("in_toxic") >= min(toxic, 2)) & (ratio > 1))
-        .orderBy(F.desc(F.col("in_toxic") * (F.log(ratio) - 1 + 1 / ratio)), "gram")
+        .select("gram", (F.col("in_toxic") * (F.log(ratio) - 1 + 1 / ratio)).alias("evidence"))
     )
-    return [row.gram for row in telling.take(MAX_GRAMS)]
+    return dict(telling.orderBy(F.desc("evidence"), "gram").take(MAX_GRAMS))
