@@ -28,7 +28,7 @@ MISS_COST = 2.0
 
 # From the middle outwards, so that the most central of equally good thresholds is chosen.
 _THRESHOLDS = sorted(np.arange(1, 20) / 20, key=lambda threshold: abs(threshold - 0.5))
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -67,13 +67,14 @@ def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_detector(examples: DataFrame, max_candidates: int = MAX_TRAINING_CANDIDATES) -> Detector:
-    """Learn from texts and their true `spans`, each with a `start` and an `end`.
+    """Learn from texts and their true `spans`, each with a `kind`, a `start` and an `end`.
 
     At most `max_candidates` candidates are used, chosen by a hash. A quarter of them is kept from
     the trees, to calibrate their scores and choose the thresholds.
     """
     proposed = examples.select("text", "spans", F.inline(candidates(text_or_empty())))
-    is_true = F.expr("exists(spans, span -> span.start = start AND span.end = end) IS TRUE")
+    is_same = "span.kind = kind AND span.start = start AND span.end = end"
+    is_true = F.expr(f"exists(spans, span -> {is_same}) IS TRUE")
     sample = (
         proposed.orderBy(F.xxhash64("text", "generator", "start"))
         .limit(max_candidates)

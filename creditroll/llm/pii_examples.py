@@ -16,7 +16,7 @@ _WILDCARDS = {
     "~": "abcdefghijklmnopqrstuvwxyz",
     "%": "0123456789abcdef",
 }
-_ANYWHERE = ("{}", "and then {} was noted.", "See {}, or ask.", "Sie schrieb {} dazu", "12 {} 7")
+_ANYWHERE = ("{}", "and then {} was noted.", "See {}, or ask.", "Sie schrieb: {}.", "12 {} 7")
 _IN_A_CODE = ("ref/{}/view", "AB-{}-7", "x{}9", "0.{} units")
 _OF_A_THING = ("Order {} has shipped.", "invoice no. {}", "Serial: {}", "tracking number {}")
 
@@ -30,46 +30,41 @@ _BARE_NUMBERS = ("##########", "#########", "### ### ###", "#### ######", "#####
 _DATES = ("1#/0#/19##", "2#.1#.19##", "19##-0#-1#", "#/#/##")
 _DIGESTS = ("%" * 31 + "#", "#" + "%" * 39, "#" + "%" * 63, "%%%%%%%#-%%%%-%%%%-%%%%-%%%%%%%%%%%%")
 _PASSWORDS = ("^~~~~##!", "%" * 17 + "#", "~~#~^#~~#~^~", "~~~~~~#")
+_ACCOUNTS = (
+    *("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NL91 ABNA 0417 1643 00"),
+    *("NO93 8601 1117 947", "AT61 1904 3002 3457 3201", "ES9121000418450200051332"),
+)
+_HOSTS = ("192.0.2.##", "2001:db8::%%%%:%%", "2001:db8:%%%%:%%%%:%%%:%%%%:%%:%%%%")
+_MAILBOXES = (
+    *("~~~~.~~~@example.com", "~~~é.~~@example.org", "~~~~ [at] example [dot] com"),
+    *("~~~.~~~~##(at)example.net", "~~~~ AT example DOT org"),
+)
+_ACCESS_KEYS = ("AKIA" + "^^#^" * 4, "AKIA" + "^" * 16, "ghp_" + "~^#~" * 9, "sk-" + "^~~#" * 10)
 
-# Formats and the sentences in which they are personal data.
+# Kinds, their formats and the sentences in which these are personal data.
 PRIVATE = (
-    (_CARDS, (*_ANYWHERE, "Card number: {}", "paid by Visa {} today")),
-    (_LIKE_CARDS, ("Card number: {}", "my credit card is {}")),
-    (_CLEAR_PHONES, (*_ANYWHERE, "Call {} after six.", "Tel. {}")),
-    (_BARE_NUMBERS, ("Phone: {}", "call me on {} tonight", "Telefon {}", "mobile {}.")),
-    (("###-##-####",), (*_ANYWHERE, "SSN {}")),
-    (("#########", "### ## ####"), ("SSN: {}", "social security number {} is")),
-    (_DATES, ("born on {} in", "Date of birth: {}", "geboren am {}")),
-    (
-        ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NL91 ABNA 0417 1643 00"),
-        (*_ANYWHERE, "IBAN: {}"),
-    ),
-    (
-        ("192.0.2.##", "2001:db8::%%%%:%%", "2001:db8:%%%%:%%%%:%%%:%%%%:%%:%%%%"),
-        (*_ANYWHERE, "logged in from {} twice"),
-    ),
-    (
-        (
-            *("~~~~.~~~@example.com", "~~~é.~~@example.org", "~~~~ [at] example [dot] com"),
-            *("~~~.~~~~##(at)example.net", "~~~~ AT example DOT org"),
-        ),
-        (*_ANYWHERE, "Write to {} for more."),
-    ),
-    (
-        ("AKIA" + "^^#^" * 4, "AKIA" + "^" * 16, "ghp_" + "~^#~" * 9, "sk-" + "^~~#" * 10),
-        (*_ANYWHERE, "key {} leaked"),
-    ),
-    ((*_PASSWORDS, *_DIGESTS), ("password={} and", 'token = "{}"', "api_key: {}", "Passwort: {}")),
-    (_DIGESTS, ("Authorization: Bearer {}", "the secret key is {}")),
+    ("card", _CARDS, (*_ANYWHERE, "Card number: {}", "paid by Visa {} today")),
+    ("card", _LIKE_CARDS, ("Card number: {}", "my credit card is {}")),
+    ("phone", _CLEAR_PHONES, (*_ANYWHERE, "Call {} after six.", "Tel. {}")),
+    ("phone", _BARE_NUMBERS, ("Phone: {}", "call me on {} tonight", "Telefon {}", "mobile {}.")),
+    ("national_id", ("###-##-####",), (*_ANYWHERE, "SSN {}")),
+    ("national_id", ("#########", "### ## ####"), ("SSN: {}", "social security number {} is")),
+    ("birth_date", _DATES, ("born on {} in", "Date of birth: {}", "geboren am {}")),
+    ("iban", _ACCOUNTS, (*_ANYWHERE, "IBAN: {}")),
+    ("ip", _HOSTS, (*_ANYWHERE, "logged in from {} twice")),
+    ("email", _MAILBOXES, (*_ANYWHERE, "Write to {} for more.")),
+    ("secret", _ACCESS_KEYS, (*_ANYWHERE, "key {} leaked")),
+    ("secret", _PASSWORDS + _DIGESTS, ("password={} or", 'token = "{}"', "api_key: {}", "Pwd: {}")),
+    ("secret", _DIGESTS, ("Authorization: Bearer {}", "the secret key is {}")),
 )
 # Formats and the sentences in which they only look like it.
 HARMLESS = (
     ((*_LIKE_CARDS, *_BARE_NUMBERS), (*_ANYWHERE, *_OF_A_THING, *_IN_A_CODE, "a total of {} tons")),
     (("###-###-####", "###-##-####", "###.###.####"), (*_OF_A_THING, *_IN_A_CODE, "part {}")),
-    (("978-#-##-######-#", "19##-20##", "## ## ##", "###", "##.###.###", "+#.#", "+## ###"), _ANYWHERE),
+    (("978-#-##-######-#", "19##-20##", "## ## ##", "###", "##.###.###", "+## ###"), _ANYWHERE),
     (_DATES, (*_ANYWHERE, "Published {}", "last updated on {}.")),
     (("#.##.#", "1#.#.19###.###", "3##.4##.#.#"), (*_ANYWHERE, "version {}", "server build {}")),
-    (("1#:3#:0#", "0#:1#:2#:0#", "add::face", "DE00 #### #### #### 0000 00", "EN##^^^^####"), _ANYWHERE),
+    (("1#:3#:0#", "0#:1#:2#:0#", "add::face", "DE00 #### #### #### 00", "EN##^^^^####"), _ANYWHERE),
     (_DIGESTS, (*_ANYWHERE, "commit {}", "checksum: {}", "id={}")),
     (("~~~~-~~~~~-~~~-20##-~~~~~", "~~~_~~~~~~_~~~~~_v#_~~", "^^^^_^^^^^^_^^^^^^_##"), _ANYWHERE),
     (("~~~~~~~", "^~~~~~~~.", "~~~~~~~~~~"), ("Note: {} and", "key: {}", "The secret: {} is")),
@@ -80,12 +75,11 @@ HARMLESS = (
 def made_up_examples(spark: SparkSession, variants: int = 6) -> DataFrame:
     """Each format in each of its sentences `variants` times: a `text` and its true `spans`."""
     templates = [
-        dict(zip(("before", "after"), sentence.split("{}")), format=form, is_private=is_private)
-        for is_private, table in ((True, PRIVATE), (False, HARMLESS))
-        for formats, sentences in table
+        dict(zip(("before", "after"), sentence.split("{}")), format=form, kind=kind)
+        for kind, formats, sentences in (*PRIVATE, *((None, *entry) for entry in HARMLESS))
         for form, sentence in product(formats, sentences)
     ]
-    schema = "array<struct<before: string, format: string, after: string, is_private: boolean>>"
+    schema = "array<struct<before: string, format: string, after: string, kind: string>>"
     alphabets = F.create_map(*(F.lit(part) for entry in _WILDCARDS.items() for part in entry))
 
     def drawn(sign: Column, at: Column) -> Column:
@@ -96,9 +90,9 @@ def made_up_examples(spark: SparkSession, variants: int = 6) -> DataFrame:
         spark.range(variants)
         .select("id", F.inline(F.from_json(F.lit(json.dumps(templates)), schema)))
         .withColumn("value", F.concat_ws("", F.transform(F.split("format", ""), drawn)))
+        .withColumns({"start": F.length("before"), "end": F.length(F.concat("before", "format"))})
         .selectExpr(
             "concat(before, value, after) AS text",
-            """if(is_private, array(struct(length(before) AS start, length(before || format) AS end)),
-                array()) AS spans""",
+            "nvl2(kind, array(struct(kind, start, end)), array()) AS spans",
         )
     )
