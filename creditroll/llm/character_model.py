@@ -27,6 +27,7 @@ _TOTAL_SLOT = 1 << _SLOT_BITS
 _MULTIPLIER = 0x9E3779B97F4A7C15
 # How many observations the next shorter context is worth.
 _PRIOR_WEIGHT = 4.0
+# No character is less likely, so that a foreign word is not taken for a disguised one.
 _UNSEEN_CHANCE = 1e-3
 
 
@@ -65,7 +66,7 @@ class CharacterModel:
                 hits = min(self._count(state[start:] + character), chances)
                 chance = (hits + _PRIOR_WEIGHT * chance) / (chances + _PRIOR_WEIGHT)
                 known = state[start:] + character if hits else known
-            cost -= math.log(chance)
+            cost -= math.log(max(chance, _UNSEEN_CHANCE))
             state = BOUNDARY if character == BOUNDARY else known[1 - ORDER :]
         return cost, state
 
