@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from creditroll.llm import simhash
 from creditroll.llm.expressions import let, normalised_words
 from creditroll.llm.linking import merge_labels, releasing_shuffles, with_lowest
-from creditroll.llm.tables import read_documents, text_or_empty, unused_name
+from creditroll.llm.tables import read_documents, unused_name
 from creditroll.operators.joins import Salting, lookup, tiled_join
 from creditroll.runtime.scratch import materialise, materialise_measured, outlasting_its_steps
 from creditroll.runtime.sizing import HOT_PAIRING_ROWS
@@ -51,7 +51,7 @@ def remove_repeated_lines(
     are one document and get the same result. Other columns pass through. The number of `blocks`
     affects only the cost, and by default follows the number of lines.
     """
-    texts = documents.select(_document_key().alias("document"), text_or_empty().alias("text"))
+    texts = documents.select(_document_key().alias("document"), "text")
     with releasing_shuffles(documents.sparkSession):
         repeats = outlasting_its_steps(
             partial(_repeated_lines, texts, max_distance, min_similarity, blocks)
@@ -97,15 +97,14 @@ def _document_key() -> Column:
 
 def _occurrences(texts: DataFrame) -> DataFrame:
     """The `place` and the hashes of each line that has a word."""
-
-    def hashed(words: Column) -> Column:
-        line = F.struct(simhash.simhash(words).alias("simhash"), F.xxhash64(words).alias("digest"))
-        return F.when(F.size(words) > 0, F.array(line))
-
-    word_hashes = F.transform(normalised_words(F.col("line")), lambda word: F.xxhash64(word))
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    place = F.struct("document", "line_no").alias("place")
-    return lines.select(place, F.inline(let(word_hashes, hashed)))
+    lines = texts.select("document.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    worded = lines.withColumn("words", normalised_words(F.col("line"))).withColumns(
+        {"digest": F.xxhash64("words"), "words": F.array_distinct("words")}
+    )
+    document = texts.select("document.*").columns
+    hashed = simhash.simhashes(worded, [*document, "line_no", "digest"], "words")
+    place = F.struct(F.struct(*document).alias("document"), "line_no")
+    return hashed.select(place.alias("place"), *_LINE)
 
 
 def _having_neighbours(lines: DataFrame, key: Column, is_close: Column) -> DataFrame:

@@ -1,26 +1,54 @@
 """64-bit SimHash (Charikar, 2002) and its pigeonhole keys (Manku et al., 2007), in Spark SQL."""
 
 import math
-from functools import reduce
+from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditroll.llm.expressions import let
-
-_SIGN_BIT = -(2**63)
+_EVERY_LANE = 0x1111_1111_1111_1111
+_BOTH_HALVES = 0x1_0000_0001
+# The most votes that fit in the top lane, below the sign bit.
+_CHUNK = 7
 # Shuffling and sorting a key costs about as much as this many comparisons of two fingerprints.
 _COMPARISONS_PER_KEY = 60
 
 
-def simhash(feature_hashes: Column) -> Column:
-    """Set each bit that is set in more than half of the distinct 64-bit hashes."""
-    return let(
-        F.array_distinct(feature_hashes),
-        lambda hashes: F.when(F.size(hashes) < 2**8, _majority(hashes, 8))
-        .when(F.size(hashes) < 2**16, _majority(hashes, 16))
-        .otherwise(_majority(hashes, 32)),
+def simhashes(rows: DataFrame, key: Sequence[str], features: str) -> DataFrame:
+    """The `simhash` of each key: the bits that are set in most hashes of its array `features`.
+
+    A lambda over the array would be interpreted, so votes are counted by a compiled aggregation,
+    and many at a time: first those of a chunk in the 4-bit lanes of 4 numbers, then those of
+    the key, up to a billion, in the halves of 32 numbers. A key without features gets no row.
+    """
+    size = f"array_size({features})"
+    hashes = (
+        f"if(at + {n} < {size}, xxhash64(get({features}, at + {n})), 0L) AS hash_{n}"
+        for n in range(_CHUNK)
+    )
+
+    def chunk_votes(bit: int) -> str:
+        votes = (f"(shiftright(hash_{n}, {bit}) & {_EVERY_LANE}L)" for n in range(_CHUNK))
+        return f"{' + '.join(votes)} AS lanes_{bit}"
+
+    def total_votes(bit: int) -> Column:
+        votes = f"shiftright(lanes_{bit % 4}, {bit - bit % 4}) & {15 * _BOTH_HALVES}L"
+        return F.expr(f"sum({votes}) AS votes_{bit}")
+
+    def winners(bit: int) -> str:
+        """The head start lets just a majority carry into bit 30 of its half."""
+        return f"shiftleft(shiftright(head_start + votes_{bit}, 30) & {_BOTH_HALVES}L, {bit})"
+
+    chunks = f"explode(if({size} > 0, sequence(0, {size} - 1, {_CHUNK}), NULL))"
+    head_start = F.expr(f"({2**30 - 1} - sum(voters) div 2) * {_BOTH_HALVES}L AS head_start")
+    return (
+        rows.withColumn("at", F.expr(chunks))
+        .selectExpr(*key, f"least({size} - at, {_CHUNK}) AS voters", *hashes)
+        .selectExpr(*key, "voters", *map(chunk_votes, range(4)))
+        .groupBy(*key)
+        .agg(head_start, *map(total_votes, range(32)))
+        .selectExpr(*key, f"{' | '.join(map(winners, range(32)))} AS simhash")
     )
 
 
@@ -53,24 +81,3 @@ def cheapest_blocks(fingerprints: int, max_distance: int) -> int:
         return math.comb(blocks, max_distance) * (_COMPARISONS_PER_KEY + strangers)
 
     return min(range(max_distance + 1, max_distance + 8), key=cost)
-
-
-def _majority(hashes: Column, lane_bits: int) -> Column:
-    """Count many bit positions in one pass, each in its own lane of a 64-bit number.
-
-    A lane starts so high that just a majority carries into its top bit. The sign bit is flipped
-    meanwhile, so that no sum overflows.
-    """
-    ones = sum(1 << lane for lane in range(0, 64, lane_bits))
-    head_start = (2 ** (lane_bits - 1) - 1 - F.shiftright(F.size(hashes), 1)).cast("bigint") * ones
-
-    def won_bits(shift: int) -> Column:
-        counts = F.aggregate(
-            hashes,
-            head_start.bitwiseXOR(_SIGN_BIT),
-            lambda total, value: total + F.shiftrightunsigned(value, shift).bitwiseAND(ones),
-        )
-        top_bits = F.shiftrightunsigned(counts.bitwiseXOR(_SIGN_BIT), lane_bits - 1)
-        return F.shiftleft(top_bits.bitwiseAND(ones), shift)
-
-    return reduce(lambda bits, more: bits.bitwiseOR(more), map(won_bits, range(lane_bits)))
