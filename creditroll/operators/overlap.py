@@ -58,6 +58,7 @@ def overlapping_sets(
     *,
     sums: Sequence[str] = (),
     side: str | None = None,
+    passive: str | None = None,
     index_if: str = "true",
 ) -> DataFrame:
     """Each matching pair once: `set_a` < `set_b`, `size_a`, `size_b` and `shared`.
@@ -67,11 +68,13 @@ def overlapping_sets(
         threshold: What makes two sets match.
         sums: Columns that describe an item, to be added up over the shared items of each pair.
         side: A boolean that describes a set. If given, only sets of opposite sides are paired.
+        passive: A boolean that describes a set. Two such sets are not paired with each other.
         index_if: A condition on `frequency` and `size` that ends a set's prefix early. Pairs whose
             shortened prefixes do not meet are then the caller's to find.
     """
     placed = materialise(_mark_prefixes(members, threshold, index_if))
-    candidates = materialise(_prefix_matches(placed.where("indexed"), threshold, sums, side))
+    index = placed.where("indexed")
+    candidates = materialise(_prefix_matches(index, threshold, sums, *_camps(side, passive)))
 
     # The prefix of set a ends first, so every shared item not yet counted lies outside of it.
     unindexed = placed.where("NOT indexed").selectExpr("set_id AS set_a", "item", *sums)
@@ -129,8 +132,17 @@ def _mark_prefixes(members: DataFrame, threshold: Threshold, index_if: str) -> D
     )
 
 
+def _camps(side: str | None, passive: str | None) -> tuple[str, str]:
+    """SQL for a set's own camp, and for the array of the camps that it is paired with."""
+    if side:
+        return side, f"array(NOT {side})"
+    if passive:
+        return passive, f"if({passive}, array(false), array(false, true))"
+    return "true", "array(true)"
+
+
 def _prefix_matches(
-    index: DataFrame, threshold: Threshold, sums: Sequence[str], side: str | None
+    index: DataFrame, threshold: Threshold, sums: Sequence[str], camp: str, partner_camps: str
 ) -> DataFrame:
     """Pairs that share indexed items and can still reach the threshold, with those items counted.
 
@@ -140,7 +152,7 @@ def _prefix_matches(
     tiles = f"int(least(frequency div {tile_rows} + 1, {max_ways(index)}))"
     first = index.selectExpr(
         "item",
-        f"{side or 'true'} AS side",
+        f"{camp} AS camp",
         f"pmod(hash(set_id), {tiles}) AS tile",
         "set_id AS set_a",
         "size AS size_a",
@@ -150,14 +162,14 @@ def _prefix_matches(
     )
     second = index.selectExpr(
         "item",
-        f"NOT {side or 'false'} AS side",
+        f"explode({partner_camps}) AS camp",
         f"explode(sequence(0, {tiles} - 1)) AS tile",
         "set_id AS set_b",
         "size AS size_b",
         "prefix_end AS end_b",
         "behind AS behind_b",
     )
-    key = ["item", "side", "tile"]
+    key = ["item", "camp", "tile"]
     return (
         fan_out(first, *key)
         .join(fan_out(second, *key).hint("merge"), key)

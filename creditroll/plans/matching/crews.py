@@ -11,6 +11,7 @@ Crews are handled as the sets of the overlap join: a title is a `set_id` and a p
 """
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ from creditroll.sources.tables import read_catalog
 
 SIMILAR = Threshold(min_shared=2, min_jaccard=Fraction(1, 2))
 
-# Only chooses which of the exact methods finds a pair.
-SMALL_CREW = 6
+# Only chooses which of the exact methods finds a pair. Such a crew has up to 2,510 useful subsets.
+SMALL_CREW = 12
 
 
 def similar_titles_by_crew(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
@@ -84,15 +85,27 @@ def _classes(crews: DataFrame) -> DataFrame:
 
 
 def _matching_classes(members: DataFrame, leaders: DataFrame, wanted: int) -> DataFrame:
-    """Each `class_id` with at least its best `wanted` of `other_class`, itself included."""
+    """Each `class_id` with at least its best `wanted` of `other_class`, itself included.
+
+    Crews that share someone who is not busy meet through that person. Others can only match if both
+    are largely busy people, and meet through the index of those only if one of them is not small.
+    """
     is_busy = f"frequency > {BUSY_PERSON_ROWS.for_session_of(members)}"
-    is_indexed = f"size > {SMALL_CREW} OR NOT ({is_busy})"
-    pairs, among_busy = concurrently(
-        members.sparkSession,
-        lambda: overlapping_sets(members, SIMILAR, index_if=is_indexed),
-        lambda: _matches_among_busy(members.where(is_busy), leaders, wanted),
+    busy = members.where(is_busy)
+    largely_busy = materialise(
+        leaders.join(busy.groupBy("set_id").count(), "set_id")
+        .where(F.col("count") >= SIMILAR.for_set())
+        .select("set_id", "size")
+    )
+    searches = [partial(overlapping_sets, members, SIMILAR, index_if=f"NOT ({is_busy})")]
+    if not largely_busy.where(F.col("size") > SMALL_CREW).isEmpty():
+        their_members = materialise(lookup(members, largely_busy, "set_id", "left_semi"))
+        is_small = f"size <= {SMALL_CREW}"
+        searches.append(partial(overlapping_sets, their_members, SIMILAR, passive=is_small))
+    among_busy, *found = concurrently(
+        members.sparkSession, partial(_matches_among_busy, busy, largely_busy, wanted), *searches
     )
-    both_ways = pairs.selectExpr(
+    both_ways = union_all(found).selectExpr(
         "stack(2, set_a, set_b, set_b, set_a) AS (class_id, other_class)",
         "size_a + size_b AS joint_size",
         "shared",
@@ -109,21 +122,20 @@ def _matching_classes(members: DataFrame, leaders: DataFrame, wanted: int) -> Da
     )
 
 
-def _matches_among_busy(busy: DataFrame, leaders: DataFrame, wanted: int) -> DataFrame:
+def _matches_among_busy(busy: DataFrame, crews: DataFrame, wanted: int) -> DataFrame:
     """For each subset of a crew's busy people, the first classes of each size that hold it too.
 
     The subset may understate what two crews share. But a class that shares exactly this subset
     and is not among the first is beaten by all of those, so the best matches get their true count.
     """
-    largest_match = int(SMALL_CREW / SIMILAR.min_jaccard)
-    small = leaders.where(F.col("size") <= largest_match).select("set_id", "size")
+    small = crews.where(F.col("size") <= SMALL_CREW)
     subsets = (
         lookup(busy.select("set_id", "item"), small, "set_id")
         .groupBy("set_id", "size")
         .agg(F.sort_array(F.collect_list("item")).alias("people"))
         .where(F.size("people") >= SIMILAR.for_set())
         .selectExpr("*", "explode(sequence(1, shiftleft(1, size(people)) - 1)) AS choice")
-        .where(F.bit_count("choice").between(SIMILAR.for_set(), SMALL_CREW))
+        .where(F.bit_count("choice") >= SIMILAR.for_set())
         .selectExpr("set_id", "size", "filter(people, (p, i) -> getbit(choice, i) = 1) AS subset")
     )
     holders = materialise(top_per_group(subsets, ["subset", "size"], ["set_id"], wanted))

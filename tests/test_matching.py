@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from creditroll.operators import overlap
 from creditroll.plans.matching.crews import similar_titles_by_crew
 from creditroll.plans.matching.duplicates import near_duplicate_titles
 from creditroll.plans.matching.identities import resolve_person_identities
@@ -49,7 +50,7 @@ def test_crews_made_of_the_same_few_busy_people(large_scale, tmp_path):
     random = Random(6)
     edges = [(person, episode) for episode in range(30) for person in (1, 2, 3)]
     for title in range(30, 200):
-        crew = random.sample(range(1, 13), random.randint(1, 9))
+        crew = random.sample(range(1, 13), random.randint(1, 9 if title < 185 else 12))
         crew += random.sample(range(13, 150), random.randint(0, 2))
         edges += [(person, title) for person in crew]
     data_dir = data_folder(tmp_path, stored_person_content=credit_rows(edges))
@@ -57,6 +58,20 @@ def test_crews_made_of_the_same_few_busy_people(large_scale, tmp_path):
     assert_matches_sql(similar, "similar_titles_by_crew", data_dir)
 
 
+def test_crews_drawn_from_a_small_company_are_never_paired_by_person(spark, tmp_path, monkeypatch):
+    random, indexed, prefix_matches = Random(7), [], overlap._prefix_matches
+
+    def counting(index, *options):
+        indexed.append(index.count())
+        return prefix_matches(index, *options)
+
+    monkeypatch.setattr(overlap, "_prefix_matches", counting)
+    edges = [(person, title) for title in range(2_000) for person in random.sample(range(60), 8)]
+    data_dir = data_folder(tmp_path, stored_person_content=credit_rows(edges))
+    assert_matches_sql(similar_titles_by_crew(spark, data_dir), "similar_titles_by_crew", data_dir)
+    assert indexed == [0]
+
+
 def test_two_vast_crews_count_without_being_paired_up(spark, tmp_path):
     """Pairing up either crew would take more than a billion rows."""
     edges = [(person, series) for person in range(50_000) for series in (1, 2)] + [(7, 3), (8, 3)]
