@@ -17,8 +17,8 @@ ODD_TEXTS = [
     " \t\r\n\n ",
     "?!",
     "one",
-    "İstanbul'da ǅ straße 🎬 日本語のテキスト。 x y  　z \x00\x1c\x85 end  ",
-    "it's  we'll've 'S 12,5%\r\n\r\n\tindented <|endoftext|> é",
+    "İstanbul'da ǅ straße 🎬 日本語のテキスト。 x\u00a0y\u2003 \u3000z \x00\x1c\x85 end  ",
+    "it's  we'll've 'S 12,5%\r\n\r\n\tindented <|endoftext|> e\u0301",
 ]
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu za".split()

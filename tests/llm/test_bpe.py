@@ -17,7 +17,7 @@ from creditroll.llm.pretokens import SPLIT_PATTERN, vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, table
 from tests.support import rows_of, supplied, table_rows
 
-FRAGMENTS = [*" \n\t\r'sdlv.,!1é日🎬  \x85\x1c", "the", "ing", "'ll", "  ", "\n\n"]
+FRAGMENTS = [*" \n\t\r'sdlv.,!1é日🎬\u00a0\u2003\x85\x1c", "the", "ing", "'ll", "  ", "\n\n"]
 texts = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 thorough = settings(max_examples=500, deadline=None, database=None)
 
