@@ -1,21 +1,24 @@
-"""Run a job of the film catalogue. Each job's arguments are those of its Python function."""
+"""Run a job. Each job's arguments are those of its Python function."""
 
 import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql.streaming import StreamingQuery
 
-from creditroll.jobs import JOBS, TOPICS
+from creditroll.jobs import TOPICS
 from creditroll.runtime.scratch import scratch_scope
 from creditroll.runtime.session import open_session
 
+Topics = Mapping[str, Sequence[Callable]]
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    job, save, show = JOBS[arguments.pop("job")], arguments.pop("save"), arguments.pop("show")
+
+def main(argv: Sequence[str] | None = None, topics: Topics = TOPICS) -> None:
+    arguments = vars(build_parser(topics).parse_args(argv))
+    job, save, show = arguments.pop("job"), arguments.pop("save"), arguments.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("creditroll").setLevel(logging.INFO)
 
@@ -29,14 +32,16 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.show(show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(topics: Topics) -> argparse.ArgumentParser:
     as_written = {"formatter_class": argparse.RawDescriptionHelpFormatter}
     parser = argparse.ArgumentParser(
-        prog="creditroll", description=__doc__, epilog=_overview(), **as_written
+        prog="creditroll", description=__doc__, epilog=_overview(topics), **as_written
     )
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        _add_arguments(commands.add_parser(name, description=_doc(job), **as_written), job)
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+    for job in chain.from_iterable(topics.values()):
+        command = commands.add_parser(job.__name__, description=_doc(job), **as_written)
+        command.set_defaults(job=job)
+        _add_arguments(command, job)
     return parser
 
 
@@ -55,10 +60,10 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
 
 
-def _overview() -> str:
+def _overview(topics: Topics) -> str:
     return "\n\n".join(
         "\n".join([topic, *(f"  {job.__name__:31}{_doc(job).splitlines()[0]}" for job in jobs)])
-        for topic, jobs in TOPICS.items()
+        for topic, jobs in topics.items()
     )
 
 
