@@ -8,6 +8,7 @@ texts, repeated rows and empty tables are treated as each stage's operator says.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditroll import cli
 from creditroll.llm.line_dedup import remove_repeated_lines
 from creditroll.llm.near_dedup import drop_near_duplicates
 from creditroll.llm.packing import pack_documents
@@ -15,7 +16,8 @@ from creditroll.llm.pii import fit_detector, redact_pii
 from creditroll.llm.pii_examples import made_up_examples
 from creditroll.llm.tables import read_documents, unused_name
 from creditroll.llm.toxicity import fit_toxicity, training_labels
-from creditroll.runtime.scratch import Generations
+from creditroll.runtime import files
+from creditroll.runtime.scratch import output_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +57,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each written to the shared folder and reread."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a data folder, and return the packing plan.
+
+    Each stage is written to a Parquet folder of its name in `output_dir` and read back, so `pii`
+    holds the final texts. A run that was stopped goes on after the last stage that it completed.
+    """
+    folder = output_folder(spark, output_dir)
     docs = read_documents(spark, sf_dir)
-    outputs = Generations(keep=1)
-    for _, stage in STAGES:
-        docs, _ = outputs.save(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not files.exists(spark, f"{folder}/{name}"):
+            pending = files.FreshPath(spark, folder, "_pending")
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(pending.path)
+            pending.reveal_as(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(topics={"Pipeline": [run]})
