@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from creditroll.llm.arrow_tasks import ship_library
 from creditroll.llm.tables import read_documents
-from creditroll.llm.tokens import token_count
+from creditroll.llm.tokens import END_ID, token_count, token_ids
 from creditroll.runtime.scratch import materialise_measured
 from creditroll.runtime.sizing import fan_out
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 PIECES_PER_POOL = 10_000
 
-_PIECE_SCHEMA = "doc_id bigint, copy_no bigint, doc_offset bigint, n_tokens bigint"
-_PLACE_SCHEMA = "bin_id bigint, bin_offset bigint, bin_tokens bigint, capacity bigint"
+_PIECE_SCHEMA = "doc_id long, copy_no long, doc_tokens long, doc_offset long, n_tokens long"
+_PLACE_SCHEMA = "bin_id long, bin_offset long, bin_tokens long, capacity long"
 
 
 def training_costs(
@@ -60,10 +60,10 @@ def pack_lengths(
 ) -> DataFrame:
     """Place every token of the rows (`doc_id`, `n_tokens`) in a bin; `costs` prices the capacities.
 
-    A result row says that `n_tokens` tokens from `doc_offset` of a document lie at `bin_offset` of
-    the bin `bin_id`, which holds `bin_tokens` of its `capacity`. Repeated rows are all packed and
-    told apart by `copy_no`. A null doc_id is an id like any other, a row without tokens has no
-    piece, and other columns are ignored. The order and partitioning of the rows do not matter.
+    A result row says that `n_tokens` of a document's `doc_tokens`, from `doc_offset` on, lie at
+    `bin_offset` of the bin `bin_id`, which holds `bin_tokens` of its `capacity`. Repeated rows are
+    all packed and told apart by `copy_no`. A null doc_id is an id like any other, a row without
+    tokens has no piece, and other columns are ignored. The order of the rows does not matter.
     """
     costs = dict(costs or training_costs())
     longest = max(costs)
@@ -81,6 +81,7 @@ def pack_lengths(
         .selectExpr(
             "doc_id",
             "copy_no",
+            "n_tokens AS doc_tokens",
             "doc_offset",
             f"least(n_tokens - doc_offset, {longest}) AS n_tokens",
             f"pmod(xxhash64(doc_id, copy_no, doc_offset, n_tokens), {pools}) AS pool",
@@ -88,7 +89,7 @@ def pack_lengths(
     )
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("doc_id", "copy_no", "doc_offset")]
+        ties = [(name, "ascending") for name in ("doc_id", "copy_no", "doc_tokens", "doc_offset")]
         pool = pool.sort_by([("n_tokens", "descending"), *ties])
         bins, offsets, loads = best_fit(pool["n_tokens"].to_pylist(), costs)
         capacities = np.array([cheapest_capacity(load, costs) for load in loads])
@@ -105,6 +106,35 @@ def pack_lengths(
     return pooled.applyInArrow(pack_pool, f"{_PIECE_SCHEMA}, {_PLACE_SCHEMA}")
 
 
+def fill_sequences(
+    plan: DataFrame, documents: DataFrame, tokenizer_file: str | None = None, end_id: int = END_ID
+) -> DataFrame:
+    """Carry out a plan of `pack_documents`: each `bin_id` with its `ids` and `piece_starts`.
+
+    `end_id` ends each document and pads a sequence beyond its `bin_tokens`. Of texts that share
+    both their doc_id and their length, one stands for all.
+    """
+    ended = F.array_append(token_ids("text", tokenizer_file), end_id)
+    encoded = (
+        documents.select(F.col("doc_id").alias("owner"), ended.alias("ids"))
+        .groupBy("owner", F.size("ids").cast("bigint").alias("length"))
+        .agg(F.max("ids").alias("ids"))
+    )
+    piece = F.expr("struct(bin_offset, slice(ids, doc_offset + 1, n_tokens) AS ids)")
+    padding = f"array_repeat({end_id}, int(capacity - bin_tokens))"
+    return (
+        plan.join(encoded, F.expr("doc_id <=> owner AND doc_tokens = length"))
+        .groupBy("bin_id", "bin_tokens", "capacity")
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+        .selectExpr(
+            "bin_id",
+            "bin_tokens",
+            f"concat(flatten(pieces.ids), {padding}) AS ids",
+            "pieces.bin_offset AS piece_starts",
+        )
+    )
+
+
 def best_fit(
     sizes: Sequence[int], costs: Mapping[int, float]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

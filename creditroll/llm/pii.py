@@ -90,9 +90,9 @@ def fit_detector(examples: DataFrame, max_candidates: int = MAX_TRAINING_CANDIDA
     margins = sum(tree.predict(features) for tree in trees)
     slope, intercept = fit_calibration(margins[held], labels[held])
     chances = sigmoid(slope * margins + intercept)
-    of_kind = {kind: held & (kinds == kind) for kind in KINDS}
-    thresholds = {kind: _cheapest_threshold(chances[of], labels[of]) for kind, of in of_kind.items()}
-    return Detector(trees, slope, intercept, thresholds)
+    by_kind = (held & (kinds == kind) for kind in KINDS)
+    thresholds = (_cheapest_threshold(chances[rows], labels[rows]) for rows in by_kind)
+    return Detector(trees, slope, intercept, dict(zip(KINDS, thresholds)))
 
 
 def find_pii(documents: DataFrame, detector: Detector, column: str = "spans") -> DataFrame:
@@ -100,7 +100,7 @@ def find_pii(documents: DataFrame, detector: Detector, column: str = "spans") ->
 
     A span has a `kind`, a `start` and an exclusive `end` in code points, `is_base` and its
     `probability`. Base spans always stay; another is left out if a selected span covers it. A null
-    or empty text has none. Every row gives one row, repeated or not, and other columns pass through.
+    or empty text has none. Each row gives one row, repeated or not, and other columns pass through.
     """
     work = unused_name(documents, "candidates")
     scored = F.expr(

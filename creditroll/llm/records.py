@@ -24,12 +24,10 @@ from creditroll.llm.arrow_tasks import SLICE_BYTES, in_slices, ship_library
 from creditroll.llm.record_format import INDEX_ENTRY, CorruptRecordError
 from creditroll.llm.tables import read_documents, text_or_empty
 from creditroll.llm.text_arrays import bounds_of
-from creditroll.llm.tokens import encoder_for, read_definition
+from creditroll.llm.tokens import END_ID, encoder_for, read_definition
 from creditroll.runtime.scratch import output_folder
 from creditroll.runtime.sizing import shuffle_partitions
 
-END_ID = 0
-
 _MANIFEST_SCHEMA = "shard bigint, name string, n_records bigint, n_tokens bigint"
 _INDEX_SCHEMA = "record_no bigint, name string, offset bigint, size bigint"
 

@@ -14,6 +14,8 @@ from creditroll.llm.pretokens import encode_by_stretches, vocabulary_file
 from creditroll.llm.tables import text_or_empty
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# Follows each document in records and packed sequences.
+END_ID = 0
 
 
 class TextEncoder:
@@ -53,6 +55,14 @@ def encoder_for(definition: bytes) -> TextEncoder:
     return TextEncoder(definition)
 
 
+def token_ids(text: Column | str, tokenizer_file: str | None = None) -> Column:
+    """The ids of a whole text, none for a null one."""
+    definition = read_definition(tokenizer_file)
+    return arrow_column(
+        lambda texts: encoder_for(definition).encode_all(texts), "array<int>", text_or_empty(text)
+    )
+
+
 def token_count(text: Column | str, tokenizer_file: str | None = None) -> Column:
     """The number of tokens of a whole text, 0 for a null one."""
     definition = read_definition(tokenizer_file)

@@ -6,11 +6,11 @@ and texts that share no `gram` words in a row share none. Case, punctuation and
 All functions map a row to a row, so repeated rows and other columns are of no concern to them.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.llm.expressions import let, normalised_words
-from creditroll.llm.tables import text_or_empty
+from creditroll.llm.tables import read_documents, text_or_empty
 
 GRAM_WORDS = 5
 WINDOW_GRAMS = 4
@@ -20,6 +20,11 @@ HASH_BASE = 251
 HASH_MODULUS = 2**55 - 55
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `marks` of every document, to be kept as an index or compared; see `winnow`."""
+    return read_documents(spark, data_dir).select("doc_id", winnow("text").alias("marks"))
+
+
 def winnow(text: Column | str, gram: int = GRAM_WORDS, window: int = WINDOW_GRAMS) -> Column:
     """The fingerprint of a whole text: marks of a `hash` and its `position`, in words from 0.
 

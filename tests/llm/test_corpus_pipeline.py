@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -49,3 +50,20 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, {}, [])).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise OSError("Made-up failure")
+        return docs.orderBy("doc_id").offset(1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", drop_first), ("two", drop_first)])
+    data_dir = data_folder(spark, tmp_path, {1: "a", 2: "b", 3: "c"}, [])
+    with pytest.raises(OSError):
+        corpus_pipeline.run(spark, data_dir, tmp_path / "out")
+    assert by_id(corpus_pipeline.run(spark, data_dir, tmp_path / "out"), "text") == {3: "c"}
+    assert calls == [3, 2, 2]

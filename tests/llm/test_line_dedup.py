@@ -93,6 +93,7 @@ def test_odd_texts_ids_and_columns(spark):
     ]
     docs = documents(spark, [row[1] for row in rows], ids=[row[0] for row in rows])
     clashing = docs.withColumns(dict.fromkeys(["document", "line_nos", "line"], F.lit(7)))
-    found = rows_of(remove_repeated_lines(clashing), "doc_id", "text", "n_removed_lines", "document")
+    result = remove_repeated_lines(clashing)
+    found = rows_of(result, "doc_id", "text", "n_removed_lines", "document")
     assert sorted(found, key=repr) == sorted([(key, *rest, 7) for key, _, *rest in rows], key=repr)
     assert remove_repeated_lines(documents(spark, [])).collect() == []

@@ -53,7 +53,8 @@ def test_only_the_article_is_kept_in_any_layout(extract):
 
 
 def test_references_white_space_and_inline_markup():
-    blocks = flatten("<p> Caf&eacute;\n &amp;lt;&nbsp; <b>b</b>ar&#x1F3AC; <a href=x>link</a><br>on")
+    page = "<p> Caf&eacute;\n &amp;lt;&nbsp; <b>b</b>ar&#x1F3AC; <a href=x>link</a><br>on"
+    blocks = flatten(page)
     assert [block.text for block in blocks] == ["Café &lt; bar🎬 link", "on"]
     assert (blocks[0].words, blocks[0].link_density) == (4, 0.25)
 

@@ -61,3 +61,13 @@ def test_null_and_empty_texts_are_one_end_token(spark):
     docs = documents(spark, [None, "", "Hello world"]).withColumn("n_tokens", F.lit("clash"))
     assert rows_of(packing.pack_documents(docs), "doc_id", "n_tokens") == [(0, 1), (1, 1), (2, 3)]
     assert packing.pack_documents(documents(spark, [])).collect() == []
+
+
+def test_a_plan_is_filled_with_the_tokens_of_its_pieces(spark):
+    a, b, space_b = 64, 65, 275
+    docs = documents(spark, ["b b b b b b", "a"], ids=[1, None])
+    sequences = packing.fill_sequences(packing.pack_documents(docs, {5: 1.0}), docs, end_id=9)
+    assert rows_of(sequences) == [
+        (0, 5, [b, space_b, space_b, space_b, space_b], [0]),
+        (1, 4, [space_b, 9, a, 9, 9], [0, 2]),
+    ]

@@ -51,7 +51,7 @@ def redacted(spark, detector, texts):
 
 def test_base_spans_equal_the_plain_rules_without_python_or_a_shuffle(spark, tmp_path):
     random = Random(1)
-    parts = [*" .-+@_()\n1a🎬é", "00", "256", "10.0.0.1", "x@y.org", "4111 1111 1111 1111", "+49 30 "]
+    parts = [*" .-+@_()\n1a🎬é", "00", "256", "10.0.0.1", "x@y.de", "4111 1111 1111 1111", "+49 30 "]
     texts = ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(1_500)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "0000000000001.2.3.4", "+1 (202) 555-0143"]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
@@ -118,5 +118,6 @@ def test_overlaps_long_runs_and_very_many_spans(spark, detector):
 def test_repeated_rows_clashing_columns_and_no_rows(spark, detector):
     clashes = dict.fromkeys(["spans", "candidates", "found"], F.lit(1))
     docs = documents(spark, ["a@example.com"] * 2, ids=[None, None]).withColumns(clashes)
-    assert pii.redact_pii(docs, detector).collect() == [(None, "<EMAIL>", "en", "web", 7, 1, 1, 1)] * 2
+    expected = (None, "<EMAIL>", "en", "web", 7, 1, 1, 1)
+    assert pii.redact_pii(docs, detector).collect() == [expected] * 2
     assert pii.redact_pii(documents(spark, []), detector).collect() == []

@@ -41,10 +41,8 @@ def test_merged_sketches_give_the_quantiles_of_the_whole(spark):
     rows = table(spark, "part long, value double", enumerate(values)).withColumn("all", F.lit(1))
     rows = rows.withColumn("part", F.col("part") % 7)
     shares = {"low": 0.1, "middle": 0.5, "high": 0.99}
-    merged, whole = (
-        quantile_sketch.quantiles(quantile_sketch.build(rows, key, "value"), ["all"], shares).first()
-        for key in (["all", "part"], ["all"])
-    )
+    sketches = (quantile_sketch.build(rows, key, "value") for key in (["all", "part"], ["all"]))
+    merged, whole = (quantile_sketch.quantiles(one, ["all"], shares).first() for one in sketches)
     exact = np.quantile(values, list(shares.values()), method="inverted_cdf")
     assert merged == whole and merged[2:] == pytest.approx(exact, quantile_sketch.RELATIVE_ERROR)
 

@@ -31,7 +31,8 @@ def test_marks_equal_those_of_a_rolling_hash_with_rightmost_ties(spark, gram, wi
     texts = [" ".join(random.choices("aab", k=length)) for length in range(1, 40)]
     texts += [" ".join(["same"] * 30), prose(random, 50_000)]
     hashed = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
-    for words, marks in documents(spark, texts).select(hashed, winnow("text", gram, window)).collect():
+    fingerprints = documents(spark, texts).select(hashed, winnow("text", gram, window))
+    for words, marks in fingerprints.collect():
         assert marks == rolled_marks(words, gram, window)
 
 
