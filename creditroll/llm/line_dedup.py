@@ -29,6 +29,7 @@ MIN_SIMILARITY = 0.8
 # Together these 128 bits stand for a normalised line.
 _LINE = ["simhash", "digest"]
 _SORTED_NEIGHBOURS = 3
+_SECTION_WORDS = 1_000
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,10 +194,22 @@ def _verified(suspects: DataFrame, min_similarity: float, pairs: DataFrame) -> D
     for end in ("low", "high"):
         spellings = suspects.selectExpr("node", f"spelling AS {end}_spelling")
         pairs = pairs.join(spellings, F.col(f"{end}.node") == F.col("node")).drop("node")
-    longer = F.greatest(F.length("low_spelling"), F.length("high_spelling"))
+    is_similar = _is_similar(F.col("low_spelling"), F.col("high_spelling"), min_similarity)
+    return pairs.where(is_similar).selectExpr("low.label AS low", "high.label AS high")
+
+
+def _is_similar(left: Column, right: Column, min_similarity: float) -> Column:
+    """Edit distance is quadratic, so very long lines first try the sum over their sections."""
+
+    def add_section(edits: Column, start: Column) -> Column:
+        sections = (F.substring(line, start, _SECTION_WORDS) for line in (left, right))
+        return edits + F.levenshtein(*sections)
+
+    longer = F.greatest(F.length(left), F.length(right))
     allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
-    edits = F.call_function("levenshtein", "low_spelling", "high_spelling", allowed)
-    return pairs.where(edits >= 0).selectExpr("low.label AS low", "high.label AS high")
+    bound = F.aggregate(F.sequence(F.lit(1), longer, F.lit(_SECTION_WORDS)), F.lit(0), add_section)
+    is_within_bound = (longer > 4 * _SECTION_WORDS) & (bound <= allowed)
+    return is_within_bound | (F.call_function("levenshtein", left, right, allowed) >= 0)
 
 
 def _without(lines: Column, line_nos: Column) -> Column:

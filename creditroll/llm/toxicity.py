@@ -177,19 +177,9 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) ->
 
 def _telling_grams(examples: DataFrame, toxic: int, clean: int) -> dict[str, float]:
     """The n-grams most overrepresented in toxic examples, each with its log likelihood ratio."""
-
-    def grams_of(word: Column) -> Column:
-        def of_length(length: int) -> Column:
-            starts = F.array_repeat(F.lit(0), F.length(word) - length + 1)
-            return F.transform(starts, lambda _, start: F.substring(word, start + 1, length))
-
-        return F.concat(*map(of_length, GRAM_LENGTHS))
-
-    words = F.transform(
-        F.array_distinct(F.split("restored", " ")),
-        lambda word: F.concat(F.lit(" "), word, F.lit(" ")),
-    )
-    grams = F.array_distinct(F.flatten(F.transform(words, grams_of)))
+    spaced = F.format_string(" %s ", F.array_join(F.array_distinct(F.split("restored", " ")), " "))
+    overlapping = (F.lit(f"(?=(.[^ ]{{{length - 2}}}.))") for length in GRAM_LENGTHS)
+    grams = F.array_distinct(F.concat(*(F.regexp_extract_all(spaced, of) for of in overlapping)))
     ratio = F.expr(f"(in_toxic / {toxic}) / ((in_clean + 1) / {clean + 1})")
     telling = (
         examples.select("toxic", F.explode(grams).alias("gram"))

@@ -88,7 +88,7 @@ def test_odd_texts_ids_and_columns(spark):
         (3, "", "", 0),
         *[(4, "twice\nown", "twice", 1)] * 2,
         (4, "same id", "same id", 0),
-        (5, f"{long_line}\n{long_line}", long_line, 1),
+        (5, f"{long_line}\nnew {with_edits(Random(4), long_line, 9)}", long_line, 1),
         (6, "own\n" * 50_000, "", 50_000),
     ]
     docs = documents(spark, [row[1] for row in rows], ids=[row[0] for row in rows])

@@ -28,7 +28,7 @@ def sentence(number):
 
 @pytest.fixture(scope="module")
 def corpus(spark):
-    return documents(spark, [*map(sentence, range(400)), *ODD_TEXTS])
+    return documents(spark, [*map(sentence, range(400)), *ODD_TEXTS, "bade" * 200_000])
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +39,8 @@ def spellings(corpus):
 @pytest.fixture(scope="module")
 def model(spark, corpus):
     labels = [(number, int(number % 4 == 0)) for number in range(400)]
-    return toxicity.fit_toxicity(corpus, table(spark, LABELS, [*labels, (0, 1), (401, None)]))
+    labels += [(0, 1), (400, 0), (401, None), (400 + len(ODD_TEXTS), 0), (None, 1)]
+    return toxicity.fit_toxicity(corpus, table(spark, LABELS, labels))
 
 
 def test_the_character_model_is_a_distribution_counted_over_all_partitions(corpus, spellings):
