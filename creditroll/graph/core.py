@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.graph.network import as_nodes, degrees, open_network, read_edges
+from creditroll.operators.joins import lookup
 from creditroll.runtime.scratch import Generations, materialise
 
 log = logging.getLogger(__name__)
@@ -26,22 +27,29 @@ def credit_core(spark: SparkSession, data_dir: str, min_credits: int = 3) -> Dat
 def k_core(edges: DataFrame, k: int) -> DataFrame:
     """The nodes of the largest subgraph in which each has `k` edges, with their `core_credits`.
 
-    The edges are never rewritten. The state is the list of remaining people, and one sweep peels
-    both a layer of titles and a layer of people.
+    The state is the list of remaining people, and one sweep peels both a layer of titles and a
+    layer of people. The edges are rewritten only when half of them have gone.
     """
 
     def survivors(remaining_edges: DataFrame, node: str) -> DataFrame:
         return degrees(remaining_edges, node, "core_credits").where(F.col("core_credits") >= k)
 
     states = Generations(keep=1)
-    persons, now = states.save(survivors(edges, "person_id"), persons="count(*)")
-    before = None
+    measures = {"persons": "count(*)", "edges": "coalesce(sum(core_credits), 0)"}
+    persons, start = states.save(survivors(edges, "person_id"), **measures)
+    before, now = None, start
     with open_network(edges) as network:
         while True:
-            contents = survivors(network.by_person.join(persons.select("person_id")), "content_id")
-            if now == before:
+            remaining = network.by_person.join(persons.select("person_id"))
+            contents = survivors(remaining, "content_id")
+            if now["persons"] == before:
                 return as_nodes(persons, materialise(contents), "core_credits")
-            staying = survivors(network.by_content.join(contents.select("content_id")), "person_id")
-            before = now
-            persons, now = states.save(staying, persons="count(*)")
+            titles = contents.select("content_id")
+            if 2 * now["edges"] < start["edges"]:
+                fewer = materialise(lookup(remaining, titles, "content_id", skew_of=edges))
+                break
+            before = now["persons"]
+            staying = survivors(network.by_content.join(titles), "person_id")
+            persons, now = states.save(staying, **measures)
             log.info("%d people are left in the core", now["persons"])
+    return k_core(fewer, k)

@@ -78,7 +78,7 @@ def overlapping_sets(
 
     # The prefix of set a ends first, so every shared item not yet counted lies outside of it.
     unindexed = placed.where("NOT indexed").selectExpr("set_id AS set_a", "item", *sums)
-    probes = tiled_join(candidates.select(*_PAIR), unindexed, "set_a")
+    probes = with_known_size(tiled_join(candidates.select(*_PAIR), unindexed, "set_a"))
     held = placed.selectExpr("set_id AS set_b", "item")
     hits = lookup(probes, held, ["set_b", "item"], "left_semi").withColumn("shared", F.lit(1))
     return (

@@ -42,10 +42,12 @@ class RowOrder:
 
     With a `delivery` column, an earlier delivery always beats a later one and `position` decides
     only within a delivery. One pass then gives the result of loading them one after the other.
+    `has_copies` says that a row can come again under the same position.
     """
 
     position: str = "line_no"
     delivery: str | None = None
+    has_copies: bool = False
 
     @property
     def delivery_columns(self) -> list[str]:

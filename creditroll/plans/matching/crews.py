@@ -129,7 +129,7 @@ def _matches_among_busy(busy: DataFrame, crews: DataFrame, wanted: int) -> DataF
     and is not among the first is beaten by all of those, so the best matches get their true count.
     """
     small = crews.where(F.col("size") <= SMALL_CREW)
-    subsets = (
+    subsets = materialise(
         lookup(busy.select("set_id", "item"), small, "set_id")
         .groupBy("set_id", "size")
         .agg(F.sort_array(F.collect_list("item")).alias("people"))

@@ -17,7 +17,7 @@ from creditroll.sources.tables import Catalog
 from creditroll.streaming.replay import LOTS, replay_csv_files, replay_updates
 from creditroll.streaming.runner import start_publishing
 
-DELIVERY_ORDER = RowOrder("update_id", delivery="batch_no")
+DELIVERY_ORDER = RowOrder("update_id", delivery="batch_no", has_copies=True)
 
 STAGED_TABLE = "staged_records"
 QUARANTINE_TABLE = "quarantined_lines"

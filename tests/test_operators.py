@@ -147,14 +147,19 @@ def test_periods_are_stitched_where_a_run_spans_whole_slices(any_scale, table):
     assert_same_rows(rows_of(validity_periods(scan, "title", "at", "rating")), expected)
 
 
-def test_new_ids_are_distinct_and_do_not_depend_on_partitioning(spark):
-    keys = spark.range(40_000)
+def test_new_ids_are_distinct_and_do_not_depend_on_partitioning(any_scale):
+    keys = any_scale.range(40_000)
     ids = rows_of(with_new_ids(keys, "new_id", ["id"], above=2**40))
     assert len({new_id for new_id, _ in ids}) == 40_000
     assert min(ids)[0] > 2**40
     assert rows_of(with_new_ids(keys.repartition(3), "new_id", ["id"], above=2**40)) == ids
 
 
+def test_a_small_load_uses_up_few_ids(spark):
+    ids = rows_of(with_new_ids(spark.range(500), "new_id", ["id"], above=0), "new_id")
+    assert max(ids)[0] < 700
+
+
 @pytest.mark.parametrize("threshold", [Threshold(3), Threshold(1, Fraction(2, 5))], ids=str)
 def test_overlap_join_finds_exactly_the_matching_pairs(large_scale, table, threshold):
     random = Random(4)
