@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 # Thai, Lao, kana and Han are written without spaces, so each of their characters is a word.
 _UNSPACED = r"\u0e00-\u0eff\u3040-\u9fff"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
-# Finds the same words in half the time where a text is ASCII.
-_ASCII_WORD = "[a-z0-9]+"
+# The same words where a text is Latin-1. Java looks listed characters up in a table, which is
+# several times as fast as testing their category.
+_LATIN_WORD = f"[{''.join(filter(str.isalnum, map(chr, range(256))))}]+"
 
 
 def normalised_words(text: Column) -> Column:
     """The lower-case words and numbers of a text, without punctuation or white space."""
-    of_any_script, of_ascii = (
-        F.regexp_extract_all(F.lower(text), F.lit(word), 0) for word in (_WORD, _ASCII_WORD)
+    of_any_script, of_latin = (
+        F.regexp_extract_all(F.lower(text), F.lit(word), 0) for word in (_WORD, _LATIN_WORD)
     )
-    return F.when(F.octet_length(text) == F.length(text), of_ascii).otherwise(of_any_script)
+    is_latin = (F.octet_length(text) == F.length(text)) | text.rlike(r"\A[\x00-\xff]*\z")
+    return F.when(is_latin, of_latin).otherwise(of_any_script)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -19,7 +19,7 @@ from creditroll.llm import simhash
 from creditroll.llm.expressions import let, normalised_words
 from creditroll.llm.linking import merge_labels, releasing_shuffles, with_lowest
 from creditroll.llm.tables import read_documents, unused_name
-from creditroll.operators.joins import Salting, lookup, tiled_join
+from creditroll.operators.joins import Salting, lookup, narrowed_for, tiled_join
 from creditroll.runtime.scratch import materialise, materialise_measured, outlasting_its_steps
 from creditroll.runtime.sizing import HOT_PAIRING_ROWS
 
@@ -75,18 +75,20 @@ def _repeated_lines(
 ) -> DataFrame:
     """For each `document` that loses lines, their `line_nos`."""
     occurrences = materialise(_occurrences(texts))
-    lines, measured = materialise_measured(
-        occurrences.groupBy(*_LINE).agg(F.min("place").alias("first"), F.count("*").alias("times")),
-        lines="count(*)",
+    prints, measured = materialise_measured(
+        occurrences.groupBy("simhash").count(), prints="count(*)"
     )
-    blocks = blocks or simhash.cheapest_blocks(measured["lines"], max_distance)
+    blocks = blocks or simhash.cheapest_blocks(measured["prints"], max_distance)
     key = F.explode(simhash.block_keys(F.col("simhash"), max_distance, blocks)).alias("key")
     is_close = simhash.distance(F.col("own.simhash"), F.col("other.simhash")) <= max_distance
-    suspects = materialise(_spelled(_having_neighbours(lines, key, is_close), texts))
+
+    involved = materialise(lookup(occurrences, _not_alone(prints, key, is_close), "simhash"))
+    first = F.min("place").alias("first")
+    lines = materialise(involved.groupBy(*_LINE, "has_neighbour").agg(first))
+    suspects = materialise(_spelled(_with_possible_variants(lines), texts))
     groups = _groups(suspects, key, is_close, partial(_verified, suspects, min_similarity))
 
-    recurring = lines.where("times > 1").drop("times")
-    copies = lookup(occurrences, recurring, _LINE).select("place", "first")
+    copies = lookup(involved, lines, _LINE).select("place", "first")
     variants = with_lowest(groups, "place", "first").select("place", "first")
     repeats = copies.union(variants).where("place != first")
     return repeats.groupBy("place.document").agg(F.collect_set("place.line_no").alias("line_nos"))
@@ -108,17 +110,30 @@ def _occurrences(texts: DataFrame) -> DataFrame:
     return hashed.select(place.alias("place"), *_LINE)
 
 
-def _having_neighbours(lines: DataFrame, key: Column, is_close: Column) -> DataFrame:
-    """The lines with another one close by. All lines of a crowded key are presumed to have one."""
-    members = lines.select(*_LINE, key)
+def _not_alone(prints: DataFrame, key: Column, is_close: Column) -> DataFrame:
+    """Each `simhash` that recurs or `has_neighbour`, as all of a crowded key are presumed to."""
+    members = prints.select("simhash", key)
     crowded = members.limit(0)
     if salting := Salting.plan(members, ["key"], HOT_PAIRING_ROWS):
         sized = salting.with_ways(members, "ways")
         members, crowded = (sized.where(test).drop("ways") for test in ("ways = 1", "ways > 1"))
     own, other = members.alias("own"), members.alias("other")
-    is_neighbour = F.expr("own.key = other.key AND own.digest != other.digest") & is_close
-    found = own.join(other, is_neighbour, "left_semi").union(crowded)
-    return lines.join(found.select(_LINE), _LINE, "left_semi")
+    is_neighbour = is_close & F.expr("own.key = other.key AND own.simhash != other.simhash")
+    return (
+        own.join(other, is_neighbour, "left_semi")
+        .union(crowded)
+        .selectExpr("simhash", "true AS has_neighbour")
+        .union(prints.where("count > 1").selectExpr("simhash", "false"))
+        .groupBy("simhash")
+        .agg(F.max("has_neighbour").alias("has_neighbour"))
+    )
+
+
+def _with_possible_variants(lines: DataFrame) -> DataFrame:
+    """The lines whose SimHash has a neighbour or is that of another line too."""
+    is_shared = F.expr("max(has_neighbour) OR count(*) > 1 AS is_shared")
+    shared = lines.groupBy("simhash").agg(is_shared).where("is_shared")
+    return lookup(lines, shared, "simhash", "left_semi")
 
 
 def _spelled(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -128,8 +143,8 @@ def _spelled(lines: DataFrame, texts: DataFrame) -> DataFrame:
     counts edits of words.
     """
 
-    def character(word: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.xxhash64(word), 2**20) + 2**16), 8, "0")
+    def five_hex_digits(word: Column) -> Column:
+        return F.hex(F.pmod(F.xxhash64(word), 0xF0000) + 0x10000)
 
     def picked(split: Column) -> Column:
         return F.transform(
@@ -137,17 +152,22 @@ def _spelled(lines: DataFrame, texts: DataFrame) -> DataFrame:
             lambda line: line.withField("words", normalised_words(split[line.place.line_no])),
         )
 
-    wanted = lines.groupBy("first.document").agg(
-        F.collect_list(F.struct("simhash", F.col("first").alias("place"))).alias("wanted")
+    wanted = materialise(
+        lines.groupBy("first.document").agg(
+            F.collect_list(F.struct("simhash", F.col("first").alias("place"))).alias("wanted")
+        )
     )
+    # Where few documents are wanted, the others need not be shuffled.
+    tag = F.hash("document.doc_id").alias("tag")
+    tags = materialise(wanted.select(tag).hint("rebalance"))
+    texts = narrowed_for(tags, texts.select("*", tag), ["tag"])
     once = texts.join(wanted, "document").dropDuplicates(["document"])
+    codes = F.concat_ws("000", F.lit(""), F.transform("words", five_hex_digits))
     return once.select(F.inline(let(F.split("text", "\n"), picked))).select(
         F.monotonically_increasing_id().alias("node"),
         "simhash",
         "place",
-        F.decode(F.unhex(F.concat_ws("", F.transform("words", character))), "UTF-32").alias(
-            "spelling"
-        ),
+        F.decode(F.unhex(codes), "UTF-32").alias("spelling"),
     )
 
 

@@ -7,6 +7,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from creditroll.llm import simhash
+from creditroll.llm.expressions import normalised_words
 from creditroll.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import by_id, documents, first_of_groups, prose, table, with_edits
 from tests.support import rows_of
@@ -40,6 +41,13 @@ def deduplicated(texts):
     return {n: "\n".join(line for owner, line in kept if owner == n) for n in range(len(texts))}
 
 
+def test_latin_text_has_the_same_words_with_or_without_other_scripts(spark):
+    latin = " ".join(f"a{chr(code)}B" for code in range(256))
+    docs = documents(spark, [latin, f"{latin} Да,日本"])
+    plain, mixed = (words for (words,) in docs.select(normalised_words(F.col("text"))).collect())
+    assert mixed == [*plain, "да", "日", "本"] and {"a", "b", "aéb", "a7b"} < set(plain)
+
+
 def test_simhash_is_the_majority_of_any_number_of_features(spark):
     sizes = (1, 2, 3, 14, 15, 16, 30, 31, 256, 70_000)
     sets = [[f"{size}-{n}" for n in range(size)] for size in sizes] + [["same"] * 15]
