@@ -33,10 +33,12 @@ def test_winners_are_reduced_before_their_only_shuffle(large_scale, awkward):
 @pytest.mark.parametrize(
     "job", [rankings.movies_top250, rankings.top_worst_actors, rankings.top_directors_by_movies]
 )
-def test_limited_rankings_neither_sort_globally_nor_broadcast(large_scale, awkward, job):
+def test_limited_rankings_neither_sort_globally_nor_broadcast_a_table(large_scale, awkward, job):
     plan = plan_of(job(large_scale, awkward))
-    assert "TakeOrderedAndProject" in plan
-    assert "rangepartitioning" not in plan and "Broadcast" not in plan
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput.*: (.*)", plan)
+    assert all(re.findall(r"(\w+)#", sent) == ["salt_key", "salt_ways"] for sent in broadcasts)
+    assert len(broadcasts) == plan.count(") BroadcastExchange")
 
 
 def test_filters_reach_the_scans(large_scale, awkward):
