@@ -1,8 +1,9 @@
 """Running vectorised Python inside Spark tasks with bounded memory."""
 
+import gc
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from pathlib import Path
 from typing import TypeVar
 from weakref import WeakSet
@@ -15,12 +16,14 @@ from creditroll.runtime.files import FreshPath
 from creditroll.runtime.scratch import shared_folder
 
 # Working arrays take some tens of times the size of their input.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 2 << 20
 
 Sliceable = TypeVar("Sliceable", pa.Array, pa.RecordBatch)
+Helper = TypeVar("Helper")
 
 _LIBRARY = Path(__file__).resolve().parents[1]
 _supplied_contexts: WeakSet = WeakSet()
+_resident: dict[Hashable, object] = {}
 
 
 def arrow_column(compute: Callable[[pa.Array], pa.Array], kind: str, argument: Column) -> Column:
@@ -30,6 +33,7 @@ def arrow_column(compute: Callable[[pa.Array], pa.Array], kind: str, argument: C
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, in_slices(batch))
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_slices, kind)(argument)
 
@@ -44,6 +48,18 @@ def in_slices(values: Sliceable) -> Iterator[Sliceable]:
         yield values
 
 
+def resident(key: Hashable, build: Callable[[], Helper]) -> Helper:
+    """The large helper, such as a tokenizer, that a worker process keeps from task to task.
+
+    Workers outlive jobs, so there is only one: a helper with another key is first released.
+    """
+    if key not in _resident:
+        _resident.clear()
+        gc.collect()
+        _resident[key] = build()
+    return _resident[key]
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let executors import the library. One that came as an archive was shipped on submission."""
     context = spark.sparkContext
@@ -66,7 +82,7 @@ class Memo:
     _BYTES_PER_ENTRY = 130
     _BYTES_PER_CHARACTER = 3
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], max_bytes: int = 96 << 20):
+    def __init__(self, compute: Callable[[list[str]], Iterable], max_bytes: int = 80 << 20):
         self._compute = compute
         self._max_bytes = max_bytes
         self._bytes = 0

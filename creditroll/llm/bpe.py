@@ -5,14 +5,13 @@ row to a row without a shuffle, so repeated rows and other columns are of no con
 """
 
 from collections.abc import Callable
-from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditroll.llm.arrow_tasks import arrow_column
+from creditroll.llm.arrow_tasks import arrow_column, resident
 from creditroll.llm.prefix_codec import PrefixCodec
 from creditroll.llm.pretokens import vocabulary_file
 from creditroll.llm.tables import read_documents, text_or_empty, with_fields
@@ -93,10 +92,9 @@ def _with_codec(
     return arrow_column(lambda values: compute(_codec(ranks), values), kind, argument)
 
 
-@lru_cache(maxsize=2)
 def _codec(ranks: bytes) -> PrefixCodec:
     """One codec for all the tasks of a worker process, so that they share what it remembers."""
-    return PrefixCodec(ranks)
+    return resident(ranks, lambda: PrefixCodec(ranks))
 
 
 def _round_trip(codec: PrefixCodec, texts: pa.Array) -> pa.Array:

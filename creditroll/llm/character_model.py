@@ -51,8 +51,8 @@ class CharacterModel:
 
     def __init__(self, counts: np.ndarray):
         self._counts = counts
-        self._count = lru_cache(1 << 16)(self._look_up)
-        self.advance = lru_cache(1 << 17)(self._advance)
+        self._count = lru_cache(1 << 15)(self._look_up)
+        self.advance = lru_cache(1 << 16)(self._advance)
 
     def _advance(self, state: str, characters: str) -> tuple[float, str]:
         """The cost in nats of writing the characters, and the state after them."""

@@ -2,14 +2,13 @@
 
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column
 from tokenizers import Tokenizer, pre_tokenizers
 
-from creditroll.llm.arrow_tasks import Memo, arrow_column
+from creditroll.llm.arrow_tasks import Memo, arrow_column, resident
 from creditroll.llm.pretokens import encode_by_stretches, vocabulary_file
 from creditroll.llm.tables import text_or_empty
 
@@ -49,10 +48,9 @@ def read_definition(tokenizer_file: str | None) -> bytes:
     return Path(tokenizer_file or vocabulary_file(TOKENIZER_FILE)).read_bytes()
 
 
-@lru_cache(maxsize=2)
 def encoder_for(definition: bytes) -> TextEncoder:
     """One encoder for all the tasks of a worker process, so that they share what it remembers."""
-    return TextEncoder(definition)
+    return resident(definition, lambda: TextEncoder(definition))
 
 
 def token_ids(text: Column | str, tokenizer_file: str | None = None) -> Column:

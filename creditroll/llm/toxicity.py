@@ -5,10 +5,9 @@ logistic regression on character n-grams of the restored words, fitted on a boun
 labelled documents. Its weights cannot be negative, so friendly words never offset an insult.
 """
 
-from array import array
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from uuid import UUID, uuid4
 
 import ahocorasick
 import numpy as np
@@ -17,12 +16,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditroll.llm.arrow_tasks import Memo, arrow_column
+from creditroll.llm.arrow_tasks import arrow_column, resident
 from creditroll.llm.character_model import count_spellings
 from creditroll.llm.deobfuscation import Deobfuscator
 from creditroll.llm.logistic import fit_non_negative, sigmoid
 from creditroll.llm.tables import read_documents, read_labels, text_or_empty
-from creditroll.llm.text_arrays import joined, words_of
 from creditroll.runtime.scratch import materialise_measured, scratch_scope
 from creditroll.runtime.sizing import fan_out
 
@@ -58,20 +56,18 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Restorer:
-    """Restores texts under the spelling counts of a corpus. Each task builds its own decoder."""
+    """Restores texts under the spelling counts of a corpus."""
 
     spelling_counts: Broadcast
+    key: UUID = field(default_factory=uuid4)
 
     def restore(self, text: Column | str) -> Column:
         """The lower-case words that a whole text most likely spells; none for a null text."""
         return arrow_column(self.restore_all, "string", text_or_empty(text))
 
     def restore_all(self, texts: pa.Array) -> pa.Array:
-        return self._decoder.restore_all(texts)
-
-    @cached_property
-    def _decoder(self) -> Deobfuscator:
-        return Deobfuscator(self.spelling_counts.value)
+        decoder = resident(self.key, lambda: Deobfuscator(self.spelling_counts.value))
+        return decoder.restore_all(texts)
 
 
 @dataclass(frozen=True)
@@ -82,30 +78,19 @@ class GramCounter:
 
     def features(self, restored: pa.Array) -> np.ndarray:
         """One row per text: the damped number of matches of each n-gram."""
-        words = words_of(restored)
-        matches = pa.array(self._matches(words.distinct.to_numpy(False).tolist()), pa.binary())
-        found, bounds = joined(matches, words.ids, words.bounds)
-        counts = np.zeros((len(restored), len(self.grams)), np.float32)
-        owners = np.repeat(np.arange(len(restored)), np.diff(bounds) // 4)
-        np.add.at(counts, (owners, found.view(np.int32)), 1)
-        damping = (1 + words.counts / _TYPICAL_WORDS) ** -0.25
-        return np.log1p(counts, out=counts) * damping.astype(np.float32)[:, None]
-
-    def packed_features(self, restored: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in self.features(restored).astype(np.float16)])
-
-    @cached_property
-    def _matches(self) -> Memo:
         automaton = ahocorasick.Automaton()
         for number, gram in enumerate(self.grams):
             automaton.add_word(gram, number)
         automaton.make_automaton()
+        features = np.zeros((len(restored), len(self.grams)), np.float32)
+        for row, text in zip(features, restored.to_pylist()):
+            if matches := [number for _, number in automaton.iter(f" {text} ")]:
+                damping = (1 + (text.count(" ") + 1) / _TYPICAL_WORDS) ** -0.25
+                row[:] = np.log1p(np.bincount(matches, minlength=len(row))) * damping
+        return features
 
-        def match(words: list[str]) -> Iterator[bytes]:
-            for word in words:
-                yield array("i", [number for _, number in automaton.iter(f" {word} ")]).tobytes()
-
-        return Memo(match, 48 << 20)
+    def packed_features(self, restored: pa.Array) -> pa.Array:
+        return pa.array([row.tobytes() for row in self.features(restored).astype(np.float16)])
 
 
 @dataclass(frozen=True)
@@ -159,7 +144,8 @@ def fit_toxicity(
     features = np.array([np.frombuffer(row.features, np.float16) for row in rows], np.float32)
     trust = np.minimum(list(evidence.values()), _CONVINCING_EVIDENCE, dtype=np.float32)
     trust /= trust.max()
-    weights, bias = fit_non_negative(features * trust, np.array([row.toxic for row in rows]))
+    features *= trust
+    weights, bias = fit_non_negative(features, np.array([row.toxic for row in rows]))
     used = np.flatnonzero(weights)
     grams = [counter.grams[number] for number in used]
     return ToxicityModel(restorer, GramCounter(grams), (weights * trust)[used], bias)
