@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 _UNSPACED = r"\u0e00-\u0eff\u3040-\u9fff"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 # The same words where a text is Latin-1. Java looks listed characters up in a table, which is
-# several times as fast as testing their category.
+# nearly twice as fast as testing their category.
 _LATIN_WORD = f"[{''.join(filter(str.isalnum, map(chr, range(256))))}]+"
 
 
