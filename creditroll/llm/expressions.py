@@ -8,18 +8,26 @@ from pyspark.sql import functions as F
 # Thai, Lao, kana and Han are written without spaces, so each of their characters is a word.
 _UNSPACED = r"\u0e00-\u0eff\u3040-\u9fff"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
-# The same words where a text is Latin-1. Java looks listed characters up in a table, which is
-# nearly twice as fast as testing their category.
-_LATIN_WORD = f"[{''.join(filter(str.isalnum, map(chr, range(256))))}]+"
+# Java looks listed Latin-1 characters up in a table, which is faster than testing their category.
+_LATIN_MARKS = "".join(
+    rf"\x{code:02x}" for code in range(256) if not chr(code).isalnum() and chr(code) != " "
+)
+
+
+def spaced_words(text: Column) -> Column:
+    """The lower-case words and numbers of a text, with nothing but spaces around them.
+
+    In Latin-1 text it is the punctuation that is searched for, as it is much rarer than words.
+    """
+    of_latin = F.regexp_replace(F.lower(text), f"[{_LATIN_MARKS}][ {_LATIN_MARKS}]*", " ")
+    of_any_script = F.concat_ws(" ", F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
+    is_wide = (F.octet_length(text) > F.length(text)) & ~text.rlike(r"\A[\x00-\xff]*\z")
+    return F.when(is_wide, of_any_script).otherwise(of_latin)
 
 
 def normalised_words(text: Column) -> Column:
     """The lower-case words and numbers of a text, without punctuation or white space."""
-    of_any_script, of_latin = (
-        F.regexp_extract_all(F.lower(text), F.lit(word), 0) for word in (_WORD, _LATIN_WORD)
-    )
-    is_latin = (F.octet_length(text) == F.length(text)) | text.rlike(r"\A[\x00-\xff]*\z")
-    return F.when(is_latin, of_latin).otherwise(of_any_script)
+    return F.array_remove(F.split(spaced_words(text), " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditroll.llm import simhash
-from creditroll.llm.expressions import let, normalised_words
-from creditroll.llm.linking import merge_labels, releasing_shuffles, with_lowest
+from creditroll.llm.expressions import let, normalised_words, spaced_words
+from creditroll.llm.linking import merge_labels, releasing_shuffles, with_lowest, with_setting
 from creditroll.llm.tables import read_documents, unused_name
 from creditroll.operators.joins import Salting, lookup, narrowed_for, tiled_join
 from creditroll.runtime.scratch import materialise, materialise_measured, outlasting_its_steps
@@ -26,10 +26,13 @@ from creditroll.runtime.sizing import HOT_PAIRING_ROWS
 MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
 
-# Together these 128 bits stand for a normalised line.
+# Together these 128 bits stand for a normalised line. Lines that differ in spacing alone have one
+# SimHash, and are linked like any other variants.
 _LINE = ["simhash", "digest"]
 _SORTED_NEIGHBOURS = 3
 _SECTION_WORDS = 1_000
+# The JVM lowers case faster than ICU does, and knows every letter that its patterns can match.
+_ICU_CASES = "spark.sql.icu.caseMappings.enabled"
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +55,9 @@ def remove_repeated_lines(
     are one document and get the same result. Other columns pass through. The number of `blocks`
     affects only the cost, and by default follows the number of lines.
     """
+    spark = documents.sparkSession
     texts = documents.select(_document_key().alias("document"), "text")
-    with releasing_shuffles(documents.sparkSession):
+    with releasing_shuffles(spark), with_setting(spark, _ICU_CASES, "false"):
         repeats = outlasting_its_steps(
             partial(_repeated_lines, texts, max_distance, min_similarity, blocks)
         )
@@ -101,8 +105,9 @@ def _document_key() -> Column:
 def _occurrences(texts: DataFrame) -> DataFrame:
     """The `place` and the hashes of each line that has a word."""
     lines = texts.select("document.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.withColumn("words", normalised_words(F.col("line"))).withColumns(
-        {"digest": F.xxhash64("words"), "words": F.array_distinct("words")}
+    distinct_words = F.array_except(F.split("spaced", " "), F.array(F.lit("")))
+    worded = lines.withColumn("spaced", F.trim(spaced_words(F.col("line")))).withColumns(
+        {"digest": F.xxhash64("spaced"), "words": distinct_words}
     )
     document = texts.select("document.*").columns
     hashed = simhash.simhashes(worded, [*document, "line_no", "digest"], "words")

@@ -1,7 +1,7 @@
 """Steps that both kinds of deduplication take to turn links into groups."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +31,20 @@ def with_lowest(rows: DataFrame, column: str, name: str) -> DataFrame:
     return lookup(rows, rows.groupBy("label").agg(F.min(column).alias(name)), "label")
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each step of a block once its table is written.
 
     Otherwise they would fill the executors' disks until a garbage collection happens to run.
     """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    return with_setting(spark, _RELEASE_SHUFFLES, "true")
+
+
+@contextmanager
+def with_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(key, before)
