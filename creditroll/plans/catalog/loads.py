@@ -87,8 +87,7 @@ def load_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str | None =
     """Rebuild the eight tables from a folder of CSV files, and count their rows and the rejects."""
     with scratch_scope():
         delivered = csv_feed.bind_by_header(csv_feed.read_text(spark.read, csv_dir))
-        # Lines are parsed once; the load then reads only the columns that each table needs.
-        store = rebuild(materialise(delivered.records), output_dir, delivered.malformed)
+        store = rebuild(delivered.records, output_dir, delivered.malformed)
     written = {name: store.read(name) for name in (*TABLES, REJECTS_TABLE)}
     return row_counts(spark, row_count=written)
 
@@ -132,7 +131,7 @@ def add_csv_folder(
     store = working_copy(spark, catalog_dir, output_dir)
     with scratch_scope(), store.publish() as draft:
         delivered = csv_feed.bind_by_header(csv_feed.read_text(spark.read, csv_dir))
-        merge_feed(draft, materialise(delivered.records), malformed=delivered.malformed)
+        merge_feed(draft, delivered.records, malformed=delivered.malformed)
     listings = (partial(_added_rows, Catalog.of(store), name, before[name]) for name in TABLES)
     return union_all(concurrently(spark, *listings))
 

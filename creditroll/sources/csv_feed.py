@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 from creditroll.functions.csv_lines import is_record, parse_record
 from creditroll.operators.joins import lookup
 from creditroll.operators.ordering import with_running_total
-from creditroll.runtime.scratch import materialise, with_known_size
+from creditroll.runtime.scratch import materialise, materialise_measured, with_known_size
 from creditroll.schema import CELLS_SCHEMA, FEED_COLUMNS, FEED_HEADER
 
 _PARTS_FOLDER = r"\A(.*/file_name=([^/]+))/[^/]+\z"
@@ -87,7 +87,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     lines = materialise(text.withColumn("position", F.monotonically_increasing_id()))
     is_header = F.col("line_no") == F.col("header_line_no")
     return (
-        lookup(lines, _number_blocks(lines), ["path", "block"])
+        lookup(lines, materialise(_number_blocks(lines)), ["path", "block"])
         .withColumn("line_no", F.col("position") + F.col("shift"))
         .withColumn("kind", F.when(is_header, "header").otherwise(F.col("kind")))
         .drop("path", "block", "position", "shift")
@@ -100,26 +100,48 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def bind_by_position(text: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> CsvFeed:
     """Skip each header unchecked, take the fields in the declared order and keep `columns`."""
-    only_malformed = F.when(F.col("kind") == "malformed", F.col("line"))
-    lines = number_lines(with_cells(text, columns).withColumn("line", only_malformed))
+    lines = _parsed_lines(text, columns)
     records = lines.where("kind = 'record'").select("file_name", "line_no", *columns)
     return CsvFeed(records, malformed_lines(lines))
 
 
 def bind_by_header(text: DataFrame) -> CsvFeed:
-    """Take each column from the field under its name; a name that the header lacks gives null."""
-    lines = number_lines(text)
+    """Take each column from the field under its name; a name that the header lacks gives null.
+
+    Lines are parsed and written down once, by position. A column then reads only the positions at
+    which some header names it, so a scan of a few columns stays cheap.
+    """
+    lines = _parsed_lines(text, FEED_COLUMNS)
     places = (
-        f"nullif(int(array_position(fields, '{name}')), 0) AS {column}_place"
+        f"int(array_position(fields, '{name}')) AS {column}_place"
         for column, name in FEED_HEADER.items()
     )
-    layouts = with_fields(lines.where("kind = 'header'")).selectExpr("header_line_no", *places)
-    records = lookup(lines.where("kind = 'record'"), with_known_size(layouts), "header_line_no")
-    cells = (f"try_element_at(fields, {column}_place) AS {column}" for column in FEED_COLUMNS)
-    records = with_fields(records).selectExpr("file_name", "line_no", *cells)
+    headers = lines.where("kind = 'header'").withColumn("fields", F.array(*FEED_COLUMNS))
+    layouts, place_bits = materialise_measured(
+        headers.selectExpr("header_line_no", *places).hint("rebalance"),
+        **{column: f"bit_or(shiftleft(1L, {column}_place))" for column in FEED_COLUMNS},
+    )
+
+    def cell(column: str) -> str:
+        choices = " ".join(
+            f"WHEN {place} THEN {field}"
+            for place, field in enumerate(FEED_COLUMNS, start=1)
+            if (place_bits[column] or 0) >> place & 1
+        )
+        value = f"CASE {column}_place {choices} END" if choices else "string(NULL)"
+        return f"{value} AS {column}"
+
+    records = lookup(lines.where("kind = 'record'"), layouts, "header_line_no")
+    records = records.selectExpr("file_name", "line_no", *map(cell, FEED_COLUMNS))
     return CsvFeed(records, malformed_lines(lines))
 
 
+def _parsed_lines(text: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Numbered lines with these cells, taken by position. Only malformed ones keep their `line`."""
+    only_malformed = F.when(F.col("kind") == "malformed", F.col("line"))
+    return number_lines(with_cells(text, columns).withColumn("line", only_malformed))
+
+
 def _number_blocks(lines: DataFrame) -> DataFrame:
     """Per block, its file and the `shift` that turns the positions of its lines into numbers."""
     blocks = with_known_size(

@@ -5,6 +5,7 @@ import gzip
 from creditroll.plans.catalog.loads import load_csv_folder
 from creditroll.plans.ingest import csv_files
 from creditroll.schema import FEED_HEADER
+from creditroll.sources import csv_feed
 from creditroll.sources.store import TableStore
 from creditroll.sources.tables import read_feed
 from tests.samples import csv_line
@@ -64,3 +65,24 @@ def test_a_load_takes_files_in_name_order_and_quarantines_the_rest(spark, tmp_pa
         ("a.csv", "malformed_line", '"unclosed'),
         ("b.csv", "missing_nconst", None),
     ]
+
+
+def test_a_column_bound_by_header_reads_only_the_positions_that_headers_give_it(spark, tmp_path):
+    swapped = ",".join(reversed(FEED_HEADER.values()))
+    files = {
+        "plain.csv": f"{HEADER}\n{record(tconst='tt1')}",
+        "swapped.csv": f"{swapped}\n{csv_line(list(reversed(cells(tconst='tt2').values())))}",
+        "renamed.csv": f"{HEADER.replace('tconst', 'key')}\n{record(tconst='tt3')}",
+    }
+    text = csv_feed.read_text(spark.read, write_files(tmp_path, files))
+    keys = csv_feed.bind_by_header(text).records.select("file_name", "tconst")
+    assert dict(keys.collect()) == {"plain.csv": "tt1", "swapped.csv": "tt2", "renamed.csv": None}
+    scans = keys._jdf.queryExecution().sparkPlan().collectLeaves()
+    read = {name for at in range(scans.size()) for name in scans.apply(at).schema().names()}
+    assert read & FEED_HEADER.keys() == {"tconst", "category"}
+
+
+def test_a_column_that_no_header_names_is_null(spark, tmp_path):
+    files = {"renamed.csv": f"{HEADER.replace('tconst', 'key')}\n{record(job='grip')}"}
+    text = csv_feed.read_text(spark.read, write_files(tmp_path, files))
+    assert rows_of(csv_feed.bind_by_header(text).records, "tconst", "job") == [(None, "grip")]
