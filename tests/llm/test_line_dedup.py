@@ -87,6 +87,15 @@ def test_groups_equal_those_of_all_pairs(request, session, blocks):
     assert by_id(remove_repeated_lines(docs, blocks=blocks), "text") == expected
 
 
+def test_case_spacing_and_punctuation_make_no_new_line(spark):
+    firsts = ["Été à Paris", "été àparis"]
+    variants = ["été  à paris", " ÉTÉ , à\tParis ! ", "«été»\xa0à - paris", "“Été” — à Paris…"]
+    settings = spark.conf.get("spark.sql.icu.caseMappings.enabled")
+    result = remove_repeated_lines(documents(spark, [*firsts, *variants]))
+    assert by_id(result, "text") == dict(enumerate([*firsts, "", "", "", ""]))
+    assert spark.conf.get("spark.sql.icu.caseMappings.enabled") == settings
+
+
 def test_odd_texts_ids_and_columns(spark):
     long_line = prose(Random(3), 100_000)
     rows = [
