@@ -1,34 +1,39 @@
 """Removing lines that recur across a corpus, exactly or nearly, in Spark SQL alone.
 
-A line is normalised to its lower-case words. Two lines are *linked* if the SimHashes of their words
-differ in few bits and few edits of whole words turn one into the other. Of each connected group of
-lines, only the first occurrence in the corpus stays.
+A line is normalised to its lower-case words. Two lines are *linked* if few edits of whole words
+turn one into the other. Of each connected group of lines, only the first occurrence stays.
+
+The search misses no link (after Li et al., 2011). A line that allows k edits is cut into k + 1
+*pieces*. An edit spoils at most one, so every linked line that is no longer holds one of the pieces
+as a run of its own words. Only lines that share such a *key* are compared.
 
 The variants of a popular line are never all paired. Each is first compared with its nearest
-neighbours in the sorted order of a block, which already connects most of them. A second join then
+neighbours in the sorted order of a key, which already connects most of them. A second join then
 adds every link between lines that are still apart, so the groups are exactly those of all links.
 """
 
 from collections.abc import Callable
+from contextvars import copy_context
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditroll.llm import simhash
-from creditroll.llm.expressions import let, normalised_words, spaced_words
+from creditroll.llm.expressions import let, normalised_words
 from creditroll.llm.linking import merge_labels, releasing_shuffles, with_lowest, with_setting
 from creditroll.llm.tables import read_documents, unused_name
-from creditroll.operators.joins import Salting, lookup, narrowed_for, tiled_join
-from creditroll.runtime.scratch import materialise, materialise_measured, outlasting_its_steps
-from creditroll.runtime.sizing import HOT_PAIRING_ROWS
+from creditroll.operators.joins import Salting, lookup, tiled_join
+from creditroll.operators.keyed import union_all
+from creditroll.runtime.scratch import materialise, outlasting_its_steps, scratch_scope
+from creditroll.runtime.sizing import HOT_PAIRING_ROWS, is_small, on_all_cores
 
-MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
 
-# Together these 128 bits stand for a normalised line. Lines that differ in spacing alone have one
-# SimHash, and are linked like any other variants.
-_LINE = ["simhash", "digest"]
+# Together these 128 bits stand for a normalised line.
+_LINE = ["digest", "second_digest"]
+_CODE_BYTES = 3
+# There is a key for every word, so they are shuffled a share at a time to spare the disks.
+_KEY_SHARES = 4
 _SORTED_NEIGHBOURS = 3
 _SECTION_WORDS = 1_000
 # The JVM lowers case faster than ICU does, and knows every letter that its patterns can match.
@@ -42,9 +47,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_repeated_lines(
     documents: DataFrame,
-    max_distance: int = MAX_DISTANCE,
     min_similarity: float = MIN_SIMILARITY,
-    blocks: int | None = None,
     count_column: str = "n_removed_lines",
 ) -> DataFrame:
     """Rewrite `text`, and add or replace `n_chars` and `count_column`. Every row gives one row.
@@ -52,15 +55,14 @@ def remove_repeated_lines(
     Lines end at "\\n". The first occurrence is that with the lowest `doc_id`, null first, and then
     the lowest line number. Similarity is 1 less the edits per word of the longer line. Lines
     without a word always stay, and so does a null or empty text. Rows equal in `doc_id` and `text`
-    are one document and get the same result. Other columns pass through. The number of `blocks`
-    affects only the cost, and by default follows the number of lines.
+    are one document and get the same result. Other columns pass through.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     spark = documents.sparkSession
     texts = documents.select(_document_key().alias("document"), "text")
     with releasing_shuffles(spark), with_setting(spark, _ICU_CASES, "false"):
-        repeats = outlasting_its_steps(
-            partial(_repeated_lines, texts, max_distance, min_similarity, blocks)
-        )
+        repeats = outlasting_its_steps(partial(_repeated_lines, texts, min_similarity))
     document, removed = (unused_name(documents, name) for name in repeats.columns)
     joined = documents.join(
         repeats.toDF(document, removed), _document_key() == F.col(document), "left"
@@ -74,27 +76,17 @@ def remove_repeated_lines(
     )
 
 
-def _repeated_lines(
-    texts: DataFrame, max_distance: int, min_similarity: float, blocks: int | None
-) -> DataFrame:
+def _repeated_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
     """For each `document` that loses lines, their `line_nos`."""
-    occurrences = materialise(_occurrences(texts))
-    prints, measured = materialise_measured(
-        occurrences.groupBy("simhash").count(), prints="count(*)"
-    )
-    blocks = blocks or simhash.cheapest_blocks(measured["prints"], max_distance)
-    key = F.explode(simhash.block_keys(F.col("simhash"), max_distance, blocks)).alias("key")
-    is_close = simhash.distance(F.col("own.simhash"), F.col("other.simhash")) <= max_distance
-
-    involved = materialise(lookup(occurrences, _not_alone(prints, key, is_close), "simhash"))
-    first = F.min("place").alias("first")
-    lines = materialise(involved.groupBy(*_LINE, "has_neighbour").agg(first))
-    suspects = materialise(_spelled(_with_possible_variants(lines), texts))
-    groups = _groups(suspects, key, is_close, partial(_verified, suspects, min_similarity))
-
-    copies = lookup(involved, lines, _LINE).select("place", "first")
-    variants = with_lowest(groups, "place", "first").select("place", "first")
-    repeats = copies.union(variants).where("place != first")
+    lines, copies = _lines_and_copies(texts, min_similarity)
+    keys = outlasting_its_steps(partial(_shared_keys, lines, min_similarity))
+    suspects = lines.join(keys.select("node").distinct(), "node", "left_semi")
+    suspects = materialise(suspects.select("node", "size", "place", _spelling().alias("spelling")))
+    verified = partial(_verified, suspects, min_similarity)
+    groups = _groups(suspects, keys, _may_be_linked(min_similarity), verified)
+
+    variants = with_lowest(groups, "place", "first").where("place != first").select("place")
+    repeats = copies.union(variants)
     return repeats.groupBy("place.document").agg(F.collect_set("place.line_no").alias("line_nos"))
 
 
@@ -102,88 +94,114 @@ def _document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def _lines_and_copies(texts: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Each distinct line at its first `place` with a unique `node`, and all later places."""
+    outside = copy_context()
+    with scratch_scope():
+        occurrences = materialise(_occurrences(texts)).where("size > 0")
+        distinct = occurrences.groupBy(*_LINE, "size").agg(
+            F.min("place").alias("place"),
+            F.first("codes").alias("codes"),
+            (F.count("*") > 1).alias("recurs"),
+        )
+        added = {"node": F.monotonically_increasing_id(), "widths": _run_widths(min_similarity)}
+        lines = outside.run(materialise, distinct.withColumns(added))
+        firsts = lines.where("recurs").selectExpr(*_LINE, "place AS first")
+        copies = lookup(occurrences.select(*_LINE, "place"), firsts, _LINE).where("place != first")
+        return lines, outside.run(materialise, copies.select("place"))
+
+
 def _occurrences(texts: DataFrame) -> DataFrame:
-    """The `place` and the hashes of each line that has a word."""
-    lines = texts.select("document.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    distinct_words = F.array_except(F.split("spaced", " "), F.array(F.lit("")))
-    worded = lines.withColumn("spaced", F.trim(spaced_words(F.col("line")))).withColumns(
-        {"digest": F.xxhash64("spaced"), "words": distinct_words}
-    )
-    document = texts.select("document.*").columns
-    hashed = simhash.simhashes(worded, [*document, "line_no", "digest"], "words")
-    place = F.struct(F.struct(*document).alias("document"), "line_no")
-    return hashed.select(place.alias("place"), *_LINE)
-
-
-def _not_alone(prints: DataFrame, key: Column, is_close: Column) -> DataFrame:
-    """Each `simhash` that recurs or `has_neighbour`, as all of a crowded key are presumed to."""
-    members = prints.select("simhash", key)
-    crowded = members.limit(0)
-    if salting := Salting.plan(members, ["key"], HOT_PAIRING_ROWS):
-        sized = salting.with_ways(members, "ways")
-        members, crowded = (sized.where(test).drop("ways") for test in ("ways = 1", "ways > 1"))
-    own, other = members.alias("own"), members.alias("other")
-    is_neighbour = is_close & F.expr("own.key = other.key AND own.simhash != other.simhash")
-    return (
-        own.join(other, is_neighbour, "left_semi")
-        .union(crowded)
-        .selectExpr("simhash", "true AS has_neighbour")
-        .union(prints.where("count > 1").selectExpr("simhash", "false"))
-        .groupBy("simhash")
-        .agg(F.max("has_neighbour").alias("has_neighbour"))
+    """The `place`, hashes and `size` in words of each line, and the `codes` of its words."""
+
+    def five_hex_digits(word: Column) -> Column:
+        return F.hex(F.pmod(F.xxhash64(word), 0xF0000) + 0x10000)
+
+    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    codes = F.concat_ws("0", F.lit(""), F.transform("words", five_hex_digits))
+    return lines.withColumn("words", normalised_words(F.col("line"))).select(
+        F.struct("document", "line_no").alias("place"),
+        *(F.xxhash64(F.lit(seed), "words").alias(name) for seed, name in enumerate(_LINE)),
+        F.array_size("words").alias("size"),
+        F.unhex(codes).alias("codes"),
     )
 
 
-def _with_possible_variants(lines: DataFrame) -> DataFrame:
-    """The lines whose SimHash has a neighbour or is that of another line too."""
-    is_shared = F.expr("max(has_neighbour) OR count(*) > 1 AS is_shared")
-    shared = lines.groupBy("simhash").agg(is_shared).where("is_shared")
-    return lookup(lines, shared, "simhash", "left_semi")
+def _spelling() -> Column:
+    """One character for each word, out of a million, so that Spark's edit distance counts words."""
+    widened = F.regexp_replace(F.hex("codes"), f".{{{2 * _CODE_BYTES}}}", "00$0")
+    return F.decode(F.unhex(widened), "UTF-32")
 
 
-def _spelled(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch each line from its first `place`, and give it a unique `node` and its `spelling`.
+def _allowed_edits(size: Column, min_similarity: float) -> Column:
+    return F.floor(size * (1 - min_similarity) + 1e-9).cast("int")
 
-    A spelling has one character for each word, out of a million, so that Spark's edit distance
-    counts edits of words.
-    """
 
-    def five_hex_digits(word: Column) -> Column:
-        return F.hex(F.pmod(F.xxhash64(word), 0xF0000) + 0x10000)
+def _piece_width(size: Column, min_similarity: float) -> Column:
+    return (size / (_allowed_edits(size, min_similarity) + 1)).cast("int")
 
-    def picked(split: Column) -> Column:
-        return F.transform(
-            "wanted",
-            lambda line: line.withField("words", normalised_words(split[line.place.line_no])),
-        )
 
-    wanted = materialise(
-        lines.groupBy("first.document").agg(
-            F.collect_list(F.struct("simhash", F.col("first").alias("place"))).alias("wanted")
-        )
+def _run_widths(min_similarity: float) -> Column:
+    """The widths of the pieces of all lines, at least as long, that a line could be linked to."""
+    sizes = F.sequence("size", (F.col("size") / min_similarity + 1e-6).cast("int"))
+    editable = F.filter(sizes, lambda size: _allowed_edits(size, min_similarity) > 0)
+    return F.array_distinct(F.transform(editable, lambda size: _piece_width(size, min_similarity)))
+
+
+def _shared_keys(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Each `key` that is a piece of one line and a run of another, with every `node` holding it."""
+    size, at, width = F.col("size"), F.col("at"), F.col("width")
+    edits, own_width = _allowed_edits(size, min_similarity), _piece_width(size, min_similarity)
+    key = F.xxhash64(F.substring("codes", at * _CODE_BYTES + 1, width * _CODE_BYTES)).alias("key")
+    is_piece = (edits > 0) & (width == own_width) & (at % width == 0) & (at <= edits * width)
+    pieces = (
+        on_all_cores(lines.where(edits > 0))
+        .withColumn("width", own_width)
+        .withColumn("at", F.explode(F.sequence(F.lit(0), edits * width, width)))
+        .select(key, "node")
+    )
+    runs = (
+        on_all_cores(lines)
+        .withColumn("width", F.explode("widths"))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), size - width)))
+        .select(key, "node", is_piece.alias("is_piece"))
     )
-    # Where few documents are wanted, the others need not be shuffled.
-    tag = F.hash("document.doc_id").alias("tag")
-    tags = materialise(wanted.select(tag).hint("rebalance"))
-    texts = narrowed_for(tags, texts.select("*", tag), ["tag"])
-    once = texts.join(wanted, "document").dropDuplicates(["document"])
-    codes = F.concat_ws("000", F.lit(""), F.transform("words", five_hex_digits))
-    return once.select(F.inline(let(F.split("text", "\n"), picked))).select(
-        F.monotonically_increasing_id().alias("node"),
-        "simhash",
-        "place",
-        F.decode(F.unhex(codes), "UTF-32").alias("spelling"),
+    shares = 1 if is_small(lines) else _KEY_SHARES
+
+    def matches(share: int) -> DataFrame:
+        in_share = F.pmod("key", shares) == share
+        owners = pieces.where(in_share).groupBy("key")
+        owners = owners.agg(F.min("node").alias("owner"), (F.count("*") > 1).alias("is_shared"))
+        found = lookup(runs.where(in_share), owners, "key")
+        return materialise(found.where("is_shared OR node != owner"))
+
+    matched = union_all(map(matches, range(shares)))
+    sole_owners = matched.where("NOT is_shared").selectExpr("key", "owner", "true")
+    holders = matched.select("key", "node", "is_piece").union(sole_owners)
+    return holders.groupBy("key", "node").agg(F.max("is_piece").alias("is_piece"))
+
+
+def _may_be_linked(min_similarity: float) -> Column:
+    """Whether a key is a piece of the longer of two lines, and the shorter one is long enough."""
+    longer, shorter = F.greatest("own.size", "other.size"), F.least("own.size", "other.size")
+    is_piece = F.expr(
+        "own.is_piece AND own.size >= other.size OR other.is_piece AND other.size >= own.size"
     )
+    return is_piece & (longer - shorter <= _allowed_edits(longer, min_similarity))
 
 
 def _groups(
-    suspects: DataFrame, key: Column, is_close: Column, verified: Callable[[DataFrame], DataFrame]
+    suspects: DataFrame,
+    keys: DataFrame,
+    is_candidate: Column,
+    verified: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Give each suspect the `label` of its connected group."""
-    groups = suspects.selectExpr("node", "simhash", "place", "node AS label")
+    groups = suspects.selectExpr("node", "size", "place", "node AS label")
+    own = F.struct("is_piece", "size", "node", "label").alias("own")
     for find_pairs in (_sorted_neighbours, _pairs_still_apart):
-        members = groups.select(key, F.struct("simhash", "node", "label").alias("own"))
-        groups = merge_labels(groups, verified(find_pairs(members).where(is_close)))
+        members = materialise(lookup(keys, groups, "node").select("key", own))
+        groups = merge_labels(groups, verified(find_pairs(members).where(is_candidate)))
     return groups
 
 
@@ -214,6 +232,7 @@ def _pairs_still_apart(members: DataFrame) -> DataFrame:
 
 def _verified(suspects: DataFrame, min_similarity: float, pairs: DataFrame) -> DataFrame:
     """The labels, `low` and `high`, of the pairs of lines that are similar enough."""
+    pairs = pairs.withColumns({end: F.col(end).dropFields("is_piece") for end in ("own", "other")})
     pairs = pairs.selectExpr("least(own, other) AS low", "greatest(own, other) AS high").distinct()
     pairs = materialise(pairs)
     for end in ("low", "high"):
@@ -231,7 +250,7 @@ def _is_similar(left: Column, right: Column, min_similarity: float) -> Column:
         return edits + F.levenshtein(*sections)
 
     longer = F.greatest(F.length(left), F.length(right))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = _allowed_edits(longer, min_similarity)
     bound = F.aggregate(F.sequence(F.lit(1), longer, F.lit(_SECTION_WORDS)), F.lit(0), add_section)
     is_within_bound = (longer > 4 * _SECTION_WORDS) & (bound <= allowed)
     return is_within_bound | (F.call_function("levenshtein", left, right, allowed) >= 0)

@@ -1,5 +1,6 @@
 """Fuzzy line deduplication against a comparison of all pairs."""
 
+from itertools import product
 from random import Random
 
 import pytest
@@ -28,15 +29,13 @@ def word_edits(left, right):
     return row[-1]
 
 
-def deduplicated(texts):
+def deduplicated(texts, percent=80):
     def is_linked(a, b):
-        (words_a, print_a), (words_b, print_b) = a, b
-        longer = max(len(words_a), len(words_b))
-        return (print_a ^ print_b).bit_count() <= 3 and 5 * word_edits(words_a, words_b) <= longer
+        return 100 * word_edits(a, b) <= (100 - percent) * max(len(a), len(b))
 
     lines = [(number, line) for number, text in enumerate(texts) for line in text.split("\n")]
     worded = [line.lower().split() for _, line in lines]
-    firsts = first_of_groups([(words, majority(words)) for words in worded], is_linked)
+    firsts = first_of_groups(worded, is_linked)
     kept = [lines[at] for at in sorted(set(firsts))]
     return {n: "\n".join(line for owner, line in kept if owner == n) for n in range(len(texts))}
 
@@ -68,8 +67,7 @@ def test_keys_lengthen_as_the_corpus_grows():
     assert [simhash.cheapest_blocks(10**power, 3) for power in (3, 8, 11)] == [4, 5, 6]
 
 
-@pytest.mark.parametrize("session, blocks", [("spark", 6), ("large_scale", None)])
-def test_groups_equal_those_of_all_pairs(request, session, blocks):
+def test_groups_equal_those_of_all_pairs(any_scale):
     random = Random(2)
     originals = [prose(random, random.randint(30, 70)) for _ in range(12)]
 
@@ -83,8 +81,24 @@ def test_groups_equal_those_of_all_pairs(request, session, blocks):
     expected = deduplicated(texts)
     kept = sum(len(text.splitlines()) for text in expected.values())
     assert len(originals) < kept < len(set("\n".join(texts).lower().split("\n"))) - 20
-    docs = documents(request.getfixturevalue(session), texts)
-    assert by_id(remove_repeated_lines(docs, blocks=blocks), "text") == expected
+    assert by_id(remove_repeated_lines(documents(any_scale, texts)), "text") == expected
+
+
+@pytest.mark.parametrize("percent", [80, 60])
+def test_edit_similarity_alone_decides_at_every_length(spark, percent):
+    # Made-up lines, each with a variant that has just the allowed edits or one more, spread evenly.
+    random, texts, expected = Random(5), [], []
+    for size, kind, surplus in product([*range(1, 42), 111], ("swap", "drop", "add"), (0, 1)):
+        words = prose(random, size).split()
+        edits = size * (100 - percent) // 100 + surplus
+        edited = list(words)
+        for n in range(edits):
+            edited[n * max(size // (edits + 1), 1)] = prose(random, 1) if kind == "swap" else ""
+        pair = [" ".join(f"{w}{len(texts)}" for w in line if w) for line in (words, edited)]
+        texts += pair[::-1] if kind == "add" else pair
+        expected += deduplicated(texts[-2:], percent).values()
+    result = remove_repeated_lines(documents(spark, texts), min_similarity=percent / 100)
+    assert by_id(result, "text") == dict(enumerate(expected))
 
 
 def test_case_spacing_and_punctuation_make_no_new_line(spark):
