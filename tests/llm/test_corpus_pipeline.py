@@ -9,7 +9,7 @@ import corpus_pipeline
 from creditroll.llm.tables import LABELS_SCHEMA, read_documents
 from creditroll.llm.tokens import token_count
 from creditroll.runtime.scratch import materialise
-from tests.llm.corpus import by_id, documents, prose, table
+from tests.llm.corpus import by_id, documents, prose, table, with_edits
 
 
 def data_folder(spark, folder, texts, labels):
@@ -48,6 +48,16 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert by_id(corpus_pipeline.run(spark, data_dir), "n_tokens") == lengths
 
 
+def test_a_near_copy_leaves_none_of_its_edited_lines(spark, tmp_path):
+    random = Random(2)
+    lines = [prose(random, 50) for _ in range(12)]
+    edited = [with_edits(random, line, n % 3) for n, line in enumerate(lines)]
+    texts = {1: "\n".join(lines), 2: "\n".join(edited)}
+    packed = corpus_pipeline.run(spark, data_folder(spark, tmp_path, texts, []), tmp_path / "out")
+    assert by_id(spark.read.parquet(f"{tmp_path}/out/line_dedup"), "text") == {1: texts[1]}
+    assert list(by_id(packed, "n_tokens")) == [1]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, {}, [])).collect() == []
 
