@@ -6,10 +6,10 @@ they appear in the director's next title:
     (past castings - CHANCE_CASTING + PRIOR_TITLES * circle rate) / (titles + PRIOR_TITLES)
 
 The circle rate is the director's share of titles in the performer's circle times the performer's
-`presence`, the share of that circle's titles that they are in. A single past casting counts only
-for a title's leads, its busiest performers. Anyone else scores by the rate alone, so the best few
-of each circle and the partners hold the exact top of every director's list, and directors are never
-compared with all performers. A director with no candidate at all gets the busiest performers.
+`presence`, the share of that circle's titles that they are in. Every past casting counts. The exact
+top of a director's list lies among the repeated partners, the best few of each title's cast and the
+best few of each circle, so directors are never compared with all performers. A director with no
+candidate at all gets the busiest performers.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,11 +76,12 @@ def evaluate_cast_recommendations(spark: SparkSession, data_dir: str, limit: int
     new_cast = future.where("performs").selectExpr("person_id AS performer_id", "content_id")
 
     tested = _directors(future)
-    partners = materialise(_past_partners(past, limit))
+    directed, regulars = _work_in_circles(past)
+    partners = materialise(_past_partners(past, directed, regulars, limit))
     by_castings = [F.desc("castings"), F.desc("career"), "performer_id"]
     busiest = materialise(_busiest_for(tested, past, limit))
     methods = {
-        "circles": _scored_cast(past, partners, limit),
+        "circles": _scored_cast(directed, regulars, partners, limit),
         "past_partners": top_per_group(partners, ["director_id"], by_castings, limit),
         "busiest_performers": busiest,
     }
@@ -110,17 +111,19 @@ def evaluate_cast_recommendations(spark: SparkSession, data_dir: str, limit: int
 
 def likely_cast(credits: DataFrame, limit: int) -> DataFrame:
     """Each `director_id` with up to `limit` of `performer_id`, `castings`, `score` and `rank`."""
-    scored = materialise(_scored_cast(credits, materialise(_past_partners(credits, limit)), limit))
+    directed, regulars = _work_in_circles(credits)
+    partners = materialise(_past_partners(credits, directed, regulars, limit))
+    scored = materialise(_scored_cast(directed, regulars, partners, limit))
     unserved = _directors(credits).join(scored, "director_id", "left_anti")
     fallback = _busiest_for(unserved, credits, limit)
     return scored.unionByName(fallback, allowMissingColumns=True).fillna(0, ["castings", "score"])
 
 
-def _scored_cast(credits: DataFrame, partners: DataFrame, limit: int) -> DataFrame:
-    directed, regulars = _work_in_circles(credits)
+def _scored_cast(
+    directed: DataFrame, regulars: DataFrame, partners: DataFrame, limit: int
+) -> DataFrame:
     # One more than a list holds, since a director may be among the performers.
-    by_presence = [F.desc("presence"), "performer_id"]
-    best = top_per_group(regulars, ["community_id"], by_presence, limit + 1)
+    best = top_per_group(regulars, ["community_id"], _most_present(), limit + 1)
     by_circle = lookup(directed, best.drop("rank"), "community_id").withColumn("castings", F.lit(0))
     by_habit = lookup(partners.drop("career"), regulars, "performer_id", "left")
     by_habit = lookup(by_habit, directed, ["director_id", "community_id"], "left")
@@ -166,8 +169,10 @@ def _work_in_circles(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
     return directed, materialise(regulars)
 
 
-def _past_partners(credits: DataFrame, leads: int) -> DataFrame:
-    """Pairs that met twice, or once with the performer among the `leads`, with their `castings`.
+def _past_partners(
+    credits: DataFrame, directed: DataFrame, regulars: DataFrame, limit: int
+) -> DataFrame:
+    """Pairs that met twice, or once if they can be in a list of `limit`, with their `castings`.
 
     The crew of a huge series is thus never paired up. `career` counts the performer's titles.
     """
@@ -179,15 +184,38 @@ def _past_partners(credits: DataFrame, leads: int) -> DataFrame:
     )
     careers = materialise(_careers(credits))
     cast = credits.where("performs").selectExpr("person_id AS performer_id", "content_id")
-    cast = lookup(cast, careers, "performer_id")
-    leading = top_per_group(cast, ["content_id"], _busiest(), leads)
-    directed = credits.where("directs").selectExpr("person_id AS director_id", "content_id")
-    once = lookup(directed, leading, "content_id").selectExpr(*_PICK, "1L AS castings")
+    cast = materialise(lookup(cast, careers, "performer_id"))
+    once = _shortlisted(credits, cast, directed, regulars, limit).withColumn("castings", F.lit(1))
     pairs = repeated.union(once).where("director_id <> performer_id")
     pairs = materialise(pairs.groupBy(*_PICK).agg(F.max("castings").alias("castings")))
     return lookup(pairs, careers, "performer_id")
 
 
+def _shortlisted(
+    credits: DataFrame, cast: DataFrame, directed: DataFrame, regulars: DataFrame, limit: int
+) -> DataFrame:
+    """Each title's directors with those of its cast whom the rest of it cannot keep off a list.
+
+    In a circle where the director works, the score follows `presence`. Elsewhere the rate is 0 and
+    the lowest ids win the tie. A list of past partners alone goes by `career`. The best of a circle
+    are also its best in each of their titles, so none of their castings is overlooked.
+    """
+    titles = credits.where("directs").selectExpr("person_id AS director_id", "content_id")
+    leading = union_all(
+        top_per_group(cast, ["content_id"], order, limit + 1)
+        for order in (["performer_id"], _busiest())
+    )
+    anywhere = lookup(titles, leading.select("content_id", "performer_id").distinct(), "content_id")
+
+    large = materialise(cast.groupBy("content_id").count().where(F.col("count") > limit + 1))
+    at_home = lookup(lookup(cast, large, "content_id", "left_semi"), regulars, "performer_id")
+    in_circle = ["content_id", "community_id"]
+    present = materialise(top_per_group(at_home, in_circle, _most_present(), limit + 1))
+    large_titles = materialise(lookup(titles, large, "content_id", "left_semi"))
+    in_own_circles = lookup(tiled_join(large_titles, directed, "director_id"), present, in_circle)
+    return anywhere.select(_PICK).union(in_own_circles.select(_PICK))
+
+
 def _directors(credits: DataFrame) -> DataFrame:
     return credits.where("directs").selectExpr("person_id AS director_id").distinct()
 
@@ -197,6 +225,10 @@ def _careers(credits: DataFrame) -> DataFrame:
     return performers.agg(F.count("*").alias("career"))
 
 
+def _most_present() -> list[Column]:
+    return [F.desc("presence"), F.asc("performer_id")]
+
+
 def _busiest() -> list[Column]:
     return [F.desc("career"), F.asc("performer_id")]
 

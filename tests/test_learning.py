@@ -6,10 +6,12 @@ from itertools import product
 import numpy as np
 import pytest
 
+from creditroll.learning import casting
 from creditroll.learning.casting import evaluate_cast_recommendations, recommend_cast
 from creditroll.learning.genre_model import GenreModel, predict_title_genre, title_clues
 from creditroll.learning.rating_model import RatingModel, predict_title_rating
 from creditroll.learning.segments import cluster_persons_by_genre
+from creditroll.runtime.scratch import materialise
 from creditroll.sources.tables import read_catalog
 from tests import samples
 from tests.support import credit_rows, data_folder, rows_of, supplied, table_rows
@@ -158,6 +160,36 @@ def test_recommendations_beat_both_rivals_on_lists_of_equal_length(spark):
     assert 0 < coverage["past_partners"] <= coverage["circles"] < coverage["busiest_performers"]
 
 
+def test_lists_equal_those_from_scoring_a_whole_large_cast(spark, monkeypatch):
+    # Title 0 has everyone. 30 to 35 are the busiest, but in a circle where no director works.
+    titles = {1: [0, 1], 2: [0], 20: [0], 21: [0], 22: [0], 23: [0], 28: [0, 2], 29: [0, 2, 3]}
+    titles |= dict.fromkeys(range(30, 36), [0, 4, 5, 6])
+    circles = {0: 0, 1: 1, 2: 1, 3: 1, 4: 2, 5: 2, 6: 2}
+    homes = {person: 1 if person < 30 else 2 for person in titles}
+    communities = (
+        spark.createDataFrame(list(homes.items()), "person_id long, community_id long"),
+        spark.createDataFrame(list(circles.items()), "content_id long, community_id long"),
+    )
+    monkeypatch.setattr(casting, "find_communities", lambda _: map(materialise, communities))
+
+    def score(director, performer):
+        home, directed = homes[performer], len(titles[director])
+        own, theirs = (sum(circles[t] == home for t in titles[p]) for p in (director, performer))
+        rate = own / directed * theirs / Counter(circles.values())[home]
+        return (0.5 + 10 * rate) / (directed + 10)
+
+    expected = []
+    for director in (1, 2):
+        best = sorted((-score(director, who), who) for who in titles if who > 2)[:2]
+        for rank, (value, who) in enumerate(best, 1):
+            expected.append((director, rank, who, 1, pytest.approx(-value)))
+    rows = [(who, title, who <= 2, who > 2) for who in titles for title in titles[who]]
+    schema = "person_id long, content_id long, directs boolean, performs boolean"
+    picks = casting.likely_cast(materialise(spark.createDataFrame(rows, schema)), 2)
+    found = picks.select("director_id", "rank", "performer_id", "castings", "score").collect()
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_every_director_gets_a_list_even_after_one_casting_or_none(spark, tmp_path):
     roles = [(1, 1, 3), (10, 1, 1), (2, 2, 3), (11, 3, 1), (11, 4, 1)]
     data_dir = data_folder(
