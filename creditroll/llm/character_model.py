@@ -1,7 +1,7 @@
 """A character language model of how words are spelled, counted over a whole corpus.
 
-The n-grams are hashed into a table of fixed size, so the model is 16 MB whatever the corpus. Every
-task adds up its own table before the shuffle.
+Each n-gram is counted under its own 64-bit hash, so the model grows by 16 bytes per n-gram.
+Every task adds up its own counts before the shuffle.
 """
 
 import math
@@ -21,10 +21,9 @@ from creditroll.llm.text_arrays import character_table, code_points, is_letter,
 ORDER = 5
 BOUNDARY = " "
 
-_SLOT_BITS = 22
-# One more slot holds the count of the empty n-gram, which is that of all characters.
-_TOTAL_SLOT = 1 << _SLOT_BITS
 _MULTIPLIER = 0x9E3779B97F4A7C15
+# A task that holds more n-grams hands them to the shuffle and starts afresh.
+_HELD_GRAMS = 1 << 19
 # How many observations the next shorter context is worth.
 _PRIOR_WEIGHT = 4.0
 # No character is less likely, so that a foreign word is not taken for a disguised one.
@@ -32,25 +31,24 @@ _UNSEEN_CHANCE = 1e-3
 
 
 def count_spellings(documents: DataFrame) -> np.ndarray:
-    """The table of counts of all documents, from which a `CharacterModel` is made."""
+    """The sorted hashes of all n-grams above their counts, for a `CharacterModel`."""
     ship_library(documents.sparkSession)
-    filled = (
+    counted = (
         documents.select(text_or_empty().alias("text"))
-        .mapInArrow(_count_partition, "slot int, count double")
-        .groupBy("slot")
-        .agg(F.sum("count").cast("float").alias("count"))
+        .mapInArrow(_count_partition, "gram long, count long")
+        .groupBy("gram")
+        .agg(F.sum("count").alias("count"))
         .toArrow()
+        .sort_by("gram")
     )
-    counts = np.zeros(_TOTAL_SLOT + 1, np.float32)
-    counts[filled["slot"].to_numpy()] = filled["count"].to_numpy()
-    return counts
+    return np.stack([column.to_numpy() for column in counted.columns])
 
 
 class CharacterModel:
     """An interpolated n-gram model. A state is the longest known end of the current word."""
 
     def __init__(self, counts: np.ndarray):
-        self._counts = counts
+        self._grams, self._counts = counts if counts.size else np.zeros((2, 1), np.int64)
         self._count = lru_cache(1 << 15)(self._look_up)
         self.advance = lru_cache(1 << 16)(self._advance)
 
@@ -74,16 +72,26 @@ class CharacterModel:
         hashed = 0
         for character in reversed(gram):
             hashed = (hashed + ord(character)) * _MULTIPLIER % 2**64
-        return self._counts.item(hashed >> 64 - _SLOT_BITS if gram else _TOTAL_SLOT)
+        signed = hashed - (hashed >> 63 << 64)
+        at = self._grams.searchsorted(signed, "right") - 1
+        return self._counts.item(at) if self._grams.item(at) == signed else 0
 
 
 def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_TOTAL_SLOT + 1)
+    held = nothing = np.zeros((2, 0), np.int64)
     for batch in batches:
         for texts in in_slices(batch["text"]):
-            _add_grams(counts, *_weighted_spellings(texts))
-    slots = np.flatnonzero(counts)
-    yield pa.record_batch({"slot": slots.astype(np.int32), "count": counts[slots]})
+            held = _added_up(*np.hstack([held, *_count_grams(*_weighted_spellings(texts))]))
+            if held.shape[1] > _HELD_GRAMS:
+                yield pa.record_batch(list(held), ["gram", "count"])
+                held = nothing
+    yield pa.record_batch(list(held), ["gram", "count"])
+
+
+def _added_up(grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    encoded = pa.array(grams).dictionary_encode()
+    counts = np.bincount(encoded.indices.to_numpy(), weights).astype(np.int64)
+    return np.stack([encoded.dictionary.to_numpy(), counts])
 
 
 def _weighted_spellings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,12 +105,13 @@ def _weighted_spellings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where(letters, codes, ord(BOUNDARY)).astype(np.uint64)[kept], weights[kept]
 
 
-def _add_grams(counts: np.ndarray, codes: np.ndarray, weights: np.ndarray) -> None:
+def _count_grams(codes: np.ndarray, weights: np.ndarray) -> Iterator[np.ndarray]:
     """Grow the n-gram that ends at each character leftwards, up to the boundary before its word."""
-    counts[_TOTAL_SLOT] += weights.sum()
+    # The empty n-gram has the hash 0, and the count of all characters.
+    yield np.array([[0], [weights.sum()]], np.int64)
     starts, hashed = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
     for length in range(1, ORDER + 1):
         hashed = (hashed + codes[starts]) * np.uint64(_MULTIPLIER)
-        np.add.at(counts, (hashed >> np.uint64(64 - _SLOT_BITS)).astype(np.int64), weights)
+        yield _added_up(hashed.view(np.int64), weights)
         grows = (codes[starts] != ord(BOUNDARY)) | (length == 1)
         starts, hashed, weights = starts[grows] - 1, hashed[grows], weights[grows]

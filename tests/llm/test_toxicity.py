@@ -52,6 +52,15 @@ def test_the_character_model_is_a_distribution_counted_over_all_partitions(corpu
     assert np.array_equal(count_spellings(corpus.repartition(3)), spellings)
 
 
+def test_unseen_spellings_stay_unknown_among_millions_of_grams(spark):
+    # Made-up words of random Han characters; no Hangul syllable occurs in them.
+    random, han = Random(1), [chr(code) for code in range(0x4E00, 0x9FA0)]
+    texts = ["".join(random.choices(han, k=1_000)) for _ in range(600)]
+    characters = CharacterModel(count_spellings(documents(spark, texts)))
+    assert {characters.advance(BOUNDARY, chr(code))[1] for code in range(0xAC00, 0xAD00)} == {""}
+    assert all(characters.advance(BOUNDARY, text[:9])[1] == text[5:9] for text in texts)
+
+
 @pytest.mark.parametrize("chunk", ["1d10t", "a m o r 0 n", "g00d!", "b*ok", "baaa-de"])
 def test_viterbi_finds_the_cheapest_of_all_paths(spellings, chunk):
     characters = CharacterModel(spellings)
