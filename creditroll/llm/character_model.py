@@ -22,6 +22,7 @@ ORDER = 5
 BOUNDARY = " "
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
+_POWERS = np.array([pow(_MULTIPLIER, n + 1, 2**64) for n in range(ORDER)], np.uint64)
 # A task that holds more n-grams hands them to the shuffle and starts afresh.
 _HELD_GRAMS = 1 << 19
 # How many observations the next shorter context is worth.
@@ -52,6 +53,13 @@ class CharacterModel:
         self._count = lru_cache(1 << 15)(self._look_up)
         self.advance = lru_cache(1 << 16)(self._advance)
 
+    def counts(self, grams: np.ndarray) -> np.ndarray:
+        """How often the corpus has each of many strings of up to `ORDER` characters."""
+        codes = grams.astype(f"U{ORDER}").view(np.uint32).reshape(-1, ORDER)
+        hashed = (codes @ _POWERS).view(np.int64)
+        at = self._grams.searchsorted(hashed, "right") - 1
+        return np.where(self._grams[at] == hashed, self._counts[at], 0.0)
+
     def _advance(self, state: str, characters: str) -> tuple[float, str]:
         """The cost in nats of writing the characters, and the state after them."""
         cost = 0.0

@@ -3,11 +3,15 @@
 Each run of equal characters becomes a step of a lattice, whose arcs are what the writer may have
 meant and what that disguise costs. Viterbi decoding finds the path for which this cost and that of
 the spelling under the corpus's character model are lowest together.
+
+A lattice spans the spaces in a run of single characters, and any space whose surrounding letters
+the corpus mostly writes together, as in "stu pid".
 """
 
+import math
 import unicodedata
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +20,15 @@ import regex
 
 from creditroll.llm.arrow_tasks import Memo
 from creditroll.llm.character_model import BOUNDARY, CharacterModel
-from creditroll.llm.text_arrays import Pieces, from_flat_bytes, is_letter, joined, words_of
+from creditroll.llm.text_arrays import (
+    Pieces,
+    bounds_of,
+    from_flat_bytes,
+    is_letter,
+    joined,
+    ranges,
+    words_of,
+)
 
 # Digits and signs, and the letters that leetspeak writes with them. A star hides a vowel.
 LEETSPEAK = {
@@ -37,6 +49,10 @@ _SPACED = 1.0
 _STRETCHED = 1.5
 _DOUBLED = 7.0
 _DIGIT_IN_WORD = 5.0
+_SPLIT = 3.0
+
+# Stands in a chunk for a space that may have been put into a word.
+_GAP = "\t"
 
 # States that survive a step. Only strings such as hashes, which hold no word, ever have more.
 _BEAM = 16
@@ -54,20 +70,38 @@ class Deobfuscator:
         self._spaced_words = Memo(lambda chunks: map(self._with_space, chunks), 64 << 20)
 
     def restore_all(self, texts: pa.Array) -> pa.Array:
-        chunks = _chunks(texts)
+        chunks = _chunks(texts, self._model)
         restored = self._spaced_words(chunks.distinct.to_numpy(False).tolist())
         data, bounds = joined(pa.array(restored, pa.large_string()), chunks.ids, chunks.bounds)
         return pc.ascii_rtrim(from_flat_bytes(data, bounds), BOUNDARY).cast(pa.string())
 
     def restore(self, chunk: str) -> str:
-        """The best path through the lattice of one word or one run of spaced letters."""
+        """The best path through the lattice of one word or one run of its fragments."""
         chunk = unicodedata.normalize("NFKC", chunk).lower()
         if not _HAS_CHOICES.search(chunk):
             return chunk
+        chunk = _GAP.join(map(self._in_letters, chunk.split(_GAP)))
         if not any(map(is_letter, chunk)):
             return ""
         return " ".join(viterbi(lattice(chunk), self._model).split())
 
+    def _in_letters(self, fragment: str) -> str:
+        """The word that signs alone spell, if it is likelier than a random string or number.
+
+        Among the usual arcs it would always lose, since reading signs as punctuation is free.
+        """
+        signs = fragment.replace(" ", "")
+        if not all(sign in LEETSPEAK for sign in signs):
+            return fragment
+        for spelled in filter(None, dict.fromkeys([signs.lstrip("(").rstrip("!"), signs])):
+            *steps, end = lattice(spelled)
+            letters = [tuple(arc for arc in arcs if arc[0].strip()) for arcs in steps]
+            word = viterbi([*letters, end], self._model)
+            by_chance = len(word) * math.log(10 if spelled.isdigit() else 26)
+            if self._model.advance(BOUNDARY, word)[0] < by_chance:
+                return word.strip()
+        return fragment
+
     def _with_space(self, chunk: str) -> str:
         words = self.restore(chunk)
         return words and words + BOUNDARY
@@ -103,8 +137,9 @@ def viterbi(steps: list[Arcs], model: CharacterModel) -> str:
 @lru_cache(1 << 14)
 def _arcs(character: str, times: int) -> Arcs:
     """What a run of one character may stand for; `times` is 4 for any longer run."""
-    disguised = LEETSPEAK.get(character) or LOOKALIKES.get(character, "")
-    letters = [(letter, _SUBSTITUTED) for letter in disguised]
+    if character == _GAP:
+        return (BOUNDARY, 0.0), ("", _SPLIT)
+    letters = [(letter, _SUBSTITUTED) for letter in _disguised(character)]
     arcs = []
     if is_letter(character):
         letters.append((character, 0.0))
@@ -124,18 +159,71 @@ def _arcs(character: str, times: int) -> Arcs:
     return tuple(arcs)
 
 
-def _chunks(texts: pa.Array) -> Pieces:
-    """Lower-case words without their punctuation; a run of single characters makes one chunk."""
+def _disguised(character: str) -> str:
+    return LEETSPEAK.get(character) or LOOKALIKES.get(character, "")
+
+
+def _chunks(texts: pa.Array, model: CharacterModel) -> Pieces:
+    """Lower-case words without their punctuation; those that may be one word make one chunk."""
     words = words_of(pc.utf8_lower(texts))
     bare = pc.ascii_trim(words.distinct, _PLAIN_PUNCTUATION)
     singles = np.flatnonzero((pc.utf8_length(bare).to_numpy() <= 1)[words.ids])
     breaks = (np.diff(singles) > 1) | (np.diff(words.owners[singles]) > 0)
     borders = np.concatenate([[0], np.flatnonzero(breaks) + 1, [len(singles)]])
-    ids, spaced = words.ids.copy(), [""]
+    # What ties each word to the next one, if anything.
+    ties = np.full(len(words.ids), "")
+    splits = _possible_splits(bare, words.ids, model)
+    ties[splits[words.owners[splits] == words.owners[splits + 1]]] = _GAP
     for run in np.flatnonzero(np.diff(borders) >= MIN_SPACED_LETTERS):
-        places = singles[borders[run] : borders[run + 1]]
-        spaced.append(" ".join(bare.take(ids[places]).to_pylist()))
-        ids[places] = len(bare)
-        ids[places[0]] += len(spaced) - 1
-    merged = pa.concat_arrays([bare, pa.array(spaced, bare.type)]).dictionary_encode()
+        ties[singles[borders[run] : borders[run + 1] - 1]] = " "
+    ids, tied = words.ids.copy(), [""]
+    for first, last in np.flatnonzero(np.diff(ties != "", prepend=False)).reshape(-1, 2):
+        tied.append("".join(bare[ids[at]].as_py() + ties[at] for at in range(first, last + 1)))
+        ids[first : last + 1] = len(bare)
+        ids[first] += len(tied) - 1
+    merged = pa.concat_arrays([bare, pa.array(tied, bare.type)]).dictionary_encode()
     return Pieces(merged.dictionary, merged.indices.to_numpy()[ids], words.bounds)
+
+
+def _possible_splits(words: pa.Array, ids: np.ndarray, model: CharacterModel) -> np.ndarray:
+    """The places in `ids` after which closing up the space may be worth its cost.
+
+    The letters around it are counted as part of one word, and as two words that meet by chance.
+    """
+    padded = pc.utf8_lpad(words, 2, BOUNDARY), pc.utf8_rpad(words, 3, BOUNDARY)
+    tail_ids, tails, tail_bounds = _edges(pc.utf8_slice_codeunits(padded[0], -2))
+    head_ids, heads, head_bounds = _edges(pc.utf8_slice_codeunits(padded[1], 0, 3))
+    pairs = pa.array(tail_ids[ids[:-1]] << 32 | head_ids[ids[1:]]).dictionary_encode()
+    left, right = np.divmod(pairs.dictionary.to_numpy(), 1 << 32)
+
+    across = np.diff(head_bounds)[right]
+    ways = np.diff(tail_bounds)[left] * across
+    pair = np.repeat(np.arange(len(ways)), ways)
+    down, along = np.divmod(ranges(np.zeros_like(ways), ways), across[pair])
+    tail, head = tail_bounds[left[pair]] + down, head_bounds[right[pair]] + along
+
+    together = model.counts(np.char.add(np.char.strip(tails)[tail], np.char.strip(heads)[head]))
+    endings = model.counts(np.char.add(tails, BOUNDARY))[tail]
+    beginnings = model.counts(np.char.add(BOUNDARY, heads))[head]
+    all_words = model.counts(np.array([BOUNDARY]))
+    is_possible = np.zeros(len(ways), bool)
+    is_possible[pair[together * all_words > math.exp(_SPLIT) * endings * beginnings]] = True
+    return np.flatnonzero(is_possible[pairs.indices.to_numpy()])
+
+
+def _edges(ends: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number the distinct ends of words, and list the readings of each between its bounds."""
+    encoded = ends.dictionary_encode()
+    readings = list(map(_readings, encoded.dictionary.to_pylist()))
+    listed = np.array([reading for some in readings for reading in some], str)
+    bounds = bounds_of(np.fromiter(map(len, readings), np.int64))
+    return encoded.indices.to_numpy().astype(np.int64), listed, bounds
+
+
+@lru_cache(1 << 15)
+def _readings(end: str) -> tuple[str, ...]:
+    choices = (
+        _disguised(character) + character * (is_letter(character) or character == BOUNDARY)
+        for character in unicodedata.normalize("NFKC", end).lower()
+    )
+    return tuple(map("".join, product(*choices)))

@@ -89,6 +89,27 @@ def test_disguises_are_undone_and_plain_words_are_left_alone(spellings):
     assert dict(zip(restored, found.to_pylist())) == restored
 
 
+def test_split_words_and_words_of_signs_alone_are_restored(spark):
+    texts = [f"{sentence(number)} stupid ass" for number in range(400)]
+    restored = {
+        "you @$$": "you ass",
+        "4$$!": "ass",
+        "@ $ $": "ass",
+        "you id iot": "you idiot",
+        "stu pid mo ron": "stupid moron",
+        "st up id": "stupid",
+        "worthles s": "worthless",
+        "stu p1d": "stupid",
+        "you are a good book 1984": "you are a good book",
+        "stu": "stu",
+        "pid": "pid",
+    }
+    decoder = Deobfuscator(count_spellings(documents(spark, texts)))
+    found = decoder.restore_all(pa.array(list(restored)))
+    assert dict(zip(restored, found.to_pylist())) == restored
+    assert decoder.restore_all(pa.array([""])).to_pylist() == [""]
+
+
 def test_disguised_insults_are_caught_though_only_plain_ones_were_learnt(spark, model):
     toxic = ["what an 1d10t", "such a m o r o n", "wooorthle55 book", "MORON"]
     clean = [*ODD_TEXTS, sentence(1), "4111 1111", prose(Random(1), 200_000), "a1" * 5_000]
