@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from creditroll.llm.arrow_tasks import in_slices, ship_library
 from creditroll.llm.tables import text_or_empty
-from creditroll.llm.text_arrays import character_table, code_points, is_letter, words_of
+from creditroll.llm.text_arrays import character_table, code_points, is_letter, numbered, words_of
 
 ORDER = 5
 BOUNDARY = " "
@@ -56,9 +56,43 @@ class CharacterModel:
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """How often the corpus has each of many strings of up to `ORDER` characters."""
         codes = grams.astype(f"U{ORDER}").view(np.uint32).reshape(-1, ORDER)
-        hashed = (codes @ _POWERS).view(np.int64)
+        return self._counts_of(codes @ _POWERS)
+
+    def advance_all(self, states: np.ndarray, written: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`advance` for many rows of code points, which are padded with 0. States run backwards."""
+        costs, states = np.zeros(len(states)), states.copy()
+        for characters in written.T:
+            is_repeat = (characters == ord(BOUNDARY)) & (states[:, 0] == ord(BOUNDARY))
+            if len(rows := np.flatnonzero((characters > 0) & ~is_repeat)):
+                grams = np.column_stack([characters[rows], states.take(rows, axis=0)])
+                distinct, numbers = numbered(grams @ _POWERS)
+                samples = np.empty(len(distinct), np.int64)
+                samples[numbers] = np.arange(len(rows))
+                cost, after = self._step_all(grams.take(samples, axis=0))
+                costs[rows] += cost[numbers]
+                states[rows] = after.take(numbers, axis=0)
+        return costs, states
+
+    def _step_all(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ends, contexts = hashes = np.zeros((2, ORDER, len(grams)), np.uint64)
+        for length, codes in enumerate(grams.T):
+            ends[length] = (ends[length - 1] + codes) * np.uint64(_MULTIPLIER)
+            if length:
+                contexts[length] = (contexts[length - 1] + codes) * np.uint64(_MULTIPLIER)
+        counts = self._counts_of(hashes.ravel()).reshape(hashes.shape) * (grams.T > 0)
+        chance, known = np.full(len(grams), _UNSEEN_CHANCE), np.zeros(len(grams), np.int64)
+        for length, (hits, chances) in enumerate(zip(np.minimum(*counts), counts[1])):
+            chance = (hits + _PRIOR_WEIGHT * chance) / (chances + _PRIOR_WEIGHT)
+            known[hits > 0] = length + 1
+        known[grams[:, 0] == ord(BOUNDARY)] = 1
+        # NumPy's logarithm can differ in the last bit between processors, and so decide a tie.
+        logs = np.fromiter(map(math.log, np.maximum(chance, _UNSEEN_CHANCE).tolist()), float)
+        return -logs, grams[:, :-1] * (np.arange(ORDER - 1) < known[:, None])
+
+    def _counts_of(self, hashes: np.ndarray) -> np.ndarray:
+        hashed, numbers = numbered(hashes.view(np.int64))
         at = self._grams.searchsorted(hashed, "right") - 1
-        return np.where(self._grams[at] == hashed, self._counts[at], 0.0)
+        return np.where(self._grams[at] == hashed, self._counts[at], 0.0)[numbers]
 
     def _advance(self, state: str, characters: str) -> tuple[float, str]:
         """The cost in nats of writing the characters, and the state after them."""
@@ -85,6 +119,18 @@ class CharacterModel:
         return self._counts.item(at) if self._grams.item(at) == signed else 0
 
 
+def first_states(count: int) -> np.ndarray:
+    """States for `advance_all` that stand before a word."""
+    states = np.zeros((count, ORDER - 1), np.uint32)
+    states[:, 0] = ord(BOUNDARY)
+    return states
+
+
+def state_numbers(states: np.ndarray) -> np.ndarray:
+    """Small numbers that are equal for equal states."""
+    return numbered(states @ _POWERS[:-1])[1]
+
+
 def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = nothing = np.zeros((2, 0), np.int64)
     for batch in batches:

@@ -19,13 +19,15 @@ import pyarrow.compute as pc
 import regex
 
 from creditroll.llm.arrow_tasks import Memo
-from creditroll.llm.character_model import BOUNDARY, CharacterModel
+from creditroll.llm.character_model import BOUNDARY, CharacterModel, first_states, state_numbers
 from creditroll.llm.text_arrays import (
     Pieces,
     bounds_of,
+    code_points,
     from_flat_bytes,
     is_letter,
     joined,
+    numbered,
     ranges,
     words_of,
 )
@@ -56,18 +58,25 @@ _GAP = "\t"
 
 # States that survive a step. Only strings such as hashes, which hold no word, ever have more.
 _BEAM = 16
+# A step on arrays pays only for more chunks than this, so the longest ones are decoded singly.
+_FEW_CHUNKS = 32
+_CHUNKS_AT_ONCE = 1 << 15
+_SIGNS = "".join(LEETSPEAK) + " "
 _PLAIN_PUNCTUATION = ".,;:?\"')"
 _HAS_CHOICES = regex.compile(rf"[^\p{{L}}\p{{M}}]|[{''.join(LOOKALIKES)}]|(.)\1")
 
 Arcs = tuple[tuple[str, float], ...]
 
+_LAST_STEP: Arcs = ((BOUNDARY, 0.0),)
+
 
 class Deobfuscator:
     """Turns texts into the lower-case words that they most likely spell, one space apart."""
 
     def __init__(self, spelling_counts: np.ndarray):
         self._model = CharacterModel(spelling_counts)
-        self._spaced_words = Memo(lambda chunks: map(self._with_space, chunks), 64 << 20)
+        self._spaced_words = Memo(self._restore_chunks, 64 << 20)
+        self._read_signs = lru_cache(1 << 12)(self._in_letters)
 
     def restore_all(self, texts: pa.Array) -> pa.Array:
         chunks = _chunks(texts, self._model)
@@ -77,13 +86,30 @@ class Deobfuscator:
 
     def restore(self, chunk: str) -> str:
         """The best path through the lattice of one word or one run of its fragments."""
-        chunk = unicodedata.normalize("NFKC", chunk).lower()
-        if not _HAS_CHOICES.search(chunk):
-            return chunk
-        chunk = _GAP.join(map(self._in_letters, chunk.split(_GAP)))
-        if not any(map(is_letter, chunk)):
-            return ""
-        return " ".join(viterbi(lattice(chunk), self._model).split())
+        return self._restore_chunks([chunk])[0].removesuffix(BOUNDARY)
+
+    def _restore_chunks(self, chunks: list[str]) -> list[str]:
+        """The words of each chunk, every one followed by a space."""
+        restored, unclear = [], []
+        for at, chunk in enumerate(chunks):
+            chunk = unicodedata.normalize("NFKC", chunk).lower()
+            if _GAP in chunk or _HAS_CHOICES.search(chunk):
+                parts = chunk.split(_GAP)
+                parts = [part if part.strip(_SIGNS) else self._read_signs(part) for part in parts]
+                chunk = _GAP.join(parts)
+                if chunk[:1].isalpha() or any(map(is_letter, chunk)):
+                    unclear.append(at)
+                else:
+                    chunk = ""
+            restored.append(chunk)
+        unclear.sort(key=lambda at: -len(restored[at]))
+        paths = [viterbi(lattice(restored[at]), self._model) for at in unclear[:_FEW_CHUNKS]]
+        for first in range(_FEW_CHUNKS, len(unclear), _CHUNKS_AT_ONCE):
+            lot = [restored[at] for at in unclear[first : first + _CHUNKS_AT_ONCE]]
+            paths += viterbi_all(lot, self._model)
+        for at, path in zip(unclear, paths, strict=True):
+            restored[at] = " ".join(path.split())
+        return [words and words + BOUNDARY for words in restored]
 
     def _in_letters(self, fragment: str) -> str:
         """The word that signs alone spell, if it is likelier than a random string or number.
@@ -91,8 +117,6 @@ class Deobfuscator:
         Among the usual arcs it would always lose, since reading signs as punctuation is free.
         """
         signs = fragment.replace(" ", "")
-        if not all(sign in LEETSPEAK for sign in signs):
-            return fragment
         for spelled in filter(None, dict.fromkeys([signs.lstrip("(").rstrip("!"), signs])):
             *steps, end = lattice(spelled)
             letters = [tuple(arc for arc in arcs if arc[0].strip()) for arcs in steps]
@@ -102,14 +126,10 @@ class Deobfuscator:
                 return word.strip()
         return fragment
 
-    def _with_space(self, chunk: str) -> str:
-        words = self.restore(chunk)
-        return words and words + BOUNDARY
-
 
 def lattice(chunk: str) -> list[Arcs]:
     steps = [_arcs(character, min(len(list(run)), 4)) for character, run in groupby(chunk)]
-    return [*steps, ((BOUNDARY, 0.0),)]
+    return [*steps, _LAST_STEP]
 
 
 def viterbi(steps: list[Arcs], model: CharacterModel) -> str:
@@ -134,6 +154,62 @@ def viterbi(steps: list[Arcs], model: CharacterModel) -> str:
     return "".join(reversed(backwards))
 
 
+def viterbi_all(chunks: list[str], model: CharacterModel) -> list[str]:
+    """What `viterbi` finds for each of many non-empty chunks, which take their steps together."""
+    steps, kinds, step_bounds = _lattices(chunks)
+    arc_counts = np.fromiter(map(len, steps), np.int64)
+    arc_bounds = bounds_of(arc_counts)
+    texts, channel_costs = map(np.array, zip(*(arc for arcs in steps for arc in arcs)))
+    written = texts.view(np.uint32).reshape(len(texts), -1)
+    is_last = np.zeros(len(kinds), bool)
+    is_last[step_bounds[1:] - 1] = True
+
+    # A path is a row of these arrays; its place says which step of which chunk it took last.
+    places, states, costs = step_bounds[:-1] - 1, first_states(len(chunks)), np.zeros(len(chunks))
+    alive, history = np.arange(len(chunks)), []
+    while len(alive):
+        kind = kinds[places[alive] + 1]
+        parents = np.repeat(alive, arc_counts[kind])
+        arcs = ranges(arc_bounds[kind], arc_counts[kind])
+        spelling, states = model.advance_all(states.take(parents, 0), written.take(arcs, 0))
+        places, costs = places[parents] + 1, costs[parents] + channel_costs[arcs] + spelling
+        kept = _survivors(places, state_numbers(states), costs)
+        places, states, costs = places[kept], states.take(kept, 0), costs[kept]
+        history.append((places, parents[kept], arcs[kept]))
+        alive = np.flatnonzero(~is_last[places])
+
+    chosen = np.empty(len(kinds), np.int64)
+    for places, parents, arcs in reversed(history):
+        alive = np.concatenate([alive, np.flatnonzero(is_last[places])])
+        chosen[places[alive]], alive = arcs[alive], parents[alive]
+    return from_flat_bytes(*joined(pa.array(texts), chosen, step_bounds)).to_numpy(False).tolist()
+
+
+def _lattices(chunks: list[str]) -> tuple[list[Arcs], np.ndarray, np.ndarray]:
+    """The distinct steps, and the numbers of those of each chunk's `lattice` between its bounds."""
+    ends = bounds_of(np.fromiter(map(len, chunks), np.int64) + 1)
+    codes = code_points(BOUNDARY.join([*chunks, ""])).astype(np.int64)
+    codes[ends[1:] - 1] = -1
+    starts = np.flatnonzero(np.diff(codes, prepend=-1))
+    runs, kinds = numbered(codes[starts] * 8 + np.minimum(np.diff(starts, append=len(codes)), 4))
+    steps = [_arcs(chr(run // 8), run % 8) if run > 0 else _LAST_STEP for run in runs.tolist()]
+    return steps, kinds, starts.searchsorted(ends)
+
+
+def _survivors(places: np.ndarray, states: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The first of the cheapest paths to each state of each place, as far as the beam holds."""
+    reached, targets = numbered(places << 32 | states)
+    lowest, kept = np.full(len(reached), np.inf), np.full(len(reached), len(costs))
+    np.minimum.at(lowest, targets, costs)
+    cheapest = np.flatnonzero(costs == lowest[targets])
+    np.minimum.at(kept, targets[cheapest], cheapest)
+    places = places[kept]
+    if len(full := places[_BEAM:][places[_BEAM:] == places[:-_BEAM]]):
+        kept = kept[np.lexsort([costs[kept] * np.isin(places, full), places])]
+        return kept[np.arange(len(kept)) - places.searchsorted(places) < _BEAM]
+    return kept
+
+
 @lru_cache(1 << 14)
 def _arcs(character: str, times: int) -> Arcs:
     """What a run of one character may stand for; `times` is 4 for any longer run."""
@@ -176,12 +252,17 @@ def _chunks(texts: pa.Array, model: CharacterModel) -> Pieces:
     ties[splits[words.owners[splits] == words.owners[splits + 1]]] = _GAP
     for run in np.flatnonzero(np.diff(borders) >= MIN_SPACED_LETTERS):
         ties[singles[borders[run] : borders[run + 1] - 1]] = " "
-    ids, tied = words.ids.copy(), [""]
-    for first, last in np.flatnonzero(np.diff(ties != "", prepend=False)).reshape(-1, 2):
-        tied.append("".join(bare[ids[at]].as_py() + ties[at] for at in range(first, last + 1)))
-        ids[first : last + 1] = len(bare)
-        ids[first] += len(tied) - 1
-    merged = pa.concat_arrays([bare, pa.array(tied, bare.type)]).dictionary_encode()
+    firsts, lasts = np.flatnonzero(np.diff(ties != "", prepend=False)).reshape(-1, 2).T
+    sizes = lasts - firsts + 1
+    inside = ranges(firsts, sizes)
+    tie_ids = len(bare) + (ties[inside] == " ") + 2 * (ties[inside] == _GAP)
+    parts = pa.concat_arrays([bare, pa.array(["", " ", _GAP], bare.type)])
+    in_turn = np.column_stack([words.ids[inside], tie_ids]).ravel()
+    tied = from_flat_bytes(*joined(parts, in_turn, 2 * bounds_of(sizes))).cast(bare.type)
+    ids = words.ids.copy()
+    ids[inside] = len(bare)
+    ids[firsts] = len(bare) + 1 + np.arange(len(tied))
+    merged = pa.concat_arrays([parts[:-2], tied]).dictionary_encode()
     return Pieces(merged.dictionary, merged.indices.to_numpy()[ids], words.bounds)
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from creditroll.llm import toxicity
+from creditroll.llm import deobfuscation, toxicity
 from creditroll.llm.character_model import BOUNDARY, CharacterModel, count_spellings
 from creditroll.llm.deobfuscation import Deobfuscator, lattice, viterbi
 from creditroll.llm.tables import read_documents, read_labels
@@ -73,6 +73,18 @@ def test_viterbi_finds_the_cheapest_of_all_paths(spellings, chunk):
     assert viterbi(lattice(chunk), characters).split() == cheapest.split()
 
 
+def test_many_chunks_are_decoded_together_as_each_would_be_alone(spellings, monkeypatch):
+    # Made-up garbled words, many with more readings than the beam holds.
+    random, decoder = Random(6), Deobfuscator(spellings)
+    alphabets = ["badefigo", "idot10**", "m*r0n$|", "aаé日\x00-"]
+    chunks = [f"b{''.join(random.choices(alphabets[n % 4], k=n % 23))}a" for n in range(1_000)]
+    expected = list(map(decoder.restore, chunks))
+    alone = []
+    monkeypatch.setattr(deobfuscation, "viterbi", lambda *given: alone.append(1) or viterbi(*given))
+    assert decoder.restore_all(pa.array(chunks)).to_pylist() == expected
+    assert len(alone) < 50
+
+
 def test_disguises_are_undone_and_plain_words_are_left_alone(spellings):
     restored = {
         "You 1d10t!": "you idiot",
