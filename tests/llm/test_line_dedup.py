@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from creditroll.llm import simhash
+from creditroll.llm import line_dedup, simhash
 from creditroll.llm.expressions import normalised_words
 from creditroll.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import by_id, documents, first_of_groups, prose, table, with_edits
@@ -101,6 +101,24 @@ def test_edit_similarity_alone_decides_at_every_length(spark, percent):
     assert by_id(result, "text") == dict(enumerate(expected))
 
 
+@pytest.mark.parametrize("own_words", [8, 56])
+def test_a_stock_phrase_sends_few_pairs_to_the_edit_check(spark, monkeypatch, own_words):
+    # Made-up lines that open alike. The variant has an edit in each of its next two pieces.
+    random = Random(7)
+    texts = [f"on the other hand {prose(random, own_words)}" for _ in range(200)]
+    variant = " ".join("x" if at in (5, 9) else word for at, word in enumerate(texts[0].split()))
+    verified, checked = line_dedup._verified, []
+
+    def counting(*given):
+        checked.extend(rows.count() for rows in given[1:] if hasattr(rows, "columns"))
+        return verified(*given)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    result = remove_repeated_lines(documents(spark, [*texts, variant]))
+    assert by_id(result, "text") == dict(enumerate([*texts, ""]))
+    assert 0 < sum(checked) < 20
+
+
 def test_case_spacing_and_punctuation_make_no_new_line(spark):
     firsts = ["Été à Paris", "été àparis"]
     variants = ["été  à paris", " ÉTÉ , à\tParis ! ", "«été»\xa0à - paris", "“Été” — à Paris…"]
