@@ -8,6 +8,8 @@ from creditroll.operators.chunks import Chunks
 from creditroll.plans.catalog.merge import merge_feed
 from creditroll.plans.catalog.normalise import RowOrder
 from creditroll.runtime.scratch import output_folder, scratch_scope
+from creditroll.runtime.session import own_session
+from creditroll.runtime.sizing import share_broadcasts
 from creditroll.sources.store import TableStore
 from creditroll.sources.tables import read_feed
 
@@ -27,17 +29,23 @@ def chunked_catalog_load(
     that was stopped goes on from there. Each step compares its keys with everything before it, so
     chunks are shared evenly among at most `max_steps` steps, which keeps the load linear. More
     steps lose less work in a stop; the result is the same.
+
+    The steps share one broadcast threshold. Each could otherwise pass for a small delivery, and
+    the keys of a large feed would all be broadcast, a step at a time.
     """
-    store = TableStore(spark, output_folder(spark, output_dir))
+    session = own_session(spark)
+    store = TableStore(session, output_folder(spark, output_dir))
     with scratch_scope():
-        chunks = Chunks(read_feed(spark, data_dir), "line_no", chunk_rows)
+        chunks = Chunks(read_feed(session, data_dir), "line_no", chunk_rows)
         cut = f"{chunks.total_rows} rows in chunks of {chunk_rows} rows"
         if (begun := store.progress.get("cut", cut)) != cut:
             raise ValueError(f"This load was begun with {begun} and cannot go on with {cut}")
 
         step = max(math.ceil(chunks.count / max_steps), 1)
+        share_broadcasts(session, math.ceil(chunks.count / step))
         for first in range(store.progress.get("chunks_complete", 0) + 1, chunks.count + 1, step):
             last = min(first + step - 1, chunks.count)
             with store.publish(from_empty=first == 1, chunks_complete=last, cut=cut) as draft:
                 merge_feed(draft, chunks.select(first, last), CHUNK_ORDER)
-    return store.read("persons").select("nconst", "chunk_no", "name", "birth_year", "death_year")
+    persons = TableStore(spark, store.root).read("persons")
+    return persons.select("nconst", "chunk_no", "name", "birth_year", "death_year")

@@ -177,6 +177,22 @@ def test_by_default_a_load_of_three_chunks_resumes_after_the_first(spark, tmp_pa
     assert_matches_sql(persons, "chunked_catalog_load", supplied("sf0.1"))
 
 
+def test_the_steps_of_a_load_share_one_broadcast_threshold(spark, tmp_path, monkeypatch):
+    setting, allowed = "spark.sql.autoBroadcastJoinThreshold", []
+    session = session_with(spark, {setting: 90_000})
+    feed = [feed_row(number, nconst=f"nm{number}") for number in (1, 2, 3)]
+
+    def noting_the_threshold(draft, rows, order):
+        allowed.append({used.conf.get(setting) for used in (draft.spark, rows.sparkSession)})
+        merge.merge_feed(draft, rows, order)
+
+    monkeypatch.setattr(chunked, "merge_feed", noting_the_threshold)
+    data_dir = data_folder(tmp_path, catalog_feed=feed)
+    persons = chunked.chunked_catalog_load(session, data_dir, chunk_rows=1)
+    assert rows_of(persons, "nconst", "chunk_no") == [("nm1", 1), ("nm2", 2), ("nm3", 3)]
+    assert allowed == [{"30000"}] * 3 and session.conf.get(setting) == "90000"
+
+
 @pytest.mark.parametrize("job", [chunked.chunked_catalog_load, feed_prefix])
 def test_a_feed_of_several_chunks_is_cut_at_100_000_rows(spark, job):
     assert_matches_sql(job(spark, supplied("sf0.1")), job.__name__, supplied("sf0.1"))
