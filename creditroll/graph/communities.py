@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from creditroll.graph.network import as_nodes, degrees, open_network, read_edges
 from creditroll.operators.joins import RepeatedLookup, lookup
-from creditroll.runtime.scratch import Generations, materialise_measured
+from creditroll.runtime.scratch import Generations, Measures, materialise_measured
+from creditroll.runtime.sizing import HOT_KEY_ROWS
 
 log = logging.getLogger(__name__)
 
@@ -38,24 +39,26 @@ def find_communities(edges: DataFrame, min_progress: float = 0.04) -> tuple[Data
     weighted, totals = materialise_measured(
         lookup(lookup(edges, careers, "person_id"), crews, "content_id", skew_of=edges),
         edges="greatest(count(*), 1)",
+        career="coalesce(max(career), 0)",
+        crew="coalesce(max(crew), 0)",
     )
     total = totals["edges"]
 
     states = Generations(keep=2)
-    contents = crews.selectExpr("content_id", "crew AS degree", "content_id AS community_id")
+    offers = weighted.selectExpr("*", "content_id AS community_id", "crew AS volume")
     modularity = 0.0
     with open_network(weighted) as network:
         while True:
-            offers = _offers(network.by_content, contents)
-            persons, _ = states.save(_best_offers(offers, "person_id", "career", total))
+            persons, _ = states.save(_choices(offers, "person_id", "career", totals).drop("gain"))
             offers = _offers(network.by_person, persons)
             contents, measured = states.save(
-                _best_offers(offers, "content_id", "crew", total), gain="coalesce(sum(gain), 0)"
+                _choices(offers, "content_id", "crew", totals), gain="coalesce(sum(gain), 0)"
             )
             before, modularity = modularity, measured["gain"] / total
             log.info("Communities have a modularity of %.3f", modularity)
             if modularity - before < min_progress:
-                return persons.drop("degree", "gain"), contents.drop("degree", "gain")
+                return persons.drop("degree"), contents.drop("degree", "gain")
+            offers = _offers(network.by_content, contents)
 
 
 def _offers(edges: RepeatedLookup, labels: DataFrame) -> DataFrame:
@@ -64,6 +67,17 @@ def _offers(edges: RepeatedLookup, labels: DataFrame) -> DataFrame:
     return edges.join(lookup(labels.drop("degree", "gain"), volumes, "community_id"))
 
 
+def _choices(offers: DataFrame, node: str, degree: str, totals: Measures) -> DataFrame:
+    """The best offer to each node. All its offers meet in one shuffle, unless the node is hot."""
+    hot_rows = HOT_KEY_ROWS.for_session_of(offers)
+    offers = offers.select(node, degree, "community_id", "volume")
+    usual, hot = offers.where(F.col(degree) <= hot_rows), offers.where(F.col(degree) > hot_rows)
+    best = _best_offers(usual.repartition(node), node, degree, totals["edges"])
+    if totals[degree] <= hot_rows:
+        return best
+    return best.union(_best_offers(hot, node, degree, totals["edges"]))
+
+
 def _best_offers(offers: DataFrame, node: str, degree: str, total: int) -> DataFrame:
     """Each node with its `degree`, its best `community_id` and its `gain` in edges over chance."""
     gain = F.count("*") - F.col("degree") * (F.col("volume") / total)

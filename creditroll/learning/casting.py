@@ -78,11 +78,12 @@ def evaluate_cast_recommendations(spark: SparkSession, data_dir: str, limit: int
     tested = _directors(future)
     directed, regulars = _work_in_circles(past)
     partners = materialise(_past_partners(past, directed, regulars, limit))
+    with_careers = lookup(partners, _careers(past), "performer_id")
     by_castings = [F.desc("castings"), F.desc("career"), "performer_id"]
     busiest = materialise(_busiest_for(tested, past, limit))
     methods = {
         "circles": _scored_cast(directed, regulars, partners, limit),
-        "past_partners": top_per_group(partners, ["director_id"], by_castings, limit),
+        "past_partners": top_per_group(with_careers, ["director_id"], by_castings, limit),
         "busiest_performers": busiest,
     }
     offers = union_all(
@@ -125,7 +126,7 @@ def _scored_cast(
     # One more than a list holds, since a director may be among the performers.
     best = top_per_group(regulars, ["community_id"], _most_present(), limit + 1)
     by_circle = lookup(directed, best.drop("rank"), "community_id").withColumn("castings", F.lit(0))
-    by_habit = lookup(partners.drop("career"), regulars, "performer_id", "left")
+    by_habit = lookup(partners, regulars, "performer_id", "left")
     by_habit = lookup(by_habit, directed, ["director_id", "community_id"], "left")
     candidates = (
         by_circle.unionByName(by_habit)
@@ -174,7 +175,7 @@ def _past_partners(
 ) -> DataFrame:
     """Pairs that met twice, or once if they can be in a list of `limit`, with their `castings`.
 
-    The crew of a huge series is thus never paired up. `career` counts the performer's titles.
+    The crew of a huge series is thus never paired up.
     """
     sets = credits.where("directs OR performs").selectExpr(
         "struct(performs, person_id) AS set_id", "content_id AS item"
@@ -182,33 +183,34 @@ def _past_partners(
     repeated = overlapping_sets(sets, Threshold(min_shared=2), side="set_id.performs").selectExpr(
         "set_a.person_id AS director_id", "set_b.person_id AS performer_id", "shared AS castings"
     )
-    careers = materialise(_careers(credits))
-    cast = credits.where("performs").selectExpr("person_id AS performer_id", "content_id")
-    cast = materialise(lookup(cast, careers, "performer_id"))
-    once = _shortlisted(credits, cast, directed, regulars, limit).withColumn("castings", F.lit(1))
+    once = _shortlisted(credits, directed, regulars, limit).withColumn("castings", F.lit(1))
     pairs = repeated.union(once).where("director_id <> performer_id")
-    pairs = materialise(pairs.groupBy(*_PICK).agg(F.max("castings").alias("castings")))
-    return lookup(pairs, careers, "performer_id")
+    return pairs.groupBy(*_PICK).agg(F.max("castings").alias("castings"))
 
 
 def _shortlisted(
-    credits: DataFrame, cast: DataFrame, directed: DataFrame, regulars: DataFrame, limit: int
+    credits: DataFrame, directed: DataFrame, regulars: DataFrame, limit: int
 ) -> DataFrame:
     """Each title's directors with those of its cast whom the rest of it cannot keep off a list.
 
     In a circle where the director works, the score follows `presence`. Elsewhere the rate is 0 and
     the lowest ids win the tie. A list of past partners alone goes by `career`. The best of a circle
-    are also its best in each of their titles, so none of their castings is overlooked.
+    are also its best in each of their titles, so none of their castings is overlooked. A cast
+    that fits in a list is taken whole, without being ranked.
     """
     titles = credits.where("directs").selectExpr("person_id AS director_id", "content_id")
+    cast = credits.where("performs").selectExpr("person_id AS performer_id", "content_id")
+    large = materialise(cast.groupBy("content_id").count().where(F.col("count") > limit + 1))
+    large_casts = materialise(lookup(cast, large, "content_id", "left_semi"))
+    with_careers = materialise(lookup(large_casts, _careers(credits), "performer_id"))
     leading = union_all(
-        top_per_group(cast, ["content_id"], order, limit + 1)
+        top_per_group(with_careers, ["content_id"], order, limit + 1).select(cast.columns)
         for order in (["performer_id"], _busiest())
     )
-    anywhere = lookup(titles, leading.select("content_id", "performer_id").distinct(), "content_id")
+    small_casts = lookup(cast, large, "content_id", "left_anti")
+    anywhere = lookup(titles, small_casts.unionByName(leading), "content_id")
 
-    large = materialise(cast.groupBy("content_id").count().where(F.col("count") > limit + 1))
-    at_home = lookup(lookup(cast, large, "content_id", "left_semi"), regulars, "performer_id")
+    at_home = lookup(large_casts, regulars, "performer_id")
     in_circle = ["content_id", "community_id"]
     present = materialise(top_per_group(at_home, in_circle, _most_present(), limit + 1))
     large_titles = materialise(lookup(titles, large, "content_id", "left_semi"))

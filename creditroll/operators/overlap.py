@@ -125,7 +125,7 @@ def _mark_prefixes(members: DataFrame, threshold: Threshold, index_if: str) -> D
         .withColumns(
             {
                 "unindexed": F.count_if(~F.col("indexed")).over(whole_set),
-                "prefix_end": F.struct(is_vast, last_indexed.over(whole_set), "set_id"),
+                "prefix_end": F.struct(is_vast, last_indexed.over(whole_set)),
             }
         )
         .drop("vast_size", "lone_item")
@@ -170,10 +170,11 @@ def _prefix_matches(
         "behind AS behind_b",
     )
     key = ["item", "camp", "tile"]
+    ends_first = F.expr("(end_a AS last, set_a AS id) < (end_b AS last, set_b AS id)")
     return (
         fan_out(first, *key)
         .join(fan_out(second, *key).hint("merge"), key)
-        .where(F.expr("end_a < end_b") & (F.least("size_a", "size_b") >= threshold.for_pair()))
+        .where(ends_first & (F.least("size_a", "size_b") >= threshold.for_pair()))
         .groupBy(*_PAIR, "unindexed_a")
         .agg(
             F.count("*").alias("shared"),

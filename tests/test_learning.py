@@ -190,6 +190,23 @@ def test_lists_equal_those_from_scoring_a_whole_large_cast(spark, monkeypatch):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_only_casts_too_large_for_a_list_are_ranked(spark, monkeypatch):
+    casts = {1: range(10, 13), 2: range(10, 15)}
+    rows = [(who, title, who < 10, who >= 10) for title in casts for who in (title, *casts[title])]
+    top_per_group, ranked = casting.top_per_group, set()
+
+    def noting_titles(rows, per, *order_and_limit):
+        if "content_id" in per:
+            ranked.update(rows_of(rows, "content_id"))
+        return top_per_group(rows, per, *order_and_limit)
+
+    monkeypatch.setattr(casting, "top_per_group", noting_titles)
+    schema = "person_id long, content_id long, directs boolean, performs boolean"
+    picks = casting.likely_cast(materialise(spark.createDataFrame(rows, schema)), 2)
+    assert rows_of(picks, "director_id", "castings") == [(1, 1), (1, 1), (2, 1), (2, 1)]
+    assert ranked == {(2,)}
+
+
 def test_every_director_gets_a_list_even_after_one_casting_or_none(spark, tmp_path):
     roles = [(1, 1, 3), (10, 1, 1), (2, 2, 3), (11, 3, 1), (11, 4, 1)]
     data_dir = data_folder(
