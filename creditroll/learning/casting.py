@@ -75,9 +75,13 @@ def evaluate_cast_recommendations(spark: SparkSession, data_dir: str, limit: int
     new_titles = future.where("directs").selectExpr("person_id AS director_id", "content_id")
     new_cast = future.where("performs").selectExpr("person_id AS performer_id", "content_id")
 
-    tested = _directors(future)
+    tested = materialise(_directors(future))
     directed, regulars = _work_in_circles(past)
-    partners = materialise(_past_partners(past, directed, regulars, limit))
+    # Circles are learnt from everyone, but beyond that a list depends on no other director.
+    directed = materialise(lookup(directed, tested, "director_id", "left_semi"))
+    directing = lookup(past.where("directs"), tested.toDF("person_id"), "person_id", "left_semi")
+    relevant = materialise(directing).unionByName(past.where("performs"))
+    partners = materialise(_past_partners(relevant, directed, regulars, limit))
     with_careers = lookup(partners, _careers(past), "performer_id")
     by_castings = [F.desc("castings"), F.desc("career"), "performer_id"]
     busiest = materialise(_busiest_for(tested, past, limit))
@@ -89,8 +93,10 @@ def evaluate_cast_recommendations(spark: SparkSession, data_dir: str, limit: int
     offers = union_all(
         rows.select(F.lit(method).alias("method"), *_PICK, (F.col("rank") + behind).alias("place"))
         for method, own in methods.items()
-        for rows, behind in ((own.join(tested, "director_id"), 0), (busiest, limit))
+        for rows, behind in ((own, 0), (busiest, limit))
     )
+    # A director has at most six lists, so one shuffle can serve both to merge and to rank them.
+    offers = offers.repartition("director_id")
     places = offers.groupBy("method", *_PICK).agg(F.min("place").alias("place"))
     picks = materialise(top_per_group(places, ["method", "director_id"], ["place"], limit))
 

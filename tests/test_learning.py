@@ -207,6 +207,29 @@ def test_only_casts_too_large_for_a_list_are_ranked(spark, monkeypatch):
     assert ranked == {(2,)}
 
 
+def test_the_evaluation_scores_only_the_directors_that_it_tests(spark, tmp_path, monkeypatch):
+    # Title 5 is held out, so director 1 is tested and director 2 is not.
+    roles = [(1, 1, 3), (10, 1, 1), (2, 2, 3), (11, 2, 1), (1, 5, 3), (10, 5, 1)]
+    data_dir = data_folder(
+        tmp_path,
+        stored_person_content=[(*role, None, None, False) for role in roles],
+        stored_professions=[(1, "actor"), (3, "director")],
+        stored_persons=[(n, f"nm{n}", "Name", None, None) for n in (1, 2, 10, 11)],
+        stored_contents=[(n, f"tt{n}", "movie", "Film", None, None, None, 0) for n in (1, 2, 5)],
+    )
+    scored_cast, scored = casting._scored_cast, set()
+
+    def noting_directors(*given):
+        picks = scored_cast(*given)
+        scored.update(rows_of(picks, "director_id"))
+        return picks
+
+    monkeypatch.setattr(casting, "_scored_cast", noting_directors)
+    evaluation = evaluate_cast_recommendations(spark, data_dir)
+    assert rows_of(evaluation, "directors", "recommendations", "hits") == [(1, 2, 1)] * 3
+    assert scored == {(1,)}
+
+
 def test_every_director_gets_a_list_even_after_one_casting_or_none(spark, tmp_path):
     roles = [(1, 1, 3), (10, 1, 1), (2, 2, 3), (11, 3, 1), (11, 4, 1)]
     data_dir = data_folder(
