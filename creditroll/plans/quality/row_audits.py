@@ -14,6 +14,8 @@ from creditroll.functions import cells
 from creditroll.functions.hashing import fingerprint_sql
 from creditroll.operators.keyed import one_row_each, union_all
 from creditroll.plans.catalog import normalise
+from creditroll.runtime.session import own_session
+from creditroll.runtime.sizing import size_tasks_for
 from creditroll.schema import FEED_COLUMNS
 from creditroll.sources.tables import read_feed
 
@@ -29,11 +31,14 @@ UNIQUE_KEYS = {
 }
 
 
-def audit_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_unique(spark: SparkSession, data_dir: str, task_bytes: int = 8 << 20) -> DataFrame:
     """Measure how often usable rows repeat each unique key of the catalogue, and each other.
 
-    Each key is a grouping set, so one scan counts them all.
+    Each key is a grouping set, so one scan counts them all. The counts take some tens of times the
+    room of the compressed feed, so there is a task for every `task_bytes` of its files.
     """
+    usable = normalise.usable_feed(own_session(spark), data_dir)
+    size_tasks_for(usable, task_bytes)
     parts = dict.fromkeys(part for key in UNIQUE_KEYS.values() for part in key)
     column_of = {part: f"part_{place}" for place, part in enumerate(parts)}
     sets = {name: [column_of[part] for part in key] for name, key in UNIQUE_KEYS.items()}
@@ -45,8 +50,7 @@ def audit_unique(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, key in sets.items()
     )
     copies = (
-        normalise.usable_feed(spark, data_dir)
-        .select(*(F.expr(part).alias(column) for part, column in column_of.items()))
+        usable.select(*(F.expr(part).alias(column) for part, column in column_of.items()))
         .groupingSets(list(sets.values()), *columns)
         .agg(F.coalesce(*names).alias("key_name"), F.count("*").alias("copies"))
     )

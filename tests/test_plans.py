@@ -73,3 +73,13 @@ def test_only_a_side_under_the_threshold_is_broadcast(spark):
     links = catalog["content_genre"]
     assert "Broadcast" in plan_of(lookup(links, catalog["genres"], "genre_id"))
     assert "Broadcast" not in plan_of(lookup(links, catalog["contents"], "content_id"))
+
+
+def test_the_audit_of_keys_takes_more_tasks_for_a_larger_feed(spark):
+    def tasks(scale):
+        plan = plan_of(row_audits.audit_unique(spark, supplied(scale), task_bytes=16 << 10))
+        return int(re.search(r"hashpartitioning\(part_0.*, (\d+)\)", plan)[1])
+
+    before = spark.conf.getAll
+    assert tasks("sf0.1") > 5 * tasks("sf0.01")
+    assert spark.conf.getAll == before
