@@ -119,6 +119,54 @@ def test_a_stock_phrase_sends_few_pairs_to_the_edit_check(spark, monkeypatch, ow
     assert 0 < sum(checked) < 20
 
 
+@pytest.fixture
+def checked_pairs(monkeypatch):
+    """The number of pairs in each call of the edit check."""
+    verified, checked = line_dedup._verified, []
+
+    def counting(lines, pairs, min_similarity):
+        checked.append(pairs.count())
+        return verified(lines, pairs, min_similarity)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    return checked
+
+
+def test_a_variant_is_checked_twice_at_most_however_many_keys_it_holds(spark, checked_pairs):
+    random = Random(8)
+    original = prose(random, 120)
+    texts = [original, *(with_edits(random, original, 6) for _ in range(300))]
+    result = remove_repeated_lines(documents(spark, texts))
+    assert by_id(result, "text") == dict(enumerate([original, *[""] * 300]))
+    assert 0 < sum(checked_pairs) <= 2 * 300
+
+
+def test_unrelated_lines_of_repeated_words_send_few_pairs_to_the_edit_check(spark, checked_pairs):
+    # Made-up junk: each line repeats a shared word and then eight of its own.
+    repeated = [["spam", *(f"w{line}x{n}" for n in range(8))] for line in range(100)]
+    texts = [" ".join(word for word in words for _ in range(24)) for words in repeated]
+    assert by_id(remove_repeated_lines(documents(spark, texts)), "text") == dict(enumerate(texts))
+    assert sum(checked_pairs) < len(texts)
+
+
+@pytest.mark.parametrize("percent", [80, 50])
+def test_shifted_and_repetitive_lines_are_grouped_as_by_all_pairs(spark, percent):
+    # Made-up lines of few distinct words, with edits that often pile up at one end.
+    random, texts = Random(percent), []
+    for family in range(50):
+        vocabulary = [f"w{family % 25}x{n}" for n in range(random.choice([3, 8, 200]))]
+        original = random.choices(vocabulary, k=random.randint(4, 45))
+        for _ in range(4):
+            words = list(original)
+            for _ in range(random.randint(1, len(words) * (100 - percent) // 80 + 1)):
+                at = random.choice([0, len(words), random.randint(0, len(words))])
+                dropped, added = random.randrange(2), random.randrange(2)
+                words[at : at + dropped] = random.sample(vocabulary, added)
+            texts.append(" ".join(words))
+    result = remove_repeated_lines(documents(spark, texts), min_similarity=percent / 100)
+    assert by_id(result, "text") == deduplicated(texts, percent)
+
+
 def test_case_spacing_and_punctuation_make_no_new_line(spark):
     firsts = ["Été à Paris", "été àparis"]
     variants = ["été  à paris", " ÉTÉ , à\tParis ! ", "«été»\xa0à - paris", "“Été” — à Paris…"]
