@@ -23,8 +23,12 @@ BOUNDARY = " "
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _POWERS = np.array([pow(_MULTIPLIER, n + 1, 2**64) for n in range(ORDER)], np.uint64)
+# Row n keeps the first n characters of a state.
+_STATE_MASKS = np.tri(ORDER + 1, ORDER - 1, -1, np.uint32)
 # A task that holds more n-grams hands them to the shuffle and starts afresh.
 _HELD_GRAMS = 1 << 19
+# A model remembers a step in each of the slots that so many bits name, in 17 bytes.
+_SLOT_BITS = 19
 # How many observations the next shorter context is worth.
 _PRIOR_WEIGHT = 4.0
 # No character is less likely, so that a foreign word is not taken for a disguised one.
@@ -52,6 +56,7 @@ class CharacterModel:
         self._grams, self._counts = counts if counts.size else np.zeros((2, 1), np.int64)
         self._count = lru_cache(1 << 15)(self._look_up)
         self.advance = lru_cache(1 << 16)(self._advance)
+        self._steps = [np.zeros(1 << _SLOT_BITS, kind) for kind in (np.uint64, float, np.uint8)]
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """How often the corpus has each of many strings of up to `ORDER` characters."""
@@ -65,15 +70,30 @@ class CharacterModel:
             is_repeat = (characters == ord(BOUNDARY)) & (states[:, 0] == ord(BOUNDARY))
             if len(rows := np.flatnonzero((characters > 0) & ~is_repeat)):
                 grams = np.column_stack([characters[rows], states.take(rows, axis=0)])
-                distinct, numbers = numbered(grams @ _POWERS)
-                samples = np.empty(len(distinct), np.int64)
-                samples[numbers] = np.arange(len(rows))
-                cost, after = self._step_all(grams.take(samples, axis=0))
-                costs[rows] += cost[numbers]
-                states[rows] = after.take(numbers, axis=0)
+                cost, known = self._recall_all(grams)
+                costs[rows] += cost
+                states[rows] = grams[:, :-1] * _STATE_MASKS.take(known, axis=0)
         return costs, states
 
+    def _recall_all(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`_step_all`, worked out only for the n-grams whose slots hold another one or none."""
+        held, held_costs, held_known = self._steps
+        hashes = grams @ _POWERS
+        slots = (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        costs, known = held_costs[slots], held_known[slots]
+        if len(missing := np.flatnonzero(held[slots] != hashes)):
+            distinct, numbers = numbered(hashes[missing])
+            samples = np.empty(len(distinct), np.int64)
+            samples[numbers] = missing
+            new_costs, new_known = self._step_all(grams.take(samples, axis=0))
+            costs[missing], known[missing] = new_costs[numbers], new_known[numbers]
+            filled, firsts = np.unique(slots[samples], return_index=True)
+            for column, values in zip(self._steps, (distinct, new_costs, new_known)):
+                column[filled] = values[firsts]
+        return costs, known
+
     def _step_all(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of the newest character of each n-gram, and the length of its known end."""
         ends, contexts = hashes = np.zeros((2, ORDER, len(grams)), np.uint64)
         for length, codes in enumerate(grams.T):
             ends[length] = (ends[length - 1] + codes) * np.uint64(_MULTIPLIER)
@@ -87,7 +107,7 @@ class CharacterModel:
         known[grams[:, 0] == ord(BOUNDARY)] = 1
         # NumPy's logarithm can differ in the last bit between processors, and so decide a tie.
         logs = np.fromiter(map(math.log, np.maximum(chance, _UNSEEN_CHANCE).tolist()), float)
-        return -logs, grams[:, :-1] * (np.arange(ORDER - 1) < known[:, None])
+        return -logs, known
 
     def _counts_of(self, hashes: np.ndarray) -> np.ndarray:
         hashed, numbers = numbered(hashes.view(np.int64))

@@ -9,6 +9,7 @@ the corpus mostly writes together, as in "stu pid".
 """
 
 import math
+import re
 import unicodedata
 from functools import lru_cache
 from itertools import groupby, product
@@ -64,6 +65,8 @@ _CHUNKS_AT_ONCE = 1 << 15
 _SIGNS = "".join(LEETSPEAK) + " "
 _PLAIN_PUNCTUATION = ".,;:?\"')"
 _HAS_CHOICES = regex.compile(rf"[^\p{{L}}\p{{M}}]|[{''.join(LOOKALIKES)}]|(.)\1")
+# The same for a chunk of letters alone, as nearly all are, at a fraction of the cost.
+_LETTERS_HAVE_CHOICES = re.compile(rf"[{''.join(LOOKALIKES)}]|(.)\1")
 
 Arcs = tuple[tuple[str, float], ...]
 
@@ -93,7 +96,10 @@ class Deobfuscator:
         restored, unclear = [], []
         for at, chunk in enumerate(chunks):
             chunk = unicodedata.normalize("NFKC", chunk).lower()
-            if _GAP in chunk or _HAS_CHOICES.search(chunk):
+            if chunk.isalpha():
+                if _LETTERS_HAVE_CHOICES.search(chunk):
+                    unclear.append(at)
+            elif _GAP in chunk or _HAS_CHOICES.search(chunk):
                 parts = chunk.split(_GAP)
                 parts = [part if part.strip(_SIGNS) else self._read_signs(part) for part in parts]
                 chunk = _GAP.join(parts)

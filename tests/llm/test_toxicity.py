@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from creditroll.llm import deobfuscation, toxicity
+from creditroll.llm import character_model, deobfuscation, toxicity
 from creditroll.llm.character_model import BOUNDARY, CharacterModel, count_spellings
 from creditroll.llm.deobfuscation import Deobfuscator, lattice, viterbi
 from creditroll.llm.tables import read_documents, read_labels
@@ -85,6 +85,25 @@ def test_many_chunks_are_decoded_together_as_each_would_be_alone(spellings, monk
     assert len(alone) < 50
 
 
+def test_a_step_of_the_character_model_is_worked_out_once(spellings, monkeypatch):
+    characters, worked_out = CharacterModel(spellings), []
+    steps = characters._step_all
+    monkeypatch.setattr(characters, "_step_all", lambda new: worked_out.extend(new) or steps(new))
+    written = np.array(["idiot", "moron", "idiot"]).view(np.uint32).reshape(3, -1)
+    for _ in range(3):
+        characters.advance_all(character_model.first_states(3), written)
+    assert len(worked_out) == len("idiotmoron")
+
+
+def test_steps_that_contend_for_a_slot_keep_their_own_costs(spellings, monkeypatch):
+    monkeypatch.setattr(character_model, "_SLOT_BITS", 4)
+    characters, words = CharacterModel(spellings), prose(Random(3), 300).split()
+    written = np.array(words).view(np.uint32).reshape(len(words), -1)
+    for _ in range(2):
+        costs, _ = characters.advance_all(character_model.first_states(len(words)), written)
+        assert costs.tolist() == [characters.advance(BOUNDARY, word)[0] for word in words]
+
+
 def test_disguises_are_undone_and_plain_words_are_left_alone(spellings):
     restored = {
         "You 1d10t!": "you idiot",
