@@ -8,15 +8,16 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_non_negative(
-    features: np.ndarray, labels: np.ndarray, l1: float = 0.05, l2: float = 0.01, steps: int = 600
+    design: np.ndarray, labels: np.ndarray, l1: float = 0.05, l2: float = 0.01, steps: int = 600
 ) -> tuple[np.ndarray, float]:
     """Sparse weights of at least 0, and a bias, for features of at least 0.
 
+    `design` holds the features and a last column of ones for the bias, and is never copied.
+
     This is accelerated projected gradient descent. Each coordinate steps by the inverse of its row
     sum in a bound on the Hessian, which needs no line search.
     """
-    design = np.column_stack([features, np.ones(len(features), features.dtype)])
-    is_weight = np.arange(design.shape[1]) < features.shape[1]
+    is_weight = np.arange(design.shape[1]) < design.shape[1] - 1
     step_size = 1 / (design.sum(axis=1) @ design / 4 + l2)
     current = ahead = np.zeros(design.shape[1])
     for step in range(steps):

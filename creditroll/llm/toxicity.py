@@ -5,6 +5,7 @@ logistic regression on character n-grams of the restored words, fitted on a boun
 labelled documents. Its weights cannot be negative, so friendly words never offset an insult.
 """
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from uuid import UUID, uuid4
@@ -90,7 +91,8 @@ class GramCounter:
         return features
 
     def packed_features(self, restored: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in self.features(restored).astype(np.float16)])
+        """The `features` in half precision, compressed, since nearly all of them are 0."""
+        return pa.array([zlib.compress(row) for row in self.features(restored).astype(np.float16)])
 
 
 @dataclass(frozen=True)
@@ -141,11 +143,12 @@ def fit_toxicity(
             return ToxicityModel(restorer, counter, np.zeros(0), 0.0)
         packed = arrow_column(counter.packed_features, "binary", F.col("restored"))
         rows = sorted(examples.select("doc_id", "toxic", packed.alias("features")).collect())
-    features = np.array([np.frombuffer(row.features, np.float16) for row in rows], np.float32)
     trust = np.minimum(list(evidence.values()), _CONVINCING_EVIDENCE, dtype=np.float32)
     trust /= trust.max()
-    features *= trust
-    weights, bias = fit_non_negative(features, np.array([row.toxic for row in rows]))
+    design = np.ones((len(rows), len(trust) + 1), np.float32)
+    for features, row in zip(design[:, :-1], rows):
+        features[:] = np.frombuffer(zlib.decompress(row.features), np.float16) * trust
+    weights, bias = fit_non_negative(design, np.array([row.toxic for row in rows]))
     used = np.flatnonzero(weights)
     grams = [counter.grams[number] for number in used]
     return ToxicityModel(restorer, GramCounter(grams), (weights * trust)[used], bias)

@@ -1,6 +1,7 @@
 """Deobfuscation and toxicity scores. The insults and their disguises are made up for the tests."""
 
 import math
+import tracemalloc
 from itertools import product
 from random import Random
 
@@ -157,6 +158,20 @@ def test_nothing_is_rejected_without_examples_of_both_classes(spark, texts, labe
     assert model.without_toxic(docs).count() == len(texts)
 
 
+def test_fitting_holds_the_features_of_its_examples_once(spark):
+    random, count = Random(9), 4_000
+    insults = prose(random, 400).split()
+    texts = [" ".join(random.sample(insults, 8)) if n % 2 else "good book" for n in range(count)]
+    docs, labels = documents(spark, texts), table(spark, LABELS, [(n, n % 2) for n in range(count)])
+    tracemalloc.start()
+    try:
+        toxicity.fit_toxicity(docs, labels)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert 1 < peak / (4 * count * toxicity.MAX_GRAMS) < 1.5
+
+
 def test_held_out_labels_are_predicted(spark):
     data_dir = supplied("sf0.1")
     scores = toxicity.toxicity_scores(spark, data_dir).where("held_out")
