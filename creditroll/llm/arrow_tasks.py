@@ -3,15 +3,18 @@
 import gc
 import io
 import zipfile
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 from pathlib import Path
 from typing import TypeVar
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from creditroll.llm.text_arrays import flat_bytes, hashes_of
 from creditroll.runtime.files import FreshPath
 from creditroll.runtime.scratch import shared_folder
 
@@ -77,24 +80,66 @@ def ship_library(spark: SparkSession) -> None:
 
 
 class Memo:
-    """Remembers what a function of many strings returned for each, and starts afresh when full."""
+    """Remembers the bytes that a function of many strings gave for each; starts afresh when full.
 
-    _BYTES_PER_ENTRY = 130
-    _BYTES_PER_CHARACTER = 3
+    Keys and results lie in turn in one buffer, so an entry takes a quarter of what it would in a
+    `dict`. Hashes only find an entry: it counts as known if its key has the very same bytes.
+    """
+
+    # Two slots, a hash and two bounds, and then what a typical key and its result take.
+    _INDEX_BYTES = 20
+    _CONTENT_BYTES = 24
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], max_bytes: int = 80 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 80 << 20):
+        capacity = max_bytes // (self._INDEX_BYTES + self._CONTENT_BYTES)
         self._compute = compute
-        self._max_bytes = max_bytes
-        self._bytes = 0
-        self._known: dict[str, object] = {}
-
-    def __call__(self, keys: list[str]) -> list:
-        known = self._known
-        if self._bytes > self._max_bytes:
-            known.clear()
-            self._bytes = 0
-        if missing := [key for key in keys if key not in known]:
-            known.update(zip(missing, self._compute(missing), strict=True))
-            self._bytes += self._BYTES_PER_ENTRY * len(missing)
-            self._bytes += self._BYTES_PER_CHARACTER * sum(map(len, missing))
-        return list(map(known.__getitem__, keys))
+        # Entry 0 holds nothing and marks a free slot.
+        self._size = 1
+        self._slots = np.zeros(2 * capacity, np.int32)
+        self._hashes = np.zeros(capacity, np.uint32)
+        self._bounds = np.zeros(2 * capacity + 1, np.int32)
+        self._content = np.zeros(self._CONTENT_BYTES * capacity, np.uint8)
+
+    def __call__(self, keys: pa.Array) -> pa.Array:
+        spelled = keys.cast(pa.large_binary())
+        hashes = hashes_of(spelled)
+        slots = self._slots_of(hashes)
+        entries = self._slots[slots]
+        is_equal = pc.equal(self._held(2 * entries), spelled).to_numpy(False)
+        results = self._held(2 * entries + 1)
+        if not len(missing := np.flatnonzero((entries == 0) | ~is_equal)):
+            return results
+        computed = self._compute(keys.take(missing)).cast(pa.large_binary())
+        self._remember(spelled.take(missing), computed, hashes[missing], slots[missing])
+        sources = np.arange(len(keys))
+        sources[missing] = len(keys) + np.arange(len(missing))
+        return pa.concat_arrays([results, computed]).take(sources)
+
+    def _slots_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The slot that holds each hash, or else the next free one."""
+        slots, pending = hashes.astype(np.int64) % len(self._slots), np.arange(len(hashes))
+        while len(pending):
+            entries = self._slots[slots[pending]]
+            pending = pending[(entries > 0) & (self._hashes[entries] != hashes[pending])]
+            slots[pending] = (slots[pending] + 1) % len(self._slots)
+        return slots
+
+    def _held(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._content)]
+        held = pa.Array.from_buffers(pa.binary(), 2 * self._size, buffers)
+        return held.take(places).cast(pa.large_binary())
+
+    def _remember(
+        self, keys: pa.Array, results: pa.Array, hashes: np.ndarray, slots: np.ndarray
+    ) -> None:
+        """Of keys that contend for a free slot, one gets it and the others stay unknown."""
+        in_turn = np.arange(2 * len(keys)).reshape(2, -1).T.ravel()
+        content, bounds = flat_bytes(pa.concat_arrays([keys, results]).take(in_turn))
+        first, end, used = self._size, self._size + len(keys), self._bounds.item(2 * self._size)
+        if end > len(self._hashes) or used + len(content) > len(self._content):
+            self._slots[:], self._size = 0, 1
+            return
+        self._content[used : used + len(content)] = content
+        self._bounds[2 * first : 2 * end + 1] = used + bounds
+        self._hashes[first:end] = hashes
+        self._slots[slots], self._size = np.arange(first, end), end

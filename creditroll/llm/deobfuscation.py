@@ -78,19 +78,21 @@ class Deobfuscator:
 
     def __init__(self, spelling_counts: np.ndarray):
         self._model = CharacterModel(spelling_counts)
-        self._spaced_words = Memo(self._restore_chunks, 64 << 20)
+        self._spaced_words = Memo(self._restore_array, 64 << 20)
         self._read_signs = lru_cache(1 << 12)(self._in_letters)
 
     def restore_all(self, texts: pa.Array) -> pa.Array:
         chunks = _chunks(texts, self._model)
-        restored = self._spaced_words(chunks.distinct.to_numpy(False).tolist())
-        data, bounds = joined(pa.array(restored, pa.large_string()), chunks.ids, chunks.bounds)
+        data, bounds = joined(self._spaced_words(chunks.distinct), chunks.ids, chunks.bounds)
         return pc.ascii_rtrim(from_flat_bytes(data, bounds), BOUNDARY).cast(pa.string())
 
     def restore(self, chunk: str) -> str:
         """The best path through the lattice of one word or one run of its fragments."""
         return self._restore_chunks([chunk])[0].removesuffix(BOUNDARY)
 
+    def _restore_array(self, chunks: pa.Array) -> pa.Array:
+        return pa.array(self._restore_chunks(chunks.to_numpy(False).tolist()), pa.large_string())
+
     def _restore_chunks(self, chunks: list[str]) -> list[str]:
         """The words of each chunk, every one followed by a space."""
         restored, unclear = [], []

@@ -8,7 +8,7 @@ holds the encodings of all prefixes at once, and stays valid when bytes are appe
 
 import base64
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import lru_cache
 from itertools import pairwise
 
@@ -83,8 +83,9 @@ class PrefixCodec:
         before, after = np.searchsorted(bounds_of(list(map(len, spellings))), [left, right])
         return [*ids[:before], *self.encode(changed), *ids[after:]]
 
-    def _pack(self, stretches: list[str]) -> Iterator[bytes]:
-        return (array("i", self.encode(stretch)).tobytes() for stretch in stretches)
+    def _pack(self, stretches: pa.Array) -> pa.Array:
+        sequences = map(self.encode, stretches.to_numpy(False))
+        return pa.array([array("i", ids).tobytes() for ids in sequences], pa.large_binary())
 
     def _may_follow(self, previous: int, token: int) -> bool:
         """Whether merging the bytes of the two tokens by rank ends with just these tokens."""

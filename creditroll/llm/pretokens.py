@@ -44,10 +44,9 @@ def seams(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_seam) + 1
 
 
-def encode_by_stretches(texts: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+def encode_by_stretches(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """The ids of each text, given a function from distinct stretches to their packed 32-bit ids."""
     data, bounds = flat_bytes(texts)
     stretches = cut_before(data, bounds, seams(data))
-    packed = pa.array(encode(stretches.distinct.to_numpy(False).tolist()), pa.large_binary())
-    id_bytes, id_bounds = joined(packed, stretches.ids, stretches.bounds)
+    id_bytes, id_bounds = joined(encode(stretches.distinct), stretches.ids, stretches.bounds)
     return pa.ListArray.from_arrays(pa.array(id_bounds // 4, pa.int32()), id_bytes.view(np.int32))

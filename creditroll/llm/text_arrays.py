@@ -112,3 +112,19 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> np.uint64(31))
+
+
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """32 bits for each string or binary: the sum of a random number for each byte at its place."""
+    data, bounds = flat_bytes(values)
+    # Places count modulo 256, so that a place and a byte make 16 bits.
+    places = np.arange(len(data), dtype=np.uint16)
+    places -= np.repeat(bounds[:-1].astype(np.uint16), np.diff(bounds))
+    sums = np.zeros(len(data) + 1, np.uint32)
+    np.cumsum(_random_numbers()[places << 8 | data], dtype=np.uint32, out=sums[1:])
+    return np.diff(sums[bounds])
+
+
+@cache
+def _random_numbers() -> np.ndarray:
+    return scrambled(np.arange(1, 2**16 + 1, dtype=np.uint64)).astype(np.uint32)

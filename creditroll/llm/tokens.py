@@ -39,8 +39,9 @@ class TextEncoder:
             for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
                 yield encoding.ids
 
-    def _pack(self, stretches: list[str]) -> Iterator[bytes]:
-        return (array("i", ids).tobytes() for ids in self._encode(stretches))
+    def _pack(self, stretches: pa.Array) -> pa.Array:
+        sequences = self._encode(stretches.to_pylist())
+        return pa.array([array("i", ids).tobytes() for ids in sequences], pa.large_binary())
 
 
 def read_definition(tokenizer_file: str | None) -> bytes:
