@@ -1,16 +1,17 @@
 """Token ids from a file of the `tokenizers` library."""
 
-from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from creditroll.llm.arrow_tasks import Memo, arrow_column, resident
 from creditroll.llm.pretokens import encode_by_stretches, vocabulary_file
 from creditroll.llm.tables import text_or_empty
+from creditroll.llm.text_arrays import bounds_of, flat_bytes, from_flat_bytes
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Follows each document in records and packed sequences.
@@ -26,7 +27,8 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.vocabulary_size = tokenizer.get_vocab_size()
-        self._packed_ids = Memo(self._pack) if _respects_seams(tokenizer) else None
+        self._token_bytes = _token_bytes(tokenizer) if _respects_seams(tokenizer) else None
+        self._packed_ids = None if self._token_bytes is None else Memo(self._pack)
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
         if self._packed_ids:
@@ -39,9 +41,17 @@ class TextEncoder:
             for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
                 yield encoding.ids
 
-    def _pack(self, stretches: pa.Array) -> pa.Array:
-        sequences = self._encode(stretches.to_pylist())
-        return pa.array([array("i", ids).tobytes() for ids in sequences], pa.large_binary())
+    def _pack(self, stretches: pa.Array, at_once: int = 256) -> pa.Array:
+        """Many stretches are encoded as the words of one input, and their bytes part the ids."""
+        words, found = stretches.to_numpy(False).tolist(), []
+        for first in range(0, len(words), at_once):
+            (encoding,) = self._tokenizer.encode_batch_fast(
+                [words[first : first + at_once]], is_pretokenized=True, add_special_tokens=False
+            )
+            found.append(np.array(encoding.ids, np.int32))
+        ids = np.concatenate(found)
+        bounds = bounds_of(self._token_bytes[ids]).searchsorted(flat_bytes(stretches)[1])
+        return from_flat_bytes(ids, ids.itemsize * bounds, pa.large_binary())
 
 
 def read_definition(tokenizer_file: str | None) -> bytes:
@@ -82,3 +92,18 @@ def _respects_seams(tokenizer: Tokenizer) -> bool:
         and not split.add_prefix_space
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes each id stands for; None unless a text's tokens always spell that text."""
+    model, vocabulary = tokenizer.model, tokenizer.get_vocab(with_added_tokens=False)
+    if (
+        not isinstance(model, models.BPE)
+        or model.continuing_subword_prefix
+        or model.end_of_word_suffix
+        or not vocabulary.keys() >= set(pre_tokenizers.ByteLevel.alphabet())
+    ):
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return sizes

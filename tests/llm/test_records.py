@@ -6,6 +6,7 @@ import struct
 import zlib
 from itertools import accumulate
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -102,6 +103,26 @@ def test_a_tokenizer_that_alters_texts_encodes_them_whole():
     assert encoded.to_pylist() == library_ids(texts, definition)
 
 
+def test_new_words_reach_the_library_many_at_a_time():
+    encoder, inputs = TextEncoder(read_definition(None)), []
+    encode = encoder._tokenizer.encode_batch_fast
+    encoder._tokenizer = SimpleNamespace(
+        encode_batch_fast=lambda batch, **options: inputs.extend(batch) or encode(batch, **options)
+    )
+    texts = [*ODD_TEXTS[1:], prose(Random(1), 3_000)]
+    assert encoder.encode_all(pa.array(texts)).to_pylist() == library_ids(texts)
+    assert len(inputs) < 20
+
+
+def test_a_vocabulary_that_lacks_some_bytes_gives_the_library_ids():
+    settings = json.loads(read_definition(None))
+    settings["added_tokens"] = []
+    settings["model"] |= {"vocab": {"a": 0, "b": 1, "ab": 2}, "merges": [["a", "b"]]}
+    definition, texts = json.dumps(settings).encode(), ["ab xyz ba", "c", "b ab"]
+    encoded = TextEncoder(definition).encode_all(pa.array(texts))
+    assert encoded.to_pylist() == library_ids(texts, definition)
+
+
 def test_the_digests_of_the_supplied_documents(spark):
     rows = sorted(table_rows(supplied("sf0.001"), "documents"), key=lambda row: row["doc_id"])
     expected, start = [], 0
