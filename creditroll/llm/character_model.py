@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from creditroll.llm.arrow_tasks import in_slices, ship_library
 from creditroll.llm.tables import text_or_empty
-from creditroll.llm.text_arrays import character_table, code_points, is_letter, numbered, words_of
+from creditroll.llm.text_arrays import (
+    Pieces,
+    character_table,
+    code_points,
+    is_letter,
+    numbered,
+    words_of,
+)
 
 ORDER = 5
 BOUNDARY = " "
@@ -27,6 +34,8 @@ _POWERS = np.array([pow(_MULTIPLIER, n + 1, 2**64) for n in range(ORDER)], np.ui
 _STATE_MASKS = np.tri(ORDER + 1, ORDER - 1, -1, np.uint32)
 # A task that holds more n-grams hands them to the shuffle and starts afresh.
 _HELD_GRAMS = 1 << 19
+# A task gathers so many bytes of words before it spells them out, each distinct one just once.
+_GATHERED_BYTES = 12 << 20
 # A model remembers a step in each of the slots that so many bits name, in 17 bytes.
 _SLOT_BITS = 19
 # How many observations the next shorter context is worth.
@@ -153,27 +162,47 @@ def state_numbers(states: np.ndarray) -> np.ndarray:
 
 def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = nothing = np.zeros((2, 0), np.int64)
-    for batch in batches:
-        for texts in in_slices(batch["text"]):
-            held = _added_up(*np.hstack([held, *_count_grams(*_weighted_spellings(texts))]))
+    for gathered in _gathered_words(batches):
+        for words in in_slices(gathered):
+            held = _added_up(*np.hstack([held, *_count_grams(*_weighted_spellings(words))]))
             if held.shape[1] > _HELD_GRAMS:
                 yield pa.record_batch(list(held), ["gram", "count"])
                 held = nothing
     yield pa.record_batch(list(held), ["gram", "count"])
 
 
+def _gathered_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct lower-case `word` of many slices of texts, with its `frequency`."""
+
+    def tally(pieces: Pieces, weights: np.ndarray | None = None) -> pa.RecordBatch:
+        frequency = np.bincount(pieces.ids, weights, len(pieces.distinct)).astype(float)
+        return pa.record_batch({"word": pieces.distinct, "frequency": frequency})
+
+    def merged(first: pa.RecordBatch) -> pa.RecordBatch:
+        held, size = [first], first.nbytes
+        while size < _GATHERED_BYTES and (more := next(tallies, None)) is not None:
+            held.append(more)
+            size += more.nbytes
+        words, frequency = pa.concat_batches(held).columns
+        return tally(Pieces.of(words, np.array([0, len(words)])), frequency.to_numpy())
+
+    slices = (texts for batch in batches for texts in in_slices(batch["text"]))
+    tallies = (tally(words_of(pc.utf8_lower(texts))) for texts in slices)
+    for gathered in map(merged, tallies):
+        pa.default_memory_pool().release_unused()
+        yield gathered
+
+
 def _added_up(grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
     encoded = pa.array(grams).dictionary_encode()
     counts = np.bincount(encoded.indices.to_numpy(), weights).astype(np.int64)
     return np.stack([encoded.dictionary.to_numpy(), counts])
 
 
-def _weighted_spellings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _weighted_spellings(words: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The characters of the distinct words, each word ended by a boundary, and their frequency."""
-    words = words_of(pc.utf8_lower(texts))
-    codes = code_points(BOUNDARY.join([*words.distinct.to_numpy(False), ""]))
-    frequency = np.bincount(words.ids, minlength=len(words.distinct)).astype(float)
-    weights = np.repeat(frequency, pc.utf8_length(words.distinct).to_numpy() + 1)
+    codes = code_points(BOUNDARY.join([*words["word"].to_numpy(False), ""]))
+    weights = np.repeat(words["frequency"].to_numpy(), pc.utf8_length(words["word"]).to_numpy() + 1)
     letters = character_table(is_letter)[codes]
     kept = letters | np.roll(letters, 1)
     return np.where(letters, codes, ord(BOUNDARY)).astype(np.uint64)[kept], weights[kept]

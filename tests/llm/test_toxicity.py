@@ -53,6 +53,22 @@ def test_the_character_model_is_a_distribution_counted_over_all_partitions(corpu
     assert np.array_equal(count_spellings(corpus.repartition(3)), spellings)
 
 
+def test_a_task_spells_out_a_word_of_many_batches_once(monkeypatch):
+    def counted(batches):
+        grams = pa.Table.from_batches(character_model._count_partition(iter(batches)))
+        return dict(zip(*grams.to_pydict().values()))
+
+    batch, spelled = pa.record_batch({"text": [sentence(1), *ODD_TEXTS[1:]]}), []
+    grams = character_model._count_grams
+    monkeypatch.setattr(
+        character_model, "_count_grams", lambda *given: spelled.append(1) or grams(*given)
+    )
+    expected = {gram: 20 * count for gram, count in counted([batch]).items()}
+    assert counted([batch] * 20) == expected and len(spelled) == 2
+    monkeypatch.setattr(character_model, "_GATHERED_BYTES", 3_000)
+    assert counted([batch, pa.record_batch({"text": [""]})] * 20) == expected
+
+
 def test_unseen_spellings_stay_unknown_among_millions_of_grams(spark):
     # Made-up words of random Han characters; no Hangul syllable occurs in them.
     random, han = Random(1), [chr(code) for code in range(0x4E00, 0x9FA0)]
