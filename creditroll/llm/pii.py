@@ -40,10 +40,18 @@ class Detector:
     intercept: float
     thresholds: Mapping[str, float]
 
-    def probability_sql(self, candidate: str) -> str:
-        features = [f"{candidate}.{feature}" for feature in FEATURES]
-        margin = " + ".join(tree.sql(features) for tree in self.trees)
-        return f"1 / (1 + exp(-({self.slope!r}D * ({margin}) + {self.intercept!r}D)))"
+    def probabilities(self, column: str) -> Column:
+        """The probability of each candidate in an array.
+
+        The trees stay out of brackets and structs. Spark's parser would look ahead to the end of
+        each, and keep what it saw on the way for as long as the application runs.
+        """
+        features = [f"found.{feature}" for feature in FEATURES]
+        total = " + ".join(tree.sql(features) for tree in self.trees)
+        return F.transform(
+            F.expr(f"transform({column}, found -> {total})"),
+            lambda margin: 1 / (1 + F.exp(-(self.slope * margin + self.intercept))),
+        )
 
 
 def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,11 +110,13 @@ def find_pii(documents: DataFrame, detector: Detector, column: str = "spans") ->
     `probability`. Base spans always stay; another is left out if a selected span covers it. A null
     or empty text has none. Each row gives one row, repeated or not, and other columns pass through.
     """
+
+    def as_span(found: Column, probability: Column) -> Column:
+        fields = (found[name].alias(name) for name in ("kind", "start", "end", "is_base"))
+        return F.struct(*fields, probability.alias("probability"))
+
     work = unused_name(documents, "candidates")
-    scored = F.expr(
-        f"""transform({work}, found -> struct(found.kind, found.start, found.end, found.is_base,
-            {detector.probability_sql("found")} AS probability))"""
-    )
+    scored = F.zip_with(work, detector.probabilities(work), as_span)
     lowest = F.create_map(*(F.lit(part) for entry in detector.thresholds.items() for part in entry))
     selected = F.filter(scored, lambda span: span.is_base | (span.probability >= lowest[span.kind]))
     proposed = documents.withColumn(work, candidates(text_or_empty()))
