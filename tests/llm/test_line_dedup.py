@@ -149,6 +149,39 @@ def test_unrelated_lines_of_repeated_words_send_few_pairs_to_the_edit_check(spar
     assert sum(checked_pairs) < len(texts)
 
 
+def test_only_lines_that_share_a_key_get_a_bitmap(spark, monkeypatch):
+    random = Random(9)
+    texts = [prose(random, 60) for _ in range(100)]
+    bitmaps, sketched = line_dedup._bitmaps, []
+
+    def counting(lines):
+        sketched.append(lines.count())
+        return bitmaps(lines)
+
+    monkeypatch.setattr(line_dedup, "_bitmaps", counting)
+    result = remove_repeated_lines(documents(spark, [*texts, with_edits(random, texts[0], 2)]))
+    assert by_id(result, "text") == dict(enumerate([*texts, ""]))
+    assert sketched == [2]
+
+
+def test_one_key_stands_for_a_shared_passage(spark):
+    passage = prose(Random(10), 200)
+    docs = documents(spark, [f"{passage} one", f"{passage} other"])
+    lines, _ = line_dedup._lines_and_copies(docs.selectExpr("doc_id AS document", "text"), 0.8)
+    assert line_dedup._shared_keys(lines, 0.8).count() == 2
+
+
+def test_lines_are_linked_through_a_hot_key_alone(large_scale):
+    # Made-up lines. All that the variants have left of a piece is the phrase that every line holds.
+    texts = [f"on the other hand {' '.join(f'w{n}x{at}' for at in range(8))}" for n in range(40)]
+    variants = [f"but {text}".replace("x1", "y1").rsplit(" ", 1)[0] for text in texts[:3]]
+    variants += [text.replace("x1", "y1").replace("x6", "y6") for text in texts[3:6]]
+    expected = deduplicated([*texts, *variants])
+    assert list(expected.values()) == [*texts, *variants[:3], "", "", ""]
+    result = remove_repeated_lines(documents(large_scale, [*texts, *variants]))
+    assert by_id(result, "text") == expected
+
+
 @pytest.mark.parametrize("percent", [80, 50])
 def test_shifted_and_repetitive_lines_are_grouped_as_by_all_pairs(spark, percent):
     # Made-up lines of few distinct words, with edits that often pile up at one end.
